@@ -29,9 +29,9 @@ class Layout:
         """All columns, in table order."""
         return [*self.cell, self.value]
 
-    def with_key(self, key: str) -> "Layout":
-        """The same layout with every series subdivided by one more column."""
-        return replace(self, keys=(*self.keys, key))
+    def with_keys(self, *keys: str) -> "Layout":
+        """The same layout with more columns that name a series."""
+        return replace(self, keys=(*self.keys, *keys))
 
 
 SHOP_ITEM = Layout()

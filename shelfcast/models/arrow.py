@@ -1,11 +1,20 @@
 """Moving between the Arrow batches of a task and NumPy."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def with_keys(frame: DataFrame, keys: Sequence[str], outputs: str) -> StructType:
+    """The schema of a task's results: the frame's `keys`, then the `outputs` given as DDL."""
+    return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(outputs)])
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -19,15 +28,13 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def key_runs(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+def key_runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[dict, Batches]]:
     """Each run of consecutive rows with equal keys, as its key values and its slices of batches."""
     slices = (piece for batch in batches if len(batch) for piece in _split(batch, keys))
     return groupby(slices, lambda piece: {key: piece[key][0].as_py() for key in keys})
 
 
-def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Batches:
     changes = np.zeros(len(batch) - 1, dtype=bool)
     for key in keys:
         changes |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))

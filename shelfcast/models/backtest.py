@@ -1,9 +1,6 @@
 """Testing the per-series regression on the past, with only what was known at the time."""
 
-from collections.abc import Iterator
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, differences, mean_magnitude, mean_square
@@ -11,7 +8,7 @@ from shelfcast.layout import HORIZON
 from shelfcast.models.grouped import Series, fit_each_series
 from shelfcast.models.linear import least_squares
 from shelfcast.models.regression import CUTOFF
-from shelfcast.operators.features import STANDARD, FeatureSet, with_lags_and_target, with_statistics
+from shelfcast.operators.features import STANDARD, FeatureSet
 from shelfcast.operators.series import SeriesRows
 
 _TIED_MAE = 1e-4
@@ -20,23 +17,23 @@ _TIED_MAE = 1e-4
 def replay_forecasts(rows: SeriesRows, folds: int, features: FeatureSet = STANDARD) -> DataFrame:
     """For each series and `fold` f, the forecast made without the last f times 28 rows.
 
-    Next to the `prediction` come the `actual` sales that it aimed at and the 28 `known` sales before
-    them. A fold that leaves nothing to train on gives no row.
+    Next to the `prediction` come the `actual` sales that it aimed at and the 28 `known` sales
+    before them. A fold that leaves nothing to train on gives no row.
     """
 
-    def fit(series: Series) -> Iterator[dict]:
-        for fold in range(series.rows_after[-1] // HORIZON, folds + 1):
-            training, latest = series.before(fold + 1), series.in_horizon(fold)
-            if len(training.y):
-                x, actual, _ = series.examples.take(latest)
-                prediction, known = least_squares(training, CUTOFF).predict(x), series.values[latest]
-                yield {"fold": fold, "prediction": prediction, "actual": actual, "known": known}
+    def fit(series: Series) -> dict | None:
+        if not len(series.training.y):
+            return None
+        return {
+            "fold": series.held_back // HORIZON,
+            "prediction": least_squares(series.training, CUTOFF).predict(series.latest.x),
+            "actual": series.latest.y,
+            "known": series.known,
+        }
 
-    copies = with_statistics(_cut_copies(with_lags_and_target(rows, features), folds), features)
     outputs = "fold int, prediction array<double>, actual array<double>, known array<double>"
-    results = fit_each_series(copies, features, fit, outputs, horizons=folds + 1)
-    closest = F.max_by(F.struct("prediction", "actual", "known"), "_cut").alias("_result")
-    return results.groupBy(*rows.keys, "fold").agg(closest).select(*rows.keys, "fold", "_result.*")
+    held_back = [fold * HORIZON for fold in range(1, folds + 1)]
+    return fit_each_series(rows, features, fit, outputs, held_back)
 
 
 def rolling_origin(rows: SeriesRows, folds: int = 3, features: FeatureSet = STANDARD) -> DataFrame:
@@ -50,40 +47,19 @@ def rolling_origin(rows: SeriesRows, folds: int = 3, features: FeatureSet = STAN
 def best_model(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
     """For each series, the `model` with the lowest `mae` on its last 28 rows.
 
-    The rivals are the mean of the 28 rows before, a repeat of them and the regression. Of those that
-    are about equally good, the simplest wins.
-    """
-    rivals = {
-        "mean": F.array_repeat(array_mean("known"), HORIZON),
-        "repeat": F.col("known"),
-        "linear": F.col("prediction"),
-    }
-    scores = [
-        F.struct(F.lit(name).alias("model"), mean_magnitude(differences(guess, "actual")).alias("mae"))
-        for name, guess in rivals.items()
-    ]
-    good = F.filter("_scores", lambda score: score["mae"] <= F.array_min("_scores.mae") + _TIED_MAE)
-    scored = replay_forecasts(rows, 1, features).withColumn("_scores", F.array(scores))
-    return scored.withColumn("_best", good[0]).select(*rows.keys, "_best.*")
-
-
-def _cut_copies(rows: SeriesRows, folds: int) -> SeriesRows:
-    """Copies of the numbered series, keyed by the fold that each is `_cut` for.
-
-    Features only look back, so the copy for fold 1 serves deeper folds too. The exception is a cut
-    that falls among the rows of one date, which share their statistics: it gets its own copy.
+    The rivals are the mean of the 28 rows before, a repeat of them and the regression. Of those
+    that are about equally good, the simplest wins.
     """
-    time = F.col(rows.layout.time)
-    edges, cuts = {}, [F.lit(1)]
-    for fold in range(2, folds + 1):
-        last_kept, first_cut = f"_kept{fold}", f"_cut{fold}"
-        edges[last_kept] = F.max(F.when(F.col("rows_after") == fold * HORIZON, time))
-        edges[first_cut] = F.max(F.when(F.col("rows_after") == fold * HORIZON - 1, time))
-        cuts.append(F.when(F.col(last_kept) == F.col(first_cut), fold))
 
-    def cut(frame: DataFrame) -> DataFrame:
-        copies = frame.withColumn("_cut", F.explode(F.array(cuts))).drop(*edges)
-        return copies.where(F.col("rows_after") >= F.col("_cut") * HORIZON)
+    def score(model: str, guess: Column | str) -> Column:
+        mae = mean_magnitude(differences(guess, "actual"))
+        return F.struct(F.lit(model).alias("model"), mae.alias("mae"))
 
-    copies = (rows.with_aggregates(**edges) if edges else rows).transform(cut)
-    return replace(copies, layout=rows.layout.with_key("_cut"))
+    scores = F.array(
+        score("mean", F.array_repeat(array_mean("known"), HORIZON)),
+        score("repeat", "known"),
+        score("linear", "prediction"),
+    )
+    good = F.filter("_scores", lambda each: each["mae"] <= F.array_min("_scores.mae") + _TIED_MAE)
+    scored = replay_forecasts(rows, 1, features).withColumn("_scores", scores)
+    return scored.withColumn("_best", good[0]).select(*rows.keys, "_best.*")

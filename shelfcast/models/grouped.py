@@ -1,11 +1,14 @@
 """Running a fit on every series, without ever holding more than a bounded number of rows.
 
-Feature rows reach Python in the partitions where they were computed. A crowded series is first
-condensed, in a tree of tasks, into a few weighted rows that give the same linear models.
+An ordinary series reaches its fit in the partition where its zeros were added. A crowded series
+gets its features from Spark's windows, spread over many tasks, and is then condensed in a tree of
+tasks into a few weighted rows that give the same linear models.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,131 +21,162 @@ from pyspark.sql.types import StructType
 
 from shelfcast import limits
 from shelfcast.layout import HORIZON
-from shelfcast.models.arrow import key_runs, to_lists, to_matrix
+from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix, with_keys
+from shelfcast.models.design import design_matrix
 from shelfcast.models.linear import Examples, condense
-from shelfcast.operators.features import FeatureSet, feature_vector
+from shelfcast.operators.features import (
+    FeatureSet,
+    feature_vector,
+    with_lags_and_target,
+    with_statistics,
+)
 from shelfcast.operators.series import SeriesRows
 from shelfcast.sources.workspace import materialize
 
 _RESULTS_PER_BATCH = 1000
+# The rows to forecast from, and the training rows before them that a fit may validate on.
+_NEVER_CONDENSED = 2 * HORIZON
 
 
 class Series(NamedTuple):
-    """The rows of one series, oldest first."""
+    """What a fit sees of one series, once its last `held_back` rows are taken off.
 
-    examples: Examples
-    values: np.ndarray
-    rows_after: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> "Series":
-        order = np.argsort(-table["rows_after"].to_numpy(), kind="stable")
-        values, rows_after = table["_value"].to_numpy(), table["rows_after"].to_numpy()
-        return cls(to_examples(table).take(order), values[order], rows_after[order])
+    `latest` are the last 28 rows, whose own values are `known` and whose targets are NaN unless
+    they were held back. `training` are the rows before, oldest first. All but the last 28 of those
+    may arrive condensed, so a fit must use them together and with their weights.
+    """
 
-    def before(self, horizons: int) -> Examples:
-        """All rows but the last `horizons` times 28."""
-        return self.examples.take(self.rows_after >= horizons * HORIZON)
+    key: dict
+    held_back: int
+    training: Examples
+    latest: Examples
+    known: np.ndarray
 
-    def in_horizon(self, number: int) -> np.ndarray:
-        """Marks the last 28 rows for number 0, the 28 before them for 1, and so on."""
-        return self.rows_after // HORIZON == number
+    @classmethod
+    def of(cls, key: dict, held_back: int, examples: Examples, values: np.ndarray) -> "Series":
+        return cls(key, held_back, *examples.split_off(HORIZON), values[-HORIZON:])
 
 
-def example_rows(rows: SeriesRows, features: FeatureSet) -> SeriesRows:
-    """Narrow rows with features and a target down to what a fit reads."""
-    columns = [
-        *rows.keys,
-        "row_no",
-        "rows_after",
-        F.col(rows.layout.value).cast("double").alias("_value"),
-        feature_vector(features).alias("_x"),
-        F.col("target").cast("double").alias("_y"),
-        F.lit(1.0).alias("_weight"),
-    ]
-    return rows.transform(lambda frame: frame.select(columns))
+def fit_each_series(
+    rows: SeriesRows,
+    features: FeatureSet,
+    fit: Callable[[Series], dict | None],
+    outputs: str,
+    held_back: Sequence[int] = (0,),
+) -> DataFrame:
+    """Each series' keys with the `outputs` columns that `fit` returns for it, if it returns any."""
 
+    def fit_all(task: Iterable[Series]) -> Iterator[dict]:
+        return (series.key | result for series in task if (result := fit(series)))
 
-def to_examples(table: pa.Table) -> Examples:
-    """The examples in a non-empty table of `example_rows`."""
-    return Examples(to_matrix(table["_x"]), table["_y"].to_numpy(), table["_weight"].to_numpy())
+    schema = with_keys(rows.ordinary, rows.keys, outputs)
+    return map_series(rows, features, fit_all, schema, held_back)
 
 
-def fit_each_series(
+def map_series(
     rows: SeriesRows,
     features: FeatureSet,
-    fit: Callable[[Series], Iterable[dict]],
-    outputs: str,
-    horizons: int = 1,
+    consume: Callable[[Iterable[Series]], Iterator[dict]],
+    schema: StructType,
+    held_back: Sequence[int] = (0,),
 ) -> DataFrame:
-    """Call `fit` for each series and return its results, the `outputs` columns, with the keys.
+    """The rows that `consume` makes of the series of each task, which it gets one by one.
 
-    `fit` may look at single rows only within the last `horizons` times 28. Older rows may arrive
-    condensed, so it must use them all together and with their weights.
+    A series comes once for each number in `held_back` that leaves any of its rows.
     """
-    keys, examples = rows.keys, example_rows(rows, features)
-    schema = StructType([*rows.ordinary.select(keys).schema, *StructType.fromDDL(outputs)])
+    keys, intervals, names = rows.keys, features.intervals, features.names
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
+    def from_panel_rows(batches: Batches) -> Iterator[Series]:
         for key, pieces in key_runs(batches, keys):
-            results += [key | result for result in fit(Series.of(pa.Table.from_batches(pieces)))]
-            if len(results) >= _RESULTS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                results = []
-        yield pa.RecordBatch.from_pylist(results, arrow_schema)
-
-    def fit_all(frame: DataFrame) -> DataFrame:
-        # Rows that come from the feature windows are in this order, so Spark drops the sort.
-        return frame.sortWithinPartitions(keys).mapInArrow(fit_runs, schema)
-
-    results = fit_all(examples.ordinary)
-    if examples.crowded is None:
+            table = pa.Table.from_batches(pieces)
+            days, values = table["_day"].to_numpy(), table["_value"].to_numpy()
+            order = np.lexsort((values, days))
+            days, values = days[order], values[order]
+            targets = np.append(values, np.full(HORIZON, np.nan))[HORIZON:]
+            for cut in held_back:
+                if (n := len(values) - cut) > 0:
+                    x = design_matrix(days[:n], values[:n], intervals, names)
+                    yield Series.of(key, cut, Examples(x, targets[:n], np.ones(n)), values[:n])
+
+    def from_examples(batches: Batches) -> Iterator[Series]:
+        for key, pieces in key_runs(batches, [*keys, "_held_back"]):
+            table = pa.Table.from_batches(pieces)
+            own_key, values = {name: key[name] for name in keys}, table["_value"].to_numpy()
+            yield Series.of(own_key, key["_held_back"], _to_examples(table), values)
+
+    def run(frame: DataFrame, read: Callable[[Batches], Iterator[Series]]) -> DataFrame:
+        def task(batches: Batches) -> Batches:
+            results = consume(read(batches))
+            while chunk := list(islice(results, _RESULTS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+        return frame.mapInArrow(task, schema)
+
+    day, value = F.unix_date(rows.layout.time), F.col(rows.layout.value).cast("double")
+    ordinary = rows.ordinary.select(*keys, day.alias("_day"), value.alias("_value"))
+    results = run(ordinary.sortWithinPartitions(keys), from_panel_rows)
+    if rows.crowded is None:
         return results
-    older, latest = condense_older(examples.crowded, keys, horizons, len(features.names))
-    return results.unionByName(fit_all(older.unionByName(latest).repartition(*keys)))
+    return results.unionByName(run(_crowded_examples(rows, features, held_back), from_examples))
+
 
+def _crowded_examples(
+    rows: SeriesRows, features: FeatureSet, held_back: Sequence[int]
+) -> DataFrame:
+    """The condensed examples of each crowded series and `_held_back`, together and oldest first."""
 
-def condense_older(
-    examples: DataFrame, by: Sequence[str], horizons: int, n_features: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split `example_rows` into their older and their latest part, reading them once.
+    def cut(frame: DataFrame) -> DataFrame:
+        copies = frame.withColumn("_held_back", F.explode(F.lit(list(held_back))))
+        left = F.col("rows_after") - F.col("_held_back")
+        return copies.where(left >= 0).withColumn("rows_after", left)
+
+    copies = with_lags_and_target(rows, features).transform(cut)
+    copies = replace(copies, layout=rows.layout.with_keys("_held_back"))
+    examples = with_statistics(copies, features).crowded.select(
+        *copies.keys,
+        "rows_after",
+        F.col(rows.layout.value).cast("double").alias("_value"),
+        feature_vector(features).alias("_x"),
+        F.col("target").cast("double").alias("_y"),
+        F.lit(1.0).alias("_weight"),
+    )
+    few = _condense_older(examples, copies.keys, len(features.names))
+    return few.repartition(*copies.keys).sortWithinPartitions(*copies.keys, F.desc("rows_after"))
 
-    The last `horizons` times 28 rows of each series stay as they are. The older ones are condensed,
-    first within each task and then level by level, until every `by` group fits in one task.
-    """
-    spark, kept = examples.sparkSession, horizons * HORIZON
-    limit = max(limits.group_rows(spark), 20 * (n_features + 1))
 
-    def condense_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in key_runs(batches, by):
+def _condense_older(examples: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
+    """Condense within each task, and then level by level until every series fits in one task."""
+    limit = max(limits.group_rows(examples.sparkSession), 20 * (n_features + 1), 10 * HORIZON)
+
+    def condense_runs(batches: Batches) -> Batches:
+        for _, pieces in key_runs(batches, keys):
             held = []
             for piece in pieces:
-                is_latest = pc.less(piece["rows_after"], kept)
-                yield piece.filter(is_latest)
-                held = _condensed(pa.Table.from_batches([*held, piece.filter(pc.invert(is_latest))]))
+                is_old = pc.greater_equal(piece["rows_after"], _NEVER_CONDENSED)
+                yield piece.filter(pc.invert(is_old))
+                held = _condensed(pa.Table.from_batches([*held, piece.filter(is_old)]))
             yield from held
 
-    both = materialize(examples.mapInArrow(condense_runs, examples.schema))
-    older, latest = both.where(F.col("rows_after") >= kept), both.where(F.col("rows_after") < kept)
-    while (largest := _largest_group(older, by)) > limit:
-        salt = F.pmod(F.xxhash64(*older.columns), F.lit(math.ceil(largest / limit)))
-        pooled = older.repartition(*by, salt).sortWithinPartitions(*by, "rows_after")
-        older = materialize(pooled.mapInArrow(condense_runs, older.schema))
-    return older, latest
-
-
-def _largest_group(rows: DataFrame, by: Sequence[str]) -> int:
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    return sizes.agg(F.max("_rows")).first()[0] or 0
+    while True:
+        examples = materialize(examples.mapInArrow(condense_runs, examples.schema))
+        sizes = examples.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        largest = sizes.agg(F.max("_rows")).first()[0] or 0
+        if largest <= limit:
+            return examples
+        salt = F.pmod(F.xxhash64(*examples.columns), F.lit(math.ceil(largest / limit)))
+        examples = examples.repartition(*keys, salt).sortWithinPartitions(*keys, "rows_after")
 
 
 def _condensed(table: pa.Table) -> list[pa.RecordBatch]:
     """Condensed examples, which take the places and the other columns of the table's first rows."""
     if not len(table):
         return []
-    x, y, weight = condense(to_examples(table))
+    x, y, weight = condense(_to_examples(table))
     columns = dict(zip(table.column_names, table.slice(0, len(y)).columns))
     columns.update(_x=to_lists(x), _y=y, _weight=weight)
     return pa.table(columns, table.schema).to_batches()
+
+
+def _to_examples(table: pa.Table) -> Examples:
+    return Examples(to_matrix(table["_x"]), table["_y"].to_numpy(), table["_weight"].to_numpy())

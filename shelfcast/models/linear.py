@@ -16,8 +16,30 @@ class Examples(NamedTuple):
     y: np.ndarray
     weight: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Examples":
-        return Examples(self.x[rows], self.y[rows], self.weight[rows])
+    def split_off(self, rows: int) -> tuple["Examples", "Examples"]:
+        """The examples before the last `rows`, and those last ones."""
+        earlier, last = zip(*((column[:-rows], column[-rows:]) for column in self))
+        return Examples(*earlier), Examples(*last)
+
+
+class Moments(NamedTuple):
+    """The weight of some examples, and the means and covariances of their features and target."""
+
+    weight: float
+    means: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def of(cls, examples: Examples) -> "Moments":
+        means, deviations = _centred(examples)
+        return cls(examples.weight.sum(), means, deviations.T @ deviations)
+
+    def merge(self, other: "Moments") -> "Moments":
+        weight, gap = self.weight + other.weight, other.means - self.means
+        own, theirs = self.weight / weight, other.weight / weight
+        within = own * self.covariance + theirs * other.covariance
+        between = own * theirs * np.outer(gap, gap)
+        return Moments(weight, self.means + theirs * gap, within + between)
 
 
 class LinearModel(NamedTuple):
@@ -46,13 +68,12 @@ def least_squares(examples: Examples, cutoff: float) -> LinearModel:
     return _through(means, coefficients)
 
 
-def ridge(examples: Examples, penalties: Sequence[float]) -> list[LinearModel]:
+def ridge(moments: Moments, penalties: Sequence[float]) -> list[LinearModel]:
     """For each penalty, the model that minimises MSE + penalty * summed squared coefficients.
 
     The penalty applies to standardised features. Constant features get no coefficient.
     """
-    means, deviations = _centred(examples)
-    covariance = deviations.T @ deviations
+    _, means, covariance = moments
     spread = np.sqrt(np.diag(covariance)[:-1])
     varies = spread > _CONSTANT * np.maximum(1, np.abs(means[:-1]))
     scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
@@ -66,16 +87,17 @@ def ridge(examples: Examples, penalties: Sequence[float]) -> list[LinearModel]:
 def condense(examples: Examples) -> Examples:
     """At most two weighted rows per column that have the same weight, means and covariances.
 
-    Every fit above depends on nothing else, so it comes out the same. The rows lie on either side of
-    the mean along the rows of the QR factor R, which keeps the precision that forming the covariance
-    matrix would square away. Condensed rows can be pooled and condensed again.
+    Every fit above depends on nothing else, so it comes out the same. The rows lie on either side
+    of the mean along the rows of the QR factor R, which keeps the precision that forming the
+    covariance matrix would square away. Condensed rows can be pooled and condensed again.
     """
     if len(examples.y) <= 2 * (examples.x.shape[1] + 1):
         return examples
     means, deviations = _centred(examples)
     reach = np.linalg.qr(deviations, mode="r") * np.sqrt(len(means))
     rows = np.vstack([means + reach, means - reach])
-    return Examples(rows[:, :-1], rows[:, -1], np.full(len(rows), examples.weight.sum() / len(rows)))
+    weight = np.full(len(rows), examples.weight.sum() / len(rows))
+    return Examples(rows[:, :-1], rows[:, -1], weight)
 
 
 def _centred(examples: Examples) -> tuple[np.ndarray, np.ndarray]:

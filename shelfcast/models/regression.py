@@ -4,7 +4,8 @@ The last 28 rows of a series have no target yet. The model's values for them are
 the 28 days after the history.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import dot
 from shelfcast.layout import HORIZON
 from shelfcast.models.grouped import Series, fit_each_series
-from shelfcast.models.linear import least_squares, ridge
-from shelfcast.operators.features import STANDARD, FeatureSet, feature_vector, with_features
+from shelfcast.models.linear import Moments, least_squares, ridge
+from shelfcast.operators.features import STANDARD, FeatureSet, feature_vector, step_of_row
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.series import SeriesRows
 from shelfcast.operators.trend import with_linear_trend
@@ -28,28 +29,30 @@ PENALTIES = (0.01, 0.1, 1.0, 10.0)
 _TIED_MSE = 1e-9
 
 
-def forecast(rows: SeriesRows, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
+def forecast(
+    rows: SeriesRows, features: FeatureSet = STANDARD, cutoff: float = CUTOFF
+) -> DataFrame:
     """One row per series with its `prediction`, which is empty if it has no row to train on."""
 
-    def fit(series: Series) -> Iterator[dict]:
-        training, latest = series.before(1), series.examples.x[series.in_horizon(0)]
-        yield {"prediction": least_squares(training, cutoff).predict(latest) if len(training.y) else []}
+    def fit(series: Series) -> dict:
+        if not len(series.training.y):
+            return {"prediction": []}
+        return {"prediction": least_squares(series.training, cutoff).predict(series.latest.x)}
 
-    return fit_each_series(with_features(rows, features), features, fit, "prediction array<double>")
+    return fit_each_series(rows, features, fit, "prediction array<double>")
 
 
 def train(rows: SeriesRows, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
     """The model of every series that has rows to train on, with its training error."""
 
-    def fit(series: Series) -> Iterator[dict]:
-        training = series.before(1)
-        if len(training.y):
-            model = least_squares(training, cutoff)
-            n_train = round(training.weight.sum())
-            yield {"n_train": n_train, "train_mse": model.mse(training), **model._asdict()}
+    def fit(series: Series) -> dict | None:
+        if not len(series.training.y):
+            return None
+        model, n_train = least_squares(series.training, cutoff), round(series.training.weight.sum())
+        return {"n_train": n_train, "train_mse": model.mse(series.training), **model._asdict()}
 
     outputs = "n_train bigint, train_mse double, intercept double, coefficients array<double>"
-    return fit_each_series(with_features(rows, features), features, fit, outputs)
+    return fit_each_series(rows, features, fit, outputs)
 
 
 def apply(models: DataFrame, rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
@@ -59,10 +62,9 @@ def apply(models: DataFrame, rows: SeriesRows, features: FeatureSet = STANDARD)
     """
     latest = rows.transform(lambda frame: frame.where(F.col("rows_after") < HORIZON))
     modelled = latest.attach(models.select(*rows.keys, "intercept", "coefficients")).to_frame()
+    value = F.col("intercept") + dot(feature_vector(features), "coefficients")
     return modelled.where(F.isnotnull("intercept")).select(
-        *rows.keys,
-        (HORIZON - F.col("rows_after")).cast("int").alias("step"),
-        (F.col("intercept") + dot(feature_vector(features), "coefficients")).alias("forecast"),
+        *rows.keys, step_of_row().alias("step"), value.alias("forecast")
     )
 
 
@@ -75,35 +77,33 @@ def forecast_ridge(
     of equally good ones, the strongest. Series too short for that give no row.
     """
 
-    def fit(series: Series) -> Iterator[dict]:
-        earlier, check = series.before(2), series.examples.take(series.in_horizon(1))
-        if len(earlier.y):
-            errors = [model.mse(check) for model in ridge(earlier, penalties)]
-            penalty = max(p for p, mse in zip(penalties, errors) if mse <= min(errors) + _TIED_MSE)
-            [model] = ridge(series.before(1), [penalty])
-            latest = series.examples.x[series.in_horizon(0)]
-            yield {"penalty": penalty, "prediction": model.predict(latest)}
+    def fit(series: Series) -> dict | None:
+        earlier, check = series.training.split_off(HORIZON)
+        if not len(earlier.y):
+            return None
+        errors = [model.mse(check) for model in ridge(Moments.of(earlier), penalties)]
+        penalty = max(p for p, mse in zip(penalties, errors) if mse <= min(errors) + _TIED_MSE)
+        [model] = ridge(Moments.of(series.training), [penalty])
+        return {"penalty": penalty, "prediction": model.predict(series.latest.x)}
 
-    outputs = "penalty double, prediction array<double>"
-    return fit_each_series(with_features(rows, features), features, fit, outputs, horizons=2)
+    return fit_each_series(rows, features, fit, "penalty double, prediction array<double>")
 
 
 def forecast_detrended(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
-    """Forecast what is left after removing each series' straight line, and add the line back."""
-    time, value = panel.layout.time, panel.layout.value
-    rows = with_linear_trend(panel)
-    residuals = rows.transform(
-        lambda frame: frame.select(*panel.layout.cell, (F.col(value) - F.col("trend")).alias(value))
-    )
-    lines = rows.to_frame().groupBy(panel.keys).agg(
-        F.max("slope").alias("_slope"),
-        F.max(F.col("trend") + F.col("slope") * F.datediff(panel.last_date, time)).alias("_end"),
+    """Forecast what is left after removing each series' straight line, and add the line back.
+
+    The line is the same on all rows of a series, so it passes through the fit as part of the key.
+    """
+    value = panel.layout.value
+    residuals = with_linear_trend(panel).transform(
+        lambda rows: rows.withColumn(value, F.col(value) - F.col("trend"))
     )
+    keyed = replace(residuals, layout=panel.layout.with_keys("slope", "last_level"))
     restored = F.transform(
-        "prediction", lambda residual, place: residual + F.col("_end") + F.col("_slope") * (place + 1)
+        "prediction", lambda rest, place: rest + F.col("last_level") + F.col("slope") * (place + 1)
     )
-    forecasts = forecast(residuals, features, COARSE_CUTOFF)
-    return forecasts.join(lines, panel.keys).select(*panel.keys, restored.alias("prediction"))
+    forecasts = forecast(keyed, features, COARSE_CUTOFF)
+    return forecasts.select(*panel.keys, restored.alias("prediction"))
 
 
 def forecast_current(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:

@@ -128,6 +128,11 @@ def split_name() -> Column:
     return F.when(F.isnotnull("target"), "train").otherwise("score")
 
 
+def step_of_row() -> Column:
+    """Which day ahead, from 1, one of a series' last 28 rows forecasts."""
+    return (HORIZON - F.col("rows_after")).cast("int")
+
+
 def feature_vector(features: FeatureSet) -> Column:
     """The filled features as an array of doubles."""
     values = (f"coalesce(double({name}), {UNDEFINED}d)" for name in features.names)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import forecasting
-from shelfcast.models import backtest, baselines, pooled, recurrent, regression
+from shelfcast.models import backtest, baselines, boosted, pooled, recurrent, regression
 from shelfcast.operators.features import LONG_INTERVALS, FeatureSet
 from shelfcast.operators.order_lines import REGION_PART_TYPE, shipped_quantities
 from shelfcast.operators.panel import Panel
@@ -70,12 +70,12 @@ def forecast_ridge_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One penalised linear model for all series."""
-    return pooled.forecast_linear(history_panel(spark, data_dir).series_rows())
+    return forecast_steps(pooled.forecast_pooled(history_panel(spark, data_dir).series_rows()))
 
 
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gradient-boosted tree model for all series."""
-    return pooled.forecast_boosted(history_panel(spark, data_dir).series_rows())
+    return boosted.forecast_boosted(history_panel(spark, data_dir).series_rows())
 
 
 def forecast_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
