@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def array_sum(values: Column | str, kind: str = "double") -> Column:
+def array_sum(values: Column | str, kind: DataType | str = "double") -> Column:
     """The sum of the elements as the SQL type `kind`; 0 for an empty array."""
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 

@@ -1,9 +1,9 @@
 """Mergeable summaries of a set of values, and the eight statistics that follow from one.
 
-A summary holds the count, sum and extremes of the values and the sums of the second to fourth
+A summary holds the count, sum, mean and extremes of the values and the sums of the second to fourth
 powers of their deviations from the mean. Summaries of disjoint sets merge without looking at the
-values again. They are never subtracted, so a keying error of 90,000 units cannot drown the small
-sales that follow it.
+values again (Chan, Golub and LeVeque, 1979; Pébay, 2008). They are never subtracted, so a keying
+error of 90,000 units cannot drown the small sales that follow it.
 
 The formulas are written as SQL text, for `selectExpr` and `expr`.
 """
@@ -20,10 +20,11 @@ def quoted(column: str) -> str:
 
 
 class Summary(NamedTuple):
-    """SQL expressions for the fields of a summary. An empty set has a count of 0 or null."""
+    """SQL expressions for the fields of a summary. Those of an empty set are 0 or null."""
 
     n: str
     sum: str
+    mean: str
     min: str
     max: str
     m2: str
@@ -31,52 +32,44 @@ class Summary(NamedTuple):
     m4: str
 
     @classmethod
-    def in_column(cls, column: str) -> "Summary":
-        """The summary that `as_column` stored."""
+    def named(cls, name: str) -> "Summary":
+        """The summary that `as_columns` stored."""
+        return cls(*(f"{name}_{field}" for field in cls._fields))
+
+    @classmethod
+    def in_struct(cls, column: str) -> "Summary":
+        """The summary that `as_struct` stored."""
         return cls(*(f"{column}.{field}" for field in cls._fields))
 
     @classmethod
     def of_value(cls, value: str) -> "Summary":
         """The summary of one value, empty if that is null."""
-        return cls(f"nvl2({value}, 1, 0)", value, value, value, "0d", "0d", "0d")
+        return cls(f"nvl2({value}, 1d, 0d)", value, f"double({value})", value, value, *["0d"] * 3)
 
     @classmethod
     def of_zeros(cls, count: str) -> "Summary":
         """The summary of `count` zeros."""
         zero = f"if({count} > 0, 0, null)"
-        return cls(f"({count})", "0", zero, zero, "0d", "0d", "0d")
+        return cls(f"({count})", "0", "0d", zero, zero, *["0d"] * 3)
 
     @classmethod
     def of_group(cls, value: str) -> "Summary":
-        """The aggregate that summarises a group's values."""
-        n, total, low, high, var, skew, kurt = (
-            f"{function}({value})"
-            for function in ("count", "sum", "min", "max", "var_pop", "skewness", "kurtosis")
-        )
+        """The aggregates that summarise a group's values."""
+        functions = ("count", "sum", "avg", "min", "max", "var_pop", "skewness", "kurtosis")
+        n, total, mean, low, high, var, skew, kurt = (f"{name}({value})" for name in functions)
         m2 = f"{n} * {var}"
         m3 = f"coalesce({m2} * sqrt({var}) * {skew}, 0d)"
         m4 = f"coalesce({m2} * {var} * ({kurt} + 3), 0d)"
-        return cls(n, total, low, high, m2, m3, m4)
+        return cls(n, total, mean, low, high, m2, m3, m4)
 
-    @classmethod
-    def of_window_sums(cls, column: str) -> "Summary":
-        """The summary behind a column of `window_sums`: its powers, moved to the mean."""
-        n, total, low, high, p2, p3, p4 = cls.in_column(column)
-        p1 = f"{column}.m1"
-        d = f"try_divide({p1}, {n})"
-        m2 = f"{p2} - {d} * {p1}"
-        m3 = f"{p3} - {d} * (3 * {p2} - 2 * {d} * {p1})"
-        m4 = f"{p4} - {d} * (4 * {p3} - {d} * (6 * {p2} - 3 * {d} * {p1}))"
-        return cls(n, total, low, high, m2, m3, m4)
-
-    @property
-    def mean(self) -> str:
-        return f"try_divide({self.sum}, {self.n})"
-
-    def as_column(self, column: str, **more: str) -> str:
-        """The select item that stores this summary, and any further fields, as a struct."""
-        fields = ", ".join(f"'{name}', {sql}" for name, sql in {**self._asdict(), **more}.items())
-        return f"named_struct({fields}) AS {column}"
+    def as_columns(self, name: str) -> list[str]:
+        """The select items that store this summary as `<name>_n` to `<name>_m4`."""
+        return [f"{sql} AS {column}" for sql, column in zip(self, Summary.named(name))]
+
+    def as_struct(self) -> str:
+        """This summary as one value."""
+        fields = ", ".join(f"'{field}', {sql}" for field, sql in self._asdict().items())
+        return f"named_struct({fields})"
 
     def powers_about(self, point: str) -> tuple[str, str, str]:
         """The sums of the second to fourth powers of the values' deviations from `point`."""
@@ -84,27 +77,49 @@ class Summary(NamedTuple):
         square = f"{self.n} * {d} * {d}"
         return (
             f"{self.m2} + {square}",
-            f"{self.m3} + {d} * (3 * {self.m2} + {square})",
-            f"{self.m4} + {d} * (4 * {self.m3} + {d} * (6 * {self.m2} + {square}))",
+            f"{self.m3} + {d} * (3d * {self.m2} + {square})",
+            f"{self.m4} + {d} * (4d * {self.m3} + {d} * (6d * {self.m2} + {square}))",
         )
 
-
-def merge(parts: Sequence[Summary]) -> Summary:
-    """The summary of the union of two or more disjoint sets."""
-    n, total = _total([part.n for part in parts]), _total([part.sum for part in parts])
-    low = f"least({', '.join(part.min for part in parts)})"
-    high = f"greatest({', '.join(part.max for part in parts)})"
-    powers = [part.powers_about(f"try_divide({total}, {n})") for part in parts]
-    return Summary(n, total, low, high, *(_total(terms) for terms in zip(*powers)))
-
-
-def window_sums(part: Summary, anchor: str, over: str, column: str) -> str:
-    """The select item that adds up the `part` of each row in a window, with powers about `anchor`.
-
-    The anchor must be the same on all rows of the window, and the mean of one of their parts. That
-    keeps it close enough to the overall mean for `Summary.of_window_sums` to lose no accuracy.
+    def statistics(self, prefix: str) -> list[str]:
+        """The select items for `<prefix>_sum` to `<prefix>_kurt`.
+
+        Standard deviation and variance are those of a sample, and null for a single value. Skewness
+        and excess kurtosis are those of a population, and null if all values are equal.
+        """
+        n, total, mean, low, high, m2, m3, m4 = self
+        varies = f"{low} < {high} AND {m2} > 0d"
+        var = f"CASE WHEN {varies} THEN {m2} / ({n} - 1) WHEN {n} > 1 THEN 0d END"
+        skew = f"CASE WHEN {varies} THEN {m3} / {m2} * sqrt({n} / {m2}) END"
+        kurt = f"CASE WHEN {varies} THEN {m4} / {m2} * {n} / {m2} - 3d END"
+        values = (total, mean, low, high, f"sqrt({var})", var, skew, kurt)
+        return [f"{value} AS {prefix}_{name}" for value, name in zip(values, STATISTICS)]
+
+
+def merge(parts: Sequence[Summary], name: str) -> list[str]:
+    """The select items that store the summary of two or more disjoint sets under `name`."""
+    counts, sums, _, lows, highs, *_ = zip(*parts)
+    whole = Summary.named(name)
+    powers = zip(*(part.powers_about(whole.mean) for part in parts))
+    return Summary(
+        _total(counts),
+        _total(sums),
+        f"try_divide({whole.sum}, {whole.n})",
+        f"least({', '.join(lows)})",
+        f"greatest({', '.join(highs)})",
+        *map(_total, powers),
+    ).as_columns(name)
+
+
+def merge_over(part: Summary, anchor: str, over: str, name: str) -> tuple[list[str], list[str]]:
+    """Two successive selects that store the summary of a window's rows under `name`.
+
+    The first adds up each row's `part`, with its powers about `anchor`, and the second moves them
+    to the mean. The anchor must be the same on all rows of the window, and the mean of one of their
+    parts. That keeps it close enough to the overall mean for the move to lose no accuracy.
     """
-    n, total, m1, m2, m3, m4 = (
+    sums, whole = Summary.named(f"{name}_sums"), Summary.named(name)
+    n, total, offset, *powers = (
         f"sum({term}) {over}"
         for term in (
             part.n,
@@ -113,24 +128,14 @@ def window_sums(part: Summary, anchor: str, over: str, column: str) -> str:
             *part.powers_about(anchor),
         )
     )
-    low, high = f"min({part.min}) {over}", f"max({part.max}) {over}"
-    return Summary(n, total, low, high, m2, m3, m4).as_column(column, m1=m1)
-
-
-def statistics(column: str, prefix: str) -> list[str]:
-    """Select items for `<prefix>_sum` to `<prefix>_kurt`, from the summary in `column`.
-
-    Standard deviation and variance are those of a sample, and null for a single value. Skewness and
-    excess kurtosis are those of a population, and null if all values are equal.
-    """
-    summary = Summary.in_column(column)
-    n, total, low, high, m2, m3, m4 = summary
-    varies = f"{low} < {high} AND {m2} > 0"
-    var = f"CASE WHEN {varies} THEN {m2} / ({n} - 1) WHEN {n} > 1 THEN 0d END"
-    skew = f"CASE WHEN {varies} THEN {m3} / {m2} * sqrt({n} / {m2}) END"
-    kurt = f"CASE WHEN {varies} THEN {n} * {m4} / ({m2} * {m2}) - 3 END"
-    values = (total, summary.mean, low, high, f"sqrt({var})", var, skew, kurt)
-    return [f"{value} AS {prefix}_{name}" for value, name in zip(values, STATISTICS)]
+    added = Summary(n, total, offset, f"min({part.min}) {over}", f"max({part.max}) {over}", *powers)
+    n, total, p1, low, high, p2, p3, p4 = sums
+    d = f"try_divide({p1}, {n})"
+    m2 = f"{p2} - {d} * {p1}"
+    m3 = f"{p3} - {d} * (3d * {p2} - 2d * {d} * {p1})"
+    m4 = f"{p4} - {d} * (4d * {p3} - {d} * (6d * {p2} - 3d * {d} * {p1}))"
+    moved = Summary(n, total, f"try_divide({total}, {n})", low, high, m2, m3, m4)
+    return added.as_columns(f"{name}_sums"), moved.as_columns(name)
 
 
 def _total(terms: Sequence[str]) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast import limits
 from shelfcast.functions.arrays import array_mean, differences, mean_magnitude
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.predictions import is_usable, week_of_step, within_horizon
@@ -16,8 +17,7 @@ _KEYS = list(SHOP_ITEM.keys)
 
 def usable_runs(archive: DataFrame) -> DataFrame:
     """The usable forecasts, cut to the horizon, with those archived twice counted once."""
-    usable = archive.where(is_usable()).withColumn("prediction", within_horizon())
-    return usable.dropDuplicates([*_KEYS, "run_date"])
+    return archive.where(is_usable()).withColumn("prediction", within_horizon()).distinct()
 
 
 def is_publishable() -> Column:
@@ -36,25 +36,35 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 def past_pairs(archive: DataFrame, sales: DataFrame) -> DataFrame:
     """Each archived `forecast` with its `actual`, on the dates that the null-free `sales` cover.
 
-    Only the sales within reach of the runs are read. A series that sold nothing on a covered date
-    has an actual of 0.
+    A series that sold nothing on a covered date has an actual of 0. Only the sales within reach of
+    the runs are read. They meet the runs as one map per series, which the calendar bounds, so the
+    pairs themselves are never shuffled.
     """
-    first, last = archive.agg(F.min("run_date"), F.date_add(F.max("run_date"), HORIZON)).first()
-    sales = sales.where(F.col("sale_date").between(date_literal(first), date_literal(last)))
+    first, last, n_runs = archive.agg(F.min("run_date"), F.max("run_date"), F.count("*")).first()
+    reach = date_literal(first), F.date_add(date_literal(last), HORIZON)
+    sales = sales.where(F.col("sale_date").between(*reach))
     covered = sales.select("sale_date").distinct()
+    by_date = F.map_from_entries(F.collect_list(F.struct("sale_date", "sale")))
+    partitions = limits.partitions_for(sales.sparkSession, n_runs * HORIZON)
+    totals = daily_totals(sales).repartition(partitions, *_KEYS)
+    sold = totals.groupBy(_KEYS).agg(by_date.alias("_sold"))
+    runs = usable_runs(archive).repartition(partitions, *_KEYS)
+    actual = F.zeroifnull(F.try_element_at("_sold", "sale_date"))
     return (
-        forecast_steps(usable_runs(archive))
+        forecast_steps(runs.join(sold.hint("merge"), _KEYS, "left"))
         .withColumn("sale_date", F.date_add("run_date", "step"))
         .join(F.broadcast(covered), "sale_date", "left_semi")
-        .join(daily_totals(sales), SHOP_ITEM.cell, "left")
-        .select("run_date", *_KEYS, "step", "forecast", F.zeroifnull("sale").alias("actual"))
+        .select("run_date", *_KEYS, "step", "forecast", actual.alias("actual"))
     )
 
 
 def run_accuracy(pairs: DataFrame) -> DataFrame:
     """The errors of each run, by how many weeks ahead they were made."""
-    return pairs.groupBy("run_date", week_of_step().alias("week")).agg(
-        F.count_distinct(*_KEYS).alias("n_series"), *error_measures()
+    week = week_of_step().alias("week")
+    series = pairs.groupBy("run_date", week, *_KEYS).agg(*error_measures())
+    pooled = (F.expr(f"sum({name} * n) / sum(n) AS {name}") for name in ("mae", "mse", "bias"))
+    return series.groupBy("run_date", "week").agg(
+        F.count("*").alias("n_series"), F.sum("n").alias("n"), *pooled
     )
 
 
@@ -63,9 +73,11 @@ def with_intervals(forecasts: DataFrame, pairs: DataFrame, coverage: int = 80) -
 
     A series has at most one error per run date and step, so the calendar bounds the sorted list.
     """
+    if not 0 < coverage < 100:
+        raise ValueError(f"coverage must lie between 0 and 100 percent, got {coverage}")
     errors = F.sort_array(F.collect_list(F.col("actual") - F.col("forecast")))
-    n = F.size("_errors").cast("long")
-    ranges = pairs.groupBy(_KEYS).agg(errors.alias("_errors")).select(
+    series, n = pairs.groupBy(_KEYS).agg(errors.alias("_errors")), F.size("_errors").cast("long")
+    ranges = series.select(
         *_KEYS,
         n.alias("n_errors"),
         F.element_at("_errors", F.ceil(n * (100 - coverage) / 200).cast("int")).alias("_low"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.moments import STATISTICS, quoted, statistics
+from shelfcast.functions.moments import STATISTICS, Summary
 from shelfcast.layout import HORIZON
 from shelfcast.operators.series import SeriesRows
 from shelfcast.operators.windows import HISTORY, span, with_summaries
@@ -85,12 +85,13 @@ def with_statistics(rows: SeriesRows, features: FeatureSet = STANDARD) -> Series
     return statistics_from_summaries(with_summaries(rows, features.widths), features)
 
 
-def statistics_from_summaries(rows: SeriesRows, features: FeatureSet) -> SeriesRows:
-    """Replace each row's summaries by its cumulative and rolling features."""
-    prefixes = {HISTORY: "cum", **{span(w): f"rolling_{w - 1}" for w in features.widths}}
-    kept = [quoted(column) for column in rows.ordinary.columns if column not in prefixes]
-    added = [item for column, prefix in prefixes.items() for item in statistics(column, prefix)]
-    return rows.transform(lambda frame: frame.selectExpr(*kept, *added))
+def statistics_from_summaries(
+    rows: SeriesRows, features: FeatureSet, history: str = HISTORY
+) -> SeriesRows:
+    """Add the cumulative features from the summary named `history`, and the rolling ones."""
+    prefixes = {history: "cum", **{span(w): f"rolling_{w - 1}" for w in features.widths}}
+    added = [sql for name, as_ in prefixes.items() for sql in Summary.named(name).statistics(as_)]
+    return rows.transform(lambda frame: frame.selectExpr("*", *added))
 
 
 def numbered_table(rows: SeriesRows, *columns: Column | str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from shelfcast import limits
 from shelfcast.sources.workspace import materialize
@@ -12,6 +13,9 @@ from shelfcast.sources.workspace import materialize
 # A key outside the 1000 most frequent ones holds at most a thousandth of the rows.
 _HOT_KEYS = 1000
 
+_BYTES_PER_ROW = 64
+_BYTES_PER_FIELD = 16
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `table` that has at most one row per key.
@@ -69,5 +73,10 @@ def _expand_in_tiles(grid: DataFrame, rows: int, axis: DataFrame, length: int) -
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The size of the table as JSON text, which also counts long strings and arrays."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """The table's size as a hash table. Strings and arrays count with their length as text."""
+    fixed_size = NumericType | DateType | BooleanType
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, fixed_size)]
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    if varying:
+        size += F.octet_length(F.to_json(F.struct(varying)))
+    return table.agg(F.sum(size)).first()[0] or 0

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean, array_sum, dot
+from shelfcast.functions.arrays import array_mean, array_sum
 from shelfcast.functions.dates import date_array
 from shelfcast.layout import HORIZON
 from shelfcast.operators.panel import Panel
@@ -25,19 +25,21 @@ def panel_size(panel: Panel) -> DataFrame:
 
 
 def series_profile(panel: Panel) -> DataFrame:
-    """For each series: the level and spread of its daily totals, and when it did and did not sell."""
+    """For each series: the level and spread of its daily totals, and when it sold and idled."""
     n, dates = len(panel.dates), date_array(panel.dates)
     selling = F.array_compact(F.transform("totals", lambda total, place: F.when(total > 0, place)))
     idle_runs = F.zip_with(
         F.array_append("_selling", n), F.array_prepend("_selling", -1), lambda a, b: a - b - 1
     )
-    variance = F.try_divide(dot("_deviations", "_deviations"), F.lit(n - 1))
-    series = panel.totals().withColumns({"_selling": selling, "_deviations": _deviations()})
+    squares = F.aggregate(
+        "totals", F.lit(0.0), lambda so_far, total: so_far + (total - F.col("mean_sale")) ** 2
+    )
+    series = panel.totals().withColumns({"_selling": selling, "mean_sale": array_mean("totals")})
     return series.select(
         *panel.keys,
-        array_sum("totals", "long").alias("units"),
-        array_mean("totals").alias("mean_sale"),
-        F.sqrt(variance).alias("std_sale"),
+        array_sum("totals", series.schema["totals"].dataType.elementType).alias("units"),
+        "mean_sale",
+        F.sqrt(F.try_divide(squares, F.lit(n - 1))).alias("std_sale"),
         F.size("_selling").cast("long").alias("selling_dates"),
         F.get(dates, F.array_min("_selling")).alias("first_sale"),
         F.get(dates, F.array_max("_selling")).alias("last_sale"),
@@ -50,24 +52,20 @@ def autocorrelation(panel: Panel, lags: int = HORIZON) -> DataFrame:
 
     Null for a constant series, and for a lag that leaves no pair of dates.
     """
-    n = len(panel.dates)
-
-    def at(lag: Column) -> Column:
-        products = dot(F.slice("_deviations", 1, n - lag), F.slice("_deviations", lag + 1, n))
-        return F.when(lag < n, products)
-
-    sums = F.transform(F.sequence(F.lit(0), F.lit(lags)), at)
-    series = panel.totals().withColumn("_deviations", _deviations()).withColumn("_sums", sums)
-    ratio = F.try_divide(F.get("_sums", "lag_no"), F.get("_sums", 0))
-    return series.withColumn("lag_no", F.explode(F.sequence(F.lit(1), F.lit(lags)))).select(
-        *panel.keys, "lag_no", ratio.alias("autocorrelation")
+    products = ", ".join(
+        f"sum((_total - _mean) * (get(totals, _place + {lag}) - _mean))" for lag in range(lags + 1)
+    )
+    ratio = F.try_divide("_sum", F.col("_sums")[0])
+    return (
+        panel.totals()
+        .withColumn("_mean", array_mean("totals"))
+        .select("*", F.posexplode_outer("totals").alias("_place", "_total"))
+        .groupBy(panel.keys)
+        .agg(F.expr(f"array({products})").alias("_sums"))
+        .select("*", F.posexplode_outer("_sums").alias("lag_no", "_sum"))
+        .where(F.col("lag_no") > 0)
+        .select(*panel.keys, "lag_no", ratio.alias("autocorrelation"))
     )
-
-
-def _deviations() -> Column:
-    """The totals minus their mean. Repeating the mean keeps it from being computed per element."""
-    means = F.array_repeat(array_mean("totals"), F.size("totals"))
-    return F.zip_with("totals", means, lambda total, mean: total - mean)
 
 
 def _long(number: int) -> Column:

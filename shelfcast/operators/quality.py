@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_array
 from shelfcast.functions.predictions import is_usable
 from shelfcast.layout import HORIZON, SHOP_ITEM, Layout
+from shelfcast.operators.facts import daily_totals
 from shelfcast.operators.panel import Panel
 from shelfcast.sources.quarantine import has_null
+from shelfcast.sources.workspace import materialize
 
 
 def sales_checks(sales: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def repeated_keys(sales: DataFrame) -> DataFrame:
 
 def control_totals(sales: DataFrame, by: Sequence[str], distinct: Column) -> DataFrame:
     """Rows, a `distinct` count and units per group, to reconcile a stored table with its source."""
-    return sales.groupBy(*by).agg(F.count("*").alias("n_rows"), distinct, F.sum("sale").alias("units"))
+    n_rows, units = F.count("*").alias("n_rows"), F.sum("sale").alias("units")
+    return sales.groupBy(*by).agg(n_rows, distinct, units)
 
 
 def forecast_status(forecasts: DataFrame, series: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def reporting_gaps(sales: DataFrame, shops: DataFrame) -> DataFrame:
 
     `n_open` counts the run's dates on which the shop was in business; it is null for unknown shops.
     """
-    panel = Panel.of(sales.dropna(), Layout(keys=("shop",)))
+    by_shop = Layout(keys=("shop",))
+    panel = Panel.of(materialize(daily_totals(sales.dropna(), by_shop)), by_shop)
     day = F.col("sale_date")
     position = F.array_position(date_array(panel.dates), day)
     run = position - F.row_number().over(Window.partitionBy("shop").orderBy(day))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import limits
-from shelfcast.functions.moments import Summary, merge, quoted, window_sums
+from shelfcast.functions.moments import Summary, merge, merge_over, quoted
 from shelfcast.layout import Layout
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.series import SeriesRows
@@ -25,7 +25,7 @@ _PARTS_PER_SPAN = 4
 
 
 def span(days: int) -> str:
-    """The column that summarises the `days` calendar days ending on a row's date."""
+    """The name of the summary of the `days` calendar days that end on a row's date."""
     return f"_span{days}"
 
 
@@ -37,14 +37,15 @@ def with_summaries(rows: SeriesRows, widths: Sequence[int]) -> SeriesRows:
     """
     limits.keep_generated_methods_small(rows.ordinary.sparkSession)
     layout, value = rows.layout, quoted(rows.layout.value)
-    added = [HISTORY, *map(span, widths)]
+    added = [column for name in (HISTORY, *map(span, widths)) for column in Summary.named(name)]
     ordinary = _summarise(rows.ordinary, layout, layout.value, Summary.of_value(value), widths)
-    ordinary = ordinary.select(*rows.ordinary.columns, *added)
+    ordinary = ordinary.selectExpr(*map(quoted, rows.ordinary.columns), *added)
     if rows.crowded is None:
         return replace(rows, ordinary=ordinary)
-    days = rows.crowded.groupBy(layout.cell).agg(F.expr(Summary.of_group(value).as_column("_own")))
-    days = _summarise(days, layout, "_own", Summary.in_column("_own"), widths)
-    days = materialize(days.select(*layout.cell, *added))
+    own = F.expr(Summary.of_group(value).as_struct()).alias("_own")
+    days = rows.crowded.groupBy(layout.cell).agg(own)
+    days = _summarise(days, layout, "_own", Summary.in_struct("_own"), widths)
+    days = materialize(days.selectExpr(*map(quoted, layout.cell), *added))
     return replace(rows, ordinary=ordinary, crowded=lookup(rows.crowded, days, layout.cell))
 
 
@@ -60,15 +61,10 @@ def _summarise(
         f"datediff(lead({time}) {_over(layout, time)}, {time}) AS _pause",
     )
     rows = _fill_pauses(rows, layout, measure, max(widths, default=1))
-    rows = rows.selectExpr(
-        "*",
-        window_sums(own, "_first", _over(layout, "_day RANGE UNBOUNDED PRECEDING"), "_so_far"),
-        window_sums(own, "_first_of_day", _over(layout, "_day RANGE CURRENT ROW"), "_today"),
-    ).selectExpr(
-        "*",
-        Summary.of_window_sums("_so_far").as_column(HISTORY),
-        Summary.of_window_sums("_today").as_column(span(1)),
-    )
+    so_far = merge_over(own, "_first", _over(layout, "_day RANGE UNBOUNDED PRECEDING"), HISTORY)
+    today = merge_over(own, "_first_of_day", _over(layout, "_day RANGE CURRENT ROW"), span(1))
+    for history_items, day_items in zip(so_far, today):
+        rows = rows.selectExpr("*", *history_items, *day_items)
     return _with_spans(rows, layout, widths).where("_gap = 0")
 
 
@@ -92,15 +88,16 @@ def _with_spans(rows: DataFrame, layout: Layout, widths: Sequence[int]) -> DataF
     recipes = _recipes(widths)
     for unit in sorted({parts[0] for parts in recipes.values()}):
         earlier, merged = {}, []
-        for width, parts in recipes.items():
-            if parts[0] != unit:
+        for width, (newest, *older) in recipes.items():
+            if newest != unit:
                 continue
-            columns = [span(unit)]
-            for days, back in zip(parts[1:], range(unit, width, unit)):
-                columns.append(f"{span(days)}_back{back}")
-                earlier[columns[-1]] = F.expr(_days_earlier(layout, span(days), back))
-            merged.append(merge([Summary.in_column(c) for c in columns]).as_column(span(width)))
-        rows = rows.withColumns(earlier).selectExpr("*", *merged)
+            parts = [Summary.named(span(unit))]
+            for days, back in zip(older, range(unit, width, unit)):
+                column = f"{span(days)}_back{back}"
+                earlier[column] = f"{_days_earlier(layout, span(days), back)} AS {column}"
+                parts.append(Summary.in_struct(column))
+            merged += merge(parts, span(width))
+        rows = rows.selectExpr("*", *earlier.values()).selectExpr("*", *merged)
     return rows
 
 
@@ -121,10 +118,10 @@ def _recipes(widths: Sequence[int]) -> dict[int, list[int]]:
     return recipes
 
 
-def _days_earlier(layout: Layout, column: str, days: int) -> str:
-    """A column as it stood `days` days ago. This frame only grows, so each row is read once."""
+def _days_earlier(layout: Layout, name: str, days: int) -> str:
+    """A summary as it stood `days` days ago. This frame only grows, so each row is read once."""
     until = _over(layout, f"_day RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING")
-    return f"last({column}) {until}"
+    return f"last({Summary.named(name).as_struct()}) {until}"
 
 
 def _over(layout: Layout, order: str) -> str:

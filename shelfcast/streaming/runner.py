@@ -24,14 +24,15 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill a streaming job with.
 
-    A batch is made of whole files. A table with too few is first dealt, row for row unchanged, into
-    more files at `staging_path`.
+    A batch is made of whole files. A table with too few is first cut, row for row unchanged and in
+    its stored order, into more files at `staging_path`.
     """
     table = read_table(spark, path, schema)
     if len(table.inputFiles()) < max(batches, 2):
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        dealt = table.withColumn("delivery", F.pmod(place, F.lit(batches)))
-        table, path = write_table(dealt, staging_path, "delivery"), staging_path
+        placed = table.withColumn("_place", F.col("_metadata.row_index"))
+        longest = placed.agg(F.max("_place") + 1).first()[0] or 1
+        cut = placed.withColumn("delivery", F.expr(f"_place * {batches} DIV {longest}"))
+        table, path = write_table(cut.drop("_place"), staging_path, "delivery"), staging_path
     return read_stream(spark, path, schema, max(1, len(table.inputFiles()) // batches))
 
 
