@@ -1,24 +1,25 @@
 """Checking raw sales and keeping the stored history up to date."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.outcome import Outcome, finished
-from shelfcast.layout import SHOP_ITEM
+from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators import facts
 from shelfcast.operators.quality import sales_checks
 from shelfcast.sources import schemas
 from shelfcast.sources.catalog import DATE_BUCKETS, store_bucketed
 from shelfcast.sources.parquet import (
     gather_files,
+    read_back,
     read_table,
     replace_partitions,
-    sibling,
     write_table,
 )
+from shelfcast.sources.paths import check_apart, sibling
 from shelfcast.sources.quarantine import set_aside_nulls
 from shelfcast.sources.versioned import MonthlyTable
 
@@ -27,9 +28,26 @@ class NullRowsError(ValueError):
     """A strict check found rows that hold a null."""
 
 
-def read_sales(spark: SparkSession, path: str, rejects_path: str) -> tuple[DataFrame, int]:
-    """The null-free rows of a sales table, and how many others were set aside at `rejects_path`."""
-    return set_aside_nulls(read_table(spark, path, schemas.SALES), rejects_path)
+def read_sales(
+    spark: SparkSession, path: str, output_path: str, stored_as: Layout = SHOP_ITEM
+) -> tuple[DataFrame, int]:
+    """The null-free rows of a sales table, for a job that is going to write to `output_path`.
+
+    The other rows are set aside in `<output_path>_rejected`, and their number is returned too.
+    `stored_as` gives the table's own names for the date, shop, item and sale.
+    """
+    rejects_path = sibling(output_path, "rejected")
+    for written in (output_path, rejects_path):
+        check_apart(spark, written, path)
+    sales = read_table(spark, path, schemas.renamed(schemas.SALES, stored_as.columns))
+    return set_aside_nulls(sales.toDF(*SHOP_ITEM.columns), rejects_path)
+
+
+def read_messages(spark: SparkSession, path: str, rejects_path: str) -> tuple[DataFrame, int]:
+    """The correction messages with a whole key and a total, and how many others were set aside."""
+    check_apart(spark, rejects_path, path)
+    messages = read_table(spark, path, schemas.SALES_UPDATES)
+    return set_aside_nulls(messages, rejects_path, SHOP_ITEM.columns)
 
 
 def validate_sales(
@@ -40,6 +58,7 @@ def validate_sales(
     Rows with a null go to `<quarantine_path>/<name>` with the reason. In `strict` mode any such row
     then fails the job.
     """
+    check_apart(spark, quarantine_path, *tables.values())
     reports, rejected = [], {}
     for name, path in tables.items():
         sales = read_table(spark, path, schemas.SALES)
@@ -51,35 +70,45 @@ def validate_sales(
     return finished("validate_sales", report, rejected_rows=sum(rejected.values()))
 
 
-def load_sparse_sales(spark: SparkSession, sales_path: str, output_path: str) -> Outcome:
-    """Write the clean sparse fact: one row per date, shop and item whose total is above 0."""
-    sales, rejected = read_sales(spark, sales_path, sibling(output_path, "rejected"))
+def load_sparse_sales(
+    spark: SparkSession, sales_path: str, output_path: str, stored_as: Layout = SHOP_ITEM
+) -> Outcome:
+    """Write the clean sparse fact: one row per date, shop and item whose total is above 0.
+
+    The output has the standard column names, whatever the input's are `stored_as`.
+    """
+    sales, rejected = read_sales(spark, sales_path, output_path, stored_as)
     fact = write_table(facts.sparsify(facts.daily_totals(sales)), output_path)
     return finished("load_sparse_sales", fact, rejected_rows=rejected)
 
 
 def store_sales_table(
-    spark: SparkSession,
-    sales_path: str,
-    table: str,
-    location: str,
-    buckets: int = DATE_BUCKETS,
+    spark: SparkSession, sales_path: str, table: str, location: str, buckets: int = DATE_BUCKETS
 ) -> Outcome:
     """Make the sales the content of a catalog table, partitioned by shop and clustered by date."""
-    sales, rejected = read_sales(spark, sales_path, sibling(location, "rejected"))
+    sales, rejected = read_sales(spark, sales_path, location)
     stored = store_bucketed(sales, table, location, buckets=buckets)
     return finished("store_sales_table", stored, rejected_rows=rejected)
 
 
-def load_period(spark: SparkSession, period_path: str, history_path: str) -> Outcome:
-    """Write a period into a history that is partitioned by date; the first load creates it.
+def load_periods(spark: SparkSession, period_paths: Sequence[str], history_path: str) -> Outcome:
+    """Write periods, in order, into a history that is partitioned by date.
 
-    Each date of the period replaces that date as a whole and no other is touched, so loading a
-    period again never doubles a day.
+    The first load creates the history. Each date of a period replaces that date as a whole and no
+    other is touched, so loading a period again never doubles a day. The rejected rows of the n-th
+    period of a call go to `<history_path>_rejected/period=n`.
     """
-    period, rejected = read_sales(spark, period_path, sibling(history_path, "rejected"))
-    history = replace_partitions(gather_files(period, "sale_date"), history_path, "sale_date")
-    return finished("load_period", history, rejected_rows=rejected)
+    if not period_paths:
+        raise ValueError("no period to load")
+    rejects_path = sibling(history_path, "rejected")
+    for written in (history_path, rejects_path):
+        check_apart(spark, written, *period_paths)
+    periods, rejected = [read_table(spark, path, schemas.SALES) for path in period_paths], 0
+    for number, period in enumerate(periods):
+        rows, set_aside = set_aside_nulls(period, f"{rejects_path}/period={number}")
+        replace_partitions(gather_files(rows, SHOP_ITEM.time), history_path, SHOP_ITEM.time)
+        rejected += set_aside
+    return finished("load_periods", read_back(periods[0], history_path), rejected_rows=rejected)
 
 
 def correctable_fact(spark: SparkSession, fact_path: str) -> MonthlyTable:
@@ -89,19 +118,17 @@ def correctable_fact(spark: SparkSession, fact_path: str) -> MonthlyTable:
 
 def start_correctable_fact(spark: SparkSession, sales_path: str, fact_path: str) -> Outcome:
     """Store the daily totals as the first version of a correctable fact, unless there is one."""
-    sales, rejected = read_sales(spark, sales_path, sibling(fact_path, "rejected"))
+    sales, rejected = read_sales(spark, sales_path, fact_path)
     fact = correctable_fact(spark, fact_path)
     fact.replace_months(facts.as_statements(facts.daily_totals(sales)), version=0)
-    return finished("start_correctable_fact", facts.current_sales(fact.read()), rejected_rows=rejected)
+    current = facts.current_sales(fact.read())
+    return finished("start_correctable_fact", current, rejected_rows=rejected)
 
 
 def merge_sales_updates(spark: SparkSession, updates_path: str, fact_path: str) -> Outcome:
     """Merge restated day totals into a correctable fact, rewriting only the months they touch."""
-    messages, rejected = set_aside_nulls(
-        read_table(spark, updates_path, schemas.SALES_UPDATES),
-        sibling(fact_path, "rejected_messages"),
-        SHOP_ITEM.columns,
-    )
+    messages, rejected = read_messages(spark, updates_path, sibling(fact_path, "rejected_messages"))
     fact = correctable_fact(spark, fact_path)
     fact.merge(facts.as_statements(messages), facts.latest_statements)
-    return finished("merge_sales_updates", facts.current_sales(fact.read()), rejected_messages=rejected)
+    current = facts.current_sales(fact.read())
+    return finished("merge_sales_updates", current, rejected_messages=rejected)

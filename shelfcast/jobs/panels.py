@@ -8,20 +8,36 @@ from shelfcast.operators.panel import Panel
 from shelfcast.operators.profiles import panel_size
 from shelfcast.sources import schemas
 from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.paths import check_apart
 
 
 def describe_panel(spark: SparkSession, sales_path: str, output_path: str) -> Outcome:
     """Size the dense panel, and write its `dates`, `shops` and `items` under `output_path`."""
+    check_apart(spark, output_path, sales_path)
     panel = Panel.of(read_table(spark, sales_path, schemas.SALES))
     for name, column in (("dates", "sale_date"), ("shops", "shop"), ("items", "item")):
         write_table(panel.domain.axis(column), f"{output_path}/{name}")
-    return finished("describe_panel", panel_size(panel), grid_cells=panel.n_series * len(panel.dates))
+    cells = panel.n_series * len(panel.dates)
+    return finished("describe_panel", panel_size(panel), grid_cells=cells)
 
 
 def densify(
-    spark: SparkSession, sales_path: str, rejects_path: str, ordered: bool = False
+    spark: SparkSession,
+    sales_path: str,
+    output_path: str,
+    ordered: bool = False,
+    store: bool = True,
 ) -> Outcome:
-    """The dense panel of a sales table, sorted by date if `ordered`."""
-    sales, rejected = read_sales(spark, sales_path, rejects_path)
-    dense = Panel.of(sales).dense()
-    return finished("densify", dense.orderBy("sale_date") if ordered else dense, rejected_rows=rejected)
+    """Write the dense panel of a sales table, sorted by date if `ordered`.
+
+    Without `store`, only the rejected rows are written and the panel is left to the caller.
+    """
+    sales, rejected = read_sales(spark, sales_path, output_path)
+    panel = Panel.of(sales)
+    dense = panel.dense()
+    if ordered:
+        # The keys let the range partitioner split a date that holds a large share of the rows.
+        dense = dense.orderBy(panel.layout.columns)
+    if store:
+        dense = write_table(dense, output_path)
+    return finished("densify", dense, rejected_rows=rejected)

@@ -6,10 +6,12 @@ from shelfcast.functions.predictions import is_usable
 from shelfcast.jobs.forecasting import forecast_sales, prediction_path
 from shelfcast.jobs.loading import read_sales
 from shelfcast.jobs.outcome import Outcome, finished
+from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators import reports, scoring
 from shelfcast.operators.panel import Panel
 from shelfcast.sources import schemas
-from shelfcast.sources.parquet import read_table, sibling, write_measured, write_table
+from shelfcast.sources.parquet import read_table, write_measured, write_table
+from shelfcast.sources.paths import check_apart, sibling
 
 
 def report_sales_forecast(
@@ -27,18 +29,20 @@ def weekly_report(
     return finished("weekly_report", reports.weekly_report(forecasts), left_out=left_out)
 
 
-def export_report(
+def text_report(
     spark: SparkSession,
     forecasts_path: str,
-    text_path: str,
+    text_path: str | None = None,
     shop: int | None = None,
     item: int | None = None,
 ) -> Outcome:
-    """Write the weekly report as a folder of text files, and return its lines."""
+    """The weekly report as a block of text lines per forecast, saved in `text_path` if given."""
     forecasts, left_out = _select(spark, forecasts_path, shop, item)
     blocks = reports.report_blocks(forecasts)
-    reports.report_text(blocks).write.mode("overwrite").text(text_path)
-    return finished("export_report", reports.report_lines(blocks), left_out=left_out)
+    if text_path is not None:
+        check_apart(spark, text_path, forecasts_path)
+        reports.report_text(blocks).write.mode("overwrite").text(text_path)
+    return finished("text_report", blocks, left_out=left_out)
 
 
 def score_forecasts(
@@ -47,17 +51,23 @@ def score_forecasts(
     actuals_path: str,
     output_path: str | None = None,
     alignment: str = "shifted",
+    text_path: str | None = None,
+    stored_as: Layout = SHOP_ITEM,
 ) -> Outcome:
     """Write each forecast's errors, by default to the forecasts' name plus `_scores`.
 
     The metrics are the unweighted means of the errors and the numbers of scored and unscored
-    forecasts. See `scoring.pair_up` for the alignments.
+    forecasts. See `scoring.pair_up` for the alignments. `text_path` also gets the sheet as text.
     """
     forecasts = read_table(spark, forecasts_path, schemas.FORECASTS)
     output_path = output_path or sibling(forecasts_path, "scores")
-    actuals, rejected = read_sales(spark, actuals_path, sibling(output_path, "rejected"))
+    check_apart(spark, output_path, forecasts_path)
+    actuals, rejected = read_sales(spark, actuals_path, output_path, stored_as)
     scores = scoring.series_scores(forecasts, Panel.of(actuals), alignment)
     sheet, overall = write_measured(scores, output_path, **scoring.overall_measures())
+    if text_path is not None:
+        check_apart(spark, text_path, forecasts_path, actuals_path, output_path)
+        reports.score_text(reports.score_lines(sheet)).write.mode("overwrite").text(text_path)
     return finished("score_forecasts", sheet, rejected_actuals=rejected, **overall)
 
 
@@ -69,8 +79,10 @@ def forecast_and_score(
     alignment: str = "shifted",
 ) -> Outcome:
     """Forecast, then write the `_report` and the `_scores` of the forecasts as they were stored."""
-    read_table(spark, actuals_path, schemas.SALES)
     output_path = output_path or prediction_path(sales_path)
+    # Faulty actuals should stop the job before the costly training, not after it.
+    read_table(spark, actuals_path, schemas.SALES)
+    check_apart(spark, output_path, actuals_path)
     trained = forecast_sales(spark, sales_path, output_path)
     write_table(reports.weekly_report(trained.table), sibling(output_path, "report"))
     scored = score_forecasts(spark, output_path, actuals_path, alignment=alignment)

@@ -1,4 +1,4 @@
-"""Writing sales tables from stored seasonal settings."""
+"""Writing sales tables from stored seasonal settings, and trying the model out on them."""
 
 from datetime import timedelta
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_date
 from shelfcast.jobs.outcome import Outcome, finished
+from shelfcast.jobs.reporting import forecast_and_score
 from shelfcast.layout import HORIZON, SHOP_ITEM
 from shelfcast.operators import seasonal
 from shelfcast.operators.panel import Panel
 from shelfcast.sources import schemas
-from shelfcast.sources.parquet import read_table, sibling, write_table
+from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.paths import check_apart, sibling
 from shelfcast.sources.quarantine import quarantine
 
 
@@ -28,6 +30,7 @@ def build_sales(
 ) -> Outcome:
     """Write the sparse sales that the settings give on `days` dates from `start`, as yyyy-MM-dd."""
     first_day = parse_date(start)
+    check_apart(spark, output_path, settings_path)
     settings = read_table(spark, settings_path, schemas.SEASONAL_SETTINGS)
     n_series = settings.count()
     sales = write_table(seasonal.seasonal_sales(settings, first_day, days, n_series), output_path)
@@ -45,6 +48,7 @@ def extend_sales(
 
     Pairs that have no settings are listed in `<output_path>_unmatched`.
     """
+    check_apart(spark, output_path, sales_path, settings_path)
     panel = Panel.of(read_table(spark, sales_path, schemas.SALES))
     settings = read_table(spark, settings_path, schemas.SEASONAL_SETTINGS)
     unmatched = _report_unmatched(panel.series, settings, sibling(output_path, "unmatched"))
@@ -54,13 +58,34 @@ def extend_sales(
     return finished("extend_sales", period, series_without_settings=unmatched)
 
 
+def run_trial(
+    spark: SparkSession,
+    settings_path: str,
+    start: str,
+    days: int,
+    folder: str,
+    alignment: str = "shifted",
+) -> Outcome:
+    """Measure the model on known curves: train on `days` of their sales, score on the next 56.
+
+    The folder gets `sales`, `actuals`, and the forecasts with their report and scores.
+    """
+    sales, actuals = f"{folder}/sales", f"{folder}/actuals"
+    next_day = parse_date(start) + timedelta(days)
+    build_sales(spark, settings_path, start, days, sales)
+    build_sales(spark, settings_path, next_day.isoformat(), 2 * HORIZON, actuals)
+    return forecast_and_score(spark, sales, actuals, alignment=alignment)
+
+
 def compare_with_curve(
     spark: SparkSession, sales_path: str, settings_path: str, unmatched_path: str
 ) -> Outcome:
     """The sales with their seasonal level. Series without settings go to `unmatched_path`."""
+    check_apart(spark, unmatched_path, sales_path, settings_path)
     sales = read_table(spark, sales_path, schemas.SALES).dropna()
     settings = read_table(spark, settings_path, schemas.SEASONAL_SETTINGS)
-    unmatched = _report_unmatched(sales.select(*SHOP_ITEM.keys).distinct(), settings, unmatched_path)
+    series = sales.select(*SHOP_ITEM.keys).distinct()
+    unmatched = _report_unmatched(series, settings, unmatched_path)
     compared = seasonal.with_seasonal_level(sales, settings)
     return finished("compare_with_curve", compared, series_without_settings=unmatched)
 

@@ -22,16 +22,22 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1)
 
 
+def to_vectors(lists: pa.Array, kind: pa.DataType) -> np.ndarray:
+    """A column of lists as one vector of the type `kind` per list."""
+    return lists.cast(pa.list_(kind)).to_numpy(zero_copy_only=False)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def key_runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[dict, Batches]]:
-    """Each run of consecutive rows with equal keys, as its key values and its slices of batches."""
+def key_runs(batches: Batches, keys: Sequence[str]) -> Iterator[Batches]:
+    """Each run of consecutive rows with equal keys, as slices of the batches."""
     slices = (piece for batch in batches if len(batch) for piece in _split(batch, keys))
-    return groupby(slices, lambda piece: {key: piece[key][0].as_py() for key in keys})
+    for _, run in groupby(slices, lambda piece: [piece[key][0].as_py() for key in keys]):
+        yield run
 
 
 def _split(batch: pa.RecordBatch, keys: Sequence[str]) -> Batches:

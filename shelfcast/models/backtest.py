@@ -9,12 +9,12 @@ from shelfcast.models.grouped import Series, fit_each_series
 from shelfcast.models.linear import least_squares
 from shelfcast.models.regression import CUTOFF
 from shelfcast.operators.features import STANDARD, FeatureSet
-from shelfcast.operators.series import SeriesRows
+from shelfcast.operators.panel import Panel
 
 _TIED_MAE = 1e-4
 
 
-def replay_forecasts(rows: SeriesRows, folds: int, features: FeatureSet = STANDARD) -> DataFrame:
+def replay_forecasts(panel: Panel, folds: int, features: FeatureSet = STANDARD) -> DataFrame:
     """For each series and `fold` f, the forecast made without the last f times 28 rows.
 
     Next to the `prediction` come the `actual` sales that it aimed at and the 28 `known` sales
@@ -22,7 +22,7 @@ def replay_forecasts(rows: SeriesRows, folds: int, features: FeatureSet = STANDA
     """
 
     def fit(series: Series) -> dict | None:
-        if not len(series.training.y):
+        if not series.can_train:
             return None
         return {
             "fold": series.held_back // HORIZON,
@@ -33,18 +33,18 @@ def replay_forecasts(rows: SeriesRows, folds: int, features: FeatureSet = STANDA
 
     outputs = "fold int, prediction array<double>, actual array<double>, known array<double>"
     held_back = [fold * HORIZON for fold in range(1, folds + 1)]
-    return fit_each_series(rows, features, fit, outputs, held_back)
+    return fit_each_series(panel.packed(), features, fit, outputs, held_back)
 
 
-def rolling_origin(rows: SeriesRows, folds: int = 3, features: FeatureSet = STANDARD) -> DataFrame:
+def rolling_origin(panel: Panel, folds: int = 3, features: FeatureSet = STANDARD) -> DataFrame:
     """The regression's `mae` and `mse` for each series at `folds` earlier cut-offs."""
     errors = differences("prediction", "actual")
-    return replay_forecasts(rows, folds, features).select(
-        *rows.keys, "fold", mean_magnitude(errors).alias("mae"), mean_square(errors).alias("mse")
+    return replay_forecasts(panel, folds, features).select(
+        *panel.keys, "fold", mean_magnitude(errors).alias("mae"), mean_square(errors).alias("mse")
     )
 
 
-def best_model(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
+def best_model(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
     """For each series, the `model` with the lowest `mae` on its last 28 rows.
 
     The rivals are the mean of the 28 rows before, a repeat of them and the regression. Of those
@@ -61,5 +61,5 @@ def best_model(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
         score("linear", "prediction"),
     )
     good = F.filter("_scores", lambda each: each["mae"] <= F.array_min("_scores.mae") + _TIED_MAE)
-    scored = replay_forecasts(rows, 1, features).withColumn("_scores", scores)
-    return scored.withColumn("_best", good[0]).select(*rows.keys, "_best.*")
+    scored = replay_forecasts(panel, 1, features).withColumn("_scores", scores)
+    return scored.withColumn("_best", good[0]).select(*panel.keys, "_best.*")

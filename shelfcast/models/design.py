@@ -16,20 +16,34 @@ from shelfcast.functions.moments import STATISTICS
 from shelfcast.operators.features import UNDEFINED
 
 
-def design_matrix(
-    days: np.ndarray, values: np.ndarray, intervals: Sequence[int], names: Sequence[str]
-) -> np.ndarray:
-    """The filled features `names` of a series whose rows are ordered by day number and value."""
-    # A pause longer than the widest window is shortened, since no window can tell the difference.
-    slots = np.minimum(np.diff(days, prepend=days[0]), max(intervals, default=0) + 1).cumsum()
-    spans = {1: _each_day(slots, values)}
-    summaries = {"cum": _so_far(values)[:, np.searchsorted(days, days, "right") - 1]}
-    summaries |= {f"rolling_{d}": _span(spans, d + 1)[:, slots] for d in intervals}
-
-    columns = {f"lag_{d}": _earlier(values, d, UNDEFINED) for d in intervals}
-    for statistic, table in zip(STATISTICS, _statistics(np.stack([*summaries.values()], axis=1))):
-        columns |= {f"{prefix}_{statistic}": column for prefix, column in zip(summaries, table)}
-    return np.array([columns[name] for name in names]).T
+class Design:
+    """Builds the filled features `names` of series whose rows are ordered by day and value."""
+
+    def __init__(self, intervals: Sequence[int], names: Sequence[str]):
+        self._intervals, self._names = intervals, names
+        self._silent_days, self._silent_matrix = None, None
+
+    def matrix(self, days: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """One row of features per row. The many series that never sold share a single matrix."""
+        if values.any():
+            return self._build(days, values)
+        if not np.array_equal(days, self._silent_days):
+            self._silent_days, self._silent_matrix = days, self._build(days, values)
+        return self._silent_matrix
+
+    def _build(self, days: np.ndarray, values: np.ndarray) -> np.ndarray:
+        # A pause longer than the widest window is shortened, since no window can tell.
+        widest = max(self._intervals, default=0) + 1
+        slots = np.minimum(np.diff(days, prepend=days[0]), widest).cumsum()
+        spans = {1: _each_day(slots, values)}
+        summaries = {"cum": _so_far(values).take(np.searchsorted(days, days, "right") - 1, axis=1)}
+        columns = {}
+        for d in self._intervals:
+            summaries[f"rolling_{d}"] = _span(spans, d + 1).take(slots, axis=1)
+            columns[f"lag_{d}"] = _earlier(values, d, UNDEFINED)
+        for name, table in zip(STATISTICS, _statistics(np.stack([*summaries.values()], axis=1))):
+            columns |= {f"{prefix}_{name}": column for prefix, column in zip(summaries, table)}
+        return np.array([columns[name] for name in self._names]).T
 
 
 def _each_day(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -82,10 +96,11 @@ def _so_far(values: np.ndarray) -> np.ndarray:
 def _statistics(summary: np.ndarray) -> list[np.ndarray]:
     n, total, low, high, m2, m3, m4 = summary
     varies = (low < high) & (m2 > 0)
-    var = varies * m2 / np.maximum(n - 1, 1)
-    std, var = np.where(n > 1, [np.sqrt(var), var], UNDEFINED)
+    var = np.where(n > 1, varies * m2 / np.maximum(n - 1, 1), UNDEFINED)
+    std = np.where(n > 1, np.sqrt(var), UNDEFINED)
     m2 = np.where(varies, m2, 1)
-    skew, kurt = np.where(varies, [m3 / m2 * np.sqrt(n / m2), n * m4 / m2**2 - 3], UNDEFINED)
+    skew = np.where(varies, m3 / m2 * np.sqrt(n / m2), UNDEFINED)
+    kurt = np.where(varies, n * m4 / (m2 * m2) - 3, UNDEFINED)
     return [total, total / n, low, high, std, var, skew, kurt]
 
 

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast import limits
 from shelfcast.layout import HORIZON
-from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix, with_keys
-from shelfcast.models.design import design_matrix
+from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix, to_vectors, with_keys
+from shelfcast.models.design import Design
 from shelfcast.models.linear import Examples, condense
 from shelfcast.operators.features import (
     FeatureSet,
@@ -30,7 +30,7 @@ from shelfcast.operators.features import (
     with_lags_and_target,
     with_statistics,
 )
-from shelfcast.operators.series import SeriesRows
+from shelfcast.operators.series import PackedSeries, SeriesRows
 from shelfcast.sources.workspace import materialize
 
 _RESULTS_PER_BATCH = 1000
@@ -43,67 +43,70 @@ class Series(NamedTuple):
 
     `latest` are the last 28 rows, whose own values are `known` and whose targets are NaN unless
     they were held back. `training` are the rows before, oldest first. All but the last 28 of those
-    may arrive condensed, so a fit must use them together and with their weights.
+    may arrive condensed, so a fit must use them together and with their weights. `columns` holds
+    the series' keys and whatever else was given for it.
     """
 
-    key: dict
+    columns: dict
     held_back: int
     training: Examples
     latest: Examples
     known: np.ndarray
 
     @classmethod
-    def of(cls, key: dict, held_back: int, examples: Examples, values: np.ndarray) -> "Series":
-        return cls(key, held_back, *examples.split_off(HORIZON), values[-HORIZON:])
+    def of(cls, columns: dict, held_back: int, examples: Examples, values: np.ndarray) -> "Series":
+        return cls(columns, held_back, *examples.split_off(HORIZON), values[-HORIZON:])
+
+    @property
+    def can_train(self) -> bool:
+        return len(self.training.y) > 0
 
 
 def fit_each_series(
-    rows: SeriesRows,
+    panel: PackedSeries,
     features: FeatureSet,
     fit: Callable[[Series], dict | None],
     outputs: str,
     held_back: Sequence[int] = (0,),
+    given: DataFrame | None = None,
 ) -> DataFrame:
     """Each series' keys with the `outputs` columns that `fit` returns for it, if it returns any."""
 
     def fit_all(task: Iterable[Series]) -> Iterator[dict]:
-        return (series.key | result for series in task if (result := fit(series)))
+        return (series.columns | result for series in task if (result := fit(series)))
 
-    schema = with_keys(rows.ordinary, rows.keys, outputs)
-    return map_series(rows, features, fit_all, schema, held_back)
+    schema = with_keys(panel.ordinary, panel.keys, outputs)
+    return map_series(panel, features, fit_all, schema, held_back, given)
 
 
 def map_series(
-    rows: SeriesRows,
+    panel: PackedSeries,
     features: FeatureSet,
     consume: Callable[[Iterable[Series]], Iterator[dict]],
     schema: StructType,
     held_back: Sequence[int] = (0,),
+    given: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that `consume` makes of the series of each task, which it gets one by one.
 
-    A series comes once for each number in `held_back` that leaves any of its rows.
+    A series comes once for each number in `held_back` that leaves any of its rows. With a `given`
+    table of one row per series, only its series come, and they bring its columns along.
     """
-    keys, intervals, names = rows.keys, features.intervals, features.names
-    arrow_schema = to_arrow_schema(schema)
+    keys, time, value = panel.keys, panel.layout.time, panel.layout.value
+    design, arrow_schema = Design(features.intervals, features.names), to_arrow_schema(schema)
 
-    def from_panel_rows(batches: Batches) -> Iterator[Series]:
-        for key, pieces in key_runs(batches, keys):
-            table = pa.Table.from_batches(pieces)
-            days, values = table["_day"].to_numpy(), table["_value"].to_numpy()
-            order = np.lexsort((values, days))
-            days, values = days[order], values[order]
-            targets = np.append(values, np.full(HORIZON, np.nan))[HORIZON:]
-            for cut in held_back:
-                if (n := len(values) - cut) > 0:
-                    x = design_matrix(days[:n], values[:n], intervals, names)
-                    yield Series.of(key, cut, Examples(x, targets[:n], np.ones(n)), values[:n])
+    def from_arrays(batches: Batches) -> Iterator[Series]:
+        for batch in batches:
+            days = to_vectors(batch[time], pa.int32())
+            values = to_vectors(batch[value], pa.float64())
+            for series in zip(batch.drop_columns([time, value]).to_pylist(), days, values):
+                yield from _cuts(design, *series, held_back)
 
     def from_examples(batches: Batches) -> Iterator[Series]:
-        for key, pieces in key_runs(batches, [*keys, "_held_back"]):
+        for pieces in key_runs(batches, [*keys, "_held_back"]):
             table = pa.Table.from_batches(pieces)
-            own_key, values = {name: key[name] for name in keys}, table["_value"].to_numpy()
-            yield Series.of(own_key, key["_held_back"], _to_examples(table), values)
+            [columns], values = table.slice(0, 1).to_pylist(), table["_value"].to_numpy()
+            yield Series.of(columns, columns["_held_back"], _to_examples(table), values)
 
     def run(frame: DataFrame, read: Callable[[Batches], Iterator[Series]]) -> DataFrame:
         def task(batches: Batches) -> Batches:
@@ -113,18 +116,39 @@ def map_series(
 
         return frame.mapInArrow(task, schema)
 
-    day, value = F.unix_date(rows.layout.time), F.col(rows.layout.value).cast("double")
-    ordinary = rows.ordinary.select(*keys, day.alias("_day"), value.alias("_value"))
-    results = run(ordinary.sortWithinPartitions(keys), from_panel_rows)
-    if rows.crowded is None:
+    if panel.crowded is not None:
+        panel = replace(panel, crowded=_crowded_examples(panel.unpack(), features, held_back))
+    if given is not None:
+        panel = panel.attach(given)
+    results = run(panel.ordinary, from_arrays)
+    if panel.crowded is None:
         return results
-    return results.unionByName(run(_crowded_examples(rows, features, held_back), from_examples))
+    together = panel.crowded.repartition(*keys, "_held_back")
+    in_order = together.sortWithinPartitions(*keys, "_held_back", F.desc("rows_after"))
+    return results.unionByName(run(in_order, from_examples))
+
+
+def _cuts(
+    design: Design, columns: dict, days: np.ndarray, values: np.ndarray, held_back: Sequence[int]
+) -> Iterator[Series]:
+    """An ordinary series without each number of last rows.
+
+    A row's features depend on no later date, so they change only if a cut parts the rows of a date.
+    """
+    order = np.lexsort((values, days))
+    days, values, x = days[order], values[order], None
+    targets = np.append(values, np.full(HORIZON, np.nan))[HORIZON:]
+    for cut in sorted(held_back):
+        if (n := len(values) - cut) > 0:
+            if x is None or days[n - 1] == days[n]:
+                x = design.matrix(days[:n], values[:n])
+            yield Series.of(columns, cut, Examples(x[:n], targets[:n], np.ones(n)), values[:n])
 
 
 def _crowded_examples(
     rows: SeriesRows, features: FeatureSet, held_back: Sequence[int]
 ) -> DataFrame:
-    """The condensed examples of each crowded series and `_held_back`, together and oldest first."""
+    """The condensed examples of each crowded series and `_held_back`."""
 
     def cut(frame: DataFrame) -> DataFrame:
         copies = frame.withColumn("_held_back", F.explode(F.lit(list(held_back))))
@@ -141,8 +165,7 @@ def _crowded_examples(
         F.col("target").cast("double").alias("_y"),
         F.lit(1.0).alias("_weight"),
     )
-    few = _condense_older(examples, copies.keys, len(features.names))
-    return few.repartition(*copies.keys).sortWithinPartitions(*copies.keys, F.desc("rows_after"))
+    return _condense_older(examples, copies.keys, len(features.names))
 
 
 def _condense_older(examples: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
@@ -150,7 +173,7 @@ def _condense_older(examples: DataFrame, keys: Sequence[str], n_features: int) -
     limit = max(limits.group_rows(examples.sparkSession), 20 * (n_features + 1), 10 * HORIZON)
 
     def condense_runs(batches: Batches) -> Batches:
-        for _, pieces in key_runs(batches, keys):
+        for pieces in key_runs(batches, keys):
             held = []
             for piece in pieces:
                 is_old = pc.greater_equal(piece["rows_after"], _NEVER_CONDENSED)

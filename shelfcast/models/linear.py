@@ -62,10 +62,11 @@ def least_squares(examples: Examples, cutoff: float) -> LinearModel:
     The features overlap by construction: a rolling sum is mostly a multiple of the rolling mean. So
     the system is solved by singular values, ignoring those below `cutoff` times the largest.
     """
+    if not np.ptp(examples.y):
+        return LinearModel(float(examples.y[0]), np.zeros(examples.x.shape[1]))
     means, deviations = _centred(examples)
-    x, y = deviations[:, :-1], deviations[:, -1]
-    coefficients = np.linalg.lstsq(x, y, rcond=cutoff)[0] if y.any() else np.zeros(x.shape[1])
-    return _through(means, coefficients)
+    triangle = np.linalg.qr(deviations, mode="r")
+    return _through(means, np.linalg.lstsq(triangle[:, :-1], triangle[:, -1], rcond=cutoff)[0])
 
 
 def ridge(moments: Moments, penalties: Sequence[float]) -> list[LinearModel]:

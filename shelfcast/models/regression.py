@@ -7,18 +7,20 @@ the 28 days after the history.
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import dot
 from shelfcast.layout import HORIZON
 from shelfcast.models.grouped import Series, fit_each_series
 from shelfcast.models.linear import Moments, least_squares, ridge
-from shelfcast.operators.features import STANDARD, FeatureSet, feature_vector, step_of_row
+from shelfcast.operators.features import STANDARD, FeatureSet
+from shelfcast.operators.outliers import LARGEST_MULTIPLE, cap_outliers
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.series import SeriesRows
-from shelfcast.operators.trend import with_linear_trend
-from shelfcast.sources.workspace import materialize
+from shelfcast.operators.series import PackedSeries
+from shelfcast.operators.trend import linear_trends, trend_at
+
+PREDICTION = "prediction array<double>"
 
 # Singular values below this share of the largest are taken for rounding noise.
 CUTOFF = 1e-8
@@ -29,47 +31,42 @@ PENALTIES = (0.01, 0.1, 1.0, 10.0)
 _TIED_MSE = 1e-9
 
 
-def forecast(
-    rows: SeriesRows, features: FeatureSet = STANDARD, cutoff: float = CUTOFF
-) -> DataFrame:
+def forecast(panel: Panel, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
     """One row per series with its `prediction`, which is empty if it has no row to train on."""
+    return _forecast(panel.packed(), features, cutoff)
 
-    def fit(series: Series) -> dict:
-        if not len(series.training.y):
-            return {"prediction": []}
-        return {"prediction": least_squares(series.training, cutoff).predict(series.latest.x)}
-
-    return fit_each_series(rows, features, fit, "prediction array<double>")
 
+def forecast_current(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
+    """Forecast only the series that still have a panel row on the last date."""
+    return _forecast(panel.packed().covering(panel.last_date), features, CUTOFF)
 
-def train(rows: SeriesRows, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
-    """The model of every series that has rows to train on, with its training error."""
 
-    def fit(series: Series) -> dict | None:
-        if not len(series.training.y):
-            return None
-        model, n_train = least_squares(series.training, cutoff), round(series.training.weight.sum())
-        return {"n_train": n_train, "train_mse": model.mse(series.training), **model._asdict()}
+def forecast_capped(
+    panel: Panel, features: FeatureSet = STANDARD, multiple: float = LARGEST_MULTIPLE
+) -> DataFrame:
+    """Forecast after lowering every sale to at most a `multiple` of its series' typical one."""
+    capped = cap_outliers(panel.reported, multiple, panel.layout)
+    return forecast(replace(panel, reported=capped), features)
 
-    outputs = "n_train bigint, train_mse double, intercept double, coefficients array<double>"
-    return fit_each_series(rows, features, fit, outputs)
 
+def forecast_detrended(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
+    """Forecast what is left after removing each series' straight line, and add the line back."""
 
-def apply(models: DataFrame, rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
-    """The forecast steps that trained `models` give on the last rows of their series.
+    def fit(series: Series) -> dict:
+        if not series.can_train:
+            return {"prediction": []}
+        rest = least_squares(series.training, COARSE_CUTOFF).predict(series.latest.x)
+        line = series.columns["level"] + series.columns["slope"] * np.arange(1, HORIZON + 1)
+        return {"prediction": rest + line}
 
-    `rows` must already have the features. Series without a model give nothing.
-    """
-    latest = rows.transform(lambda frame: frame.where(F.col("rows_after") < HORIZON))
-    modelled = latest.attach(models.select(*rows.keys, "intercept", "coefficients")).to_frame()
-    value = F.col("intercept") + dot(feature_vector(features), "coefficients")
-    return modelled.where(F.isnotnull("intercept")).select(
-        *rows.keys, step_of_row().alias("step"), value.alias("forecast")
-    )
+    packed, origin = panel.packed(), panel.last_date
+    lines = linear_trends(packed, origin)
+    residuals = packed.map_values(lambda day, sale: sale - trend_at(F.datediff(day, origin)), lines)
+    return fit_each_series(residuals, features, fit, PREDICTION, given=lines)
 
 
 def forecast_ridge(
-    rows: SeriesRows, features: FeatureSet = STANDARD, penalties: Sequence[float] = PENALTIES
+    panel: Panel, features: FeatureSet = STANDARD, penalties: Sequence[float] = PENALTIES
 ) -> DataFrame:
     """A `prediction` per series from a penalised model, with the `penalty` that suits the series.
 
@@ -81,32 +78,47 @@ def forecast_ridge(
         earlier, check = series.training.split_off(HORIZON)
         if not len(earlier.y):
             return None
-        errors = [model.mse(check) for model in ridge(Moments.of(earlier), penalties)]
+        moments = Moments.of(earlier)
+        errors = [model.mse(check) for model in ridge(moments, penalties)]
         penalty = max(p for p, mse in zip(penalties, errors) if mse <= min(errors) + _TIED_MSE)
-        [model] = ridge(Moments.of(series.training), [penalty])
+        [model] = ridge(moments.merge(Moments.of(check)), [penalty])
         return {"penalty": penalty, "prediction": model.predict(series.latest.x)}
 
-    return fit_each_series(rows, features, fit, "penalty double, prediction array<double>")
+    return fit_each_series(panel.packed(), features, fit, f"penalty double, {PREDICTION}")
 
 
-def forecast_detrended(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
-    """Forecast what is left after removing each series' straight line, and add the line back.
+def train(panel: Panel, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
+    """The model of every series that has rows to train on, with its training error."""
+
+    def fit(series: Series) -> dict | None:
+        if not series.can_train:
+            return None
+        model, n_train = least_squares(series.training, cutoff), round(series.training.weight.sum())
+        return {"n_train": n_train, "train_mse": model.mse(series.training), **model._asdict()}
+
+    outputs = "n_train bigint, train_mse double, intercept double, coefficients array<double>"
+    return fit_each_series(panel.packed(), features, fit, outputs)
+
 
-    The line is the same on all rows of a series, so it passes through the fit as part of the key.
+def apply(models: DataFrame, panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
+    """The `prediction` that each of the trained `models` gives on the last rows of its series.
+
+    Series without a model give no row, and those of fewer than 28 rows an empty prediction.
     """
-    value = panel.layout.value
-    residuals = with_linear_trend(panel).transform(
-        lambda rows: rows.withColumn(value, F.col(value) - F.col("trend"))
-    )
-    keyed = replace(residuals, layout=panel.layout.with_keys("slope", "last_level"))
-    restored = F.transform(
-        "prediction", lambda rest, place: rest + F.col("last_level") + F.col("slope") * (place + 1)
-    )
-    forecasts = forecast(keyed, features, COARSE_CUTOFF)
-    return forecasts.select(*panel.keys, restored.alias("prediction"))
 
+    def predict(series: Series) -> dict:
+        model, x = series.columns, series.latest.x
+        complete = len(x) == HORIZON
+        return {"prediction": model["intercept"] + x @ model["coefficients"] if complete else []}
 
-def forecast_current(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
-    """Forecast only the series that still have a panel row on the last date."""
-    current = panel.on_dates(panel.dates[-1:]).dense().select(panel.keys).distinct()
-    return forecast(panel.only(materialize(current)).series_rows(), features)
+    models = models.select(*panel.keys, "intercept", "coefficients")
+    return fit_each_series(panel.packed(), features, predict, PREDICTION, given=models)
+
+
+def _forecast(panel: PackedSeries, features: FeatureSet, cutoff: float) -> DataFrame:
+    def fit(series: Series) -> dict:
+        if not series.can_train:
+            return {"prediction": []}
+        return {"prediction": least_squares(series.training, cutoff).predict(series.latest.x)}
+
+    return fit_each_series(panel, features, fit, PREDICTION)

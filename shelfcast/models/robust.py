@@ -1,13 +1,10 @@
 """A trend line that bulk orders and keying errors cannot drag along."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from shelfcast.models.arrow import to_matrix
+from shelfcast.models.arrow import Batches, to_matrix, with_keys
 from shelfcast.operators.panel import Panel
 
 
@@ -20,10 +17,10 @@ def robust_trend(panel: Panel, fits: int = 10) -> DataFrame:
     """
     keys = panel.keys
     days = np.array([(day - panel.dates[0]).days for day in panel.dates], dtype=np.float64)
-    outputs = StructType.fromDDL("intercept double, slope double, mean_abs_residual double")
-    schema = StructType([*panel.series.select(keys).schema, *outputs])
+    outputs = "intercept double, slope double, mean_abs_residual double"
+    schema = with_keys(panel.series, keys, outputs)
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Batches) -> Batches:
         for batch in batches:
             lines = _reweighted_lines(days, to_matrix(batch["totals"]), fits)
             yield pa.record_batch([*batch.select(keys).columns, *lines], names=schema.names)

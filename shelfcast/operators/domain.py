@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -64,6 +64,11 @@ class Domain:
     def grid_size(self) -> int:
         return math.prod(self.axis_lengths.values())
 
+    @property
+    def is_crowded(self) -> bool:
+        """Whether any series is too large to gather in one task."""
+        return self.longest_series > limits.group_rows(self.counts.sparkSession)
+
     def axis(self, name: str) -> DataFrame:
         """The distinct values of the date column or of one key column."""
         return self.counts.where(_counted_by(self.layout, name)).select(name)
@@ -77,8 +82,9 @@ class Domain:
     def crowded_series(self) -> DataFrame | None:
         """The keys of the series too large to gather in one task, or None if there are none."""
         limit = limits.group_rows(self.counts.sparkSession)
-        return self.series(limit) if self.longest_series > limit else None
+        return self.series(limit) if self.is_crowded else None
 
+    @cached_property
     def grid(self) -> DataFrame:
         """Every combination of the key values, whether or not it has rows."""
         return key_grid([(self.axis(key), length) for key, length in self.axis_lengths.items()])

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,17 +130,18 @@ def split_name() -> Column:
     return F.when(F.isnotnull("target"), "train").otherwise("score")
 
 
-def step_of_row() -> Column:
-    """Which day ahead, from 1, one of a series' last 28 rows forecasts."""
-    return (HORIZON - F.col("rows_after")).cast("int")
-
-
 def feature_vector(features: FeatureSet) -> Column:
     """The filled features as an array of doubles."""
     values = (f"coalesce(double({name}), {UNDEFINED}d)" for name in features.names)
     return F.expr(f"array({', '.join(values)})")
 
 
+def assemble(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fill the named features, and add them as the vector column `features` that MLlib expects."""
+    assembler = VectorAssembler(inputCols=list(names), outputCol="features")
+    return assembler.transform(fill_constant(table, names))
+
+
 def fill_constant(table: DataFrame, names: Sequence[str], value: float = UNDEFINED) -> DataFrame:
     """Replace null and NaN features by a constant. Columns keep their types."""
     return table.fillna(value, list(names))
@@ -158,7 +160,11 @@ def feature_profile(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFr
     """For each feature: how often it is undefined, its mean and its correlation with the target."""
     raw = F.expr(f"array({', '.join(f'double({name})' for name in features.names)})")
     labelled = with_features(rows, features).to_frame().where(F.isnotnull("target"))
-    long = labelled.select(F.posexplode(raw).alias("place", "raw"), F.col("target").cast("double"))
+    vectors = labelled.select(raw.alias("raw"), F.col("target").cast("double"))
+    # Coalescing ends the wide generated method, so that the narrow loop below gets its own.
+    long = vectors.coalesce(2 * rows.partitions).select(
+        F.posexplode_outer("raw").alias("place", "raw"), "target"
+    )
     value = F.coalesce("raw", F.lit(float(UNDEFINED)))
     spread = F.stddev_pop(value) * F.stddev_pop("target")
     profile = long.groupBy("place").agg(

@@ -33,7 +33,7 @@ def shipped_quantities(
 def _by_day(
     lines: DataFrame, sale: Column, suppliers: DataFrame, nations: DataFrame, parts: DataFrame
 ) -> DataFrame:
-    """Sum `sale` over the lines that have a ship date, a supplier with a nation and a typed part."""
+    """Sum `sale` over the lines with a ship date, a supplier in a nation and a typed part."""
     nations = nations.selectExpr("n_nationkey AS s_nationkey", "n_regionkey AS region")
     regions = lookup(suppliers, nations, ["s_nationkey"], "inner")
     regions = regions.selectExpr("s_suppkey AS l_suppkey", "region")

@@ -17,7 +17,7 @@ from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators.assortment import PERIODS, is_listed, listing_periods
 from shelfcast.operators.domain import Domain
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.series import SeriesRows
+from shelfcast.operators.series import PackedSeries, SeriesRows
 from shelfcast.sources.workspace import materialize
 
 
@@ -39,7 +39,7 @@ class Panel:
         """Every combination of the fact's dates and key values. Rows with a null are ignored."""
         reported = fact.select(layout.columns).dropna()
         domain = Domain.of(reported, layout)
-        return cls(domain, reported, domain.grid(), domain.dates, domain.grid_size)
+        return cls(domain, reported, domain.grid, domain.dates, domain.grid_size)
 
     @property
     def layout(self) -> Layout:
@@ -93,7 +93,8 @@ class Panel:
 
     def missing_cells(self) -> DataFrame:
         """The dates and keys that the panel covers but that have no reported row."""
-        seen = self._ready_to_group().groupBy(self.keys).agg(self._dates_seen())
+        dates_seen = F.collect_set(self.layout.time).alias("_seen")
+        seen = self.groupable_rows().groupBy(self.keys).agg(dates_seen)
         absent = F.array_except(self._calendar(), F.coalesce("_seen", F.array()))
         return self._per_series(seen).select(F.explode(absent).alias(self.layout.time), *self.keys)
 
@@ -115,62 +116,65 @@ class Panel:
     def totals(self) -> DataFrame:
         """One row per series with `totals`: its summed value on each panel date, in date order."""
         value = self.layout.value
-        cells = self._ready_to_group().groupBy(self.layout.cell).agg(F.sum(value).alias(value))
-        totals = F.sort_array(F.concat("_given", "_zeros")).getField(value)
+        cells = self.groupable_rows().groupBy(self.layout.cell).agg(F.sum(value).alias(value))
+        totals = F.sort_array(F.arrays_zip(self.layout.time, value)).getField(value)
         return self._filled(cells).select(*self.keys, totals.alias("totals"))
 
-    def series_rows(self) -> SeriesRows:
-        """All panel rows, arranged for calculations along each series."""
+    def packed(self) -> PackedSeries:
+        """All panel rows, with those of each ordinary series gathered in arrays, for the fits."""
         ordinary, crowded_rows = self, None
         crowded = self.domain.crowded_series()
         if crowded is not None:
-            crowded_rows = self.only(crowded).dense().select(self.layout.columns)
+            crowded_rows = self.only(crowded).dense()
             ordinary = replace(
                 self,
                 reported=lookup(self.reported, crowded, self.keys, "left_anti"),
                 series=self.series.join(crowded, self.keys, "left_anti"),
             )
-        filled = ordinary._filled(self._by_series(ordinary.reported))
-        rows = filled.select(*self.keys, F.inline(F.concat("_given", "_zeros")))
-        return SeriesRows(self.layout, rows.select(self.layout.columns), crowded_rows, self.partitions)
+        arrays = ordinary._filled(self._by_series(ordinary.reported))
+        return PackedSeries(self.layout, arrays, crowded_rows, self.partitions)
+
+    def series_rows(self) -> SeriesRows:
+        """All panel rows, arranged for window functions along each series."""
+        return self.packed().unpack()
+
+    def groupable_rows(self) -> DataFrame:
+        """The reported rows, for aggregates that shrink a series to at most one entry per date.
+
+        If the scan found no crowded series, one shuffle by series serves all later steps. Otherwise
+        the rows stay in place, so that they are aggregated before a series is brought together.
+        """
+        return self.reported if self.domain.is_crowded else self._by_series(self.reported)
 
     def _calendar(self) -> Column:
         """The dates that a row of `series` must cover."""
         dates = date_array(self.dates)
         return F.filter(dates, is_listed) if PERIODS in self.series.columns else dates
 
-    def _dates_seen(self) -> Column:
-        return F.collect_set(self.layout.time).alias("_seen")
-
     def _zero(self, like: DataFrame) -> Column:
         return F.lit(0).cast(like.schema[self.layout.value].dataType)
 
     def _by_series(self, frame: DataFrame) -> DataFrame:
         return frame.repartition(self.partitions, *self.keys)
 
-    def _ready_to_group(self) -> DataFrame:
-        """The reported rows, for aggregates that shrink a series to at most one entry per date.
-
-        If the scan found no crowded series, one shuffle by series serves all later steps. Otherwise
-        the rows stay in place, so that they are aggregated before a series is brought together.
-        """
-        if self.domain.crowded_series() is None:
-            return self._by_series(self.reported)
-        return self.reported
-
     def _per_series(self, facts: DataFrame) -> DataFrame:
         """`series` with the columns of a table that has at most one row for each."""
         facts = self._by_series(facts).hint("merge")
         return self._by_series(self.series).join(facts, self.keys, "left")
 
     def _filled(self, rows: DataFrame) -> DataFrame:
-        """One row per series with arrays of its `_given` rows, which must be few, and `_zeros`."""
+        """One row per series with the dates and values of its `rows` and of its zeros as arrays."""
         time, value = self.layout.time, self.layout.value
-        packed = rows.groupBy(self.keys).agg(F.collect_list(F.struct(time, value)).alias("_given"))
+        given = rows.groupBy(self.keys).agg(F.collect_list(F.struct(time, value)).alias("_given"))
+        dates, values = F.col("_given").getField(time), F.col("_given").getField(value)
+        zeros = F.array_repeat(self._zero(rows), F.size("_silent"))
         return (
-            self._per_series(packed)
+            self._per_series(given)
             .withColumn("_given", F.coalesce("_given", F.array()))
-            .withColumn(time, F.array_except(self._calendar(), F.col("_given").getField(time)))
-            .withColumn(value, F.array_repeat(self._zero(rows), F.size(time)))
-            .select(*self.keys, "_given", F.arrays_zip(time, value).alias("_zeros"))
+            .withColumn("_silent", F.array_except(self._calendar(), dates))
+            .select(
+                *self.keys,
+                F.concat(dates, "_silent").alias(time),
+                F.concat(values, zeros).alias(value),
+            )
         )

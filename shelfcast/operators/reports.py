@@ -12,13 +12,14 @@ REPORT_HEADING = "shop: %d item: %d   sales prediction for next 4 weeks:"
 REPORT_WEEK = "week%d: %s    week sum: %d"
 REPORT_DAY = "%3d "
 SCORE_LINE = "shop %d  item %d     MAE: %6.2f    MSE:  %6.2f"
-SCORE_FOOTER = "-" * 46 + "\n                  mean:  %5.2f   mean:  %6.2f"
+SCORE_RULE = "-" * 46
+SCORE_MEANS = "                  mean:  %5.2f   mean:  %6.2f"
 
 
 def select_forecasts(
     forecasts: DataFrame, shop: int | None = None, item: int | None = None
 ) -> DataFrame:
-    """The forecasts of one shop, one item or both. Only None means 'any'; 0 is an id like others."""
+    """The forecasts of one shop, one item or both. Only None means 'any'; 0 is a real id."""
     for column, wanted in (("shop", shop), ("item", item)):
         if wanted is not None:
             forecasts = forecasts.where(F.col(column) == wanted)
@@ -70,8 +71,8 @@ def report_blocks(forecasts: DataFrame) -> DataFrame:
     """One row per usable forecast with the `lines` of its block in the text report."""
 
     def week_line(week: Column) -> Column:
-        days = F.array_join(F.transform(week["days"], lambda day: F.format_string(REPORT_DAY, day)), "")
-        return F.format_string(REPORT_WEEK, week["week"], days, week["week_sum"])
+        days = F.transform(week["days"], lambda day: F.format_string(REPORT_DAY, day))
+        return F.format_string(REPORT_WEEK, week["week"], F.array_join(days, ""), week["week_sum"])
 
     heading = F.format_string(REPORT_HEADING, "shop", "item")
     lines = F.array_prepend(F.transform(_weeks(), week_line), heading)
@@ -89,10 +90,20 @@ def report_text(blocks: DataFrame) -> DataFrame:
     return blocks.orderBy("shop", "item").select(text.alias("text"))
 
 
-def score_text(scores: DataFrame) -> DataFrame:
-    """One line of text per scored series, by shop and item."""
+def score_lines(scores: DataFrame) -> DataFrame:
+    """The score sheet's lines by `part`: 0 for each scored series, 1 a rule and 2 the means."""
+    scored = scores.where(F.col("n") > 0)
     line = F.format_string(SCORE_LINE, "shop", "item", "mae", "mse")
-    return scores.where(F.col("n") > 0).orderBy("shop", "item").select(line.alias("text"))
+    body = scored.select(F.lit(0).alias("part"), "shop", "item", line.alias("line"))
+    means = scored.agg(F.avg("mae").alias("mae"), F.avg("mse").alias("mse")).dropna()
+    closing = F.array(F.lit(SCORE_RULE), F.format_string(SCORE_MEANS, "mae", "mse"))
+    footer = means.select(F.posexplode(closing).alias("part", "line"))
+    return body.unionByName(footer.withColumn("part", F.col("part") + 1), allowMissingColumns=True)
+
+
+def score_text(lines: DataFrame) -> DataFrame:
+    """The `score_lines` in reading order."""
+    return lines.orderBy("part", "shop", "item").select(F.col("line").alias("text"))
 
 
 def _weeks() -> Column:

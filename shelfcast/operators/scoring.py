@@ -92,8 +92,8 @@ def scores_by_step(pairs: DataFrame) -> DataFrame:
 
 def daily_shop_scores(forecasts: DataFrame, actuals: Panel) -> DataFrame:
     """The errors of each shop's items on each forecast date."""
-    day = F.element_at(date_array(actuals.dates[:HORIZON]), F.col("step"))
-    return pair_up(forecasts, actuals).groupBy("shop", day.alias("sale_date")).agg(*error_measures())
+    day = F.element_at(date_array(actuals.dates[:HORIZON]), F.col("step")).alias("sale_date")
+    return pair_up(forecasts, actuals).groupBy("shop", day).agg(*error_measures())
 
 
 def group_scores(pairs: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Panel rows arranged for calculations along each series: positions, lags and leads.
+"""A panel arranged for calculations along each series: positions, lags, leads and fits.
 
 A series is ordered by date and then by value. Most series are *ordinary*: all their rows sit in one
-partition, where window functions need no further shuffle. Repeated rows can make a series arbitrarily
-long, though. Such *crowded* series are kept apart and spread over many tasks, and every calculation
-has a second form for them that gives the same result.
+partition, where window functions and fits need no further shuffle. Repeated rows can make a series
+arbitrarily long, though. Such *crowded* series are kept apart and spread over many tasks, and every
+calculation has a second form for them that gives the same result.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from shelfcast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
-class SeriesRows:
-    """The rows of the ordinary series, hashed by key into `partitions`, and those of the crowded."""
+class _SplitPanel:
+    """The ordinary series, hashed by key into `partitions`, and the rows of any crowded ones."""
 
     layout: Layout
     ordinary: DataFrame
@@ -31,31 +32,64 @@ class SeriesRows:
     def keys(self) -> list[str]:
         return list(self.layout.keys)
 
+    def attach(self, table: DataFrame) -> Self:
+        """Add the columns of a table with one row per series, and drop the series that it lacks.
+
+        Only the table moves; the panel stays where it is.
+        """
+        beside = table.repartition(self.partitions, *self.keys).hint("shuffle_hash")
+        crowded = None if self.crowded is None else lookup(self.crowded, table, self.keys, "inner")
+        return replace(self, ordinary=self.ordinary.join(beside, self.keys), crowded=crowded)
+
+
+class PackedSeries(_SplitPanel):
+    """Each ordinary series as one row, whose date and value columns are two unsorted arrays."""
+
+    def unpack(self) -> "SeriesRows":
+        """One row per panel row, in the partition that holds its series."""
+        arrays = (self.layout.time, self.layout.value)
+        others = [column for column in self.ordinary.columns if column not in arrays]
+        rows = self.ordinary.select(*others, F.inline_outer(F.arrays_zip(*arrays)))
+        return SeriesRows(self.layout, rows, self.crowded, self.partitions)
+
+    def map_values(
+        self, change: Callable[[Column, Column], Column], table: DataFrame
+    ) -> "PackedSeries":
+        """Replace the value of every panel row by `change` of its date and its value.
+
+        The change may use the columns of a `table` with one row per series.
+        """
+        layout, both = self.layout, self.attach(table)
+        changed = F.zip_with(layout.time, layout.value, change)
+        ordinary = both.ordinary.select(*layout.cell, changed.alias(layout.value))
+        if self.crowded is None:
+            return replace(self, ordinary=ordinary)
+        changed = change(F.col(layout.time), F.col(layout.value))
+        crowded = both.crowded.select(*layout.cell, changed.alias(layout.value))
+        return replace(self, ordinary=ordinary, crowded=crowded)
+
+    def covering(self, day: Column) -> "PackedSeries":
+        """Only the series that have a row on `day`."""
+        time, crowded = self.layout.time, self.crowded
+        ordinary = self.ordinary.where(F.array_contains(time, day))
+        if crowded is not None:
+            present = crowded.where(F.col(time) == day).select(self.keys).distinct()
+            crowded = lookup(crowded, materialize(present), self.keys, "left_semi")
+        return replace(self, ordinary=ordinary, crowded=crowded)
+
+
+class SeriesRows(_SplitPanel):
+    """One row per panel row, for window functions along the series."""
+
     def to_frame(self) -> DataFrame:
         """All rows in one DataFrame."""
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "SeriesRows":
-        """Apply a step that treats each row by itself."""
+        """Apply a step to both kinds of series. It must keep the ordinary ones in place."""
         crowded = None if self.crowded is None else step(self.crowded)
         return replace(self, ordinary=step(self.ordinary), crowded=crowded)
 
-    def attach(self, table: DataFrame) -> "SeriesRows":
-        """Add the columns of a table with at most one row per series. The rows stay in place."""
-        beside = table.repartition(self.partitions, *self.keys).hint("shuffle_hash")
-        crowded = None if self.crowded is None else lookup(self.crowded, table, self.keys)
-        return replace(self, ordinary=self.ordinary.join(beside, self.keys, "left"), crowded=crowded)
-
-    def with_aggregates(self, **aggregates: Column) -> "SeriesRows":
-        """Add aggregates of each row's entire series."""
-        entire = self._entire_series()
-        ordinary = self.ordinary.withColumns({n: c.over(entire) for n, c in aggregates.items()})
-        if self.crowded is None:
-            return replace(self, ordinary=ordinary)
-        table = self.crowded.groupBy(self.keys).agg(*(c.alias(n) for n, c in aggregates.items()))
-        crowded = lookup(self.crowded, materialize(table), self.keys)
-        return replace(self, ordinary=ordinary, crowded=crowded)
-
     def numbered(self, shifts: Mapping[str, int] | None = None) -> "SeriesRows":
         """Add `row_no`, counted from 1, and `rows_after`, which is 0 on a series' last row.
 
@@ -87,7 +121,9 @@ class SeriesRows:
         """Cut crowded series into blocks of equal length, each with the neighbours it looks at."""
         size = limits.group_rows(self.crowded.sparkSession)
         back, ahead = -min([0, *shifts.values()]), max([0, *shifts.values()])
-        blocks = F.expr(f"sequence((_first - 1 - {ahead}) DIV {size}, (_last - 1 + {back}) DIV {size})")
+        blocks = F.sequence(
+            F.expr(f"(_first - 1 - {ahead}) DIV {size}"), F.expr(f"(_last - 1 + {back}) DIV {size}")
+        )
         start = F.col("_block") * size
         positions = F.sequence(
             F.greatest("_first", start + 1 - back), F.least("_last", start + size + ahead)

@@ -12,7 +12,8 @@ _ROW = "sale_date, shop, item, sale, row_no"
 def _statistics(prefix: str, start: str) -> dict[str, str]:
     over = f"OVER ({_SERIES} ORDER BY sale_date RANGE BETWEEN {start} PRECEDING AND CURRENT ROW)"
     n = f"(count(*) {over})::HUGEINT"
-    a, b, c, d = (f"(sum({' * '.join(['sale::HUGEINT'] * power)}) {over})" for power in (1, 2, 3, 4))
+    powers = (" * ".join(["sale::HUGEINT"] * power) for power in (1, 2, 3, 4))
+    a, b, c, d = (f"(sum({power}) {over})" for power in powers)
     m2 = f"({n} * {b} - {a} * {a})::DOUBLE"
     m3 = f"({n} * {n} * {c} - 3 * {n} * {a} * {b} + 2 * {a} * {a} * {a})::DOUBLE"
     m4 = (
@@ -32,7 +33,8 @@ def _statistics(prefix: str, start: str) -> dict[str, str]:
 
 
 def _items(columns: dict[str, str], template: str = "{sql}") -> str:
-    return ",\n".join(f"{template.format(sql=sql, name=name)} AS {name}" for name, sql in columns.items())
+    items = (f"{template.format(sql=sql, name=name)} AS {name}" for name, sql in columns.items())
+    return ",\n".join(items)
 
 
 _CUMULATIVE = _statistics("cum", "UNBOUNDED")
@@ -87,7 +89,8 @@ WHERE sale_date > (
 _PROFILES = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS feature, count(*) - count({name}) AS n_undefined, avg(value) AS mean_value,
-    if(min(value) < max(value) AND min(target) < max(target), corr(value, target), NULL) AS correlation
+    if(min(value) < max(value) AND min(target) < max(target), corr(value, target), NULL)
+        AS correlation
 FROM (SELECT {name}, coalesce({name}, 1) AS value, target FROM labelled)"""
     for name in _ALL
 )

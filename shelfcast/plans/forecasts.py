@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import forecasting
-from shelfcast.models import backtest, baselines, boosted, pooled, recurrent, regression
+from shelfcast.models import backtest, baselines, boosted, pooled, recurrent, regression, top_down
 from shelfcast.operators.features import LONG_INTERVALS, FeatureSet
 from shelfcast.operators.order_lines import REGION_PART_TYPE, shipped_quantities
 from shelfcast.operators.panel import Panel
@@ -20,8 +20,8 @@ def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: the next 28 days repeat the last 28."""
-    sales = path_of(data_dir, "daily_sales")
-    return forecasting.forecast_persistence(spark, sales, fresh_path(spark, "persistence")).table
+    sales, output = path_of(data_dir, "daily_sales"), fresh_path(spark, "persistence")
+    return forecasting.forecast_with_model(spark, "persistence", sales, output).table
 
 
 def forecast_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def forecast_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_single_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model on the 11-day mean alone, which is small and stable."""
-    rows = history_panel(spark, data_dir).series_rows()
-    return forecast_steps(regression.forecast(rows, FeatureSet(only=("rolling_10_mean",))))
+    panel = history_panel(spark, data_dir)
+    return forecast_steps(regression.forecast(panel, FeatureSet(only=("rolling_10_mean",))))
 
 
 def forecast_detrended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,20 @@ def forecast_detrended(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_steps(regression.forecast_detrended(history_panel(spark, data_dir)))
 
 
+def forecast_outliers_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model on sales whose bulk orders and keying errors were lowered to a limit."""
+    return regression.forecast_capped(history_panel(spark, data_dir))
+
+
+def forecast_top_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model on each item's chain-wide sales, shared out by the shops' recent sales."""
+    return top_down.forecast_top_down(history_panel(spark, data_dir))
+
+
 def forecast_long_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model with intervals of 1 to 512 days, which makes 98 features."""
-    rows, features = history_panel(spark, data_dir).series_rows(), FeatureSet(LONG_INTERVALS)
-    return forecast_steps(regression.forecast(rows, features, regression.COARSE_CUTOFF))
+    panel, features = history_panel(spark, data_dir), FeatureSet(LONG_INTERVALS)
+    return forecast_steps(regression.forecast(panel, features, regression.COARSE_CUTOFF))
 
 
 def forecast_listed_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +70,22 @@ def forecast_listed_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model on another fact: shipped quantity by supplier region and part type."""
     fact = materialize(shipped_quantities(*order_tables(spark, data_dir)))
-    return forecast_steps(regression.forecast(Panel.of(fact, REGION_PART_TYPE).series_rows()))
+    return forecast_steps(regression.forecast(Panel.of(fact, REGION_PART_TYPE)))
 
 
 def forecast_ridge_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """A penalised model per series, with the penalty chosen on its most recent rows."""
-    return regression.forecast_ridge(history_panel(spark, data_dir).series_rows())
+    return regression.forecast_ridge(history_panel(spark, data_dir))
 
 
 def forecast_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One penalised linear model for all series."""
-    return forecast_steps(pooled.forecast_pooled(history_panel(spark, data_dir).series_rows()))
+    return forecast_steps(pooled.forecast_pooled(history_panel(spark, data_dir)))
 
 
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gradient-boosted tree model for all series."""
-    return boosted.forecast_boosted(history_panel(spark, data_dir).series_rows())
+    return forecast_steps(boosted.forecast_boosted(history_panel(spark, data_dir)))
 
 
 def forecast_recurrent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +105,8 @@ def apply_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = [path_of(data_dir, "daily_sales"), path_of(data_dir, "holdout_sales")]
     models = fresh_path(spark, "models")
     forecasting.train_models(spark, sales[0], models)
-    return forecasting.apply_models(spark, models, sales, fresh_path(spark, "steps")).table
+    applied = forecasting.apply_models(spark, models, sales, fresh_path(spark, "forecasts"))
+    return forecast_steps(applied.table)
 
 
 def refresh_changed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +118,9 @@ def refresh_changed_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's errors at three earlier cut-offs."""
-    return backtest.rolling_origin(history_panel(spark, data_dir).series_rows())
+    return backtest.rolling_origin(history_panel(spark, data_dir))
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the main model or a baseline did best on each series' latest rows."""
-    return backtest.best_model(history_panel(spark, data_dir).series_rows())
+    return backtest.best_model(history_panel(spark, data_dir))

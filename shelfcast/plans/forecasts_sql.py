@@ -33,7 +33,8 @@ WITH {HISTORY},
 demands AS (
     SELECT shop, item, total, place - lag(place, 1, 0) OVER in_order AS gap,
         row_number() OVER in_order AS number,
-        if(number = 1, 1, 0.1) * pow(0.9, count(*) OVER (PARTITION BY shop, item) - number) AS weight
+        if(number = 1, 1, 0.1) * pow(0.9, count(*) OVER (PARTITION BY shop, item) - number)
+            AS weight
     FROM totals WHERE total > 0
     WINDOW in_order AS (PARTITION BY shop, item ORDER BY place)
 )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import loading
 from shelfcast.operators import quality
 from shelfcast.operators.order_lines import shipped_units
+from shelfcast.operators.outliers import find_outliers
 from shelfcast.plans.tables import load, order_tables, path_of
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.workspace import fresh_path
@@ -26,7 +27,13 @@ def repeated_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a shop was silent, where zeros would hide a closure or an outage."""
-    return quality.reporting_gaps(load(spark, data_dir, "daily_sales"), load(spark, data_dir, "shops"))
+    sales, shops = load(spark, data_dir, "daily_sales"), load(spark, data_dir, "shops")
+    return quality.reporting_gaps(sales, shops)
+
+
+def sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of more than ten times their series' typical one, for the shops to confirm."""
+    return find_outliers(load(spark, data_dir, "daily_sales").dropna())
 
 
 def load_sparse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +51,9 @@ def partitioned_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sales_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals per date of the stored history, after the holdout period was loaded into it."""
-    history = fresh_path(spark, "sales_history")
-    loading.load_period(spark, path_of(data_dir, "daily_sales"), history)
-    stored = loading.load_period(spark, path_of(data_dir, "holdout_sales"), history).table
+    """Control totals per date of the stored history, after the holdout was loaded into it."""
+    periods = [path_of(data_dir, "daily_sales"), path_of(data_dir, "holdout_sales")]
+    stored = loading.load_periods(spark, periods, fresh_path(spark, "sales_history")).table
     n_series = F.count_distinct("shop", "item").alias("n_series")
     return quality.control_totals(stored, ["sale_date"], n_series)
 

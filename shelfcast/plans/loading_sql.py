@@ -12,7 +12,8 @@ SELECT '{table}' AS source_table, count(*) AS n_rows,
     count(*) FILTER (whole AND occurrence = 2) AS repeated_keys
 FROM (
     SELECT *, row_number() OVER (PARTITION BY sale_date, shop, item, sale IS NULL) AS occurrence,
-        sale_date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL AS whole
+        sale_date IS NOT NULL AND shop IS NOT NULL AND item IS NOT NULL AND sale IS NOT NULL
+            AS whole
     FROM {table}
 )"""
 
@@ -34,12 +35,20 @@ silent AS (
 )
 SELECT silent.shop, min(sale_date) AS gap_start, max(sale_date) AS gap_end, count(*) AS n_dates,
     CASE WHEN count(shops.shop) > 0 THEN count(*) FILTER (
-        (opened_on IS NULL OR opened_on <= sale_date) AND (closed_on IS NULL OR sale_date <= closed_on)
+        (opened_on IS NULL OR opened_on <= sale_date)
+        AND (closed_on IS NULL OR sale_date <= closed_on)
     ) END AS n_open
 FROM silent LEFT JOIN shops ON shops.shop = silent.shop
 GROUP BY silent.shop, run
 """
 
+OUTLIERS = f"""
+WITH {SALES}
+SELECT *, exp(avg(ln(sale)) OVER (PARTITION BY shop, item)) AS typical,
+    round(10 * typical)::BIGINT AS upper_limit
+FROM sales WHERE sale > 0 QUALIFY sale > upper_limit
+"""
+
 SPARSE_FACT = f"""
 WITH {SALES}
 SELECT sale_date, shop, item, sum(sale)::BIGINT AS sale

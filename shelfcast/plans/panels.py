@@ -18,7 +18,7 @@ def panel_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def densify_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history plus a zero for every other combination of its dates, shops and items."""
     sales = path_of(data_dir, "daily_sales")
-    return panels.densify(spark, sales, fresh_path(spark, "daily_sales_rejected")).table
+    return panels.densify(spark, sales, fresh_path(spark, "panel"), store=False).table
 
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:

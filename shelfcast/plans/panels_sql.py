@@ -15,7 +15,8 @@ PANEL_SIZE = f"""
 WITH {HISTORY}
 SELECT count(DISTINCT sale_date) AS n_dates, count(DISTINCT shop) AS n_shops,
     count(DISTINCT item) AS n_items, min(sale_date) AS first_date, max(sale_date) AS last_date,
-    n_dates * n_shops * n_items AS grid_cells, count(DISTINCT (sale_date, shop, item)) AS filled_cells,
+    n_dates * n_shops * n_items AS grid_cells,
+    count(DISTINCT (sale_date, shop, item)) AS filled_cells,
     coalesce(last_date - first_date + 1 - n_dates, 0) AS empty_dates
 FROM sales
 """

@@ -44,7 +44,8 @@ def weekly_report_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the weekly report, which is also saved as text."""
     forecasts = path_of(data_dir, "stored_forecasts")
-    return reporting.export_report(spark, forecasts, fresh_path(spark, "report")).table
+    blocks = reporting.text_report(spark, forecasts, fresh_path(spark, "report")).table
+    return reports.report_lines(blocks)
 
 
 def dated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ FROM forecast_archive WHERE len(prediction) >= 28 AND {USABLE} ORDER BY run_date
 
 WEEKLY_REPORT = f"""
 SELECT shop, item, week,
-    list_transform(prediction[7 * week + 1:7 * week + 7], lambda x: {half_even("x")}::BIGINT) AS days,
+    list_transform(prediction[7 * week + 1:7 * week + 7], lambda x: {half_even("x")}::BIGINT)
+        AS days,
     coalesce(list_sum(days), 0)::BIGINT AS week_sum
 FROM stored_forecasts, (SELECT range::INT AS week FROM range(4)) WHERE {USABLE}
 """

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import reporting
 from shelfcast.jobs.forecasting import prediction_path
-from shelfcast.operators import archive, estimates, scoring
+from shelfcast.models import comparison
+from shelfcast.operators import archive, estimates, reports, scoring
 from shelfcast.plans.tables import history_panel, holdout_panel, load, path_of
 from shelfcast.sources.workspace import fresh_path
 
+COMPARED_MODELS = ("persistence", "smoothing", "intermittent", "linear", "capped", "ridge")
+
 
 def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast's errors against the holdout sales one horizon of rows after its days."""
@@ -25,6 +28,14 @@ def score_forecasts_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.score_forecasts(spark, forecasts, actuals, output, "aligned").table
 
 
+def score_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the score sheet with its closing means, which is also saved as text."""
+    forecasts, actuals = path_of(data_dir, "stored_forecasts"), path_of(data_dir, "holdout_sales")
+    output, text = fresh_path(spark, "scores"), fresh_path(spark, "score_sheet")
+    scored = reporting.score_forecasts(spark, forecasts, actuals, output, text_path=text)
+    return reports.score_lines(scored.table)
+
+
 def score_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline accuracy under both alignments, with every forecast weighing the same."""
     forecasts, actuals = load(spark, data_dir, "stored_forecasts"), holdout_panel(spark, data_dir)
@@ -43,6 +54,12 @@ def forecast_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.forecast_and_score(spark, sales, actuals, output).table
 
 
+def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout errors of the main model, two of its variants and the baselines, side by side."""
+    history, actuals = history_panel(spark, data_dir), holdout_panel(spark, data_dir)
+    return comparison.compare(COMPARED_MODELS, history, actuals)
+
+
 def score_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accuracy changes from the first forecast day to the 28th."""
     return scoring.scores_by_step(_current_pairs(spark, data_dir))
@@ -91,7 +108,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.pair_up(load(spark, data_dir, "stored_forecasts"), holdout_panel(spark, data_dir))
+    forecasts = load(spark, data_dir, "stored_forecasts")
+    return scoring.pair_up(forecasts, holdout_panel(spark, data_dir))
 
 
 def _archived_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

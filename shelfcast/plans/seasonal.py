@@ -23,6 +23,12 @@ def seasonal_panel_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.extend_sales(spark, sales, settings, fresh_path(spark, "next_period")).table
 
 
+def seasonal_trial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's errors when trained on 1000 days of each curve and scored on the next 56."""
+    settings, folder = path_of(data_dir, "series_params"), fresh_path(spark, "trial")
+    return seasonal.run_trial(spark, settings, EXAMPLE_START, EXAMPLE_DAYS, folder).table
+
+
 def seasonal_level_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales row with its series' seasonal level and its departure from it."""
     sales, settings = path_of(data_dir, "daily_sales"), path_of(data_dir, "series_params")

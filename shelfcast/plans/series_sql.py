@@ -5,7 +5,8 @@ from shelfcast.plans.tables_sql import HISTORY
 SERIES_PROFILE = f"""
 WITH {HISTORY},
 waits AS (
-    SELECT *, place - max(if(total > 0, place, 0)) OVER (PARTITION BY shop, item ORDER BY place) AS idle
+    SELECT *,
+        place - max(if(total > 0, place, 0)) OVER (PARTITION BY shop, item ORDER BY place) AS idle
     FROM totals
 )
 SELECT shop, item, sum(total)::BIGINT AS units, avg(total) AS mean_sale,
@@ -17,7 +18,9 @@ FROM waits GROUP BY ALL
 
 AUTOCORRELATION = f"""
 WITH {HISTORY},
-deviations AS (SELECT *, total - avg(total) OVER (PARTITION BY shop, item) AS deviation FROM totals),
+deviations AS (
+    SELECT *, total - avg(total) OVER (PARTITION BY shop, item) AS deviation FROM totals
+),
 lagged AS (SELECT *, unnest(range(1, 29))::INT AS lag_no FROM deviations)
 SELECT a.shop, a.item, lag_no,
     sum(a.deviation * b.deviation) / nullif(sum(a.deviation * a.deviation), 0) AS autocorrelation

@@ -22,7 +22,9 @@ filled AS (
     SELECT sale_date, shop, item, coalesce(sale, 0) AS sale, place
     FROM cells LEFT JOIN sales USING (sale_date, shop, item)
 ),
-totals AS (SELECT sale_date, shop, item, place, sum(sale)::BIGINT AS total FROM filled GROUP BY ALL),
+totals AS (
+    SELECT sale_date, shop, item, place, sum(sale)::BIGINT AS total FROM filled GROUP BY ALL
+),
 panel AS (
     SELECT sale_date, shop, item, sale,
         row_number() OVER (PARTITION BY shop, item ORDER BY sale_date, sale)::INT AS row_no

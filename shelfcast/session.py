@@ -1,8 +1,16 @@
-"""A Spark session for the command line."""
+"""A Spark session with the settings that suit these jobs."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, so compiled stages are worth keeping between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def get_session(name: str = "shelfcast") -> SparkSession:
-    """The active session or a new one. Master, memory and tuning are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+
+def session_builder(name: str = "shelfcast") -> SparkSession.Builder:
+    """A builder with the `SETTINGS`. Master, memory and folders are left to `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS)

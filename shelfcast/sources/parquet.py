@@ -1,7 +1,6 @@
 """Plain Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import limits
@@ -9,7 +8,7 @@ from shelfcast.sources.schemas import check_schema
 
 
 def read_table(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Read the declared columns of one or more tables, failing early if one is missing or mistyped."""
+    """Read the declared columns of one or more tables; fail if any is missing or mistyped."""
     paths = path if isinstance(path, list) else [path]
     if not paths or not all(paths):
         raise ValueError(f"no path given for the table of {', '.join(schema.names)}")
@@ -22,7 +21,7 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` and return it as read back from storage."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
-    return _read_back(frame, path)
+    return read_back(frame, path)
 
 
 def write_measured(frame: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -32,11 +31,15 @@ def write_measured(frame: DataFrame, path: str, **metrics: Column) -> tuple[Data
     return write_table(frame.observe(observation, *named), path), observation.get
 
 
-def replace_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace just the partitions that `frame` has rows for, and return the whole table."""
+def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
+    """Replace just the partitions that `frame` has rows for."""
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=column)
-    return _read_back(frame, path)
+
+
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, with the columns of the frame that was written there."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(written.columns)
 
 
 def gather_files(frame: DataFrame, *file_key: str) -> DataFrame:
@@ -49,19 +52,3 @@ def gather_files(frame: DataFrame, *file_key: str) -> DataFrame:
     if frame.count() > limits.task_rows(spark):
         return frame.hint("rebalance", *file_key)
     return frame.repartition(spark.sparkContext.defaultParallelism, *file_key)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system the pattern names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
-
-
-def sibling(path: str, suffix: str) -> str:
-    """The path of a companion table: `sales` and `prediction` give `sales_prediction`."""
-    return f"{path.rstrip('/')}_{suffix}"
-
-
-def _read_back(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)

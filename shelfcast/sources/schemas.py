@@ -1,5 +1,7 @@
 """Declared schemas of the tables, and the check that stored data follows them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -24,6 +26,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def renamed(schema: StructType, names: Sequence[str]) -> StructType:
+    """The same types, in order, under other names."""
+    return schema_of(**{name: field.dataType for name, field in zip(names, schema, strict=True)})
+
+
 SERIES_KEY = {"shop": LongType(), "item": LongType()}
 
 SALES = schema_of(sale_date=DateType(), **SERIES_KEY, sale=IntegerType())

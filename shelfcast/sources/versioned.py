@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.parquet import matching_paths
+from shelfcast.sources.paths import matching_paths
 
 
 class _NumberedFolders:

@@ -1,5 +1,5 @@
 """Streaming jobs, which keep stored tables current as files of sales or corrections arrive.
 
-Corrections come months late, so no job sets a watermark. Each batch is written as a numbered version
-of a table, which makes a batch that is run again after a stop count once.
+Corrections come months late, so no job sets a watermark. Each batch is written as a numbered
+version of a table, which makes a batch that is run again after a stop count once.
 """

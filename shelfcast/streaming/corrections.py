@@ -8,17 +8,20 @@ from shelfcast.jobs.loading import correctable_fact
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.layout import SHOP_ITEM
 from shelfcast.operators import facts
-from shelfcast.sources.parquet import sibling
+from shelfcast.operators.joins import lookup
+from shelfcast.sources.paths import sibling
 from shelfcast.sources.quarantine import has_null, null_reason
 from shelfcast.sources.versioned import AppendOnlyTable
 from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.runner import run_batches
 
+_ID = "message_id"
+
 
 def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
-    """Land each message once: complete ones at `output_path`, the others beside it in `_rejected`.
+    """Land each message once: complete ones at `output_path`, others in `<output_path>_rejected`.
 
-    A message may be delivered again at any distance, so new ones are told from the landed ids and
+    A message may be delivered again at any distance, so repeats are told from the landed ids and
     not from state that would have to be kept for ever. Returns both tables, with each message's
     `status` and the number of `days_late` that it came.
     """
@@ -27,16 +30,18 @@ def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
     rejected = _rejected_table(messages, sibling(output_path, "rejected"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = [table.read(before=batch_id).select("message_id") for table in (accepted, rejected)]
-        distinct = batch.dropDuplicates(["message_id"])
-        new = materialize(distinct.join(DataFrame.union(*earlier), "message_id", "left_anti"))
+        ids = [table.read(before=batch_id).select(_ID) for table in (accepted, rejected)]
+        distinct = materialize(batch.dropDuplicates([_ID]))
+        repeats = lookup(DataFrame.union(*ids), distinct.select(_ID), [_ID], "left_semi")
+        new = distinct.join(materialize(repeats), _ID, "left_anti")
         accepted.append(new.where(~incomplete), batch_id)
         rejected.append(_incomplete(new), batch_id)
 
     batches = run_batches(messages, sibling(output_path, "checkpoint"), land)
     days_late = F.datediff(utc_date("received_at"), "sale_date").alias("days_late")
+    columns = [_ID, *SHOP_ITEM.columns, "remark"]
     landed = [
-        table.read().select("message_id", *SHOP_ITEM.columns, "remark", F.lit(status).alias("status"), days_late)
+        table.read().select(*columns, F.lit(status).alias("status"), days_late)
         for status, table in (("accepted", accepted), ("rejected", rejected))
     ]
     return finished("ingest_messages", DataFrame.union(*landed), batches=batches)
@@ -45,7 +50,7 @@ def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
 def merge_messages(messages: DataFrame, fact_path: str) -> Outcome:
     """Merge each batch of messages into a correctable fact, and return its sparse view.
 
-    The latest message of a day wins wherever it stands in the stream, so a batch can be merged twice.
+    A day's latest message wins wherever it stands in the stream, so a batch can be merged twice.
     """
     fact = correctable_fact(messages.sparkSession, fact_path)
     rejected = _rejected_table(messages, sibling(fact_path, "rejected_stream"))

@@ -12,7 +12,8 @@ from shelfcast.operators.incremental import settle, whole_history_statistics
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.scoring import daily_shop_scores
 from shelfcast.sources import schemas
-from shelfcast.sources.parquet import read_table, sibling
+from shelfcast.sources.parquet import read_table
+from shelfcast.sources.paths import sibling
 from shelfcast.sources.versioned import AppendOnlyTable, MonthlyTable, SnapshotTable
 from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.runner import run_batches
@@ -21,8 +22,8 @@ from shelfcast.streaming.runner import run_batches
 def keep_statistics(sales: DataFrame, output_path: str) -> Outcome:
     """Keep every series' whole-history statistics current, counting unreported days as zero.
 
-    Spark's streaming state holds one summary and one set of dates per series. A new date adds a zero
-    to all series that were silent on it, so each batch restates the whole table from that state.
+    Spark's streaming state holds one summary and one set of dates per series. A new date adds a
+    zero to all series that were silent on it, so each batch restates the table from that state.
     """
     statistics = SnapshotTable(sales.sparkSession, output_path, schemas.SERIES_STATISTICS)
 
@@ -56,8 +57,8 @@ def keep_rolling_totals(sales: DataFrame, output_path: str, days: int = 11) -> O
 def keep_scores(actuals: DataFrame, forecasts_path: str, output_path: str) -> Outcome:
     """Keep each shop's daily forecast error current while the actual sales come in.
 
-    A late row for an earlier date moves every step, and a new item adds a zero to every shop. So the
-    daily totals are stored in `<output_path>_actuals`, and each batch scores them afresh.
+    A late row for an earlier date moves every step, and a new item adds a zero to every shop. So
+    the daily totals are stored in `<output_path>_actuals`, and each batch scores them afresh.
     """
     spark = actuals.sparkSession
     forecasts = read_table(spark, forecasts_path, schemas.FORECASTS)
@@ -88,8 +89,7 @@ def keep_forecasts(
     def refit() -> None:
         version = history.versions()[-1]
         if version not in forecasts.versions():
-            rows = Panel.of(history.read()).series_rows()
-            forecasts.replace(regression.forecast(rows, features), version)
+            forecasts.replace(regression.forecast(Panel.of(history.read()), features), version)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         history.append(batch, batch_id + 1)

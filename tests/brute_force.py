@@ -15,6 +15,10 @@ class Series(NamedTuple):
     def without_last(self, rows: int) -> "Series":
         return Series(self.days[:-rows], self.values[:-rows])
 
+    def daily_totals(self) -> "Series":
+        days, places = np.unique(self.days, return_inverse=True)
+        return Series(days, np.bincount(places, self.values))
+
 
 def panel(rows: Iterable[tuple], cells: Iterable[tuple] | None = None) -> dict[tuple, Series]:
     """Rows of (date, key, key, value) by series, with a zero for each of the `cells` that has none.
@@ -59,7 +63,8 @@ def least_squares(x: np.ndarray, y: np.ndarray, cutoff: float = 1e-8) -> tuple[f
 
 def ridge(x: np.ndarray, y: np.ndarray, penalty: float, new: np.ndarray) -> np.ndarray:
     varies = np.ptp(x, axis=0) > 0
-    x, new = ((m[:, varies] - x[:, varies].mean(axis=0)) / x[:, varies].std(axis=0) for m in (x, new))
+    mean, spread = x[:, varies].mean(axis=0), x[:, varies].std(axis=0)
+    x, new = (x[:, varies] - mean) / spread, (new[:, varies] - mean) / spread
     system = x.T @ x / len(x) + penalty * np.eye(x.shape[1])
     return y.mean() + new @ np.linalg.solve(system, x.T @ (y - y.mean()) / len(x))
 

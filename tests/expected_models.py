@@ -1,6 +1,7 @@
 """What the model queries must return for a folder of tables, by brute force."""
 
 import math
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,9 @@ def _history(folder: str, *more: str) -> dict[tuple, Series]:
 
 def _errors(predicted, actual) -> tuple:
     errors = np.array([a - b for a, b in zip(predicted, actual)])
-    return (float(np.abs(errors).mean()), float((errors**2).mean())) if len(errors) else (None, None)
+    if not len(errors):
+        return None, None
+    return float(np.abs(errors).mean()), float((errors**2).mean())
 
 
 def main_forecasts(folder: str) -> list[tuple]:
@@ -24,8 +27,8 @@ def main_forecasts(folder: str) -> list[tuple]:
 
 
 def long_interval_steps(folder: str) -> list[tuple]:
-    intervals = [2**power for power in range(10)]
-    return as_steps({key: forecast(rows, intervals, 1e-7) for key, rows in _history(folder).items()})
+    history, intervals = _history(folder), [2**power for power in range(10)]
+    return as_steps({key: forecast(rows, intervals, 1e-7) for key, rows in history.items()})
 
 
 def detrended_steps(folder: str) -> list[tuple]:
@@ -38,6 +41,27 @@ def detrended_steps(folder: str) -> list[tuple]:
     return as_steps(results)
 
 
+def capped_forecasts(folder: str) -> list[tuple]:
+    results = []
+    for key, (days, values) in _history(folder).items():
+        sold = values[values > 0]
+        limit = round(10 * statistics.geometric_mean(sold)) if len(sold) else 0
+        results.append((*key, forecast(Series(days, np.minimum(values, limit)))))
+    return results
+
+
+def top_down_forecasts(folder: str) -> list[tuple]:
+    history, results = _history(folder), []
+    totals = {key: rows.daily_totals() for key, rows in history.items()}
+    for (shop, item), own in totals.items():
+        shops = np.array([rows.values for key, rows in totals.items() if key[1] == item])
+        recent = shops[:, -28:].clip(0).sum()
+        share = float(own.values[-28:].clip(0).sum() / recent) if recent else 1 / len(shops)
+        whole = forecast(Series(own.days, shops.sum(axis=0)))
+        results.append((shop, item, share, [share * units for units in whole]))
+    return results
+
+
 def listed_steps(folder: str) -> list[tuple]:
     sales = [row for row in stored_rows(folder, "daily_sales") if None not in row]
     dates = {row[0] for row in sales}
@@ -47,8 +71,8 @@ def listed_steps(folder: str) -> list[tuple]:
         for date in dates
         if (start or date) <= date <= (end or date)
     ]
-    current = {k: rows for k, rows in panel(sales, listed).items() if rows.days[-1] == max(dates).toordinal()}
-    return as_steps({key: forecast(rows) for key, rows in current.items()})
+    history, last = panel(sales, listed), max((date.toordinal() for date in dates), default=None)
+    return as_steps({key: forecast(rows) for key, rows in history.items() if rows.days[-1] == last})
 
 
 def order_line_steps(folder: str) -> list[tuple]:
@@ -111,15 +135,16 @@ def saved_model_steps(folder: str) -> list[tuple]:
 
 def refreshed_steps(folder: str) -> list[tuple]:
     columns = "received_at", "message_id", "sale_date", "shop", "item", "sale"
-    messages = sorted(row for row in stored_rows(folder, "sales_updates", *columns) if None not in row)
-    winners = {row[2:5]: row[2:] for row in messages}
+    messages = [row for row in stored_rows(folder, "sales_updates", *columns) if None not in row]
+    winners = {row[2:5]: row[2:] for row in sorted(messages)}
     kept = [row for row in stored_rows(folder, "daily_sales") if row[:3] not in winners]
     corrected = panel([*kept, *winners.values()])
     return as_steps({key: forecast(corrected[key]) for key in {cell[1:] for cell in winners}})
 
 
 def rolled_forward_steps(folder: str) -> list[tuple]:
-    return as_steps({key: forecast(rows) for key, rows in _history(folder, "holdout_sales").items()})
+    history = _history(folder, "holdout_sales")
+    return as_steps({key: forecast(rows) for key, rows in history.items()})
 
 
 def backtest_errors(folder: str) -> list[tuple]:
@@ -147,15 +172,16 @@ def workflow_scores(folder: str) -> list[tuple]:
     actuals, results = panel(stored_rows(folder, "holdout_sales")), []
     for shop, item, prediction in main_forecasts(folder):
         targets = actuals[shop, item].values[28:] if (shop, item) in actuals else []
-        results.append((shop, item, min(len(prediction), len(targets)), *_errors(prediction, targets)))
+        pairs = min(len(prediction), len(targets))
+        results.append((shop, item, pairs, *_errors(prediction, targets)))
     return results
 
 
 def robust_lines(folder: str) -> list[tuple]:
     results = []
     for key, rows in _history(folder).items():
-        t, places = np.unique(rows.days - rows.days[0], return_inverse=True)
-        totals, misses = np.bincount(places, rows.values), np.zeros(len(t))
+        days, totals = rows.daily_totals()
+        t, misses = days - days[0], np.zeros(len(days))
         for _ in range(10):
             weights = np.maximum(1, misses) ** -0.5
             slope, intercept = np.polyfit(t, totals, 1, w=weights) if len(t) > 1 else (0, totals[0])
@@ -169,6 +195,8 @@ EXPECTED = {
     forecasts.forecast_sales: (main_forecasts, 1e-4),
     forecasts.forecast_long_intervals: (long_interval_steps, 1e-3),
     forecasts.forecast_detrended: (detrended_steps, 1e-3),
+    forecasts.forecast_outliers_capped: (capped_forecasts, 1e-4),
+    forecasts.forecast_top_down: (top_down_forecasts, 1e-4),
     forecasts.forecast_listed_series: (listed_steps, 1e-4),
     forecasts.forecast_order_lines: (order_line_steps, 1e-4),
     forecasts.forecast_ridge_tuned: (ridge_forecasts, 1e-6),

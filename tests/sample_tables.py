@@ -40,7 +40,9 @@ def _daily_sales() -> list[tuple]:
     constant = [(day(number), 7, 0, 4) for number in _HISTORY_DAYS]
     crowded = [(day(70), 0, 0, 3)] * 90 + [(day(71), 0, 0, sale) for sale in range(-5, 45)]
     always_repeated = [
-        (day(number), 7, 2, _random.randint(0, 20)) for number in _HISTORY_DAYS[-40:] for _ in range(3)
+        (day(number), 7, 2, _random.randint(0, 20))
+        for number in _HISTORY_DAYS[-40:]
+        for _ in range(3)
     ]
     odd = [
         (day(5), 1, 2, 90_000),
@@ -180,5 +182,6 @@ def write_file(path: Path, table: str, rows: list[tuple]) -> str:
     """Write rows as one Parquet file with the schema of a standard table."""
     schema = to_arrow_schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
     return str(path)
