@@ -182,13 +182,14 @@ def _condense_older(examples: DataFrame, keys: Sequence[str], n_features: int) -
             yield from held
 
     while True:
-        examples = materialize(examples.mapInArrow(condense_runs, examples.schema))
+        in_runs = examples.sortWithinPartitions(*keys)
+        examples = materialize(in_runs.mapInArrow(condense_runs, examples.schema))
         sizes = examples.groupBy(*keys).agg(F.count("*").alias("_rows"))
         largest = sizes.agg(F.max("_rows")).first()[0] or 0
         if largest <= limit:
             return examples
         salt = F.pmod(F.xxhash64(*examples.columns), F.lit(math.ceil(largest / limit)))
-        examples = examples.repartition(*keys, salt).sortWithinPartitions(*keys, "rows_after")
+        examples = examples.repartition(*keys, salt)
 
 
 def _condensed(table: pa.Table) -> list[pa.RecordBatch]:

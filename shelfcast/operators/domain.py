@@ -79,10 +79,9 @@ class Domain:
         chosen = _counted_by(self.layout, *keys) & (F.col("_rows") > longer_than)
         return self.counts.where(chosen).select(*keys)
 
-    def crowded_series(self) -> DataFrame | None:
-        """The keys of the series too large to gather in one task, or None if there are none."""
-        limit = limits.group_rows(self.counts.sparkSession)
-        return self.series(limit) if self.is_crowded else None
+    def crowded_series(self) -> DataFrame:
+        """The keys of the series that are too large to gather in one task."""
+        return self.series(longer_than=limits.group_rows(self.counts.sparkSession))
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -123,14 +123,9 @@ class Panel:
     def packed(self) -> PackedSeries:
         """All panel rows, with those of each ordinary series gathered in arrays, for the fits."""
         ordinary, crowded_rows = self, None
-        crowded = self.domain.crowded_series()
-        if crowded is not None:
-            crowded_rows = self.only(crowded).dense()
-            ordinary = replace(
-                self,
-                reported=lookup(self.reported, crowded, self.keys, "left_anti"),
-                series=self.series.join(crowded, self.keys, "left_anti"),
-            )
+        if self.domain.is_crowded:
+            crowded, ordinary = self._split(self.domain.crowded_series())
+            crowded_rows = crowded.dense()
         arrays = ordinary._filled(self._by_series(ordinary.reported))
         return PackedSeries(self.layout, arrays, crowded_rows, self.partitions)
 
@@ -146,6 +141,18 @@ class Panel:
         """
         return self.reported if self.domain.is_crowded else self._by_series(self.reported)
 
+    def _split(self, series: DataFrame) -> tuple["Panel", "Panel"]:
+        """The panel of the series whose distinct keys are given, and that of all others."""
+        marks = series.withColumn("_marked", F.lit(True))
+        rows = lookup(self.reported, marks, self.keys)
+        keys = self.series.join(marks, self.keys, "left")
+
+        def part(chosen: Column) -> Panel:
+            reported = rows.where(chosen).select(self.layout.columns)
+            return replace(self, reported=reported, series=keys.where(chosen).drop("_marked"))
+
+        return part(F.isnotnull("_marked")), part(F.isnull("_marked"))
+
     def _calendar(self) -> Column:
         """The dates that a row of `series` must cover."""
         dates = date_array(self.dates)

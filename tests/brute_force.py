@@ -57,7 +57,11 @@ def features(series: Series, intervals: Sequence[int] = (1, 2, 10)) -> np.ndarra
 
 
 def least_squares(x: np.ndarray, y: np.ndarray, cutoff: float = 1e-8) -> tuple[float, np.ndarray]:
-    coefficients = np.linalg.pinv(x - x.mean(axis=0), cutoff) @ (y - y.mean())
+    centred, wanted = x - x.mean(axis=0), y - y.mean()
+    inverse = np.linalg.pinv(centred, cutoff)
+    coefficients = inverse @ wanted
+    # An explicit inverse loses digits on nearly dependent features; fitting the rest regains them.
+    coefficients += inverse @ (wanted - centred @ coefficients)
     return y.mean() - x.mean(axis=0) @ coefficients, coefficients
 
 

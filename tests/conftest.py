@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast import limits
+from shelfcast.session import session_builder
 from tests import sample_tables
 from tests.helpers import settings
 
@@ -12,12 +13,12 @@ from tests.helpers import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.log.level", "ERROR")
