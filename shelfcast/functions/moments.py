@@ -20,7 +20,7 @@ def quoted(column: str) -> str:
 
 
 class Summary(NamedTuple):
-    """SQL expressions for the fields of a summary. Those of an empty set are 0 or null."""
+    """SQL expressions for the fields of a summary. An empty set has null extremes, and else 0."""
 
     n: str
     sum: str
@@ -38,8 +38,8 @@ class Summary(NamedTuple):
 
     @classmethod
     def in_struct(cls, column: str) -> "Summary":
-        """The summary that `as_struct` stored."""
-        return cls(*(f"{column}.{field}" for field in cls._fields))
+        """The summary that `as_struct` stored, empty if the struct is null."""
+        return cls(*(f"{column}.{field}" for field in cls._fields)).or_empty()
 
     @classmethod
     def of_value(cls, value: str) -> "Summary":
@@ -62,6 +62,11 @@ class Summary(NamedTuple):
         m4 = f"coalesce({m2} * {var} * ({kurt} + 3), 0d)"
         return cls(n, total, mean, low, high, m2, m3, m4)
 
+    def or_empty(self) -> "Summary":
+        """Read nulls as an empty set, so that the formulas built on it need no null checks."""
+        filled = Summary(*(f"coalesce({sql}, 0)" for sql in self))
+        return filled._replace(min=self.min, max=self.max)
+
     def as_columns(self, name: str) -> list[str]:
         """The select items that store this summary as `<name>_n` to `<name>_m4`."""
         return [f"{sql} AS {column}" for sql, column in zip(self, Summary.named(name))]
@@ -102,12 +107,12 @@ def merge(parts: Sequence[Summary], name: str) -> list[str]:
     whole = Summary.named(name)
     powers = zip(*(part.powers_about(whole.mean) for part in parts))
     return Summary(
-        _total(counts),
-        _total(sums),
-        f"try_divide({whole.sum}, {whole.n})",
+        " + ".join(counts),
+        " + ".join(sums),
+        _share(whole.sum, whole.n),
         f"least({', '.join(lows)})",
         f"greatest({', '.join(highs)})",
-        *map(_total, powers),
+        *map(" + ".join, powers),
     ).as_columns(name)
 
 
@@ -129,14 +134,14 @@ def merge_over(part: Summary, anchor: str, over: str, name: str) -> tuple[list[s
         )
     )
     added = Summary(n, total, offset, f"min({part.min}) {over}", f"max({part.max}) {over}", *powers)
-    n, total, p1, low, high, p2, p3, p4 = sums
-    d = f"try_divide({p1}, {n})"
+    n, total, p1, low, high, p2, p3, p4 = sums.or_empty()
+    d = _share(p1, n)
     m2 = f"{p2} - {d} * {p1}"
     m3 = f"{p3} - {d} * (3d * {p2} - 2d * {d} * {p1})"
     m4 = f"{p4} - {d} * (4d * {p3} - {d} * (6d * {p2} - 3d * {d} * {p1}))"
-    moved = Summary(n, total, f"try_divide({total}, {n})", low, high, m2, m3, m4)
+    moved = Summary(n, total, _share(total, n), low, high, m2, m3, m4)
     return added.as_columns(f"{name}_sums"), moved.as_columns(name)
 
 
-def _total(terms: Sequence[str]) -> str:
-    return " + ".join(f"coalesce({term}, 0)" for term in terms)
+def _share(total: str, n: str) -> str:
+    return f"coalesce(try_divide({total}, {n}), 0d)"

@@ -11,7 +11,7 @@ from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators import facts
 from shelfcast.operators.quality import sales_checks
 from shelfcast.sources import schemas
-from shelfcast.sources.catalog import DATE_BUCKETS, store_bucketed
+from shelfcast.sources.catalog import store_bucketed
 from shelfcast.sources.parquet import (
     gather_files,
     read_back,
@@ -23,6 +23,9 @@ from shelfcast.sources.paths import check_apart, sibling
 from shelfcast.sources.quarantine import set_aside_nulls
 from shelfcast.sources.versioned import MonthlyTable
 
+# Three years of weeks.
+DATE_BUCKETS = 156
+
 
 class NullRowsError(ValueError):
     """A strict check found rows that hold a null."""
@@ -87,10 +90,23 @@ def store_sales_table(
 ) -> Outcome:
     """Make the sales the content of a catalog table, partitioned by shop and clustered by date."""
     sales, rejected = read_sales(spark, sales_path, location)
-    stored = store_bucketed(sales, table, location, buckets=buckets)
+    stored = store_bucketed(sales, table, location, ["sale_date"], buckets, partition_by=["shop"])
     return finished("store_sales_table", stored, rejected_rows=rejected)
 
 
+def store_by_series(
+    spark: SparkSession, sales_path: str, table: str, location: str, buckets: int
+) -> Outcome:
+    """Make the sales the content of a catalog table that is clustered by shop and item.
+
+    That pays for the shuffle once, and every forecast from the table runs without one. A bucket
+    becomes one task, so choose at least as many as the cluster has cores.
+    """
+    sales, rejected = read_sales(spark, sales_path, location)
+    stored = store_bucketed(sales, table, location, SHOP_ITEM.keys, buckets)
+    return finished("store_by_series", stored, rejected_rows=rejected)
+
+
 def load_periods(spark: SparkSession, period_paths: Sequence[str], history_path: str) -> Outcome:
     """Write periods, in order, into a history that is partitioned by date.
 

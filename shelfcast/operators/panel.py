@@ -33,13 +33,17 @@ class Panel:
     series: DataFrame
     dates: tuple[date, ...]
     n_series: int
+    buckets: int | None = None
 
     @classmethod
-    def of(cls, fact: DataFrame, layout: Layout = SHOP_ITEM) -> "Panel":
-        """Every combination of the fact's dates and key values. Rows with a null are ignored."""
+    def of(cls, fact: DataFrame, layout: Layout = SHOP_ITEM, buckets: int | None = None) -> "Panel":
+        """Every combination of the fact's dates and key values. Rows with a null are ignored.
+
+        If the fact is a table with so many `buckets` by series, its rows are used where they lie.
+        """
         reported = fact.select(layout.columns).dropna()
         domain = Domain.of(reported, layout)
-        return cls(domain, reported, domain.grid, domain.dates, domain.grid_size)
+        return cls(domain, reported, domain.grid, domain.dates, domain.grid_size, buckets)
 
     @property
     def layout(self) -> Layout:
@@ -61,7 +65,7 @@ class Panel:
     def partitions(self) -> int:
         """The number of tasks that the dense rows call for."""
         rows = max(self.n_series * len(self.dates), self.domain.n_rows)
-        return limits.partitions_for(self.reported.sparkSession, rows)
+        return self.buckets or limits.partitions_for(self.reported.sparkSession, rows)
 
     def reporting_series(self) -> "Panel":
         """Only the key combinations that occur together in the fact."""

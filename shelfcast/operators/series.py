@@ -35,9 +35,9 @@ class _SplitPanel:
     def attach(self, table: DataFrame) -> Self:
         """Add the columns of a table with one row per series, and drop the series that it lacks.
 
-        Only the table moves; the panel stays where it is.
+        Only the table moves. The panel stays where it is, already sorted by key.
         """
-        beside = table.repartition(self.partitions, *self.keys).hint("shuffle_hash")
+        beside = table.repartition(self.partitions, *self.keys).hint("merge")
         crowded = None if self.crowded is None else lookup(self.crowded, table, self.keys, "inner")
         return replace(self, ordinary=self.ordinary.join(beside, self.keys), crowded=crowded)
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs import forecasting
+from shelfcast import limits
+from shelfcast.jobs import forecasting, loading
 from shelfcast.models import backtest, baselines, boosted, pooled, recurrent, regression, top_down
 from shelfcast.operators.features import LONG_INTERVALS, FeatureSet
 from shelfcast.operators.order_lines import REGION_PART_TYPE, shipped_quantities
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.reports import forecast_steps
 from shelfcast.plans.tables import history_panel, load, order_tables, path_of
-from shelfcast.sources.workspace import fresh_path, materialize
+from shelfcast.sources.workspace import fresh_path, fresh_table_name, materialize
 
 
 def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,14 @@ def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_sales(spark, path_of(data_dir, "daily_sales"), output).table
 
 
+def forecast_bucketed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job on a catalog table bucketed by series, where the sales need no shuffle."""
+    sales, table = path_of(data_dir, "daily_sales"), fresh_table_name("sales_by_series")
+    buckets = limits.partitions_for(spark, load(spark, data_dir, "daily_sales").count())
+    loading.store_by_series(spark, sales, table, fresh_path(spark, "sales"), buckets)
+    return forecasting.forecast_catalog_table(spark, table, fresh_path(spark, "forecasts")).table
+
+
 def forecast_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: the next 28 days repeat the last 28."""
     sales, output = path_of(data_dir, "daily_sales"), fresh_path(spark, "persistence")

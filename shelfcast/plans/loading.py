@@ -1,7 +1,5 @@
 """Checking, cleaning and storing sales."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from shelfcast.operators.order_lines import shipped_units
 from shelfcast.operators.outliers import find_outliers
 from shelfcast.plans.tables import load, order_tables, path_of
 from shelfcast.sources.parquet import write_table
-from shelfcast.sources.workspace import fresh_path
+from shelfcast.sources.workspace import fresh_path, fresh_table_name
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def load_sparse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per shop and date of the history, stored as a bucketed catalog table."""
-    sales, table = path_of(data_dir, "daily_sales"), f"sales_{uuid.uuid4().hex}"
+    sales, table = path_of(data_dir, "daily_sales"), fresh_table_name("sales")
     stored = loading.store_sales_table(spark, sales, table, fresh_path(spark, "sales")).table
     n_items = F.count_distinct("item").alias("n_items")
     return quality.control_totals(stored, ["shop", "sale_date"], n_items)

@@ -1,33 +1,42 @@
-"""The sales history as a partitioned and bucketed catalog table."""
+"""Partitioned and bucketed catalog tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.parquet import gather_files
 
-# Three years of weeks.
-DATE_BUCKETS = 156
-
 
 def store_bucketed(
     rows: DataFrame,
     table: str,
-    location: str | None = None,
-    partition_by: str = "shop",
-    cluster_by: str = "sale_date",
-    buckets: int = DATE_BUCKETS,
+    location: str,
+    cluster_by: Sequence[str],
+    buckets: int,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Make `rows` the content of a Parquet catalog table, which is created if it does not exist.
+    """Make `rows` the content of a Parquet catalog table, and return the table read by its name.
 
-    Without a `location` the table lives in the catalog's warehouse. Returns the table read by name.
+    A table that does not exist yet is created at `location`; one that does keeps its definition.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        definition = rows.limit(0).write.partitionBy(partition_by).bucketBy(buckets, cluster_by)
-        if location is not None:
-            definition = definition.option("path", location)
-        definition.saveAsTable(table, "parquet", "ignore", partitionOverwriteMode="static")
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(cluster_by), F.lit(buckets)))
-    files = gather_files(bucketed, partition_by, "_bucket")
+        definition = rows.limit(0).write.partitionBy(*partition_by).bucketBy(buckets, *cluster_by)
+        definition = definition.options(path=location, partitionOverwriteMode="static")
+        definition.saveAsTable(table, "parquet", "ignore")
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*cluster_by), F.lit(buckets)))
+    files = gather_files(bucketed, *partition_by, "_bucket")
     files.select(spark.table(table).columns).write.insertInto(table, overwrite=True)
     return spark.table(table)
+
+
+def bucket_count(spark: SparkSession, table: str, columns: Sequence[str]) -> int | None:
+    """The number of a table's buckets if it is clustered by exactly these columns, else None."""
+    details = {row.col_name: row.data_type for row in _describe(spark, table).collect()}
+    clustered_by = [name.strip("[`]") for name in details.get("Bucket Columns", "").split(", ")]
+    return int(details["Num Buckets"]) if clustered_by == list(columns) else None
+
+
+def _describe(spark: SparkSession, table: str) -> DataFrame:
+    return spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": table})

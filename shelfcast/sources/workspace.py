@@ -27,6 +27,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}/{name}"
 
 
+def fresh_table_name(name: str) -> str:
+    """An unused name for a catalog table that begins with `name`."""
+    return f"{name}_{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)

@@ -12,11 +12,11 @@ from shelfcast.sources.parquet import read_table, write_table
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, or in the folders below it, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    """The Parquet files that land in a folder, or in its partition folders, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(schema.names)
 
 
 def replay_table(

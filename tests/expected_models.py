@@ -41,24 +41,26 @@ def detrended_steps(folder: str) -> list[tuple]:
     return as_steps(results)
 
 
+def _capped(rows: Series) -> Series:
+    sold = rows.values[rows.values > 0]
+    limit = round(10 * statistics.geometric_mean(sold)) if len(sold) else 0
+    return Series(rows.days, np.minimum(rows.values, limit))
+
+
 def capped_forecasts(folder: str) -> list[tuple]:
-    results = []
-    for key, (days, values) in _history(folder).items():
-        sold = values[values > 0]
-        limit = round(10 * statistics.geometric_mean(sold)) if len(sold) else 0
-        results.append((*key, forecast(Series(days, np.minimum(values, limit)))))
-    return results
+    return [(*key, forecast(_capped(rows))) for key, rows in _history(folder).items()]
 
 
 def top_down_forecasts(folder: str) -> list[tuple]:
     history, results = _history(folder), []
-    totals = {key: rows.daily_totals() for key, rows in history.items()}
-    for (shop, item), own in totals.items():
-        shops = np.array([rows.values for key, rows in totals.items() if key[1] == item])
-        recent = shops[:, -28:].clip(0).sum()
-        share = float(own.values[-28:].clip(0).sum() / recent) if recent else 1 / len(shops)
-        whole = forecast(Series(own.days, shops.sum(axis=0)))
-        results.append((shop, item, share, [share * units for units in whole]))
+    recent = {key: rows.daily_totals().values[-28:].clip(0).sum() for key, rows in history.items()}
+    for own, rows in history.items():
+        group = [key for key in history if key[1] == own[1]]
+        units = sum(recent[key] for key in group)
+        share = float(recent[own] / units) if units else 1 / len(group)
+        totals = sum(_capped(history[key]).daily_totals().values for key in group)
+        whole = forecast(Series(np.unique(rows.days), totals))
+        results.append((*own, share, [share * value for value in whole]))
     return results
 
 
@@ -193,6 +195,7 @@ def robust_lines(folder: str) -> list[tuple]:
 # Each query with its brute-force version and the difference that is allowed between them.
 EXPECTED = {
     forecasts.forecast_sales: (main_forecasts, 1e-4),
+    forecasts.forecast_bucketed_sales: (main_forecasts, 1e-4),
     forecasts.forecast_long_intervals: (long_interval_steps, 1e-3),
     forecasts.forecast_detrended: (detrended_steps, 1e-3),
     forecasts.forecast_outliers_capped: (capped_forecasts, 1e-4),

@@ -41,7 +41,7 @@ def test_against_sql(spark, sample_dir, query):
         forecasts.forecast_listed_series,
         forecasts.forecast_detrended,
         forecasts.forecast_ridge_tuned,
-        forecasts.select_best_model,
+        forecasts.backtest_rolling_origin,
     ],
 )
 def test_against_brute_force(spark, sample_dir, query):

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.jobs.loading import store_by_series
 from shelfcast.models import regression
 from shelfcast.operators import features, reports
 from shelfcast.operators.panel import Panel
 from shelfcast.plans import scores
-from shelfcast.plans.tables import history_panel, load
+from shelfcast.plans.tables import history_panel, load, path_of
+from shelfcast.sources.catalog import bucket_count
 from shelfcast.sources.workspace import shared_folder
 from tests.helpers import plan_of
 
@@ -39,6 +41,16 @@ def test_fits_follow_the_zeros_without_a_shuffle_or_a_sort(panel):
     assert plan_of(forecasts).count("FileScan") == 1
 
 
+def test_sales_that_are_bucketed_by_series_are_not_shuffled(spark, sample_dir, tmp_path):
+    sales, location = path_of(sample_dir, "daily_sales"), f"{tmp_path}/table"
+    table = store_by_series(spark, sales, "by_series", location, buckets=5).table
+    assert bucket_count(spark, "by_series", ["shop", "item"]) == 5
+    assert bucket_count(spark, "by_series", ["shop"]) is None
+    plan = plan_of(regression.forecast(Panel.of(table, buckets=5)))
+    from_the_scan = plan.rpartition("partial_collect_list(struct")[2]
+    assert "Bucketed: true" in from_the_scan and "Exchange" not in from_the_scan
+
+
 def test_a_run_of_dates_is_pushed_down_to_the_scan(panel):
     latest = panel.on_dates(panel.dates[-28:]).totals()
     assert f"GreaterThanOrEqual(sale_date,{panel.dates[-28]})" in plan_of(latest)

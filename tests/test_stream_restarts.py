@@ -11,7 +11,7 @@ from shelfcast.plans import loading_sql, streams_sql
 from shelfcast.plans.tables import SCHEMAS, path_of
 from shelfcast.streaming import corrections, runner, sales
 from tests.expected_models import rolled_forward_steps
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sales_frame
 from tests.sample_tables import TABLES, write_file
 
 
@@ -43,6 +43,15 @@ def interrupted(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_a_partitioned_table_is_replayed_whole_and_in_several_batches(spark, tmp_path):
+    rows, batches = sales_frame(spark, [(number, 0, 0, 1) for number in (0, 1, 2, None)]), []
+    rows.write.parquet(f"{tmp_path}/table", partitionBy="sale_date")
+    stream = runner.replay_table(spark, f"{tmp_path}/table", rows.schema, 2, f"{tmp_path}/staging")
+    runner.run_batches(stream, f"{tmp_path}/state", lambda batch, _: batches.append(rows_of(batch)))
+    first, second = batches
+    assert_same_rows(first + second, rows)
+
+
 def test_messages_land_once(interrupted, sample_dir):
     landed = interrupted("sales_updates", corrections.ingest_messages)
     assert_matches_sql(landed, sample_dir, streams_sql.LANDED_MESSAGES)
