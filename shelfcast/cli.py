@@ -1,10 +1,11 @@
-"""The command line: one command per batch job, whose arguments are the job's own."""
+"""The command line: one command per job, whose arguments are the job's own."""
 
 import argparse
 import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.jobs import features, forecasting, loading, panels, reporting, seasonal
 from shelfcast.jobs.outcome import Outcome
@@ -14,6 +15,9 @@ from shelfcast.operators import reports
 from shelfcast.operators.features import FeatureSet
 from shelfcast.operators.scoring import ALIGNMENTS
 from shelfcast.session import session_builder
+from shelfcast.sources.schemas import SALES, SALES_UPDATES
+from shelfcast.streaming import corrections, sales
+from shelfcast.streaming.runner import read_stream
 
 # Text that goes to the terminal stops after this many lines; `--file` gets all of it.
 _SHOWN_LINES = 1000
@@ -80,6 +84,16 @@ def build_parser() -> argparse.ArgumentParser:
     score = command("score", _score, "forecasts_path", "actuals_path")
     workflow = command("workflow", reporting.forecast_and_score, "sales_path", "actuals_path")
 
+    for name, job, schema, *paths in (
+        ("messages", corrections.ingest_messages, SALES_UPDATES, "output_path"),
+        ("corrections", corrections.merge_messages, SALES_UPDATES, "fact_path"),
+        ("statistics", sales.keep_statistics, SALES, "output_path"),
+        ("totals", sales.keep_rolling_totals, SALES, "output_path"),
+        ("scores", sales.keep_scores, SALES, "forecasts_path", "output_path"),
+        ("forecasts", sales.keep_forecasts, SALES, "history_path", "output_path"),
+    ):
+        command(f"stream-{name}", _on_new_files(job, schema), "inbox_path", *paths)
+
     for own in (load, forecast, score):
         own.add_argument("--columns", dest="stored_as", type=_layout, metavar="DATE,SHOP,ITEM,SALE")
     for own in (table, vectors, forecast, train, apply):
@@ -118,6 +132,16 @@ def _score(spark: SparkSession, **arguments) -> Outcome:
     return outcome
 
 
+def _on_new_files(job: Callable[..., Outcome], schema: StructType) -> Callable[..., Outcome]:
+    """A streaming job as a command that handles the files that arrived since its last run."""
+
+    def run(spark: SparkSession, inbox_path: str, **paths: str) -> Outcome:
+        return job(read_stream(spark, inbox_path, schema), **paths)
+
+    run.__doc__ = job.__doc__
+    return run
+
+
 def _show(text: DataFrame, lines_per_row: int = 1) -> None:
     shown = _SHOWN_LINES // lines_per_row
     rows = text.take(shown + 1)

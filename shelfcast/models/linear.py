@@ -60,12 +60,15 @@ def least_squares(examples: Examples, cutoff: float) -> LinearModel:
     """The best fit with the shortest coefficient vector.
 
     The features overlap by construction: a rolling sum is mostly a multiple of the rolling mean. So
-    the system is solved by singular values, ignoring those below `cutoff` times the largest.
+    the system is solved by singular values, ignoring those below `cutoff` times the largest. Values
+    so large that their features overflow give a model of NaN, rather than failing all other series.
     """
     if not np.ptp(examples.y):
         return LinearModel(float(examples.y[0]), np.zeros(examples.x.shape[1]))
     means, deviations = _centred(examples)
     triangle = np.linalg.qr(deviations, mode="r")
+    if not np.isfinite(triangle).all():
+        return _through(means, np.full(examples.x.shape[1], np.nan))
     return _through(means, np.linalg.lstsq(triangle[:, :-1], triangle[:, -1], rcond=cutoff)[0])
 
 

@@ -84,7 +84,7 @@ def with_intervals(forecasts: DataFrame, pairs: DataFrame, coverage: int = 80) -
         F.element_at("_errors", F.ceil(n * (100 + coverage) / 200).cast("int")).alias("_high"),
     )
     current = forecasts.where(is_usable()).withColumn("prediction", within_horizon())
-    return forecast_steps(current.join(ranges, _KEYS, "left")).select(
+    return forecast_steps(current.join(ranges.hint("merge"), _KEYS, "left")).select(
         *_KEYS,
         "step",
         "forecast",

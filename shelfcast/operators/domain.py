@@ -34,10 +34,10 @@ class Domain:
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout = SHOP_ITEM) -> "Domain":
         """Scan a fact that is free of nulls."""
-        levels = dict.fromkeys([*((name,) for name in layout.cell), layout.keys])
-        counts = rows.groupingSets([list(level) for level in levels], *layout.cell).agg(
-            F.count("*").alias("_rows")
-        )
+        by_date, by_series, by_key = (layout.time,), layout.keys, [(key,) for key in layout.keys]
+        # The single keys are counted from the series, which are far fewer than the rows.
+        counts = _count(rows, layout, F.count("*"), by_date, by_series)
+        counts = _count(counts, layout, F.sum("_rows"), by_date, by_series, *by_key)
         series_rows = F.when(_counted_by(layout, *layout.keys), F.col("_rows"))
         dates = F.sort_array(F.collect_set(layout.time)).cast("array<string>")
         observation = Observation()
@@ -89,6 +89,11 @@ class Domain:
         return key_grid([(self.axis(key), length) for key, length in self.axis_lengths.items()])
 
 
+def _count(rows: DataFrame, layout: Layout, total: Column, *levels: tuple[str, ...]) -> DataFrame:
+    sets = [list(level) for level in dict.fromkeys(levels)]
+    return rows.groupingSets(sets, *layout.cell).agg(total.alias("_rows"))
+
+
 def _counted_by(layout: Layout, *names: str) -> Column:
     """Picks the counts of one grouping set: exactly its columns are filled in."""
     return reduce(and_, (F.isnotnull(c) if c in names else F.isnull(c) for c in layout.cell))

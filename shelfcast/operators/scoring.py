@@ -38,7 +38,7 @@ def pair_up(
     unfold = F.posexplode_outer if keep_unpaired else F.posexplode
     others = [column for column in forecasts.columns if column != "prediction"]
     return (
-        forecasts.join(outcomes, actuals.keys, "left")
+        forecasts.join(outcomes.hint("merge"), actuals.keys, "left")
         .select(*others, unfold(F.when(is_usable(), both)).alias("_place", "_pair"))
         .select(
             *others,
@@ -130,7 +130,7 @@ def skill_scores(forecasts: DataFrame, actuals: Panel, history: Panel) -> DataFr
     """The share of error that each forecast saves over repeating the history's last dates."""
     last_dates = history.reporting_series().on_dates(history.dates[-HORIZON:])
     naive = last_dates.totals().withColumnRenamed("totals", "_naive")
-    pairs = pair_up(forecasts.join(naive, history.keys, "left"), actuals)
+    pairs = pair_up(forecasts.join(naive.hint("merge"), history.keys, "left"), actuals)
     naive_error = F.zeroifnull(F.get("_naive", F.col("step") - 1)) - F.col("actual")
     scores = pairs.groupBy(actuals.keys).agg(
         *error_measures(), F.avg(F.abs(naive_error)).alias("naive_mae")

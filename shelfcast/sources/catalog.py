@@ -33,10 +33,16 @@ def store_bucketed(
 
 def bucket_count(spark: SparkSession, table: str, columns: Sequence[str]) -> int | None:
     """The number of a table's buckets if it is clustered by exactly these columns, else None."""
-    details = {row.col_name: row.data_type for row in _describe(spark, table).collect()}
+    details = _details(spark, table)
     clustered_by = [name.strip("[`]") for name in details.get("Bucket Columns", "").split(", ")]
     return int(details["Num Buckets"]) if clustered_by == list(columns) else None
 
 
-def _describe(spark: SparkSession, table: str) -> DataFrame:
-    return spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": table})
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """The folder that holds a table's files; None for a view."""
+    return _details(spark, table).get("Location")
+
+
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": table})
+    return {row.col_name: row.data_type for row in description.collect()}

@@ -1,10 +1,11 @@
+import json
 import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast import limits
+from shelfcast import cli, limits
 from shelfcast.session import session_builder
 from tests import sample_tables
 from tests.helpers import settings
@@ -38,6 +39,18 @@ def sample_dir(tmp_path_factory) -> str:
     return sample_tables.write(tmp_path_factory.mktemp("sample"), **sample_tables.TABLES)
 
 
+@pytest.fixture
+def run(capsys):
+    """Runs a command, and returns the lines of text and the metrics that it printed."""
+
+    def run_command(*arguments) -> tuple[list[str], dict]:
+        cli.main(list(map(str, arguments)))
+        *text, metrics = capsys.readouterr().out.splitlines()
+        return text, json.loads(metrics)
+
+    return run_command
+
+
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     """Limits so low that the sample has crowded series and no table that may be broadcast."""

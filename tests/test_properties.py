@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.models import regression
 from shelfcast.models.design import Design
 from shelfcast.models.linear import Examples, Moments, condense, least_squares
 from shelfcast.operators.features import FeatureSet, feature_table, fill_constant
@@ -65,6 +66,15 @@ def test_windows_stay_accurate_at_the_limits_of_an_int_and_across_long_pauses(sp
     np.testing.assert_allclose(np.array(actual)[:, 2:], np.vstack(expected), 1e-9, 1e-6)
 
 
+def test_a_series_that_overflows_does_not_stop_the_others(spark):
+    rows = sales_frame(spark, [(number, 0, item, 2) for number in range(40) for item in (0, 1)])
+    value = "if(item = 0, 1e300 * day(sale_date), sale) AS sale"
+    fact = rows.selectExpr("sale_date", "shop", "item", value)
+    (_, _, spoiled), (_, _, sound) = sorted(rows_of(regression.forecast(Panel.of(fact))))
+    assert len(spoiled) == 28 and np.isnan(spoiled).all()
+    assert sound == [2.0] * 28
+
+
 @pytest.mark.parametrize("wrong", [{"intervals": (0,)}, {"intervals": (2, 2)}, {"only": ("x",)}])
 def test_a_feature_set_refuses_nonsense(wrong):
     with pytest.raises(ValueError):

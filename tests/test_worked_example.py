@@ -1,6 +1,5 @@
 """The README's example from end to end, through the command line, with its known results."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -54,18 +53,6 @@ def folder(spark, tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture
-def run(capsys):
-    """Runs a command, and returns the lines of text and the metrics that it printed."""
-
-    def run_command(*arguments) -> tuple[list[str], dict]:
-        cli.main(list(map(str, arguments)))
-        *text, metrics = capsys.readouterr().out.splitlines()
-        return text, json.loads(metrics)
-
-    return run_command
-
-
 def saved_lines(folder: Path) -> list[str]:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
