@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     forecast = command("forecast", forecasting.forecast_sales, "sales_path")
     other = command("forecast-with", forecasting.forecast_with_model, "sales_path", "output_path")
     other.add_argument("--model", choices=MODELS, required=True)
+    command("forecast-vectors", forecasting.forecast_training_sets, "sets_path", "output_path")
     train = command("train", forecasting.train_models, "sales_path", "models_path")
     apply = command("apply", forecasting.apply_models, "models_path", "sales_paths", "output_path")
     command("publish", forecasting.publish_runs, "runs_path", "current_path")

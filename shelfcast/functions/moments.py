@@ -116,6 +116,18 @@ def merge(parts: Sequence[Summary], name: str) -> list[str]:
     ).as_columns(name)
 
 
+def merge_group(part: Summary, keys: Sequence[str]) -> tuple[str, Summary]:
+    """A select item, and then the aggregates that merge the `part` of all rows with equal `keys`.
+
+    The select item puts the group's mean on every row, for the powers to be taken about.
+    """
+    over = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+    n, total = f"sum({part.n})", f"sum({part.sum})"
+    powers = (f"sum({power})" for power in part.powers_about("_group_mean"))
+    merged = Summary(n, total, _share(total, n), f"min({part.min})", f"max({part.max})", *powers)
+    return f"{_share(f'{total} {over}', f'{n} {over}')} AS _group_mean", merged
+
+
 def merge_over(part: Summary, anchor: str, over: str, name: str) -> tuple[list[str], list[str]]:
     """Two successive selects that store the summary of a window's rows under `name`.
 

@@ -1,8 +1,8 @@
 """The design matrix of one series, built in the task that fits it.
 
-A fit has to leave the JVM anyway, and sending it a date and a value per row is several times
-cheaper than sending every feature. The features are those of `operators.features`, and the tests
-hold the two to the same values.
+A fit has to leave the JVM anyway, and sending it a date and a value per row is much cheaper
+than sending every feature. The features are those of `operators.features`, and the tests hold
+the two to the same values.
 
 A summary is an array whose first axis holds the count, sum, minimum and maximum of some values and
 the sums of the second to fourth powers of their deviations from the mean.

@@ -5,7 +5,6 @@ gets its features from Spark's windows, spread over many tasks, and is then cond
 tasks into a few weighted rows that give the same linear models.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from itertools import islice
@@ -13,29 +12,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast import limits
-from shelfcast.layout import HORIZON
-from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix, to_vectors, with_keys
+from shelfcast.layout import HORIZON, Layout
+from shelfcast.models.arrow import Batches, key_runs, to_vectors, with_keys
+from shelfcast.models.condensing import condensed_examples, to_examples
 from shelfcast.models.design import Design
-from shelfcast.models.linear import Examples, condense
+from shelfcast.models.linear import Examples
 from shelfcast.operators.features import (
     FeatureSet,
     feature_vector,
     with_lags_and_target,
     with_statistics,
 )
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.series import PackedSeries, SeriesRows
 from shelfcast.sources.workspace import materialize
 
 _RESULTS_PER_BATCH = 1000
-# The rows to forecast from, and the training rows before them that a fit may validate on.
-_NEVER_CONDENSED = 2 * HORIZON
 
 
 class Series(NamedTuple):
@@ -62,70 +59,101 @@ class Series(NamedTuple):
         return len(self.training.y) > 0
 
 
+# Turns one series into the columns of its result, or into None for no result.
+Fit = Callable[[Series], dict | None]
+# Turns all series of a task, which it gets one by one, into result rows.
+Consume = Callable[[Iterable[Series]], Iterator[dict]]
+
+
 def fit_each_series(
     panel: PackedSeries,
     features: FeatureSet,
-    fit: Callable[[Series], dict | None],
+    fit: Fit,
     outputs: str,
     held_back: Sequence[int] = (0,),
     given: DataFrame | None = None,
 ) -> DataFrame:
-    """Each series' keys with the `outputs` columns that `fit` returns for it, if it returns any."""
+    """Each series' keys with the `outputs` columns that `fit` returns for it."""
+    schema = with_keys(panel.ordinary, panel.keys, outputs)
+    return map_series(panel, features, _one_by_one(fit), schema, held_back, given)
 
-    def fit_all(task: Iterable[Series]) -> Iterator[dict]:
-        return (series.columns | result for series in task if (result := fit(series)))
 
-    schema = with_keys(panel.ordinary, panel.keys, outputs)
-    return map_series(panel, features, fit_all, schema, held_back, given)
+def fit_vectors(vectors: DataFrame, layout: Layout, fit: Fit, outputs: str) -> DataFrame:
+    """Like `fit_each_series`, for rows that already have a `row_no`, `features` and a `target`."""
+    keys = list(layout.keys)
+    lengths = materialize(vectors.groupBy(keys).agg(F.max("row_no").alias("_length")))
+    rows = lookup(vectors, lengths, keys).withColumn("rows_after", F.expr("_length - row_no"))
+    few = condensed_examples(rows, layout, F.col("features")).withColumn("_held_back", F.lit(0))
+    return _map_examples(few, keys, _one_by_one(fit), with_keys(vectors, keys, outputs))
 
 
 def map_series(
     panel: PackedSeries,
     features: FeatureSet,
-    consume: Callable[[Iterable[Series]], Iterator[dict]],
+    consume: Consume,
     schema: StructType,
     held_back: Sequence[int] = (0,),
     given: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that `consume` makes of the series of each task, which it gets one by one.
+    """The rows that `consume` makes of the series of each task.
 
     A series comes once for each number in `held_back` that leaves any of its rows. With a `given`
     table of one row per series, only its series come, and they bring its columns along.
     """
-    keys, time, value = panel.keys, panel.layout.time, panel.layout.value
-    design, arrow_schema = Design(features.intervals, features.names), to_arrow_schema(schema)
+    time, value = panel.layout.time, panel.layout.value
+    design = Design(features.intervals, features.names)
 
-    def from_arrays(batches: Batches) -> Iterator[Series]:
+    def read(batches: Batches) -> Iterator[Series]:
         for batch in batches:
             days = to_vectors(batch[time], pa.int32())
             values = to_vectors(batch[value], pa.float64())
             for series in zip(batch.drop_columns([time, value]).to_pylist(), days, values):
                 yield from _cuts(design, *series, held_back)
 
-    def from_examples(batches: Batches) -> Iterator[Series]:
-        for pieces in key_runs(batches, [*keys, "_held_back"]):
-            table = pa.Table.from_batches(pieces)
-            [columns], values = table.slice(0, 1).to_pylist(), table["_value"].to_numpy()
-            yield Series.of(columns, columns["_held_back"], _to_examples(table), values)
-
-    def run(frame: DataFrame, read: Callable[[Batches], Iterator[Series]]) -> DataFrame:
-        def task(batches: Batches) -> Batches:
-            results = consume(read(batches))
-            while chunk := list(islice(results, _RESULTS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-        return frame.mapInArrow(task, schema)
-
     if panel.crowded is not None:
         panel = replace(panel, crowded=_crowded_examples(panel.unpack(), features, held_back))
     if given is not None:
         panel = panel.attach(given)
-    results = run(panel.ordinary, from_arrays)
+    results = _map_tasks(panel.ordinary, read, consume, schema)
     if panel.crowded is None:
         return results
-    together = panel.crowded.repartition(*keys, "_held_back")
-    in_order = together.sortWithinPartitions(*keys, "_held_back", F.desc("rows_after"))
-    return results.unionByName(run(in_order, from_examples))
+    return results.unionByName(_map_examples(panel.crowded, panel.keys, consume, schema))
+
+
+def _one_by_one(fit: Fit) -> Consume:
+    return lambda task: (series.columns | result for series in task if (result := fit(series)))
+
+
+def _map_examples(
+    examples: DataFrame, keys: Sequence[str], consume: Consume, schema: StructType
+) -> DataFrame:
+    """Gather the condensed examples of each series and `_held_back`, oldest first."""
+    group = [*keys, "_held_back"]
+
+    def read(batches: Batches) -> Iterator[Series]:
+        for pieces in key_runs(batches, group):
+            table = pa.Table.from_batches(pieces)
+            [columns], values = table.slice(0, 1).to_pylist(), table["_value"].to_numpy()
+            yield Series.of(columns, columns["_held_back"], to_examples(table), values)
+
+    in_order = examples.repartition(*group).sortWithinPartitions(*group, F.desc("rows_after"))
+    return _map_tasks(in_order, read, consume, schema)
+
+
+def _map_tasks(
+    frame: DataFrame,
+    read: Callable[[Batches], Iterator[Series]],
+    consume: Consume,
+    schema: StructType,
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def task(batches: Batches) -> Batches:
+        results = consume(read(batches))
+        while chunk := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return frame.mapInArrow(task, schema)
 
 
 def _cuts(
@@ -157,50 +185,5 @@ def _crowded_examples(
 
     copies = with_lags_and_target(rows, features).transform(cut)
     copies = replace(copies, layout=rows.layout.with_keys("_held_back"))
-    examples = with_statistics(copies, features).crowded.select(
-        *copies.keys,
-        "rows_after",
-        F.col(rows.layout.value).cast("double").alias("_value"),
-        feature_vector(features).alias("_x"),
-        F.col("target").cast("double").alias("_y"),
-        F.lit(1.0).alias("_weight"),
-    )
-    return _condense_older(examples, copies.keys, len(features.names))
-
-
-def _condense_older(examples: DataFrame, keys: Sequence[str], n_features: int) -> DataFrame:
-    """Condense within each task, and then level by level until every series fits in one task."""
-    limit = max(limits.group_rows(examples.sparkSession), 20 * (n_features + 1), 10 * HORIZON)
-
-    def condense_runs(batches: Batches) -> Batches:
-        for pieces in key_runs(batches, keys):
-            held = []
-            for piece in pieces:
-                is_old = pc.greater_equal(piece["rows_after"], _NEVER_CONDENSED)
-                yield piece.filter(pc.invert(is_old))
-                held = _condensed(pa.Table.from_batches([*held, piece.filter(is_old)]))
-            yield from held
-
-    while True:
-        in_runs = examples.sortWithinPartitions(*keys)
-        examples = materialize(in_runs.mapInArrow(condense_runs, examples.schema))
-        sizes = examples.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        largest = sizes.agg(F.max("_rows")).first()[0] or 0
-        if largest <= limit:
-            return examples
-        salt = F.pmod(F.xxhash64(*examples.columns), F.lit(math.ceil(largest / limit)))
-        examples = examples.repartition(*keys, salt)
-
-
-def _condensed(table: pa.Table) -> list[pa.RecordBatch]:
-    """Condensed examples, which take the places and the other columns of the table's first rows."""
-    if not len(table):
-        return []
-    x, y, weight = condense(_to_examples(table))
-    columns = dict(zip(table.column_names, table.slice(0, len(y)).columns))
-    columns.update(_x=to_lists(x), _y=y, _weight=weight)
-    return pa.table(columns, table.schema).to_batches()
-
-
-def _to_examples(table: pa.Table) -> Examples:
-    return Examples(to_matrix(table["_x"]), table["_y"].to_numpy(), table["_weight"].to_numpy())
+    featured = with_statistics(copies, features).crowded
+    return condensed_examples(featured, copies.layout, feature_vector(features))

@@ -11,13 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.layout import HORIZON
-from shelfcast.models.grouped import Series, fit_each_series
+from shelfcast.layout import HORIZON, SHOP_ITEM, Layout
+from shelfcast.models.grouped import Fit, Series, fit_each_series, fit_vectors
 from shelfcast.models.linear import Moments, least_squares, ridge
 from shelfcast.operators.features import STANDARD, FeatureSet
 from shelfcast.operators.outliers import LARGEST_MULTIPLE, cap_outliers
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.series import PackedSeries
 from shelfcast.operators.trend import linear_trends, trend_at
 
 PREDICTION = "prediction array<double>"
@@ -33,12 +32,20 @@ _TIED_MSE = 1e-9
 
 def forecast(panel: Panel, features: FeatureSet = STANDARD, cutoff: float = CUTOFF) -> DataFrame:
     """One row per series with its `prediction`, which is empty if it has no row to train on."""
-    return _forecast(panel.packed(), features, cutoff)
+    return fit_each_series(panel.packed(), features, _fit_and_predict(cutoff), PREDICTION)
+
+
+def forecast_from_vectors(
+    vectors: DataFrame, layout: Layout = SHOP_ITEM, cutoff: float = CUTOFF
+) -> DataFrame:
+    """The same from a `vector_table`, whose `features` may be extended, by prices for example."""
+    return fit_vectors(vectors, layout, _fit_and_predict(cutoff), PREDICTION)
 
 
 def forecast_current(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
     """Forecast only the series that still have a panel row on the last date."""
-    return _forecast(panel.packed().covering(panel.last_date), features, CUTOFF)
+    current = panel.packed().covering(panel.last_date)
+    return fit_each_series(current, features, _fit_and_predict(CUTOFF), PREDICTION)
 
 
 def forecast_capped(
@@ -115,10 +122,10 @@ def apply(models: DataFrame, panel: Panel, features: FeatureSet = STANDARD) -> D
     return fit_each_series(panel.packed(), features, predict, PREDICTION, given=models)
 
 
-def _forecast(panel: PackedSeries, features: FeatureSet, cutoff: float) -> DataFrame:
+def _fit_and_predict(cutoff: float) -> Fit:
     def fit(series: Series) -> dict:
         if not series.can_train:
             return {"prediction": []}
         return {"prediction": least_squares(series.training, cutoff).predict(series.latest.x)}
 
-    return fit_each_series(panel, features, fit, PREDICTION)
+    return fit

@@ -98,7 +98,7 @@ class Panel:
     def missing_cells(self) -> DataFrame:
         """The dates and keys that the panel covers but that have no reported row."""
         dates_seen = F.collect_set(self.layout.time).alias("_seen")
-        seen = self.groupable_rows().groupBy(self.keys).agg(dates_seen)
+        seen = self._groupable_rows().groupBy(self.keys).agg(dates_seen)
         absent = F.array_except(self._calendar(), F.coalesce("_seen", F.array()))
         return self._per_series(seen).select(F.explode(absent).alias(self.layout.time), *self.keys)
 
@@ -120,7 +120,7 @@ class Panel:
     def totals(self) -> DataFrame:
         """One row per series with `totals`: its summed value on each panel date, in date order."""
         value = self.layout.value
-        cells = self.groupable_rows().groupBy(self.layout.cell).agg(F.sum(value).alias(value))
+        cells = self._groupable_rows().groupBy(self.layout.cell).agg(F.sum(value).alias(value))
         totals = F.sort_array(F.arrays_zip(self.layout.time, value)).getField(value)
         return self._filled(cells).select(*self.keys, totals.alias("totals"))
 
@@ -137,7 +137,7 @@ class Panel:
         """All panel rows, arranged for window functions along each series."""
         return self.packed().unpack()
 
-    def groupable_rows(self) -> DataFrame:
+    def _groupable_rows(self) -> DataFrame:
         """The reported rows, for aggregates that shrink a series to at most one entry per date.
 
         If the scan found no crowded series, one shuffle by series serves all later steps. Otherwise

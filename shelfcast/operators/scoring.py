@@ -156,8 +156,6 @@ def _first_totals(actuals: Panel) -> DataFrame:
 
 
 def _first_targets(actuals: Panel) -> DataFrame:
-    value = actuals.layout.value
-    rows = actuals.on_dates(actuals.dates[: 2 * HORIZON]).series_rows().numbered().to_frame()
-    targets = rows.where(F.col("row_no").between(HORIZON + 1, 2 * HORIZON))
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", value))).getField(value)
-    return targets.groupBy(actuals.keys).agg(in_order.alias("totals"))
+    first = actuals.on_dates(actuals.dates[: 2 * HORIZON]).packed().first_values(2 * HORIZON)
+    targets = F.slice(actuals.layout.value, HORIZON + 1, HORIZON)
+    return first.select(*actuals.keys, targets.alias("totals"))

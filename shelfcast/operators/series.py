@@ -41,6 +41,9 @@ class _SplitPanel:
         crowded = None if self.crowded is None else lookup(self.crowded, table, self.keys, "inner")
         return replace(self, ordinary=self.ordinary.join(beside, self.keys), crowded=crowded)
 
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(self.keys).orderBy(self.layout.time, self.layout.value)
+
 
 class PackedSeries(_SplitPanel):
     """Each ordinary series as one row, whose date and value columns are two unsorted arrays."""
@@ -68,6 +71,21 @@ class PackedSeries(_SplitPanel):
         crowded = both.crowded.select(*layout.cell, changed.alias(layout.value))
         return replace(self, ordinary=ordinary, crowded=crowded)
 
+    def first_values(self, rows: int) -> DataFrame:
+        """One row per series whose value column lists the values of its first `rows` rows.
+
+        Spark applies the limit in every task before it gathers a crowded series.
+        """
+        time, value = self.layout.time, self.layout.value
+        series = self.ordinary.select(*self.keys, F.arrays_zip(time, value).alias("_rows"))
+        if self.crowded is not None:
+            place = F.row_number().over(self._in_order())
+            first = self.crowded.withColumn("_place", place).where(F.col("_place") <= rows)
+            gathered = F.collect_list(F.struct(time, value)).alias("_rows")
+            series = series.unionByName(first.groupBy(self.keys).agg(gathered))
+        values = F.slice(F.sort_array("_rows").getField(value), 1, rows)
+        return series.select(*self.keys, values.alias(value))
+
     def covering(self, day: Column) -> "PackedSeries":
         """Only the series that have a row on `day`."""
         time, crowded = self.layout.time, self.crowded
@@ -107,9 +125,6 @@ class SeriesRows(_SplitPanel):
         crowded = None if self.crowded is None else self._numbered_in_blocks(shifts)
         return replace(self, ordinary=ordinary, crowded=crowded)
 
-    def _in_order(self) -> WindowSpec:
-        return Window.partitionBy(self.keys).orderBy(self.layout.time, self.layout.value)
-
     def _entire_series(self) -> WindowSpec:
         return self._in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

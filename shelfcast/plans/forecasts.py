@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import limits
 from shelfcast.jobs import forecasting, loading
+from shelfcast.jobs.features import write_training_sets
 from shelfcast.models import backtest, baselines, boosted, pooled, recurrent, regression, top_down
 from shelfcast.operators.features import LONG_INTERVALS, FeatureSet
 from shelfcast.operators.order_lines import REGION_PART_TYPE, shipped_quantities
@@ -27,6 +28,13 @@ def forecast_bucketed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_catalog_table(spark, table, fresh_path(spark, "forecasts")).table
 
 
+def forecast_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job in two stages: store the feature vectors, then fit each series on them."""
+    sets, output = fresh_path(spark, "vectors"), fresh_path(spark, "forecasts")
+    write_training_sets(spark, path_of(data_dir, "daily_sales"), sets)
+    return forecasting.forecast_training_sets(spark, sets, output).table
+
+
 def forecast_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline to beat: the next 28 days repeat the last 28."""
     sales, output = path_of(data_dir, "daily_sales"), fresh_path(spark, "persistence")

@@ -15,15 +15,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def check_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
-    """Refuse an output that is, or contains, an input: writing it would destroy that input."""
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies below it, however the two are spelled."""
+
+    def spelled_out(text: str) -> str:
+        file_system, parsed = _resolve(spark, text)
+        return file_system.makeQualified(parsed).toString().rstrip("/") + "/"
 
-    def as_folder(text: str) -> str:
-        file_system, path = _resolve(spark, text)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
+    return spelled_out(path).startswith(spelled_out(folder))
 
+
+def check_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output that is, or contains, an input: writing it would destroy that input."""
     for input_path in input_paths:
-        if as_folder(input_path).startswith(as_folder(output_path)):
+        if lies_in(spark, input_path, output_path):
             raise ValueError(f"writing to {output_path} would replace the input {input_path}")
 
 

@@ -37,6 +37,13 @@ SALES = schema_of(sale_date=DateType(), **SERIES_KEY, sale=IntegerType())
 FORECASTS = schema_of(**SERIES_KEY, prediction=ArrayType(DoubleType()))
 FORECAST_RUNS = schema_of(run_date=DateType(), **SERIES_KEY, prediction=ArrayType(DoubleType()))
 CURRENT_FORECASTS = schema_of(**SERIES_KEY, run_date=DateType(), prediction=ArrayType(DoubleType()))
+VECTORS = schema_of(
+    **SERIES_KEY,
+    sale=IntegerType(),
+    row_no=IntegerType(),
+    features=ArrayType(DoubleType()),
+    target=IntegerType(),
+)
 MODELS = schema_of(
     **SERIES_KEY,
     intercept=DoubleType(),

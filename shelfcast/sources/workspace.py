@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.paths import lies_in
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if named:
+        if current is None or not lies_in(spark, current, named):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
     return context.getCheckpointDir()
 
 

@@ -22,8 +22,8 @@ from shelfcast.streaming.runner import run_batches
 def keep_statistics(sales: DataFrame, output_path: str) -> Outcome:
     """Keep every series' whole-history statistics current, counting unreported days as zero.
 
-    Spark's streaming state holds one summary and one set of dates per series. A new date adds a
-    zero to all series that were silent on it, so each batch restates the table from that state.
+    Spark's streaming state holds one summary and one set of days per series and year. A new date
+    adds a zero to all series that were silent on it, so each batch restates the whole table.
     """
     statistics = SnapshotTable(sales.sparkSession, output_path, schemas.SERIES_STATISTICS)
 

@@ -196,6 +196,7 @@ def robust_lines(folder: str) -> list[tuple]:
 EXPECTED = {
     forecasts.forecast_sales: (main_forecasts, 1e-4),
     forecasts.forecast_bucketed_sales: (main_forecasts, 1e-4),
+    forecasts.forecast_stored_vectors: (main_forecasts, 1e-4),
     forecasts.forecast_long_intervals: (long_interval_steps, 1e-3),
     forecasts.forecast_detrended: (detrended_steps, 1e-3),
     forecasts.forecast_outliers_capped: (capped_forecasts, 1e-4),

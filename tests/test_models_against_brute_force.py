@@ -1,10 +1,14 @@
 """Each model that SQL cannot state gives what a row-by-row calculation gives."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.models import regression
+from shelfcast.operators.features import FeatureSet, vector_table
+from shelfcast.operators.panel import Panel
 from shelfcast.plans import forecasts
 from tests.expected_models import EXPECTED, main_forecasts
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, sales_frame
 
 
 @pytest.mark.parametrize("query", EXPECTED)
@@ -13,5 +17,14 @@ def test_on_odd_rows(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), brute_force(sample_dir), tolerance)
 
 
+def test_a_feature_added_to_the_vectors_is_used(spark):
+    sales = sales_frame(spark, [(number, 0, 0, 2 + 7 * (number % 5 == 0)) for number in range(90)])
+    vectors = vector_table(Panel.of(sales).series_rows(), FeatureSet(only=("cum_max",)))
+    on_offer_in_four_weeks = F.expr("double((row_no - 1 + 28) % 5 = 0)")
+    extended = vectors.withColumn("features", F.array_append("features", on_offer_in_four_weeks))
+    expected = [2 + 7 * (number % 5 == 0) for number in range(90, 118)]
+    assert_same_rows(regression.forecast_from_vectors(extended), [(0, 0, expected)])
+
+
 def test_main_forecast_on_the_shared_tables(spark, data_dir):
     assert_same_rows(forecasts.forecast_sales(spark, data_dir), main_forecasts(data_dir), 1e-4)

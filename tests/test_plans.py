@@ -65,6 +65,10 @@ def test_the_worst_items_are_narrowed_down_before_a_shop_is_gathered(spark, samp
     assert re.search("WindowGroupLimit .*Partial", plan_of(scores.worst_series(spark, sample_dir)))
 
 
+def test_a_crowded_series_is_narrowed_down_before_its_start_is_gathered(panel, tight_limits):
+    assert re.search("WindowGroupLimit .*Partial", plan_of(panel.packed().first_values(56)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,9 +9,10 @@ from shelfcast.models import regression
 from shelfcast.models.design import Design
 from shelfcast.models.linear import Examples, Moments, condense, least_squares
 from shelfcast.operators.features import FeatureSet, feature_table, fill_constant
+from shelfcast.operators.incremental import History, settle
 from shelfcast.operators.panel import Panel
 from tests import brute_force
-from tests.helpers import rows_of, sales_frame
+from tests.helpers import day, rows_of, sales_frame
 
 SALES = st.integers(-5, 20) | st.just(90_000)
 KEYS = st.integers(0, 2)
@@ -75,6 +76,13 @@ def test_a_series_that_overflows_does_not_stop_the_others(spark):
     assert sound == [2.0] * 28
 
 
+def test_settled_rows_remember_every_day_of_a_leap_year(spark):
+    sales = sales_frame(spark, [(number, 0, number % 3, 1) for number in range(800, 1200)])
+    history = History.of(sales.limit(0), settle(sales))
+    assert history.domain.dates == tuple(day(number) for number in range(800, 1200))
+    assert history.domain.n_rows == 400
+
+
 @pytest.mark.parametrize("wrong", [{"intervals": (0,)}, {"intervals": (2, 2)}, {"only": ("x",)}])
 def test_a_feature_set_refuses_nonsense(wrong):
     with pytest.raises(ValueError):
