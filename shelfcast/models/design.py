@@ -35,13 +35,17 @@ class Design:
         # A pause longer than the widest window is shortened, since no window can tell.
         widest = max(self._intervals, default=0) + 1
         slots = np.minimum(np.diff(days, prepend=days[0]), widest).cumsum()
-        spans = {1: _each_day(slots, values)}
-        summaries = {"cum": _so_far(values).take(np.searchsorted(days, days, "right") - 1, axis=1)}
+        # Measuring from a middle value keeps the digits of a series that hardly leaves its level.
+        level = np.sort(values)[len(values) // 2]
+        spans = {1: _each_day(slots, values - level)}
+        last_of_day = np.searchsorted(days, days, "right") - 1
+        summaries = {"cum": _so_far(values - level).take(last_of_day, axis=1)}
         columns = {}
         for d in self._intervals:
             summaries[f"rolling_{d}"] = _span(spans, d + 1).take(slots, axis=1)
             columns[f"lag_{d}"] = _earlier(values, d, UNDEFINED)
-        for name, table in zip(STATISTICS, _statistics(np.stack([*summaries.values()], axis=1))):
+        statistics = _statistics(np.stack([*summaries.values()], axis=1), level)
+        for name, table in zip(STATISTICS, statistics):
             columns |= {f"{prefix}_{name}": column for prefix, column in zip(summaries, table)}
         return np.array([columns[name] for name in self._names]).T
 
@@ -93,7 +97,8 @@ def _so_far(values: np.ndarray) -> np.ndarray:
     return np.array([n, total, low, high, m2, m3, m4])
 
 
-def _statistics(summary: np.ndarray) -> list[np.ndarray]:
+def _statistics(summary: np.ndarray, level: float) -> list[np.ndarray]:
+    """The eight statistics of values that were summarised as departures from `level`."""
     n, total, low, high, m2, m3, m4 = summary
     varies = (low < high) & (m2 > 0)
     var = np.where(n > 1, varies * m2 / np.maximum(n - 1, 1), UNDEFINED)
@@ -101,7 +106,8 @@ def _statistics(summary: np.ndarray) -> list[np.ndarray]:
     m2 = np.where(varies, m2, 1)
     skew = np.where(varies, m3 / m2 * np.sqrt(n / m2), UNDEFINED)
     kurt = np.where(varies, n * m4 / (m2 * m2) - 3, UNDEFINED)
-    return [total, total / n, low, high, std, var, skew, kurt]
+    total = total + n * level
+    return [total, total / n, low + level, high + level, std, var, skew, kurt]
 
 
 def _earlier(values: np.ndarray, rows: int, fill: float) -> np.ndarray:

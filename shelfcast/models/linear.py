@@ -7,6 +7,8 @@ import numpy as np
 
 # A feature whose spread is this small, relative to its level, varies only by rounding error.
 _CONSTANT = 1e-12
+# A singular value below this share of the largest has lost too many digits to be used as it is.
+_WEAK = 1e-5
 
 
 class Examples(NamedTuple):
@@ -69,7 +71,7 @@ def least_squares(examples: Examples, cutoff: float) -> LinearModel:
     triangle = np.linalg.qr(deviations, mode="r")
     if not np.isfinite(triangle).all():
         return _through(means, np.full(examples.x.shape[1], np.nan))
-    return _through(means, np.linalg.lstsq(triangle[:, :-1], triangle[:, -1], rcond=cutoff)[0])
+    return _through(means, _shortest_solution(triangle[:, :-1], triangle[:, -1], cutoff))
 
 
 def ridge(moments: Moments, penalties: Sequence[float]) -> list[LinearModel]:
@@ -104,6 +106,25 @@ def condense(examples: Examples) -> Examples:
     return Examples(rows[:, :-1], rows[:, -1], weight)
 
 
+def _shortest_solution(x: np.ndarray, y: np.ndarray, cutoff: float) -> np.ndarray:
+    """Minimum-norm least squares that stays accurate when features differ in scale a billionfold.
+
+    That happens after a keying error. A decomposition errs by a share of its largest singular
+    value, so the weak directions are split off and solved again on their own scale.
+    """
+    solution, _, rank, strengths = np.linalg.lstsq(x, y, rcond=cutoff)
+    split = np.count_nonzero(strengths > _WEAK * strengths[0])
+    if split >= rank:
+        return solution
+    directions = np.linalg.svd(x, full_matrices=False)[2]
+    triangle = np.linalg.qr(np.column_stack([x @ directions.T, y]), mode="r")
+    top, bottom = triangle[:split], triangle[split:]
+    own_cutoff = cutoff * strengths[0] / strengths[split]
+    weak = np.linalg.lstsq(bottom[:, split:-1], bottom[:, -1], rcond=own_cutoff)[0]
+    strong = np.linalg.solve(top[:, :split], top[:, -1] - top[:, split:-1] @ weak)
+    return np.concatenate([strong, weak]) @ directions
+
+
 def _centred(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The means of features and target, and their deviations scaled by the root of the weight.
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from shelfcast.models import regression
 from shelfcast.models.design import Design
 from shelfcast.models.linear import Examples, Moments, condense, least_squares
-from shelfcast.operators.features import FeatureSet, feature_table, fill_constant
+from shelfcast.operators.features import STANDARD, FeatureSet, feature_table, fill_constant
 from shelfcast.operators.incremental import History, settle
 from shelfcast.operators.panel import Panel
 from tests import brute_force
@@ -44,6 +44,18 @@ def test_condensed_and_merged_examples_give_the_same_model(seed, cut):
     np.testing.assert_allclose(merged.covariance, Moments.of(whole).covariance, atol=1e-9)
 
 
+@pytest.mark.parametrize("place", [20, 300, 540])
+def test_a_fit_through_a_keying_error_does_not_depend_on_the_order_of_the_features(place):
+    values = np.random.default_rng(place).poisson(3, 585).astype(float)
+    values[place] = 80_000
+    x = Design(STANDARD.intervals, STANDARD.names).matrix(np.arange(585), values)
+    forwards, backwards = (
+        least_squares(Examples(table[:-28], values[28:], np.ones(557)), 1e-8).predict(table[-28:])
+        for table in (x, x[:, ::-1])
+    )
+    np.testing.assert_allclose(forwards, backwards, rtol=1e-10, atol=1e-8)
+
+
 @settings(deadline=None, derandomize=True, max_examples=5)
 @given(st.lists(st.tuples(st.integers(0, 9), KEYS, KEYS, SALES), max_size=30))
 def test_the_dense_panel_is_complete_keeps_the_units_and_is_stable(spark, rows):
