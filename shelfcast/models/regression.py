@@ -7,7 +7,6 @@ the 28 days after the history.
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from shelfcast.models.linear import Moments, least_squares, ridge
 from shelfcast.operators.features import STANDARD, FeatureSet
 from shelfcast.operators.outliers import LARGEST_MULTIPLE, cap_outliers
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.trend import linear_trends, trend_at
+from shelfcast.operators.trend import trend_at, with_linear_trend
 
 PREDICTION = "prediction array<double>"
 
@@ -57,19 +56,17 @@ def forecast_capped(
 
 
 def forecast_detrended(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
-    """Forecast what is left after removing each series' straight line, and add the line back."""
+    """Forecast what is left after removing each series' straight line, and add the line back.
 
-    def fit(series: Series) -> dict:
-        if not series.can_train:
-            return {"prediction": []}
-        rest = least_squares(series.training, COARSE_CUTOFF).predict(series.latest.x)
-        line = series.columns["level"] + series.columns["slope"] * np.arange(1, HORIZON + 1)
-        return {"prediction": rest + line}
-
-    packed, origin = panel.packed(), panel.last_date
-    lines = linear_trends(packed, origin)
-    residuals = packed.map_values(lambda day, sale: sale - trend_at(F.datediff(day, origin)), lines)
-    return fit_each_series(residuals, features, fit, PREDICTION, given=lines)
+    A series has just one line, so that passes through the fit as part of the key.
+    """
+    residuals = with_linear_trend(panel).map_values(
+        lambda day, value: value - trend_at(F.datediff(day, panel.last_date))
+    )
+    keyed = replace(residuals, layout=panel.layout.with_keys("slope", "level"))
+    forecasts = fit_each_series(keyed, features, _fit_and_predict(COARSE_CUTOFF), PREDICTION)
+    restored = F.transform("prediction", lambda rest, place: rest + trend_at(place + 1))
+    return forecasts.select(*panel.keys, restored.alias("prediction"))
 
 
 def forecast_ridge(

@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast import limits
+from shelfcast.functions.arrays import array_sum
 from shelfcast.layout import Layout
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.workspace import materialize
 
+# An expression of a panel row's date and value.
+RowFunction = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class _SplitPanel:
@@ -32,6 +36,11 @@ class _SplitPanel:
     def keys(self) -> list[str]:
         return list(self.layout.keys)
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that treats each row by itself to both kinds of series."""
+        crowded = None if self.crowded is None else step(self.crowded)
+        return replace(self, ordinary=step(self.ordinary), crowded=crowded)
+
     def attach(self, table: DataFrame) -> Self:
         """Add the columns of a table with one row per series, and drop the series that it lacks.
 
@@ -55,20 +64,23 @@ class PackedSeries(_SplitPanel):
         rows = self.ordinary.select(*others, F.inline_outer(F.arrays_zip(*arrays)))
         return SeriesRows(self.layout, rows, self.crowded, self.partitions)
 
-    def map_values(
-        self, change: Callable[[Column, Column], Column], table: DataFrame
-    ) -> "PackedSeries":
-        """Replace the value of every panel row by `change` of its date and its value.
+    def with_sums(self, **terms: RowFunction) -> "PackedSeries":
+        """Add the sum of each term over all rows of the series."""
+        time, value, crowded = self.layout.time, self.layout.value, self.crowded
+        ordinary = self.ordinary.withColumns(
+            {name: array_sum(F.zip_with(time, value, term)) for name, term in terms.items()}
+        )
+        if crowded is not None:
+            sums = (F.sum(term(F.col(time), F.col(value))).alias(n) for n, term in terms.items())
+            crowded = lookup(crowded, materialize(crowded.groupBy(self.keys).agg(*sums)), self.keys)
+        return replace(self, ordinary=ordinary, crowded=crowded)
 
-        The change may use the columns of a `table` with one row per series.
-        """
-        layout, both = self.layout, self.attach(table)
-        changed = F.zip_with(layout.time, layout.value, change)
-        ordinary = both.ordinary.select(*layout.cell, changed.alias(layout.value))
-        if self.crowded is None:
-            return replace(self, ordinary=ordinary)
-        changed = change(F.col(layout.time), F.col(layout.value))
-        crowded = both.crowded.select(*layout.cell, changed.alias(layout.value))
+    def map_values(self, change: RowFunction) -> "PackedSeries":
+        """Replace the value of every panel row."""
+        time, value, crowded = self.layout.time, self.layout.value, self.crowded
+        ordinary = self.ordinary.withColumn(value, F.zip_with(time, value, change))
+        if crowded is not None:
+            crowded = crowded.withColumn(value, change(F.col(time), F.col(value)))
         return replace(self, ordinary=ordinary, crowded=crowded)
 
     def first_values(self, rows: int) -> DataFrame:
@@ -103,11 +115,6 @@ class SeriesRows(_SplitPanel):
         """All rows in one DataFrame."""
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "SeriesRows":
-        """Apply a step to both kinds of series. It must keep the ordinary ones in place."""
-        crowded = None if self.crowded is None else step(self.crowded)
-        return replace(self, ordinary=step(self.ordinary), crowded=crowded)
-
     def numbered(self, shifts: Mapping[str, int] | None = None) -> "SeriesRows":
         """Add `row_no`, counted from 1, and `rows_after`, which is 0 on a series' last row.
 
