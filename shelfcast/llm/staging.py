@@ -1,0 +1,16 @@
+"""Intermediate tables, written to the shared folder so that they survive lost executors."""
+
+from pyspark.sql import Column, DataFrame
+
+from shelfcast.sources.parquet import write_measured, write_table
+from shelfcast.sources.workspace import fresh_path
+
+
+def stage(frame: DataFrame, name: str) -> DataFrame:
+    """Compute `frame` once and read it back: without lineage, and with its true size known."""
+    return write_table(frame, fresh_path(frame.sparkSession, name))
+
+
+def stage_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like `stage`, also taking the aggregate `metrics` of the rows in the same pass."""
+    return write_measured(frame, fresh_path(frame.sparkSession, name), **metrics)
