@@ -15,8 +15,10 @@ def or_empty(text: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD`. Splitting at plain spaces takes half the time of that pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def text_key(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Rule-based quality filtering: a table of thresholds, compiled into one projection."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -123,25 +123,19 @@ def _trails_off(line: Column) -> Column:
 def _repeated_words(tokens: Column) -> Column:
     """How many words lie in a repeated window.
 
-    Each window is written out with its position behind it, so that sorting puts equal ones side by
-    side and still tells where they were.
+    Sorting the windows by a hash, with the position in the low bits, cheaply rules out nearly all.
+    The others are sorted again as written out, so that a collision cannot change the count.
     """
 
-    def entry(start: Column) -> Column:
-        window = (F.get(tokens, start + step) for step in range(_WINDOW))
-        return F.concat_ws(" ", *window, start.cast("string"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + step) for step in range(_WINDOW)]
 
-    def repeated_starts(entries: Column) -> Column:
-        def twins(windows: Column) -> Column:
-            def has_twin(_: Column, i: Column) -> Column:
-                own = F.get(windows, i)
-                return (own == F.get(windows, i - 1)) | (own == F.get(windows, i + 1))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-            return F.filter(entries, has_twin)
-
-        found = let(F.transform(entries, lambda each: F.substring_index(each, " ", _WINDOW)), twins)
-        starts = F.transform(found, lambda each: F.substring_index(each, " ", -1).cast("int"))
-        return F.sort_array(starts)
+    def written_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws(" ", *window(start), start.cast("string"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, i: Column) -> Column:
@@ -149,6 +143,20 @@ def _repeated_words(tokens: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW), entry))
-    repeated = let(let(entries, repeated_starts), covered)
-    return F.when(F.size(tokens) > _WINDOW, repeated).otherwise(0)
+    entries = F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW), hashed)
+    suspects = F.transform(_twins(entries, lambda entry: F.shiftright(entry, 32)), written_out)
+    repeats = _twins(suspects, lambda entry: F.substring_index(entry, " ", _WINDOW))
+    starts = F.transform(repeats, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return F.when(F.size(tokens) > _WINDOW, let(F.sort_array(starts), covered)).otherwise(0)
+
+
+def _twins(entries: Column, head: Callable[[Column], Column]) -> Column:
+    """The entries that have the same `head`, their leading part, as another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return head(entry).isin(head(F.get(ordered, i - 1)), head(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
