@@ -1,14 +1,30 @@
 """Ready-made queries: each text operator applied to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, minhash_dedup, quality_rules, sharding
-from shelfcast.llm.columns import or_empty
+from shelfcast.llm import (
+    bpe,
+    embedding_dedup,
+    minhash_dedup,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from shelfcast.llm.columns import or_empty, words
+from shelfcast.llm.labels import is_held_out
+from shelfcast.llm.pii_scanner import KINDS
 from shelfcast.llm.staging import stage
 from shelfcast.plans.tables import path_of
 
 SHARDS = 24
+SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.7
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,6 +32,72 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(path_of(data_dir, table))
 
 
+def standard_mix(docs: DataFrame, size: Column) -> mixing.Mix:
+    """As many tokens as there are, with the sources taking the `SOURCE_WEIGHTS` in turn."""
+    stocks = mixing.take_stock(docs, size)
+    weights = dict(zip(stocks, cycle(SOURCE_WEIGHTS)))
+    budget = sum(stock.tokens for stock in stocks.values())
+    return mixing.Mix(stocks, mixing.share_out(stocks, weights, budget))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by its text and its site, and whether it is kept.
+
+    The documents have no URL, so the source stands for the host and the language for the path.
+    """
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    judged = quality_classifier.classify_quality(docs, labels, F.col("source"), F.col("lang"))
+    return judged.select("doc_id", "quality.*")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.93, with the recall that was measured."""
+    found = embedding_dedup.find_duplicate_vectors(load(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the `standard_mix` takes of each document, and the first slot it is in."""
+    size = F.size(words(or_empty("text"))).alias("size")
+    sizes = stage(load(spark, data_dir, "documents").select("doc_id", "source", size), "sizes")
+    pieces = mixing.mixed_pieces(sizes, F.col("size"), standard_mix(sizes, F.col("size")))
+    return (
+        pieces.groupBy("doc_id", "size", "source_size", "target", "source", "row")
+        .agg(F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned without the held-out third of the labels."""
+    docs, held_out = load(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, load(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the known kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return pii.find_pii(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it passes the rules for prose.
 
