@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,30 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from shelfcast import limits
-from shelfcast.sources.workspace import materialize
-
-# A key outside the 1000 most frequent ones holds at most a thousandth of the rows.
-_HOT_KEYS = 1000
 
 _BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a `table` that has at most one row per key.
+    """Join `facts`, which are read once, to a `table` that has at most one row per key.
 
-    The table is broadcast if its measured size allows. Otherwise only its rows for the facts' most
-    frequent keys are, so that those facts stay where they lie while the others are shuffled.
+    The table is broadcast if its measured size allows. Otherwise both are shuffled, and adaptive
+    execution splits the partitions of hot keys. It does so only if no later step counts on the
+    join's partitioning, so the join takes a hash of the keys as one more key, and then drops it.
     """
     keys = list(keys)
     if _size_in_bytes(table) <= limits.broadcast_bytes(table.sparkSession):
         return facts.join(F.broadcast(table), keys, how)
-    frequencies = facts.groupBy(keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(_HOT_KEYS)))
-    hot_entries = F.broadcast(table.join(hot, keys, "left_semi"))
-    in_place = facts.join(hot, keys, "left_semi").join(hot_entries, keys, how)
-    shuffled = facts.join(hot, keys, "left_anti").join(table.hint("merge"), keys, how)
-    return shuffled.unionByName(in_place)
+    private = f"_key_{uuid.uuid4().hex[:8]}"
+    hashed = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    table = table.withColumn(private, hashed).hint("merge")
+    return facts.withColumn(private, hashed).join(table, [private, *keys], how).drop(private)
 
 
 def key_grid(axes: Sequence[tuple[DataFrame, int]]) -> DataFrame:

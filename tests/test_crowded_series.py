@@ -11,7 +11,7 @@ from shelfcast.operators.panel import Panel
 from shelfcast.plans import features, forecasts, panels, scores, series
 from shelfcast.plans.tables import history_panel
 from tests.expected_models import EXPECTED
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sales_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sales_frame, settings
 from tests.stated_queries import STATED
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
@@ -68,6 +68,20 @@ def test_lookup_with_a_hot_key_equals_a_plain_join(spark, how):
     assert_same_rows(lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+def test_lookup_spreads_a_hot_key_even_if_the_next_step_groups_by_it(spark):
+    facts = spark.range(60_000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = lookup(facts, spark.range(60_000).selectExpr("int(id) AS key", "1 AS one"), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").sum("one")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with settings(spark, small_partitions):
+        hot = [rows for key, _, rows in rows_of(tasks) if key == 0]
+    assert sum(hot) == 30_000 and max(hot) <= 30_000 / 4
+
+
 def test_a_grid_of_two_long_axes_is_complete(spark):
     shops, items = spark.range(45).toDF("shop"), spark.range(70).toDF("item")
     assert_same_rows(key_grid([(shops, 45), (items, 70)]), list(product(range(45), range(70))))
