@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import stage, stage_measured
+from shelfcast.sources.staging import stage, stage_measured
 
 _BATCHES_AT_ONCE = 50
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.neighbour_graph import Descent, find_links
-from shelfcast.llm.staging import stage
+from shelfcast.sources.staging import stage
 
 
 class VectorGroups(NamedTuple):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import stage
+from shelfcast.sources.staging import stage
 
 
 def settled_labels(labels: DataFrame, column: str) -> DataFrame:

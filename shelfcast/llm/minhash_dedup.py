@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.columns import or_empty, text_key, working_name
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.shingles import Similarity, confirmed_links, pairs_across_groups
-from shelfcast.llm.staging import stage, stage_measured
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage, stage_measured
 
 _SHINGLES_AT_ONCE = 2048
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import working_name
 from shelfcast.llm.prefix_sums import range_rows, with_prefix_sums
-from shelfcast.llm.staging import stage
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage
 
 MOST_SOURCES = 100_000
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import stage, stage_measured
 from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix
+from shelfcast.sources.staging import stage, stage_measured
 
 _EDGES = "node long, other long, cosine double"
 _SIGNATURE_BITS = 40

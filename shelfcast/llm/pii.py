@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm import pii_scanner
 from shelfcast.llm.columns import or_empty, text_key, working_name
 from shelfcast.llm.pii_scanner import IDENTIFIER, KINDS
-from shelfcast.llm.staging import stage, stage_measured
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage, stage_measured
 
 # Field names whose value, after "=" or ":", is private whatever it looks like.
 PRIVATE_FIELDS = ("password", "passwd", "secret", "token", "api_key", "ssn", "passport", "iban")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import limits
 from shelfcast.llm.columns import working_name
-from shelfcast.llm.staging import stage
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage
 
 # Ranges are dealt to tasks by hash, so it takes several per task to even the tasks out.
 _RANGES_PER_TASK = 8

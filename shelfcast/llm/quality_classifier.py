@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import or_empty, working_name
 from shelfcast.llm.labels import settled_labels
-from shelfcast.llm.staging import stage, stage_measured
 from shelfcast.llm.text_classifier import TextClassifier, fit_classifier
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage, stage_measured
 
 _STRONGEST_PRIOR = 1e9
 

@@ -19,8 +19,8 @@ from shelfcast.llm import (
 from shelfcast.llm.columns import or_empty, words
 from shelfcast.llm.labels import is_held_out
 from shelfcast.llm.pii_scanner import KINDS
-from shelfcast.llm.staging import stage
 from shelfcast.plans.tables import path_of
+from shelfcast.sources.staging import stage
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)

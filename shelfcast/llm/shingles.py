@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.staging import stage
 from shelfcast.llm.udfs import per_row
+from shelfcast.sources.staging import stage
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
