@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast import limits
+from shelfcast.functions.moments import quoted
 from shelfcast.sources.schemas import check_schema
 
 
@@ -39,7 +40,8 @@ def replace_partitions(frame: DataFrame, path: str, column: str) -> None:
 
 def read_back(written: DataFrame, path: str) -> DataFrame:
     """The table at `path`, with the columns of the frame that was written there."""
-    return written.sparkSession.read.schema(written.schema).parquet(path).select(written.columns)
+    stored = written.sparkSession.read.schema(written.schema).parquet(path)
+    return stored.select(*map(quoted, written.columns))
 
 
 def gather_files(frame: DataFrame, *file_key: str) -> DataFrame:
