@@ -26,7 +26,15 @@ MOST_SOURCES = 100_000
 
 # The fractional part of the golden ratio in 64-bit fixed point, which stays exact for any slot.
 _GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
-_SPARE = -1
+
+_SOURCE_COLUMNS = {
+    "source": "string",
+    "stream": "long",
+    "ranges": "long",
+    "source_size": "long",
+    "target": "double",
+    "quota": "long",
+}
 
 Source = str | None
 
@@ -48,11 +56,6 @@ class Mix:
     block_tokens: int = 2048
     seed: int = 0
 
-    @property
-    def quotas(self) -> list[int]:
-        """The targets in whole tokens, in the order of the stocks."""
-        return [round(self.targets[source]) for source in self.stocks]
-
 
 def take_stock(docs: DataFrame, size: Column) -> dict[Source, Stock]:
     """The stock of each `source`, in the order of code points and with the null source last.
@@ -149,7 +152,7 @@ def schedule(spark: SparkSession, mix: Mix) -> DataFrame:
     The points give a source a few slots more or fewer than it has blocks. Those last slots and
     last blocks are paired with each other, so that every slot has exactly one block.
     """
-    blocks = [math.ceil(quota / mix.block_tokens) for quota in mix.quotas]
+    blocks = [math.ceil(round(mix.targets[source]) / mix.block_tokens) for source in mix.stocks]
     ends, total = np.cumsum(blocks), sum(blocks)
 
     @F.arrow_udf("long")
@@ -199,22 +202,21 @@ def _placed(
 ) -> DataFrame:
     """Add the struct `output`: the source's figures, and the rows and tokens before in its shuffle."""
     spark = docs.sparkSession
-    names = ("source", "stream", "ranges", "source_size", "target", "quota", "row", "offset")
-    own = {name: working_name(name) for name in names}
+    own = {name: working_name(name) for name in (*_SOURCE_COLUMNS, "row", "offset")}
     per_range = range_rows(spark, sum(stock.documents for stock in mix.stocks.values()))
-    rows = [
-        (source, i, math.ceil(stock.documents / per_range), stock.tokens, mix.targets[source], quota)
-        for i, ((source, stock), quota) in enumerate(zip(mix.stocks.items(), mix.quotas))
-    ]
-    kinds = ("string", "long", "long", "long", "double", "long")
-    sources = _table(spark, rows, ", ".join(f"{own[a]} {b}" for a, b in zip(names, kinds)))
+    rows = []
+    for stream, (source, stock) in enumerate(mix.stocks.items()):
+        target, ranges = float(mix.targets[source]), math.ceil(stock.documents / per_range)
+        rows.append((source, stream, ranges, stock.tokens, target, round(target)))
+    schema = ", ".join(f"{own[name]} {kind}" for name, kind in _SOURCE_COLUMNS.items())
+    sources = _table(spark, rows, schema)
     joined = docs.join(sources, F.col("source").cast("string").eqNullSafe(F.col(own["source"])))
 
     draw = F.xxhash64(F.lit(mix.seed), *shuffle_by)
     ranges = F.floor((draw / 2.0**64 + 0.5) * F.col(own["ranges"]))
     sums = {own["row"]: F.lit(1), own["offset"]: size}
     placed = with_prefix_sums(joined, sums, [draw], ranges, [own["stream"]])
-    place = F.struct(*(F.col(own[name]).alias(name) for name in names if name != "source"))
+    place = F.struct(*(F.col(own[name]).alias(name) for name in own if name != "source"))
     return placed.withColumn(output, place).drop(*own.values())
 
 
