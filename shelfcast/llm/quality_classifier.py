@@ -18,6 +18,7 @@ from shelfcast.operators.joins import lookup
 from shelfcast.sources.staging import stage, stage_measured
 
 _STRONGEST_PRIOR = 1e9
+_LEAST_DOUBT = 0.001
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,9 @@ class Hierarchy:
         return (good + self.host_strength * self.rate) / (seen + self.host_strength)
 
     def path_rate(self, good: Column, seen: Column, host_rate: Column) -> Column:
-        """The posterior rate of a path under a host."""
-        return (good + self.path_strength * host_rate) / (seen + self.path_strength)
+        """The posterior rate of a path under a host. It leaves a text some say in any site."""
+        rate = (good + self.path_strength * host_rate) / (seen + self.path_strength)
+        return F.greatest(F.least(rate, F.lit(1 - _LEAST_DOUBT)), F.lit(_LEAST_DOUBT))
 
 
 def site_of_url(url: Column) -> tuple[Column, Column]:
@@ -57,10 +59,11 @@ def classify_quality(
     """Add to `docs` (doc_id, text) the struct `output`: text_score, site_prior, score and kept.
 
     The text classifier is fitted on at most `max_examples` of the `labels` (doc_id, quality). The
-    sites are judged on everything: each document's `text_score` counts as one observation, and so
-    does each label. A document's own text is left out of its `site_prior`, so that it does not
-    count twice. `score` is the chance of being good, and is `kept` from `threshold` on. The texts
-    are read twice instead of being shuffled, as long as the table of sites can be broadcast.
+    sites are judged on all documents: by the label where there is one, and otherwise by the
+    `text_score`, which counts as far as the classifier has skill. A document's own text is left out
+    of its `site_prior`, so that it does not count twice. `score` is the chance of being good, and
+    is `kept` from `threshold` on. The texts are read again instead of being shuffled, as long as
+    the table of sites can be broadcast.
 
     A null text is empty, and a null host or path is a site of its own. Null and contradictory
     labels are left out; with no labels every score is 0.5. Repeated rows each count, and get the
@@ -75,8 +78,9 @@ def classify_quality(
     sites = sites.select(F.col("path").alias(key), F.struct("*").alias(site))
     placed = lookup(docs.withColumn(key, path), sites, [key])
     counts, own = F.col(site), _updated(F.lit(classifier.base_rate), F.col(evidence))
-    host_rate = hierarchy.host_rate(counts["host_good"] - own, counts["host_seen"] - 1)
-    prior = hierarchy.path_rate(counts["good"] - own, counts["seen"] - 1, host_rate)
+    good, seen = _as_observation(own, classifier)
+    host_rate = hierarchy.host_rate(counts["host_good"] - good, counts["host_seen"] - seen)
+    prior = hierarchy.path_rate(counts["good"] - good, counts["seen"] - seen, host_rate)
     score = _updated(prior, F.col(evidence))
     result = F.struct(
         own.alias("text_score"),
@@ -104,41 +108,51 @@ def _identity(*levels: Column) -> Column:
 
 def _updated(prior: Column, evidence: Column) -> Column:
     """A probability after evidence in log-odds."""
-    prior = F.greatest(F.least(prior, F.lit(1 - 1e-12)), F.lit(1e-12))
     return 1 / (1 + (1 - prior) / prior * F.exp(-evidence))
 
 
+def _as_observation(text_score: Column, classifier: TextClassifier) -> tuple[Column, Column]:
+    """What an opinion adds to the (good, seen) of a site.
+
+    A classifier's scores stay nearer to its base rate than the truth does, by the factor of its
+    skill. Counting them as that much of an observation undoes this.
+    """
+    return text_score - (1 - classifier.skill) * classifier.base_rate, F.lit(classifier.skill)
+
+
 def _observations(
     docs: DataFrame, labels: DataFrame, classifier: TextClassifier, host: Column, path: Column
 ) -> DataFrame:
-    """Rows (host, path, good): the classifier's opinion of each text, and each label."""
-    placed = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
-    opinions = placed.withColumn("evidence", classifier.evidence(or_empty("text"))).select(
-        "host", "path", _updated(F.lit(classifier.base_rate), F.col("evidence")).alias("good")
+    """A row (host, path, good, seen) for each document."""
+    evidence = classifier.evidence(or_empty("text")).alias("evidence")
+    opinions = docs.select("doc_id", host.alias("host"), path.alias("path"), evidence)
+    text_score = _updated(F.lit(classifier.base_rate), F.col("evidence"))
+    good, seen = _as_observation(text_score, classifier)
+    return opinions.join(labels, "doc_id", "left").select(
+        "host",
+        "path",
+        F.coalesce("label", good).alias("good"),
+        F.when(F.col("label").isNull(), seen).otherwise(1).alias("seen"),
     )
-    return opinions.union(placed.join(labels, "doc_id").select("host", "path", "label"))
 
 
 def _fit_sites(observations: DataFrame) -> tuple[Hierarchy, DataFrame]:
     """The hierarchy, and for each path its own and its host's counts."""
     good, seen = F.col("good"), F.col("seen")
     paths = observations.groupBy("host", "path").agg(
-        F.count("*").alias("seen"), F.sum(good).alias("good"), F.sum(good**2).alias("squares")
-    )
-    paths, total = stage_measured(
-        paths, "paths", seen=F.sum(seen), good=F.sum(good), squares=F.sum("squares")
+        F.sum(good).alias("good"), F.sum(seen).alias("seen")
     )
+    paths, total = stage_measured(paths, "paths", good=F.sum(good), seen=F.sum(seen))
     hosts = paths.groupBy("host").agg(
-        F.sum(seen).alias("host_seen"), F.sum(good).alias("host_good")
+        F.sum(good).alias("host_good"), F.sum(seen).alias("host_seen")
     )
     hosts = stage(hosts, "hosts")
-    sites = stage(paths.join(hosts, "host").drop("host", "squares"), "sites")
+    sites = stage(paths.join(hosts, "host").drop("host"), "sites")
 
-    # One good and one bad document more keep the rate and the variance off zero.
-    count = (total["seen"] or 0) + 2
-    rate = ((total["good"] or 0) + 1) / count
-    variance = ((total["squares"] or 0) + 1) / count - rate**2
-    host_good, host_seen = F.col("host_good"), F.col("host_seen")
+    # One good and one bad document more keep the rate away from 0 and 1.
+    count = total["seen"] or 0
+    rate = (min(max(total["good"] or 0, 0), count) + 1) / (count + 2)
+    host_good, host_seen, variance = F.col("host_good"), F.col("host_seen"), rate * (1 - rate)
     host_strength = _prior_strength(hosts, host_good, host_seen, F.lit(rate), variance)
     host_rate = Hierarchy(rate, host_strength, 0).host_rate(host_good, host_seen)
     path_strength = _prior_strength(sites, good, seen, host_rate, variance)
@@ -155,5 +169,5 @@ def _prior_strength(
     make them are pooled entirely.
     """
     excess = seen * (good / seen - parent_rate) ** 2 / variance - 1
-    correlation = groups.agg(F.try_divide(F.sum(excess), F.sum(seen - 1))).first()[0] or 0
+    correlation = groups.filter(seen > 1).agg(F.sum(excess) / F.sum(seen - 1)).first()[0] or 0
     return max(1.0, 1 / max(correlation, 1 / _STRONGEST_PRIOR) - 1)

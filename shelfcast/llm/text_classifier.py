@@ -39,18 +39,28 @@ def text_features(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Weights that turn `text_features` into the log-likelihood ratio of label 1 to label 0."""
+    """Weights that turn `text_features` into the log-likelihood ratio of label 1 to label 0.
+
+    `base_rate` is the share of label 1, and `skill` the share of the labels' variance that the
+    classifier explains: what one of its opinions is worth, where a label is worth 1.
+    """
 
-    weights: tuple[float, ...]
-    bias: float
     base_rate: float
+    skill: float = 0.0
+    weights: np.ndarray | float = 0.0
+    bias: float = 0.0
+    seen: tuple[np.ndarray | float, np.ndarray | float] = (0.0, 0.0)
 
     def evidence(self, text: Column) -> Column:
-        """What a text alone says, in log-odds: 0 if it is as likely under either label."""
-        weights, bias = np.array(self.weights), self.bias
+        """What a text alone says, in log-odds: 0 if it is as likely under either label.
+
+        A feature counts only within the range `seen` in training. Otherwise a slight weight on the
+        length, say, would alone decide on a text a thousand times longer than any example.
+        """
 
         def weigh(content: bytes) -> float:
-            return float(text_features(content) @ weights) + bias
+            features = text_features(content).clip(*self.seen)
+            return float((features * self.weights).sum()) + self.bias
 
         return per_row(lambda: weigh, "double", text.cast("binary"))
 
@@ -76,10 +86,16 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int) -> Tex
     truth = examples["label"].to_numpy()
     base_rate = float((truth.sum() + 1) / (len(truth) + 2))
     if len(set(truth)) < 2:
-        return TextClassifier((0.0,) * len(text_features(b"")), 0.0, base_rate)
-    weights, bias = _logistic_regression(to_matrix(examples["features"]), truth)
+        return TextClassifier(base_rate)
+    matrix = to_matrix(examples["features"])
+    weights, bias = _logistic_regression(matrix, truth)
+    skill = float(_sigmoid(matrix @ weights + bias).var() / truth.var())
     prior = math.log(base_rate / (1 - base_rate))
-    return TextClassifier(tuple(weights.tolist()), bias - prior, base_rate)
+    return TextClassifier(base_rate, skill, weights, bias - prior, (matrix.min(0), matrix.max(0)))
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _logistic_regression(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, float]:
@@ -89,7 +105,7 @@ def _logistic_regression(features: np.ndarray, truth: np.ndarray) -> tuple[np.nd
     penalty = np.diag([_RIDGE] * len(centre) + [1e-6])
     solution = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(design @ solution / 2)) / 2
+        chance = _sigmoid(design @ solution)
         curvature = design.T * (chance * (1 - chance)) @ design + penalty
         step = np.linalg.solve(curvature, design.T @ (truth - chance) - penalty @ solution)
         solution += step / max(1, np.abs(step).max())
