@@ -109,7 +109,9 @@ def _convert(
     """Replace a column by the `outputs` of `convert`, in slices that keep the results small."""
     added, source = StructType.fromDDL(outputs), working_name("source")
     frame = frame.withColumn(source, F.col(column)).drop(column, *added.names)
-    schema = StructType([*frame.drop(source).schema, *added])
+    # `mapInArrow` cannot take every column name, so the columns go through it by number.
+    numbered = frame.toDF(*(f"column_{i}" for i in range(len(frame.columns))))
+    schema = StructType([*numbered.schema[:-1], *added])
     shared = frame.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def _convert(
                 *others, values = batch.slice(start, _ROWS_AT_ONCE).columns
                 yield pa.record_batch([*others, *convert(codec, values)], names=schema.names)
 
-    return frame.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*frame.columns[:-1], *added.names)
 
 
 class _Codec:
