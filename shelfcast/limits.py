@@ -1,15 +1,17 @@
 """Size limits that decide how work is spread. Each can be overridden by a session setting."""
 
 import math
+import warnings
 
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.shelfcast.groupRows"
 TASK_ROWS = "spark.shelfcast.taskRows"
 BROADCAST_BYTES = "spark.shelfcast.broadcastBytes"
+BUCKETS = "spark.shelfcast.buckets"
 
 _SMALLEST_TASK_ROWS = 10_000
-_MOST_PARTITIONS = 200_000
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -36,16 +38,21 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     if rows < cores * _SMALLEST_TASK_ROWS:
         return max(1, math.ceil(rows / min(_SMALLEST_TASK_ROWS, task_rows(spark))))
-    waves = math.ceil(rows / (cores * task_rows(spark)))
-    return min(waves * cores, _MOST_PARTITIONS)
+    return cores * math.ceil(rows / (cores * task_rows(spark)))
 
 
-def keep_generated_methods_small(spark: SparkSession) -> None:
-    """Have Spark split generated methods that the JVM would refuse to compile.
+def buckets_for(spark: SparkSession, rows: int) -> int:
+    """How many buckets a table of `rows` rows gets: as set, or else one per task that it calls for.
 
-    HotSpot only interprets methods of more than 8000 bytes, which makes wide feature projections
-    several times slower. A limit that the user has set is left alone.
+    Spark limits the buckets of a table. A setting beyond that is refused. A table that calls for
+    more gets the most there can be, with a warning that its tasks will be larger than `TASK_ROWS`.
     """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "8000")
+    most = int(spark.conf.get(_MOST_BUCKETS))
+    if chosen := spark.conf.get(BUCKETS, None):
+        if not 1 <= int(chosen) <= most:
+            raise ValueError(f"{BUCKETS} must be from 1 to {most}, the value of {_MOST_BUCKETS}")
+        return int(chosen)
+    wanted = partitions_for(spark, rows)
+    if wanted > most:
+        warnings.warn(f"{wanted} buckets would keep to {TASK_ROWS}, but {_MOST_BUCKETS} is {most}")
+    return min(wanted, most)

@@ -12,7 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import limits
 from shelfcast.functions.moments import Summary, merge, merge_over, quoted
 from shelfcast.layout import Layout
 from shelfcast.operators.joins import lookup
@@ -35,7 +34,6 @@ def with_summaries(rows: SeriesRows, widths: Sequence[int]) -> SeriesRows:
     All rows of a date count, so they all get the same summaries. Crowded series are aggregated to
     one row per date first, and the results are joined back to their rows.
     """
-    limits.keep_generated_methods_small(rows.ordinary.sparkSession)
     layout, value = rows.layout, quoted(rows.layout.value)
     added = [column for name in (HISTORY, *map(span, widths)) for column in Summary.named(name)]
     ordinary = _summarise(rows.ordinary, layout, layout.value, Summary.of_value(value), widths)

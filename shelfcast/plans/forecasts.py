@@ -23,7 +23,7 @@ def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_bucketed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on a catalog table bucketed by series, where the sales need no shuffle."""
     sales, table = path_of(data_dir, "daily_sales"), fresh_table_name("sales_by_series")
-    buckets = limits.partitions_for(spark, load(spark, data_dir, "daily_sales").count())
+    buckets = limits.buckets_for(spark, load(spark, data_dir, "daily_sales").count())
     loading.store_by_series(spark, sales, table, fresh_path(spark, "sales"), buckets)
     return forecasting.forecast_catalog_table(spark, table, fresh_path(spark, "forecasts")).table
 

@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their stages, so compiled stages are worth keeping between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods beyond this size. A stage that would need one is better run
+    # without whole-stage code generation, as wide feature projections are.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Checkpoints that no DataFrame refers to any more are removed while the application runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
