@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.predictions import is_usable, whole_units
+from shelfcast.functions.rounding import to_hundredths
 from shelfcast.layout import WEEK, WEEKS
 
 # Line formats of the text report and of the score sheet.
@@ -93,10 +94,11 @@ def report_text(blocks: DataFrame) -> DataFrame:
 def score_lines(scores: DataFrame) -> DataFrame:
     """The score sheet's lines by `part`: 0 for each scored series, 1 a rule and 2 the means."""
     scored = scores.where(F.col("n") > 0)
-    line = F.format_string(SCORE_LINE, "shop", "item", "mae", "mse")
+    errors = to_hundredths(F.col("mae")), to_hundredths(F.col("mse"))
+    line = F.format_string(SCORE_LINE, "shop", "item", *errors)
     body = scored.select(F.lit(0).alias("part"), "shop", "item", line.alias("line"))
     means = scored.agg(F.avg("mae").alias("mae"), F.avg("mse").alias("mse")).dropna()
-    closing = F.array(F.lit(SCORE_RULE), F.format_string(SCORE_MEANS, "mae", "mse"))
+    closing = F.array(F.lit(SCORE_RULE), F.format_string(SCORE_MEANS, *errors))
     footer = means.select(F.posexplode(closing).alias("part", "line"))
     return body.unionByName(footer.withColumn("part", F.col("part") + 1), allowMissingColumns=True)
 
