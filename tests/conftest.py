@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from shelfcast import cli, limits
 from shelfcast.session import session_builder
 from tests import sample_tables
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,21 @@ def run(capsys):
     return run_command
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of every frame that is written or checkpointed, which a result's hides."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(frame):
+        plans.append(plan_of(frame))
+        return frame
+
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(noted(frame))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    return plans
+
+
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     """Limits so low that the sample has crowded series and no table that may be broadcast."""

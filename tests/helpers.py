@@ -65,6 +65,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_slow_steps(*plans: str) -> None:
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not any(step in plan for plan in plans), step
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
