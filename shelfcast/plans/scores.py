@@ -12,8 +12,6 @@ from shelfcast.operators import archive, estimates, reports, scoring
 from shelfcast.plans.tables import history_panel, holdout_panel, load, path_of
 from shelfcast.sources.workspace import fresh_path
 
-COMPARED_MODELS = ("persistence", "smoothing", "intermittent", "linear", "capped", "ridge")
-
 
 def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast's errors against the holdout sales one horizon of rows after its days."""
@@ -55,9 +53,9 @@ def forecast_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout errors of the main model, two of its variants and the baselines, side by side."""
+    """The holdout errors of all eleven models, side by side."""
     history, actuals = history_panel(spark, data_dir), holdout_panel(spark, data_dir)
-    return comparison.compare(COMPARED_MODELS, history, actuals)
+    return comparison.compare(list(comparison.MODELS), history, actuals)
 
 
 def score_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

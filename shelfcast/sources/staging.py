@@ -6,9 +6,9 @@ from shelfcast.sources.parquet import write_measured, write_table
 from shelfcast.sources.workspace import fresh_path
 
 
-def stage(frame: DataFrame, name: str) -> DataFrame:
+def stage(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Compute `frame` once and read it back: without lineage, and with its true size known."""
-    return write_table(frame, fresh_path(frame.sparkSession, name))
+    return write_table(frame, fresh_path(frame.sparkSession, name), *partition_by)
 
 
 def stage_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -58,7 +58,7 @@ def top_down_forecasts(folder: str) -> list[tuple]:
         group = [key for key in history if key[1] == own[1]]
         units = sum(recent[key] for key in group)
         share = float(recent[own] / units) if units else 1 / len(group)
-        totals = sum(_capped(history[key]).daily_totals().values for key in group)
+        totals = sum(history[key].daily_totals().values for key in group)
         whole = forecast(Series(np.unique(rows.days), totals))
         results.append((*own, share, [share * value for value in whole]))
     return results

@@ -1,14 +1,18 @@
 """Models without a fixed answer must beat the baseline on held-out days, or find planted groups."""
 
+import re
+
 import numpy as np
 import pytest
 
-from shelfcast.models import clustering, comparison
-from shelfcast.models.gru import Network
+from shelfcast import limits
+from shelfcast.models import boosted, clustering, comparison, recurrent
+from shelfcast.models.gru import ROBUST_BEYOND, Network
 from shelfcast.operators.panel import Panel
-from shelfcast.plans import forecasts
+from shelfcast.plans import forecasts, scores, series
+from shelfcast.plans.tables import history_panel
 from tests import brute_force
-from tests.helpers import rows_of, sales_frame, stored_rows
+from tests.helpers import assert_same_rows, plan_of, rows_of, sales_frame, settings, stored_rows
 
 WEEKLY_RHYTHM = [0.6, 0.7, 0.8, 0.9, 1.3, 1.9, 0.8]
 
@@ -58,7 +62,39 @@ def test_every_odd_series_gets_28_sane_values(spark, sample_dir, query):
     history = brute_force.panel(stored_rows(sample_dir, "daily_sales"))
     steps = sorted(rows_of(query(spark, sample_dir)))
     assert [row[:3] for row in steps] == [(*k, n) for k in sorted(history) for n in range(1, 29)]
-    assert all(0 <= row[3] < 100 for row in steps)
+    assert all(-10 < row[3] < 100 for row in steps)
+
+
+def test_a_floor_keeps_forecasts_from_going_negative(spark):
+    returns = Panel.of(sales_frame(spark, [(number, 0, 0, -5) for number in range(28)]))
+    for model in (boosted.forecast_boosted, recurrent.forecast_recurrent):
+        assert rows_of(model(returns)) == [(0, 0, [-5.0] * 28)]
+        assert rows_of(model(returns, floor=0.0)) == [(0, 0, [0.0] * 28)]
+
+
+def test_the_network_does_not_depend_on_tasks_or_batches(spark, sample_dir):
+    def trained() -> list[tuple]:
+        return rows_of(recurrent.forecast_recurrent(history_panel(spark, sample_dir), epochs=2))
+
+    tiny = {
+        limits.TASK_ROWS: 400,
+        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+    }
+    with settings(spark, tiny):
+        in_pieces = trained()
+    assert_same_rows(in_pieces, trained(), 1e-6)
+
+
+def test_the_trees_forecast_from_the_latest_rows_alone(spark, sample_dir):
+    plan = plan_of(boosted.forecast_boosted(history_panel(spark, sample_dir), trees=1))
+    assert re.search(r"PartitionFilters: \[[^]]*= score", plan)
+
+
+def test_all_models_are_compared_on_the_same_days(spark, sample_dir):
+    table = scores.compare_forecast_models(spark, sample_dir).toArrow().to_pydict()
+    assert sorted(table["model"]) == sorted(comparison.MODELS)
+    assert len(set(table["n"])) == 1 and np.isfinite(table["mae"]).all()
 
 
 def test_the_network_gradient_agrees_with_finite_differences():
@@ -68,7 +104,7 @@ def test_the_network_gradient_agrees_with_finite_differences():
 
     def loss(flat: np.ndarray) -> float:
         outputs = [network.with_flat(flat).predict(inputs[:steps]) for steps in range(1, 6)]
-        return ((outputs - targets) ** 2).mean() / 2
+        return (ROBUST_BEYOND * np.hypot(ROBUST_BEYOND, outputs - targets)).mean()
 
     nudges = 1e-6 * np.eye(len(weights))
     slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
@@ -92,6 +128,14 @@ def test_clusters_find_planted_rhythms(spark):
     assert distances == pytest.approx(np.linalg.norm(points - means[ids], axis=1))
 
 
+def test_every_selling_series_is_nearest_to_its_own_cluster(spark, data_dir):
+    clustered = rows_of(series.cluster_series(spark, data_dir))
+    *_, points, ids, distances = map(np.array, zip(*clustered))
+    means = np.array([points[ids == cluster].mean(axis=0) for cluster in sorted(set(ids))])
+    to_each = np.linalg.norm(points[:, None] - means, axis=2)
+    assert len(means) > 1 and distances == pytest.approx(to_each.min(axis=1), abs=1e-3)
+
+
 def test_fewer_rhythms_than_clusters_get_one_each(spark):
     sales = sales_frame(spark, [(0, 0, 0, 1), (7, 0, 1, 5), (3, 0, 2, 2)])
     clustered = clustering.cluster_by_rhythm(clustering.weekday_shares(sales))

@@ -3,18 +3,48 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import regression
+from shelfcast import limits
+from shelfcast.models import regression, top_down
 from shelfcast.operators.features import FeatureSet, vector_table
 from shelfcast.operators.panel import Panel
 from shelfcast.plans import forecasts
-from tests.expected_models import EXPECTED, main_forecasts
-from tests.helpers import assert_same_rows, sales_frame
+from tests.expected_models import EXPECTED, detrended_steps, main_forecasts
+from tests.helpers import (
+    assert_no_slow_steps,
+    assert_same_rows,
+    day,
+    plan_of,
+    rows_of,
+    sales_frame,
+    settings,
+)
+from tests.sample_tables import write
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_odd_rows(spark, sample_dir, query):
+def test_on_odd_rows(spark, sample_dir, stored_plans, query):
     brute_force, tolerance = EXPECTED[query]
-    assert_same_rows(query(spark, sample_dir), brute_force(sample_dir), tolerance)
+    result = query(spark, sample_dir)
+    assert_same_rows(result, brute_force(sample_dir), tolerance)
+    assert_no_slow_steps(plan_of(result), *stored_plans)
+
+
+@pytest.mark.parametrize("group_rows", [50_000, 5], ids=["ordinary", "crowded"])
+def test_detrending_a_series_that_only_just_began_to_sell(spark, tmp_path, group_rows):
+    calendar = [(day(number), 0, 1, 0) for number in range(200)]
+    late = [(day(number), 0, 0, 1 + number % 4) for number in range(185, 200, 2)]
+    folder = write(tmp_path, daily_sales=calendar + late)
+    with settings(spark, {limits.GROUP_ROWS: group_rows}):
+        steps = sorted(rows_of(forecasts.forecast_detrended(spark, folder)))
+    expected = [row[3] for row in sorted(detrended_steps(folder))]
+    assert [row[3] for row in steps] == pytest.approx(expected, rel=1e-6, abs=1e-3)
+
+
+def test_a_cap_applies_to_the_top_down_shares_too(spark):
+    steady = [(number, shop, 0, 2) for number in range(30) for shop in (0, 1)]
+    panel = Panel.of(sales_frame(spark, [*steady[:-1], (29, 1, 0, 9000)]))
+    shares = dict(rows_of(top_down.forecast_top_down(panel, cap=3).select("shop", "share")))
+    assert shares == pytest.approx({0: 56 / 118, 1: 62 / 118})
 
 
 def test_a_feature_added_to_the_vectors_is_used(spark):
