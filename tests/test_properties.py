@@ -9,7 +9,7 @@ from shelfcast.models import regression
 from shelfcast.models.design import Design
 from shelfcast.models.linear import Examples, Moments, condense, least_squares
 from shelfcast.operators.features import STANDARD, FeatureSet, feature_table, fill_constant
-from shelfcast.operators.incremental import History, settle
+from shelfcast.operators.incremental import History, settle, whole_history_statistics
 from shelfcast.operators.panel import Panel
 from tests import brute_force
 from tests.helpers import day, rows_of, sales_frame
@@ -92,7 +92,8 @@ def test_settled_rows_remember_every_day_of_a_leap_year(spark):
     sales = sales_frame(spark, [(number, 0, number % 3, 1) for number in range(800, 1200)])
     history = History.of(sales.limit(0), settle(sales))
     assert history.domain.dates == tuple(day(number) for number in range(800, 1200))
-    assert history.domain.n_rows == 400
+    totals = whole_history_statistics(settle(sales)).select("item", "n", "cum_sum")
+    assert sorted(rows_of(totals)) == [(0, 400, 133), (1, 400, 133), (2, 400, 134)]
 
 
 @pytest.mark.parametrize("wrong", [{"intervals": (0,)}, {"intervals": (2, 2)}, {"only": ("x",)}])
