@@ -12,7 +12,7 @@ from shelfcast.jobs.outcome import Outcome
 from shelfcast.layout import Layout
 from shelfcast.models.comparison import MODELS
 from shelfcast.operators import reports
-from shelfcast.operators.features import FeatureSet
+from shelfcast.operators.features import FILLS, FeatureSet
 from shelfcast.operators.scoring import ALIGNMENTS
 from shelfcast.session import session_builder
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
@@ -50,10 +50,6 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(path, nargs="+" if path.endswith("_paths") else None)
         return own
 
-    settings = command("settings", seasonal.create_settings, "settings_path")
-    settings.add_argument("--shops", type=int, required=True)
-    settings.add_argument("--items", type=int, required=True)
-    settings.add_argument("--seed", type=int)
     generate = command("generate", seasonal.build_sales, "settings_path", "output_path")
     generate.add_argument("--start", required=True, help="the first date, as yyyy-MM-dd")
     generate.add_argument("--days", type=int, required=True)
@@ -66,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("append", loading.load_periods, "period_paths", "history_path")
     command("start-fact", loading.start_correctable_fact, "sales_path", "fact_path")
     command("correct", loading.merge_sales_updates, "updates_path", "fact_path")
+    command("compact-fact", loading.compact_fact, "fact_path")
     densify = command("densify", panels.densify, "sales_path", "output_path")
     densify.add_argument("--ordered", action="store_true", help="sort by date")
 
@@ -95,9 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         command(f"stream-{name}", _on_new_files(job, schema), "inbox_path", *paths)
 
-    for own in (load, forecast, score):
+    featuring = (table, vectors, forecast, train, apply, workflow)
+    for own in (*featuring, extend, validate, load, densify, other, score):
         own.add_argument("--columns", dest="stored_as", type=_layout, metavar="DATE,SHOP,ITEM,SALE")
-    for own in (table, vectors, forecast, train, apply):
+    for own in (*featuring, densify):
+        _add_scope_options(own)
+    for own in (table, vectors):
+        own.add_argument("--fill", choices=FILLS, help="what an undefined feature becomes")
+    for own in featuring:
         own.add_argument("--intervals", dest="features", type=_feature_set, metavar="1,2,10")
     for own in (forecast, score, workflow):
         own.add_argument("--output", dest="output_path")
@@ -108,11 +110,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _validate(
-    spark: SparkSession, sales_path: str, quarantine_path: str, strict: bool = False
-) -> Outcome:
+def _add_scope_options(command: argparse.ArgumentParser) -> None:
+    either = command.add_mutually_exclusive_group()
+    either.add_argument(
+        "--reported-only",
+        dest="scope",
+        action="store_const",
+        const=loading.Scope(reported_only=True),
+        help="fill in zeros only for the shops and items that ever reported together",
+    )
+    either.add_argument(
+        "--assortment",
+        dest="scope",
+        type=lambda path: loading.Scope(assortment_path=path),
+        metavar="PATH",
+        help="fill in zeros only for the days on which this table lists an item in a shop",
+    )
+
+
+def _validate(spark: SparkSession, sales_path: str, **arguments) -> Outcome:
     """Count the nulls, repeated keys and sales that are not positive in a sales table."""
-    checks = loading.validate_sales(spark, {"sales": sales_path}, quarantine_path, strict).table
+    checks = loading.validate_sales(spark, {"sales": sales_path}, **arguments).table
     return Outcome(checks, checks.drop("source_table").first().asDict())
 
 

@@ -1,6 +1,7 @@
 """Date expressions that do not depend on the session's time zone."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -9,6 +10,25 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 
+@dataclass(frozen=True)
+class Calendar(Sequence[date]):
+    """Consecutive dates, held as just the range of their ordinals."""
+
+    ordinals: range
+
+    @classmethod
+    def spanning(cls, dates: Sequence[date]) -> "Calendar":
+        """Every day from the first through the last of the sorted `dates`."""
+        return cls(range(dates[0].toordinal(), dates[-1].toordinal() + 1) if dates else range(0))
+
+    def __len__(self) -> int:
+        return len(self.ordinals)
+
+    def __getitem__(self, at: int | slice) -> "date | Calendar":
+        chosen = self.ordinals[at]
+        return Calendar(chosen) if isinstance(at, slice) else date.fromordinal(chosen)
+
+
 def parse_date(text: str) -> date:
     """The date written as yyyy-MM-dd; any other text is a `ValueError`."""
     try:
@@ -26,9 +46,11 @@ def date_literal(day: date | None) -> Column:
 
 
 def date_array(dates: Sequence[date]) -> Column:
-    """A constant array of dates, built from one literal so that long calendars plan quickly."""
+    """Sorted, distinct dates as a constant array, in a form that keeps long calendars small."""
     if not dates:
         return F.array().cast("array<date>")
+    if len(Calendar.spanning(dates)) == len(dates):
+        return F.sequence(date_literal(dates[0]), date_literal(dates[-1]))
     return F.split(F.lit(",".join(day.isoformat() for day in dates)), ",").cast("array<date>")
 
 

@@ -1,6 +1,7 @@
 """Checking raw sales and keeping the stored history up to date."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators import facts
+from shelfcast.operators.panel import Panel
 from shelfcast.operators.quality import sales_checks
 from shelfcast.sources import schemas
 from shelfcast.sources.catalog import store_bucketed
@@ -21,7 +23,7 @@ from shelfcast.sources.parquet import (
 )
 from shelfcast.sources.paths import check_apart, sibling
 from shelfcast.sources.quarantine import set_aside_nulls
-from shelfcast.sources.versioned import MonthlyTable
+from shelfcast.sources.versioned import MergedTable
 
 # Three years of weeks.
 DATE_BUCKETS = 156
@@ -31,6 +33,29 @@ class NullRowsError(ValueError):
     """A strict check found rows that hold a null."""
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Which silent days count as zero sales: by default, those of every shop with every item.
+
+    For a large chain that is mostly items that a shop never carried. `reported_only` keeps to the
+    pairs that ever reported, and an `assortment_path` to the days on which a pair was listed.
+    """
+
+    reported_only: bool = False
+    assortment_path: str | None = None
+
+
+FULL_GRID = Scope()
+
+
+def scan_sales(
+    spark: SparkSession, path: str | list[str], stored_as: Layout = SHOP_ITEM
+) -> DataFrame:
+    """All rows of sales tables whose columns are named as `stored_as`, under the standard names."""
+    stored = read_table(spark, path, schemas.renamed(schemas.SALES, stored_as.columns))
+    return stored.toDF(*SHOP_ITEM.columns)
+
+
 def read_sales(
     spark: SparkSession, path: str, output_path: str, stored_as: Layout = SHOP_ITEM
 ) -> tuple[DataFrame, int]:
@@ -42,8 +67,16 @@ def read_sales(
     rejects_path = sibling(output_path, "rejected")
     for written in (output_path, rejects_path):
         check_apart(spark, written, path)
-    sales = read_table(spark, path, schemas.renamed(schemas.SALES, stored_as.columns))
-    return set_aside_nulls(sales.toDF(*SHOP_ITEM.columns), rejects_path)
+    return set_aside_nulls(scan_sales(spark, path, stored_as), rejects_path)
+
+
+def panel_of(sales: DataFrame, scope: Scope = FULL_GRID) -> Panel:
+    """The panel of null-free sales, with zeros as far as the `scope` goes."""
+    panel = Panel.of(sales)
+    if scope.assortment_path is not None:
+        assortment = read_table(sales.sparkSession, scope.assortment_path, schemas.ASSORTMENT)
+        return panel.while_listed(assortment)
+    return panel.reporting_series() if scope.reported_only else panel
 
 
 def read_messages(spark: SparkSession, path: str, rejects_path: str) -> tuple[DataFrame, int]:
@@ -54,7 +87,11 @@ def read_messages(spark: SparkSession, path: str, rejects_path: str) -> tuple[Da
 
 
 def validate_sales(
-    spark: SparkSession, tables: Mapping[str, str], quarantine_path: str, strict: bool = False
+    spark: SparkSession,
+    tables: Mapping[str, str],
+    quarantine_path: str,
+    strict: bool = False,
+    stored_as: Layout = SHOP_ITEM,
 ) -> Outcome:
     """Count what is wrong with each of the named sales tables.
 
@@ -64,7 +101,7 @@ def validate_sales(
     check_apart(spark, quarantine_path, *tables.values())
     reports, rejected = [], {}
     for name, path in tables.items():
-        sales = read_table(spark, path, schemas.SALES)
+        sales = scan_sales(spark, path, stored_as)
         _, rejected[name] = set_aside_nulls(sales, f"{quarantine_path}/{name}")
         reports.append(sales_checks(sales).select(F.lit(name).alias("source_table"), "*"))
     if strict and any(rejected.values()):
@@ -127,24 +164,36 @@ def load_periods(spark: SparkSession, period_paths: Sequence[str], history_path:
     return finished("load_periods", read_back(periods[0], history_path), rejected_rows=rejected)
 
 
-def correctable_fact(spark: SparkSession, fact_path: str) -> MonthlyTable:
+def correctable_fact(spark: SparkSession, fact_path: str) -> MergedTable:
     """The stored fact that correction messages are merged into."""
-    return MonthlyTable(spark, fact_path, facts.CORRECTABLE_FACT, SHOP_ITEM.time)
+    schema, winners = facts.CORRECTABLE_FACT, facts.latest_statements
+    return MergedTable(spark, fact_path, schema, SHOP_ITEM.time, winners)
 
 
 def start_correctable_fact(spark: SparkSession, sales_path: str, fact_path: str) -> Outcome:
-    """Store the daily totals as the first version of a correctable fact, unless there is one."""
+    """Give a correctable fact the daily totals of a history, unless it already has such totals.
+
+    Messages that were merged before the start still win over them.
+    """
     sales, rejected = read_sales(spark, sales_path, fact_path)
     fact = correctable_fact(spark, fact_path)
-    fact.replace_months(facts.as_statements(facts.daily_totals(sales)), version=0)
+    if fact.unresolved().where(F.isnull("message_id")).isEmpty():
+        fact.merge(facts.as_statements(facts.daily_totals(sales)))
     current = facts.current_sales(fact.read())
     return finished("start_correctable_fact", current, rejected_rows=rejected)
 
 
 def merge_sales_updates(spark: SparkSession, updates_path: str, fact_path: str) -> Outcome:
-    """Merge restated day totals into a correctable fact, rewriting only the months they touch."""
+    """Merge restated day totals into a correctable fact, without rewriting it."""
     messages, rejected = read_messages(spark, updates_path, sibling(fact_path, "rejected_messages"))
     fact = correctable_fact(spark, fact_path)
-    fact.merge(facts.as_statements(messages), facts.latest_statements)
+    fact.merge(facts.as_statements(messages))
     current = facts.current_sales(fact.read())
     return finished("merge_sales_updates", current, rejected_messages=rejected)
+
+
+def compact_fact(spark: SparkSession, fact_path: str) -> Outcome:
+    """Fold all merged corrections into a correctable fact, so that reading it is a plain scan."""
+    fact = correctable_fact(spark, fact_path)
+    months = fact.compact()
+    return finished("compact_fact", facts.current_sales(fact.read()), months=months)

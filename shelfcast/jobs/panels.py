@@ -2,8 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from shelfcast.jobs.loading import read_sales
+from shelfcast.jobs.loading import FULL_GRID, Scope, panel_of, read_sales
 from shelfcast.jobs.outcome import Outcome, finished
+from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.profiles import panel_size
 from shelfcast.sources import schemas
@@ -27,13 +28,15 @@ def densify(
     output_path: str,
     ordered: bool = False,
     store: bool = True,
+    stored_as: Layout = SHOP_ITEM,
+    scope: Scope = FULL_GRID,
 ) -> Outcome:
     """Write the dense panel of a sales table, sorted by date if `ordered`.
 
     Without `store`, only the rejected rows are written and the panel is left to the caller.
     """
-    sales, rejected = read_sales(spark, sales_path, output_path)
-    panel = Panel.of(sales)
+    sales, rejected = read_sales(spark, sales_path, output_path, stored_as)
+    panel = panel_of(sales, scope)
     dense = panel.dense()
     if ordered:
         # The keys let the range partitioner split a date that holds a large share of the rows.

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.predictions import is_usable
 from shelfcast.jobs.forecasting import forecast_sales, prediction_path
-from shelfcast.jobs.loading import read_sales
+from shelfcast.jobs.loading import FULL_GRID, Scope, read_sales, scan_sales
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators import reports, scoring
+from shelfcast.operators.features import STANDARD, FeatureSet
 from shelfcast.operators.panel import Panel
 from shelfcast.sources import schemas
 from shelfcast.sources.parquet import read_table, write_measured, write_table
@@ -77,15 +78,20 @@ def forecast_and_score(
     actuals_path: str,
     output_path: str | None = None,
     alignment: str = "shifted",
+    features: FeatureSet = STANDARD,
+    stored_as: Layout = SHOP_ITEM,
+    scope: Scope = FULL_GRID,
 ) -> Outcome:
     """Forecast, then write the `_report` and the `_scores` of the forecasts as they were stored."""
     output_path = output_path or prediction_path(sales_path)
     # Faulty actuals should stop the job before the costly training, not after it.
-    read_table(spark, actuals_path, schemas.SALES)
+    scan_sales(spark, actuals_path, stored_as)
     check_apart(spark, output_path, actuals_path)
-    trained = forecast_sales(spark, sales_path, output_path)
+    trained = forecast_sales(spark, sales_path, output_path, features, stored_as, scope)
     write_table(reports.weekly_report(trained.table), sibling(output_path, "report"))
-    scored = score_forecasts(spark, output_path, actuals_path, alignment=alignment)
+    scored = score_forecasts(
+        spark, output_path, actuals_path, alignment=alignment, stored_as=stored_as
+    )
     return finished("forecast_and_score", scored.table, **trained.metrics, **scored.metrics)
 
 

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import parse_date
+from shelfcast.functions.dates import date_literal, parse_date
+from shelfcast.jobs.loading import scan_sales
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.jobs.reporting import forecast_and_score
-from shelfcast.layout import HORIZON, SHOP_ITEM
+from shelfcast.layout import HORIZON, SHOP_ITEM, Layout
 from shelfcast.operators import seasonal
 from shelfcast.operators.panel import Panel
 from shelfcast.sources import schemas
@@ -17,19 +18,11 @@ from shelfcast.sources.paths import check_apart, sibling
 from shelfcast.sources.quarantine import quarantine
 
 
-def create_settings(
-    spark: SparkSession, settings_path: str, shops: int, items: int, seed: int = 0
-) -> Outcome:
-    """Write random seasonal settings for a grid of shops and items."""
-    settings = write_table(seasonal.draw_settings(spark, shops, items, seed), settings_path)
-    return finished("create_settings", settings, series=shops * items)
-
-
 def build_sales(
     spark: SparkSession, settings_path: str, start: str, days: int, output_path: str
 ) -> Outcome:
     """Write the sparse sales that the settings give on `days` dates from `start`, as yyyy-MM-dd."""
-    first_day = parse_date(start)
+    first_day = date_literal(parse_date(start))
     check_apart(spark, output_path, settings_path)
     settings = read_table(spark, settings_path, schemas.SEASONAL_SETTINGS)
     n_series = settings.count()
@@ -43,16 +36,17 @@ def extend_sales(
     settings_path: str,
     output_path: str,
     days: int = 2 * HORIZON,
+    stored_as: Layout = SHOP_ITEM,
 ) -> Outcome:
     """Write the `days` after a history as their own table, for the history's shops and items.
 
     Pairs that have no settings are listed in `<output_path>_unmatched`.
     """
     check_apart(spark, output_path, sales_path, settings_path)
-    panel = Panel.of(read_table(spark, sales_path, schemas.SALES))
+    panel = Panel.of(scan_sales(spark, sales_path, stored_as))
     settings = read_table(spark, settings_path, schemas.SEASONAL_SETTINGS)
     unmatched = _report_unmatched(panel.series, settings, sibling(output_path, "unmatched"))
-    start = panel.dates[-1] + timedelta(1) if panel.dates else None
+    start = F.date_add(panel.last_date, 1)
     in_grid = settings.join(panel.series.hint("merge"), panel.keys, "left_semi")
     period = write_table(seasonal.seasonal_sales(in_grid, start, days, panel.n_series), output_path)
     return finished("extend_sales", period, series_without_settings=unmatched)

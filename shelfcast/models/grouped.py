@@ -28,9 +28,7 @@ from shelfcast.operators.features import (
     with_lags_and_target,
     with_statistics,
 )
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.series import PackedSeries, SeriesRows
-from shelfcast.sources.workspace import materialize
 
 _RESULTS_PER_BATCH = 1000
 
@@ -79,11 +77,9 @@ def fit_each_series(
 
 
 def fit_vectors(vectors: DataFrame, layout: Layout, fit: Fit, outputs: str) -> DataFrame:
-    """Like `fit_each_series`, for rows that already have a `row_no`, `features` and a `target`."""
+    """Like `fit_each_series`, for rows that have `rows_after`, `features` and a `target`."""
     keys = list(layout.keys)
-    lengths = materialize(vectors.groupBy(keys).agg(F.max("row_no").alias("_length")))
-    rows = lookup(vectors, lengths, keys).withColumn("rows_after", F.expr("_length - row_no"))
-    few = condensed_examples(rows, layout, F.col("features")).withColumn("_held_back", F.lit(0))
+    few = condensed_examples(vectors, layout, F.col("features")).withColumn("_held_back", F.lit(0))
     return _map_examples(few, keys, _one_by_one(fit), with_keys(vectors, keys, outputs))
 
 

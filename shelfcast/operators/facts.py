@@ -53,7 +53,9 @@ def current_sales(fact: DataFrame) -> DataFrame:
     return sparsify(fact).select(*SHOP_ITEM.columns, "message_id")
 
 
-def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace all rows of each corrected date and series by its one correction."""
-    untouched = lookup(sales, corrections.select(SHOP_ITEM.cell), SHOP_ITEM.cell, "left_anti")
-    return untouched.unionByName(corrections.select(SHOP_ITEM.columns))
+def corrected_series(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sales of just the corrected series, with each correction in place of its date's rows."""
+    keys, cell = SHOP_ITEM.keys, SHOP_ITEM.cell
+    touched = lookup(sales, corrections.select(*keys).distinct(), keys, "left_semi")
+    standing = lookup(touched, corrections.select(cell), cell, "left_anti")
+    return standing.unionByName(corrections.select(SHOP_ITEM.columns))

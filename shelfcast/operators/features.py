@@ -11,6 +11,7 @@ from shelfcast.functions.moments import STATISTICS, Summary
 from shelfcast.layout import HORIZON
 from shelfcast.operators.series import SeriesRows
 from shelfcast.operators.windows import HISTORY, span, with_summaries
+from shelfcast.sources.staging import stage
 
 SHORT_INTERVALS = (1, 2, 10)
 LONG_INTERVALS = tuple(2**power for power in range(10))
@@ -18,6 +19,8 @@ LONG_INTERVALS = tuple(2**power for power in range(10))
 # What a feature becomes where it is undefined, such as a lag before the series' first row.
 UNDEFINED = 1
 
+_ALWAYS_DEFINED = ("_sum", "_mean", "_min", "_max")
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -113,10 +116,13 @@ def labelled_table(rows: SeriesRows) -> DataFrame:
     return numbered_table(with_lags_and_target(rows), "target", split_name().alias("split"))
 
 
-def vector_table(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
-    """One row per panel row with its filled `features` as one array, and its `target`."""
+def vector_table(rows: SeriesRows, features: FeatureSet = STANDARD, fill: str = "one") -> DataFrame:
+    """One row per panel row with its filled `features` as an array, `target` and `rows_after`."""
+    rows_after = F.col("rows_after").cast("long")
+    table = numbered_table(with_features(rows, features), *features.names, "target", rows_after)
     vector = feature_vector(features).alias("features", metadata={"names": list(features.names)})
-    return numbered_table(with_features(rows, features), vector, "target")
+    filled = FILLS[fill](table, features.names)
+    return filled.select(*rows.layout.columns, "row_no", vector, "target", "rows_after")
 
 
 def feature_names(spark: SparkSession, features: FeatureSet) -> DataFrame:
@@ -150,12 +156,20 @@ def fill_constant(table: DataFrame, names: Sequence[str], value: float = UNDEFIN
 def fill_mean(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace undefined features by their column's mean over all series, or by 0 if it has none.
 
-    Columns keep their types, so the mean of a whole-number column is cut toward zero.
+    Columns keep their types, so the mean of a whole-number column is cut toward zero. The table is
+    stored first, so that its windows run once, and only columns that can have gaps are averaged.
     """
-    means = table.selectExpr(*(f"coalesce(avg({name}), 0d) AS {name}" for name in names)).first()
+    gappy = [name for name in names if not name.endswith(_ALWAYS_DEFINED)]
+    if not gappy:
+        return table
+    table = stage(table, "unfilled")
+    means = table.selectExpr(*(f"coalesce(avg({name}), 0d) AS {name}" for name in gappy)).first()
     return table.fillna(means.asDict())
 
 
+FILLS = {"one": fill_constant, "mean": fill_mean}
+
+
 def feature_profile(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
     """For each feature: how often it is undefined, its mean and its correlation with the target."""
     raw = F.expr(f"array({', '.join(f'double({name})' for name in features.names)})")

@@ -6,13 +6,13 @@ their series, as the difference between the calendar and the series' reported da
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import limits
-from shelfcast.functions.dates import between_ends, date_array, date_literal
+from shelfcast.functions.dates import Calendar, between_ends, date_array, date_literal
 from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators.assortment import PERIODS, is_listed, listing_periods
 from shelfcast.operators.domain import Domain
@@ -31,7 +31,7 @@ class Panel:
     domain: Domain
     reported: DataFrame
     series: DataFrame
-    dates: tuple[date, ...]
+    dates: Sequence[date]
     n_series: int
     buckets: int | None = None
 
@@ -55,11 +55,11 @@ class Panel:
 
     @property
     def first_date(self) -> Column:
-        return date_literal(min(self.dates, default=None))
+        return date_literal(self.dates[0] if self.dates else None)
 
     @property
     def last_date(self) -> Column:
-        return date_literal(max(self.dates, default=None))
+        return date_literal(self.dates[-1] if self.dates else None)
 
     @property
     def partitions(self) -> int:
@@ -73,22 +73,18 @@ class Panel:
 
     def every_day(self) -> "Panel":
         """Also the days between the first and last date on which nothing at all was reported."""
-        span = (self.dates[-1] - self.dates[0]).days + 1 if self.dates else 0
-        return replace(self, dates=tuple(self.dates[0] + timedelta(day) for day in range(span)))
+        return replace(self, dates=Calendar.spanning(self.dates))
+
+    def with_dates_of(self, fact: DataFrame) -> "Panel":
+        """Also the dates that occur in a larger null-free fact, of which this is a part."""
+        distinct = fact.select(F.col(self.layout.time)).distinct().toArrow()[0].to_pylist()
+        return replace(self, dates=tuple(sorted({*self.dates, *distinct})))
 
     def on_dates(self, dates: Sequence[date]) -> "Panel":
         """Only a run of consecutive panel dates."""
         reported = self.reported.where(between_ends(self.layout.time, dates))
         return replace(self, reported=reported, dates=tuple(dates))
 
-    def only(self, series: DataFrame) -> "Panel":
-        """Only the series whose distinct keys are given; their dates stay those of the whole."""
-        return replace(
-            self,
-            reported=lookup(self.reported, series, self.keys, "left_semi"),
-            series=self.series.join(series, self.keys, "left_semi"),
-        )
-
     def while_listed(self, assortment: DataFrame) -> "Panel":
         """Zeros only on the dates when a series is listed, also for series that never sold."""
         periods = listing_periods(assortment, self.keys, self.dates)

@@ -1,40 +1,18 @@
 """Sales that follow each series' stored seasonal curve, and comparisons with that curve."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import limits
-from shelfcast.functions.dates import date_literal
 from shelfcast.functions.seasonal import seasonal_level
 from shelfcast.layout import SHOP_ITEM
 from shelfcast.operators.facts import sparsify
 from shelfcast.operators.joins import lookup
 
-# New curves get an exponentially distributed amplitude and a uniformly distributed phase.
-MEAN_AMPLITUDE = 10
-LARGEST_PHASE = 40
-
 _KEYS = list(SHOP_ITEM.keys)
 
 
-def draw_settings(spark: SparkSession, shops: int, items: int, seed: int = 0) -> DataFrame:
-    """Seasonal settings for shops and items numbered from 0, to try the jobs out on.
-
-    The draws are hashes of the seed and the key, so a task that is run again repeats them.
-    """
-
-    def uniform(purpose: str) -> Column:
-        bits = F.xxhash64(F.lit(seed), F.lit(purpose), *_KEYS)
-        return F.shiftrightunsigned(bits, 11) / 2**53
-
-    grid = spark.range(shops * items).selectExpr(f"id DIV {items} AS shop", f"id % {items} AS item")
-    amp, phase = -MEAN_AMPLITUDE * F.log1p(-uniform("amp")), LARGEST_PHASE * uniform("phase")
-    return grid.withColumns({"amp": amp, "phase": phase})
-
-
-def seasonal_sales(settings: DataFrame, start: date | None, days: int, n_series: int) -> DataFrame:
+def seasonal_sales(settings: DataFrame, start: Column, days: int, n_series: int) -> DataFrame:
     """The sparse sales that the curves give on `days` consecutive dates from `start`.
 
     `n_series` is about the number of settings, and sizes the stage that expands them.
@@ -45,7 +23,7 @@ def seasonal_sales(settings: DataFrame, start: date | None, days: int, n_series:
     rows = (
         settings.repartition(limits.partitions_for(settings.sparkSession, n_series * days), *_KEYS)
         .withColumn("_offset", F.explode(offsets))
-        .withColumn("sale_date", F.date_add(date_literal(start), "_offset"))
+        .withColumn("sale_date", F.date_add(start, "_offset"))
         .withColumn("sale", seasonal_level("sale_date"))
     )
     return sparsify(rows.select(SHOP_ITEM.columns))

@@ -40,7 +40,7 @@ CURRENT_FORECASTS = schema_of(**SERIES_KEY, run_date=DateType(), prediction=Arra
 VECTORS = schema_of(
     **SERIES_KEY,
     sale=IntegerType(),
-    row_no=IntegerType(),
+    rows_after=LongType(),
     features=ArrayType(DoubleType()),
     target=IntegerType(),
 )

@@ -7,7 +7,7 @@ table expects one writer at a time.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +21,21 @@ class _NumberedFolders:
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return sorted(_version_above(marker) for marker in markers)
+        return sorted(_version_of(marker) for marker in markers)
 
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/version={version}"
 
-    def _write(self, rows: DataFrame, version: int | None, *partition_by: str) -> None:
+    def _partitions(self, pattern: str) -> list[str]:
+        """The folders that match a pattern within the complete versions, oldest first."""
+        complete = set(self.versions())
+        folders = matching_paths(self.spark, f"{self._folder('*')}/{pattern}")
+        return sorted((f for f in folders if _version_of(f) in complete), key=_version_of)
+
+    def _write(self, rows: DataFrame, version: int | None, **partition_by: Column) -> None:
+        rows = rows.select(self.schema.names)
+        if partition_by:
+            rows = rows.withColumns(partition_by).hint("rebalance", *partition_by)
         versions = self.versions()
         if version is None:
             version = max(versions, default=-1) + 1
@@ -38,20 +47,33 @@ class _NumberedFolders:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class AppendOnlyTable(_NumberedFolders):
-    """A table whose content is all its versions together."""
+    """A table whose content is all its versions together, optionally partitioned by a `day`."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day: Column | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self._day = day
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows as the next version, or as the given one unless that is already complete."""
-        self._write(rows.select(self.schema.names), version)
+        if self._day is None:
+            self._write(rows, version)
+        else:
+            self._write(rows, version, day=self._day)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the versions below `before`."""
+    def read(self, before: int | None = None, beside: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the versions below `before`, on the days of the rows `beside`."""
         versions = [v for v in self.versions() if before is None or v < before]
-        return self._scan([self._folder(version) for version in versions])
+        if beside is None or not versions:
+            return self._scan([self._folder(version) for version in versions])
+        days = _distinct(beside, self._day)
+        folders = [f for f in self._partitions("day=*") if _named(f, "day") in days]
+        return self._scan([f for f in folders if _version_of(f) <= versions[-1]])
 
 
 class SnapshotTable(_NumberedFolders):
@@ -59,7 +81,7 @@ class SnapshotTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows as the next version, or as the given one unless that is already complete."""
-        self._write(rows.select(self.schema.names), version)
+        self._write(rows, version)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -70,53 +92,77 @@ class SnapshotTable(_NumberedFolders):
         return [self._folder(version) for version in self.versions()[:-1]]
 
 
-class MonthlyTable(_NumberedFolders):
-    """A table in which each version replaces only the calendar months that it holds."""
+class MergedTable(_NumberedFolders):
+    """A table whose content is all that was merged into it, resolved by the function `combine`.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
+    A merge writes just its own rows, as a delta for each calendar month. Readers combine the months
+    that have several pieces. Once a month has more than `most_pieces`, they are replaced by one.
+    `combine` must give the same result however its input was combined before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str,
+        combine: Callable[[DataFrame], DataFrame],
+        most_pieces: int = 32,
+    ):
         super().__init__(spark, path, schema)
         self._month = F.trunc(date_column, "month").cast("string")
+        self._combine, self._most_pieces = combine, most_pieces
 
-    def replace_months(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store rows as the next version, or as the given one unless that is already complete."""
-        rows = rows.select(*self.schema.names, self._month.alias("month"))
-        self._write(rows.hint("rebalance", "month"), version, "month")
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Add changes as the next version, or as the given one unless that is already complete."""
+        self._rewrite(self._pieces(more_than=self._most_pieces - 1), changes, version)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
-        """Rewrite the months that `changes` touch as `combine` of their old and new rows together.
-
-        `combine` must leave at least one row in each month. Giving a `version` makes the merge
-        happen once, however often it is asked for.
-        """
-        rows, current = changes.select(self.schema.names), self._current_folders()
-        if current:
-            touched = changes.agg(F.collect_set(self._month)).first()[0]
-            rows = rows.unionByName(self._scan([current[m] for m in touched if m in current]))
-        self.replace_months(combine(rows), version)
+    def compact(self) -> int:
+        """Leave every month in one piece, as the next version. Returns how many were rewritten."""
+        if split := self._pieces(more_than=1):
+            self._rewrite(split, self._scan([]), None)
+        return len(split)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._current_folders().values())
+        months = self._pieces().values()
+        whole = self._scan([pieces[0] for pieces in months if len(pieces) == 1])
+        split = self._scan([piece for pieces in months if len(pieces) > 1 for piece in pieces])
+        return whole.unionByName(self._combine(split))
+
+    def unresolved(self) -> DataFrame:
+        """The rows of all current pieces, before they are combined."""
+        return self._scan([piece for pieces in self._pieces().values() for piece in pieces])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to remove."""
-        current = set(self._current_folders().values())
-        return [folder for folder in self._month_folders() if folder not in current]
+        current = {piece for pieces in self._pieces().values() for piece in pieces}
+        return [folder for folder in self._partitions("month=*/piece=*") if folder not in current]
+
+    def _pieces(self, more_than: int = 0) -> dict[str, list[str]]:
+        """For the months that have so many: their last whole piece, and the deltas after it."""
+        months: dict[str, list[str]] = {}
+        for folder in self._partitions("month=*/piece=*"):
+            month = _named(folder, "month")
+            earlier = months.get(month, []) if _named(folder, "piece") == "delta" else []
+            months[month] = [*earlier, folder]
+        return {month: pieces for month, pieces in months.items() if len(pieces) > more_than}
+
+    def _rewrite(self, due: dict[str, list[str]], changes: DataFrame, version: int | None) -> None:
+        old = self._scan([piece for pieces in due.values() for piece in pieces])
+        rows = self._combine(changes.select(self.schema.names).unionByName(old))
+        piece = F.when(self._month.isin(list(due)), "whole").otherwise("delta")
+        self._write(rows, version, month=self._month, piece=piece)
+
+
+def _distinct(rows: DataFrame, value: Column) -> set[str]:
+    return set(rows.agg(F.collect_set(value)).first()[0])
 
-    def _month_folders(self) -> list[str]:
-        complete = set(self.versions())
-        folders = matching_paths(self.spark, f"{self._folder('*')}/month=*")
-        return sorted((f for f in folders if _version_above(f) in complete), key=_version_above)
 
-    def _current_folders(self) -> dict[str, str]:
-        return {folder.rpartition("=")[2]: folder for folder in self._month_folders()}
+def _named(path: str, key: str) -> str:
+    """The value of the last folder `key=value` in a path."""
+    return path.rpartition(f"/{key}=")[2].partition("/")[0]
 
 
-def _version_above(path: str) -> int:
-    """The number of the version folder that `path` lies directly in."""
-    return int(path.split("/")[-2].removeprefix("version="))
+def _version_of(path: str) -> int:
+    return int(_named(path, "version"))

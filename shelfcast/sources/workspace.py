@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors for a few uses. What is lost with one is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -1,6 +1,6 @@
 """Streams of the messages in which shops restate a day's total."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_date
@@ -8,11 +8,10 @@ from shelfcast.jobs.loading import correctable_fact
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.layout import SHOP_ITEM
 from shelfcast.operators import facts
-from shelfcast.operators.joins import lookup
 from shelfcast.sources.paths import sibling
 from shelfcast.sources.quarantine import has_null, null_reason
 from shelfcast.sources.versioned import AppendOnlyTable
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import cached
 from shelfcast.streaming.runner import run_batches
 
 _ID = "message_id"
@@ -22,20 +21,20 @@ def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
     """Land each message once: complete ones at `output_path`, others in `<output_path>_rejected`.
 
     A message may be delivered again at any distance, so repeats are told from the landed ids and
-    not from state that would have to be kept for ever. Returns both tables, with each message's
-    `status` and the number of `days_late` that it came.
+    not from state that would have to be kept for ever. A repeat is an exact copy, so the tables are
+    partitioned by the day of receipt and a batch reads only its own days. Returns both tables, with
+    each message's `status` and the number of `days_late` that it came.
     """
     spark, incomplete = messages.sparkSession, has_null(SHOP_ITEM.columns)
-    accepted = AppendOnlyTable(spark, output_path, messages.schema)
-    rejected = _rejected_table(messages, sibling(output_path, "rejected"))
+    receipt_day = utc_date("received_at").cast("string")
+    accepted = AppendOnlyTable(spark, output_path, messages.schema, receipt_day)
+    rejected = _rejected_table(messages, sibling(output_path, "rejected"), receipt_day)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        ids = [table.read(before=batch_id).select(_ID) for table in (accepted, rejected)]
-        distinct = materialize(batch.dropDuplicates([_ID]))
-        repeats = lookup(DataFrame.union(*ids), distinct.select(_ID), [_ID], "left_semi")
-        new = distinct.join(materialize(repeats), _ID, "left_anti")
-        accepted.append(new.where(~incomplete), batch_id)
-        rejected.append(_incomplete(new), batch_id)
+        with cached(batch.dropDuplicates([_ID])) as once:
+            for table, rows in ((accepted, once.where(~incomplete)), (rejected, _incomplete(once))):
+                landed = table.read(before=batch_id, beside=rows).select(_ID)
+                table.append(rows.join(landed, _ID, "left_anti"), batch_id)
 
     batches = run_batches(messages, sibling(output_path, "checkpoint"), land)
     days_late = F.datediff(utc_date("received_at"), "sale_date").alias("days_late")
@@ -58,7 +57,7 @@ def merge_messages(messages: DataFrame, fact_path: str) -> Outcome:
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejected.append(_incomplete(batch), batch_id)
         complete = batch.where(~has_null(SHOP_ITEM.columns))
-        fact.merge(facts.as_statements(complete), facts.latest_statements)
+        fact.merge(facts.as_statements(complete))
 
     batches = run_batches(messages, sibling(fact_path, "checkpoint"), merge)
     return finished("merge_messages", facts.current_sales(fact.read()), batches=batches)
@@ -69,5 +68,5 @@ def _incomplete(messages: DataFrame) -> DataFrame:
     return messages.where(has_null(required)).withColumn("reason", null_reason(required))
 
 
-def _rejected_table(messages: DataFrame, path: str) -> AppendOnlyTable:
-    return AppendOnlyTable(messages.sparkSession, path, _incomplete(messages).schema)
+def _rejected_table(messages: DataFrame, path: str, day: Column | None = None) -> AppendOnlyTable:
+    return AppendOnlyTable(messages.sparkSession, path, _incomplete(messages).schema, day)

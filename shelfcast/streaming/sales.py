@@ -14,8 +14,8 @@ from shelfcast.operators.scoring import daily_shop_scores
 from shelfcast.sources import schemas
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.paths import sibling
-from shelfcast.sources.versioned import AppendOnlyTable, MonthlyTable, SnapshotTable
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.versioned import AppendOnlyTable, MergedTable, SnapshotTable
+from shelfcast.sources.workspace import cached
 from shelfcast.streaming.runner import run_batches
 
 
@@ -28,7 +28,8 @@ def keep_statistics(sales: DataFrame, output_path: str) -> Outcome:
     statistics = SnapshotTable(sales.sparkSession, output_path, schemas.SERIES_STATISTICS)
 
     def restate(settled: DataFrame, batch_id: int) -> None:
-        statistics.replace(whole_history_statistics(materialize(settled)), batch_id)
+        with cached(settled):
+            statistics.replace(whole_history_statistics(settled), batch_id)
 
     state = settle(sales.dropna())
     batches = run_batches(state, sibling(output_path, "checkpoint"), restate, "complete")
@@ -37,18 +38,20 @@ def keep_statistics(sales: DataFrame, output_path: str) -> Outcome:
 
 def keep_rolling_totals(sales: DataFrame, output_path: str, days: int = 11) -> Outcome:
     """Keep the rows and units of each series current for every window of `days` calendar days."""
-    totals = MonthlyTable(sales.sparkSession, output_path, schemas.ROLLING_TOTALS, "window_end")
 
     def add_up(windows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_rows", "rolling_sum"))
         return windows.groupBy(*SHOP_ITEM.keys, "window_end").agg(*sums)
 
+    spark = sales.sparkSession
+    totals = MergedTable(spark, output_path, schemas.ROLLING_TOTALS, "window_end", add_up)
+
     def add(batch: DataFrame, batch_id: int) -> None:
         cells = batch.groupBy(SHOP_ITEM.cell).agg(
             F.count("*").alias("n_rows"), F.sum("sale").alias("rolling_sum")
         )
         ends = F.array([F.date_add("sale_date", offset) for offset in range(days)])
-        totals.merge(cells.withColumn("window_end", F.explode(ends)), add_up, batch_id)
+        totals.merge(cells.withColumn("window_end", F.explode(ends)), batch_id)
 
     batches = run_batches(sales.dropna(), sibling(output_path, "checkpoint"), add)
     return finished("keep_rolling_totals", totals.read(), batches=batches)
@@ -58,11 +61,12 @@ def keep_scores(actuals: DataFrame, forecasts_path: str, output_path: str) -> Ou
     """Keep each shop's daily forecast error current while the actual sales come in.
 
     A late row for an earlier date moves every step, and a new item adds a zero to every shop. So
-    the daily totals are stored in `<output_path>_actuals`, and each batch scores them afresh.
+    each batch scores the daily totals afresh. They are kept in `<output_path>_state`, which is no
+    table of sales: it books everything past the first 28 dates on the 29th.
     """
     spark = actuals.sparkSession
     forecasts = read_table(spark, forecasts_path, schemas.FORECASTS)
-    totals = SnapshotTable(spark, sibling(output_path, "actuals"), schemas.DAILY_TOTALS)
+    totals = SnapshotTable(spark, sibling(output_path, "state"), schemas.DAILY_TOTALS)
     scores = SnapshotTable(spark, output_path, schemas.DAILY_SHOP_SCORES)
 
     def score(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import day
+from tests.helpers import day, sales_frame
 from tests.sample_tables import TABLES, write_file
 
 
@@ -33,3 +33,21 @@ def test_command(run, paths, commands, expected):
     for command in commands.format(**paths).split("; "):
         _, metrics = run(*command.split())
     assert expected.items() <= metrics.items()
+
+
+def test_the_workflow_takes_other_columns_intervals_and_an_assortment(spark, run, tmp_path):
+    def store(name: str, numbers: range) -> str:
+        rows = [(number, shop, shop, 3) for number in numbers for shop in (0, 1)]
+        table = sales_frame(spark, rows).toDF("date", "store", "sku", "units")
+        table.write.parquet(f"{tmp_path}/{name}")
+        return f"{tmp_path}/{name}"
+
+    sales, actuals = store("sales", range(40)), store("actuals", range(40, 68))
+    listed = write_file(tmp_path / "listed", "assortment", [(0, 1, day(5), None)])
+    columns = "--columns=date,store,sku,units"
+    options = columns, "--intervals=1,7", f"--assortment={listed}", "--alignment=aligned"
+    _, metrics = run("workflow", sales, actuals, *options)
+    assert (metrics["series"], metrics["n_scored"], metrics["mean_mae"]) == (3, 3, 0)
+    assert run("validate", sales, tmp_path / "bad", columns)[1]["n_rows"] == 80
+    run("densify", sales, tmp_path / "dense", columns, "--reported-only")
+    assert spark.read.parquet(f"{tmp_path}/dense").count() == 80

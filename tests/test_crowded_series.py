@@ -69,16 +69,18 @@ def test_lookup_with_a_hot_key_equals_a_plain_join(spark, how):
 
 
 def test_lookup_spreads_a_hot_key_even_if_the_next_step_groups_by_it(spark):
-    facts = spark.range(60_000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    columns = "if(id % 2 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload"
+    facts = spark.range(60_000, numPartitions=12).selectExpr(*columns)
     joined = lookup(facts, spark.range(60_000).selectExpr("int(id) AS key", "1 AS one"), ["key"])
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").sum("one")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task")
+    tasks = tasks.agg(F.sum("one"), F.max("payload"))
     small_partitions = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     }
     with settings(spark, small_partitions):
-        hot = [rows for key, _, rows in rows_of(tasks) if key == 0]
+        hot = [rows for key, _, rows, _ in rows_of(tasks) if key == 0]
     assert sum(hot) == 30_000 and max(hot) <= 30_000 / 4
 
 

@@ -1,5 +1,6 @@
 """What the batch jobs store, count and refuse, also when they are run again after a stop."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import features, forecasting, loading, panels, reporting, seasonal
 from shelfcast.layout import Layout
 from shelfcast.operators.features import STANDARD, FeatureSet
+from shelfcast.operators.panel import Panel
 from shelfcast.plans import loading_sql, reports_sql
 from shelfcast.plans.tables import path_of
 from shelfcast.sources import schemas
-from shelfcast.sources.versioned import MonthlyTable
+from shelfcast.sources.versioned import MergedTable
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, day, rows_of, sales_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, day, plan_of, rows_of, sales_frame
 from tests.sample_tables import TABLES, write_file
 
 
@@ -95,16 +97,28 @@ def test_merging_the_same_messages_again_changes_nothing(spark, sample_dir, tmp_
     assert outcome.metrics == {"rejected_messages": 5}
 
 
+def test_messages_merged_before_the_start_lose_no_history(spark, sample_dir, tmp_path):
+    fact = f"{tmp_path}/fact"
+    loading.merge_sales_updates(spark, path_of(sample_dir, "sales_updates"), fact)
+    loading.start_correctable_fact(spark, path_of(sample_dir, "daily_sales"), fact)
+    compacted = loading.compact_fact(spark, fact).table
+    assert_matches_sql(compacted, sample_dir, loading_sql.CORRECTED_FACT)
+    assert "Exchange" not in plan_of(compacted)
+
+
 def test_a_merge_that_stops_loses_nothing_and_spares_other_months(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), schemas.SALES, "sale_date")
-    table.replace_months(sales_frame(spark, [(0, 0, 0, 1), (40, 0, 0, 2)]))
+    table = MergedTable(spark, str(tmp_path), schemas.SALES, "sale_date", lambda rows: rows, 2)
+    table.merge(sales_frame(spark, [(0, 0, 0, 1), (40, 0, 0, 2)]))
     change = sales_frame(spark, [(41, 0, 0, 3)])
     with pytest.raises(SparkRuntimeException):
-        table.merge(change, lambda rows: rows.where(F.assert_true(F.col("sale") < 3).isNull()))
+        table.merge(change.where(F.assert_true(F.col("sale") < 3).isNull()))
     assert_same_rows(table.read().select("sale"), [(1,), (2,)])
-    table.merge(change, lambda rows: rows)
-    assert_same_rows(table.read().select("sale"), [(1,), (2,), (3,)])
-    assert table.superseded() == [f"file:{tmp_path}/version=0/month=2021-11-01"]
+    table.merge(change)
+    assert table.superseded() == []
+    table.merge(sales_frame(spark, [(42, 0, 0, 4)]))
+    assert_same_rows(table.read().select("sale"), [(1,), (2,), (3,), (4,)])
+    november = [f"file:{tmp_path}/version={n}/month=2021-11-01/piece=delta" for n in (0, 1)]
+    assert table.superseded() == november
 
 
 def test_the_panel_is_described_and_sorted_on_request(spark, sales_file, tmp_path):
@@ -176,6 +190,31 @@ def test_extending_reports_the_pairs_without_settings(spark, sales_file, tmp_pat
     assert sorted(stored(tmp_path / "next_unmatched", "shop", "item")) == [(0, 0), (1, 0), (1, 1)]
 
 
+def test_the_last_possible_date_is_a_date_like_any_other(spark, tmp_path):
+    sales = write_file(tmp_path / "sales", "daily_sales", [(day(0), 0, 0, 1), (date.max, 0, 0, 1)])
+    settings = write_file(tmp_path / "settings", "series_params", [(0, 0, 1e6, 1.0)])
+    period = seasonal.extend_sales(spark, sales, settings, f"{tmp_path}/next").table
+    ahead = period.select(F.datediff("sale_date", F.lit("9999-12-31").cast("date")))
+    assert sorted(rows_of(ahead)) == [(days,) for days in range(1, 57)]
+    calendar = Panel.of(spark.read.parquet(sales)).every_day()
+    assert calendar.dense().count() == (date.max - day(0)).days + 1
+
+
+def test_a_job_leaves_the_session_settings_alone(spark, sales_file, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    features.write_feature_table(session, sales_file("sales", [(0, 0, 0, 1)]), f"{tmp_path}/out")
+    assert session.conf.getAll == before
+
+
+def test_vectors_can_be_filled_with_means(spark, sales_file, tmp_path):
+    sales = sales_file("sales", [(0, 0, 0, 4), (1, 0, 0, 8), (2, 0, 0, 5)])
+    yesterday = FeatureSet(only=("lag_1",))
+    sets = features.write_training_sets(spark, sales, f"{tmp_path}/sets", yesterday, "mean").table
+    assert sorted(rows_of(sets.select("row_no", "features"))) == [(1, [6]), (2, [4]), (3, [8])]
+
+
 def test_training_sets_are_stored_apart_with_their_names(spark, sales_file, tmp_path):
     sales = sales_file("sales", [(number, 0, 0, number) for number in range(30)])
     features.write_training_sets(spark, sales, f"{tmp_path}/sets")
@@ -190,10 +229,12 @@ def test_a_feature_store_grows_period_by_period_like_a_full_rebuild(spark, sales
     first, second, third = (sales_file(f"period{n}", period) for n, period in enumerate(periods))
     store, few = f"{tmp_path}/store", FeatureSet((2,))
     features.start_feature_store(spark, first, store, few)
+    history = {part: part.read_bytes() for part in Path(store, "features/period=0").glob("part-*")}
     with pytest.raises(ValueError, match="period 1 has not been completed"):
         features.add_feature_period(spark, third, store, 2, few)
     for path, number in ((second, 1), (third, 2), (third, 2)):
         features.add_feature_period(spark, path, store, number, few)
+    assert history and all(part.read_bytes() == content for part, content in history.items())
     expected = [
         (item, place, *values)
         for (_, item), series in brute_force.panel((day(n), *rest) for n, *rest in rows).items()

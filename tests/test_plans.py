@@ -6,15 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast import limits
 from shelfcast.jobs.loading import store_by_series
 from shelfcast.models import regression
 from shelfcast.operators import features, reports
 from shelfcast.operators.panel import Panel
-from shelfcast.plans import scores
+from shelfcast.plans import forecasts, loading, scores
 from shelfcast.plans.tables import history_panel, load, path_of
-from shelfcast.sources.catalog import bucket_count
+from shelfcast.sources.catalog import bucket_count, store_bucketed
 from shelfcast.sources.workspace import shared_folder
-from tests.helpers import plan_of
+from tests.helpers import plan_of, sales_frame, settings
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,41 @@ def test_a_crowded_series_is_narrowed_down_before_its_start_is_gathered(panel, t
     assert re.search("WindowGroupLimit .*Partial", plan_of(panel.packed().first_values(56)))
 
 
+def test_order_lines_are_read_once_when_nothing_is_broadcast(
+    spark, sample_dir, tight_limits, stored_plans
+):
+    stored_plans.append(plan_of(loading.daily_fact_from_lines(spark, sample_dir)))
+    assert "".join(stored_plans).count("lineitem.parquet") == 1
+
+
+def test_a_refresh_narrows_the_history_before_it_replaces_rows(spark, sample_dir, stored_plans):
+    with settings(spark, {limits.BROADCAST_BYTES: 0}):
+        forecasts.refresh_changed_forecasts(spark, sample_dir)
+    [plan] = [plan for plan in stored_plans if "daily_sales.parquet" in plan]
+    assert re.findall("LeftAnti|LeftSemi", plan) == ["LeftAnti", "LeftSemi"]
+
+
+def test_stored_vectors_are_fitted_without_a_join(spark, sample_dir, stored_plans):
+    forecasts.forecast_stored_vectors(spark, sample_dir)
+    [plan] = [plan for plan in stored_plans if "/vectors" in plan]
+    assert not re.search("Join|Exchange", plan)
+
+
+def test_means_are_filled_in_after_one_pass_of_the_windows(panel, stored_plans):
+    filled = features.fill_mean(features.feature_table(panel.series_rows()), ["lag_1", "cum_std"])
+    assert ["Window" in plan for plan in (*stored_plans, plan_of(filled))] == [True, False]
+
+
+def test_the_largest_table_gets_a_number_of_buckets_that_spark_accepts(spark, tmp_path):
+    with pytest.warns(UserWarning, match="maxBuckets"):
+        buckets = limits.buckets_for(spark, 10**13)
+    store_bucketed(sales_frame(spark, [(0, 0, 0, 1)]), "huge", str(tmp_path), ["item"], buckets)
+    assert bucket_count(spark, "huge", ["item"]) == 100_000
+    assert limits.partitions_for(spark, 10**13) >= 10**13 / limits.task_rows(spark)
+    with settings(spark, {limits.BUCKETS: 100_001}), pytest.raises(ValueError, match="100000"):
+        limits.buckets_for(spark, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,7 +1,10 @@
 """A stream that stops after storing a batch, but before recording it, must not count it twice."""
 
 import random
+import re
+from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +14,7 @@ from shelfcast.plans import loading_sql, streams_sql
 from shelfcast.plans.tables import SCHEMAS, path_of
 from shelfcast.streaming import corrections, runner, sales
 from tests.expected_models import rolled_forward_steps
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sales_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, day, rows_of, sales_frame
 from tests.sample_tables import TABLES, write_file
 
 
@@ -63,6 +66,25 @@ def test_the_latest_correction_wins(spark, interrupted, sample_dir, tmp_path):
     assert_matches_sql(fact, sample_dir, loading_sql.CORRECTED_FACT)
 
 
+def test_a_small_late_batch_reads_and_writes_little(spark, sample_dir, tmp_path, stored_plans):
+    def deliver(name: str, days: range) -> None:
+        noon = datetime(2021, 10, 4, 12, tzinfo=UTC)
+        rows = [(n, noon + timedelta(n), day(n), 0, 0, 5, None) for n in days]
+        write_file(tmp_path / f"inbox/{name}.parquet", "sales_updates", rows)
+        stream = runner.read_stream(spark, f"{tmp_path}/inbox", SCHEMAS["sales_updates"])
+        stored_plans.clear()
+        corrections.ingest_messages(stream, f"{tmp_path}/landed")
+        corrections.merge_messages(stream, f"{tmp_path}/fact")
+
+    start_correctable_fact(spark, path_of(sample_dir, "daily_sales"), f"{tmp_path}/fact")
+    deliver("first", range(20))
+    deliver("late", range(19, 21))
+    scanned = re.findall(r"\((\d+) paths\)\[\S*/(\w+/version=[^],]*)", str(stored_plans))
+    assert scanned == [("1", f"landed/version=0/day={day(19)}")]
+    assert pq.read_table(tmp_path / "landed/version=1").num_rows == 1
+    assert pq.read_table(tmp_path / "fact/version=2").num_rows == 2
+
+
 def test_statistics(interrupted, sample_dir):
     statistics = interrupted("daily_sales", sales.keep_statistics)
     assert_matches_sql(statistics, sample_dir, streams_sql.WHOLE_HISTORY_STATISTICS)

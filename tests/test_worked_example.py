@@ -102,15 +102,6 @@ def test_trial_gives_the_known_errors_of_every_series(spark, folder):
     assert errors == {key: (28, mae, mse) for key, (_, mae, mse) in KNOWN_RESULTS.items()}
 
 
-def test_drawn_settings_cover_the_grid_and_repeat_with_the_seed(spark, run, tmp_path):
-    for name in ("first", "second"):
-        run("settings", tmp_path / name, "--shops=3", "--items=400", "--seed=5")
-    first, second = (rows_of(spark.read.parquet(f"{tmp_path}/{n}")) for n in ("first", "second"))
-    assert sorted(first) == sorted(second)
-    assert {row[:2] for row in first} == {(shop, item) for shop in range(3) for item in range(400)}
-    assert sum(amp for _, _, amp, _ in first) / len(first) == pytest.approx(10, abs=1)
-
-
 @pytest.mark.parametrize("start", ["2015-02-30", "20150321", "soon"])
 def test_a_start_that_is_no_date_is_refused(folder, capsys, start):
     settings, output = folder / "series_params.parquet", folder / "never"
