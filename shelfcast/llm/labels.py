@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import or_empty
 from shelfcast.sources.staging import stage
 
 
@@ -14,6 +15,18 @@ def settled_labels(labels: DataFrame, column: str) -> DataFrame:
     return stage(agreed.filter(F.col("label").isNotNull()), "labels")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The (doc_id, label, text) of at `most` so many `settled_labels`, chosen by a hash of the id.
+
+    The bound makes the labels safe to broadcast, so that no text is shuffled to meet them.
+    """
+    draw = F.xxhash64("doc_id")
+    one_in = max(1, labels.count() // (2 * most))
+    chosen = labels.filter(draw % one_in == 0).orderBy(draw).limit(most)
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the third that is kept from training, so as to measure a model."""
     return (F.crc32(doc_id.cast("string").cast("binary")) % 3).eqNullSafe(1)

@@ -95,7 +95,9 @@ def classify_quality(
     )
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column
+) -> DataFrame:
     """The rows of `docs` that `classify_quality` keeps, with their columns as they were."""
     verdict = working_name("quality")
     judged = classify_quality(docs, labels, host, path, output=verdict)

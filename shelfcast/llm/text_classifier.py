@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import or_empty
+from shelfcast.llm.labels import labelled_sample
 from shelfcast.llm.udfs import per_row
 from shelfcast.models.arrow import to_matrix
 
@@ -70,13 +70,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int) -> Tex
 
     Unless both labels occur, the classifier has no opinion.
     """
-    draw = F.xxhash64("doc_id")
-    one_in = max(1, labels.count() // (2 * max_examples))
-    chosen = labels.filter(draw % one_in == 0).orderBy(draw).limit(max_examples)
-    features = per_row(lambda: text_features, "array<double>", or_empty("text").cast("binary"))
+    features = per_row(lambda: text_features, "array<double>", F.col("text").cast("binary"))
     examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        labelled_sample(docs, labels, max_examples)
         .select("doc_id", "label", features.alias("features"))
         .groupBy("doc_id", "label")
         .agg(F.min("features").alias("features"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import or_empty, working_name
-from shelfcast.llm.labels import settled_labels
+from shelfcast.llm.labels import labelled_sample, settled_labels
 from shelfcast.llm.lexicon_automaton import LexiconAutomaton
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
@@ -29,7 +29,13 @@ ADDRESSING_WORDS = frozenset("you your yourself tu toi vous bist dich dein tú e
 # A word is letters and digits, with masking signs allowed inside: for Spark, then for Python.
 _SPARK_WORD = r"[\p{L}\p{N}]++(?:[@$*!]++[\p{L}\p{N}]++)*+"
 _WORD = re.compile(r"[^\W_]++(?:[@$*!]++[^\W_]++)*+")
-_QUOTATION = re.compile(r"""["“„«][^"“”„«»\n]*+["”“»]|(?<!\w)['‘][^'‘’\n]*+['’](?!\w)|^>.*""", re.M)
+
+# Text between double or single quotation marks on one line, or a line quoted as in an e-mail.
+_QUOTATION = re.compile(
+    r"""["“„«][^"“”„«»\n]*+["”“»]|(?<!\w)['‘][^'‘’\n]*+['’](?!\w)|^>.*""", re.MULTILINE
+)
+
+_SCORED = "score double, matches array<struct<word string, term string, edits int, weight double>>"
 
 _SUREST = 0.95
 _LEAST_EVIDENCE = 3
@@ -62,8 +68,10 @@ class Context:
     addressed: float = 1.0
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_words: int = 100_000) -> Lexicon:
-    """Learn a lexicon from all `docs` that `labels` (doc_id, toxic) marks 0 or 1.
+def learn_lexicon(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_words: int = 100_000
+) -> Lexicon:
+    """Learn a lexicon from at most `max_examples` of the `docs` that `labels` marks `toxic` or not.
 
     A candidate is a word that several toxic texts hold, and hardly any clean one. Copies of one
     toxic text would make candidates of all its rare words. So a candidate is a term only if it is
@@ -72,11 +80,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_words: int = 100_000)
     `max_words` bounds the model: its candidates, and likewise its harmless words. Without toxic
     examples the lexicon is empty. Null and contradictory labels are left out.
     """
-    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_SPARK_WORD), 0)
-    labels = settled_labels(labels, "toxic")
-    examples = lookup(docs.select("doc_id", "text"), labels, ["doc_id"], "inner").select(
-        "label", F.array_distinct(words).alias("words")
-    )
+    sample = labelled_sample(docs, settled_labels(labels, "toxic"), max_examples)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_SPARK_WORD), 0))
+    examples = stage(sample, "examples").select("label", words.alias("words"))
     counts = (
         examples.select("label", F.explode("words").alias("word"))
         .groupBy("word")
@@ -101,8 +107,7 @@ def score_toxicity(
     replaced. An empty table gives an empty one.
     """
     result = working_name("toxicity")
-    returns = "score double, matches array<struct<word string, term string, edits int, weight double>>"
-    scored = per_row(lambda: _Scorer(lexicon, context), returns, or_empty(text))
+    scored = per_row(lambda: _Scorer(lexicon, context), _SCORED, or_empty(text))
     return (
         docs.withColumn(result, scored)
         .withColumns({name: F.col(result)[name] for name in ("score", "matches")})
@@ -154,7 +159,7 @@ def _with_neighbourhoods(lexicon: Lexicon, counts: DataFrame, max_words: int) ->
 
 
 class _Scorer:
-    """One task's scorer. It remembers what matched nothing, so most texts cost one set difference."""
+    """One task's scorer. It remembers the words that matched nothing, and skips them."""
 
     def __init__(self, lexicon: Lexicon, context: Context) -> None:
         self._lexicon, self._context = lexicon, context
