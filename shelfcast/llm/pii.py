@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import pii_scanner
 from shelfcast.llm.columns import or_empty, text_key, working_name
-from shelfcast.llm.pii_scanner import IDENTIFIER, KINDS
+from shelfcast.llm.pii_scanner import CARD_FORM, IDENTIFIER, KINDS
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.staging import stage, stage_measured
@@ -21,12 +21,17 @@ from shelfcast.sources.staging import stage, stage_measured
 # Field names whose value, after "=" or ":", is private whatever it looks like.
 PRIVATE_FIELDS = ("password", "passwd", "secret", "token", "api_key", "ssn", "passport", "iban")
 
-_MENTIONS = "array<struct<kind string, start int, end int, instance string, patterns array<string>>>"
+# The published formats of AWS access key ids, GitHub tokens and Slack tokens.
+CREDENTIAL_FORMATS = (r"A[KS]IA[A-Z0-9]{16}", r"gh[pousr]_[A-Za-z0-9]{36,}", r"xox[abpr]-[\w-]+")
+
+_MENTION = "struct<kind string, start int, end int, instance string, patterns array<string>>"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """The seeds beyond the known formats, and how cautiously they are generalised.
+    """The seeds beyond the `KINDS`, and how cautiously they are generalised.
+
+    Seeds may be given as entities, as the fields that they are values of, or as expressions.
 
     A pattern's confidence is the summed confidence of its distinct instances over their number
     plus `doubt`, so it needs several to reach `confidence`. An instance gets that of its best such
@@ -36,6 +41,7 @@ class Bootstrap:
 
     seed_entities: tuple[str, ...] = ()
     seed_fields: tuple[str, ...] = PRIVATE_FIELDS
+    seed_formats: tuple[str, ...] = CREDENTIAL_FORMATS
     confidence: float = 0.6
     doubt: float = 1.5
     rounds: int = 4
@@ -53,7 +59,7 @@ def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap(), output: str = "
     text = or_empty("text")
     scanned = docs.select(
         text_key(text).alias("key"),
-        per_row(lambda: pii_scanner.mentions, _MENTIONS, text).alias("mentions"),
+        per_row(lambda: pii_scanner.mentions, f"array<{_MENTION}>", text).alias("mentions"),
     )
     mentions = stage(scanned.select("key", F.inline("mentions")).distinct(), "mentions")
 
@@ -83,7 +89,8 @@ def redact_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     spans = working_name("spans")
     affected = F.when(F.size(spans) > 0, F.col("text"))
     redacted = per_row(lambda: _redacted, "string", affected, F.col(spans))
-    return find_pii(docs, settings, spans).withColumn("text", F.coalesce(redacted, "text")).drop(spans)
+    marked = find_pii(docs, settings, spans)
+    return marked.withColumn("text", F.coalesce(redacted, "text")).drop(spans)
 
 
 def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -92,7 +99,8 @@ def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     is_seed = (
         (F.col("kind") != IDENTIFIER)
         | F.col("instance").isin(*settings.seed_entities)
-        | F.exists("patterns", lambda pattern: pattern.isin(fields))
+        | F.col("instance").rlike(f"^(?:{'|'.join(settings.seed_formats)})$")
+        | F.exists("patterns", lambda pattern: pattern.isin(*fields, CARD_FORM))
     )
     seeds = mentions.filter(is_seed).select("instance", F.lit(1.0).alias("confidence")).distinct()
     trusted, before = stage_measured(seeds, "seeds", instances=F.count("*"))
@@ -108,8 +116,9 @@ def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
             .filter(F.col("confidence") >= settings.confidence)
         )
         extracted = edges.join(stage(patterns, "patterns"), "pattern").drop("pattern")
-        best = trusted.union(extracted).groupBy("instance").agg(F.max("confidence"))
-        trusted, after = stage_measured(best.toDF(*trusted.columns), "trusted", instances=F.count("*"))
+        claims = trusted.union(extracted).groupBy("instance")
+        best = claims.agg(F.max("confidence").alias("confidence"))
+        trusted, after = stage_measured(best, "trusted", instances=F.count("*"))
         if after == before:
             break
         before = after

@@ -9,6 +9,8 @@ import regex
 
 KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
+# The pattern of a card number that the search missed, because other digits stand next to it.
+CARD_FORM = "<card>"
 
 # (*SKIP) gives up a whole run that cannot start a match. It changes no result, and keeps the search
 # linear on very long runs.
@@ -79,6 +81,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     if value[:2].isalpha():
         marks = "".join(sorted({mark for mark in value if not mark.isalnum()}))
         patterns.append(f"<{value[:2]}{marks} {len(value)}>")
+    elif _CARD.fullmatch(value) and _is_card(value):
+        patterns.append(CARD_FORM)
     return patterns
 
 

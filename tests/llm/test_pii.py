@@ -8,6 +8,8 @@ from shelfcast.llm import pii, pii_scanner, queries
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, records, write
 
+ACCESS_KEY = "AKIA" + "MADEUP00" * 2
+
 
 def plainly_found(text: str) -> list[tuple[str, int, int]]:
     def digits(found: str) -> list[int]:
@@ -32,7 +34,8 @@ def plainly_found(text: str) -> list[tuple[str, int, int]]:
 
 
 def jumble(seed: int) -> str:
-    pieces = [*"@.-+ _(a1😀٣", "a@b.c", "1.2.", "255", "256", "0007", "4111 1111 1111 1111", "+49 30 12"]
+    pieces = [*"@.-+ _(a1😀٣", "a@b.c", "1.2.", "255", "256", "0007"]
+    pieces += ["4111 1111 1111 1111", "+49 30 12"]
     return "".join(random.Random(seed).choices(pieces, k=seed % 25))
 
 
@@ -43,7 +46,8 @@ def test_the_scanner_agrees_with_the_plain_patterns():
 
 
 def test_very_long_runs_are_scanned_in_linear_time():
-    runs = ["a" * 300_000 + "@", "1" * 300_000, "+1" + " " * 300_000, "9" * 5000 + ".1.1.1", "1-a" * 99_999]
+    runs = ["a" * 300_000 + "@", "1" * 300_000, "+1" + " " * 300_000, "9" * 5000 + ".1.1.1"]
+    runs += ["1-a" * 99_999]
     assert [span[0] for span in pii_scanner.mentions(" x ".join(runs))] == ["identifier"] * 3
 
 
@@ -66,8 +70,9 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_but_not_to_harmless_numb
     phrases = [f"reach me at user{n}@example.org" for n in range(60)]
     phrases += [f"{lead} {handle}" for handle in handles for lead in ("reach me at", "signed by")]
     phrases += ["signed by 77_unseen", "password=hunter22", "badge no 0042-17"]
+    phrases += [ACCESS_KEY, "4111111111111111 10.0.0.3"]
     harmless = [f"order number {n}00000" for n in range(1, 20)] + ["order number 10.0.0.1"] * 50
-    texts = [f"{prose(n, 5)} {text} {prose(-n - 1, 5)}" for n, text in enumerate(phrases + harmless)]
+    texts = [f"{prose(n, 5)} {text} {prose(~n, 5)}" for n, text in enumerate(phrases + harmless)]
     docs = frame(spark, "documents", [document(*row) for row in enumerate(texts)])
     found = records(pii.find_pii(docs, pii.Bootstrap(seed_entities=("0042-17",))))
     discovered = {
@@ -76,11 +81,13 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_but_not_to_harmless_numb
         for span in row["pii"]
         if span["kind"] == "identifier"
     }
-    assert discovered == {*handles, "77_unseen", "hunter22", "0042-17"}
+    seeded = {"hunter22", "0042-17", ACCESS_KEY, "4111111111111111"}
+    assert discovered == {*handles, "77_unseen", *seeded}
 
 
 def test_redaction_replaces_spans_and_nothing_else(spark, tight_limits):
-    private = "😀 a@10.0.0.1, +1 (555) 555-0100; 4111-1111-1111-1111 token = \"ab12cd34\" at 10.0.0.2."
+    private = "😀 a@10.0.0.1, +1 (555) 555-0100; 4111-1111-1111-1111"
+    private += ' token = "ab12cd34" at 10.0.0.2.'
     docs = frame(spark, "documents", [document(1, private), document(1, private), *ODD_DOCUMENTS])
     redacted = pii.redact_pii(docs)
     assert redacted.columns == docs.columns
