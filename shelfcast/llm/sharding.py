@@ -11,6 +11,7 @@ from shelfcast.sources.parquet import read_back
 
 ID_BYTES = 8
 
+_MOST_FENCES = 50_000
 _SAMPLES_PER_RANGE = 16
 _TIE_BITS = 12
 
@@ -70,10 +71,10 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> DataFrame:
 
 def _fences(rows: DataFrame, key: Column, tie: Column, count: int) -> list[int]:
     """Keys that cut the table into ranges of about equal rows. They only spread the work."""
-    per_range = range_rows(rows.sparkSession, count)
+    per_range = max(range_rows(rows.sparkSession, count), count // _MOST_FENCES)
     one_in = max(1, per_range // _SAMPLES_PER_RANGE)
     sample = rows.filter(key.isNotNull() & (F.pmod(tie, F.lit(one_in)) == 0)).select(key, tie)
-    keys = sorted(row[0] for row in sample.distinct().collect())
+    keys = sorted(sample.distinct().toArrow()[0].to_pylist())
     return sorted({0, *keys[:: per_range // one_in]})
 
 
