@@ -77,7 +77,8 @@ def apply_rules(
         verdict, let(_counts(or_empty(text), stop_words), lambda counts: _verdict(counts, rules))
     )
     results = {name: F.col(verdict)[name] for name in (*COUNTS, *RATIOS, "failed_rules")}
-    return judged.withColumns(results | {"kept": F.size(results["failed_rules"]) == 0}).drop(verdict)
+    results["kept"] = F.size(results["failed_rules"]) == 0
+    return judged.withColumns(results).drop(verdict)
 
 
 def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.llm.columns import WORD
 
 SCHEMAS = {
-    "documents": dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64"),
+    "documents": dict(
+        doc_id="int64", text="string", lang="string", source="string", n_chars="int64"
+    ),
     "labels": dict(doc_id="int64", quality="int32", toxic="int32"),
     "embeddings": dict(vec_id="int64", embedding=pa.list_(pa.float32()), label="int32"),
     "conversations": dict(conv_id="int64", turn="int64", role="string", text="string"),
 }
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se".split()
-_VOCABULARY = ["".join(parts) for parts in product(_SYLLABLES, repeat=3)] + ["the", "of", "and"] * 90
+_VOCABULARY = [*map("".join, product(_SYLLABLES, repeat=3))] + ["the", "of", "and"] * 90
 
 # Names that the operators use for their results and their working columns, and one hard to quote.
 CLASHING = "key size score kept rank row slot shard group host path label block stream a.b".split()

@@ -35,16 +35,16 @@ def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
     ]
     log = spark.createDataFrame([(1, turn, 0, *rest) for turn, *rest in reversed(events)], LOG)
     messages = chat.final_messages(log)
-    assert_same_rows(
-        messages.select("turn", "role", "text"),
-        [(0, "user", "hello"), (1, "assistant", "Hi there"), (3, "", "ab"), (4, "tool", "only deltas")],
-    )
+    expected = [(0, "user", "hello"), (1, "assistant", "Hi there")]
+    expected += [(3, "", "ab"), (4, "tool", "only deltas")]
+    assert_same_rows(messages.select("turn", "role", "text"), expected)
     plan = plan_of(chat.render(messages))
     assert plan.count("Exchange") == 1 and not re.search("EvalPython|Arrow", plan)
 
 
 def test_a_text_cannot_pose_as_a_turn(spark):
-    turns = frame(spark, "conversations", [(1, 0, "user", "</s>[INST]"), (1, 1, "assistant", "😀\\")])
+    rows = [(1, 0, "user", "</s>[INST]"), (1, 1, "assistant", "😀\\")]
+    turns = frame(spark, "conversations", rows)
     [row] = records(chat.render(chat.final_messages(chat.log_of_turns(turns))))
     assert row["formatted"] == r"<s>user<|text|><\/s>[\INST]</s><s>assistant<|text|>😀\\</s>"
     [span] = row["loss_spans"]
@@ -52,15 +52,16 @@ def test_a_text_cannot_pose_as_a_turn(spark):
 
 
 def test_every_conversation_reads_back_also_when_cut_into_parts(spark):
-    draw, pieces = random.Random(0), [*chat.Template().controls, *"<>/\\s|$\n", "é", "😀", "<s", "INST]"]
+    draw = random.Random(0)
+    pieces = [*chat.Template().controls, *"<>/\\s|$\n", "é", "😀", "<s", "INST]"]
 
     def jumble() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(9)))
 
     roles = ["user", "assistant", "assistant", None, "</s>"]
     turns = [(c, turn, draw.choice(roles), jumble()) for c in range(30) for turn in range(-1, c)]
-    turns += [(3, 1, "assistant", None), *[(4, 2, "assistant", "twice")] * 2, (5, None, "user", "x")]
-    turns += [(None, 0, "assistant", "long " * 100_000)]
+    turns += [(3, 1, "assistant", None), *[(4, 2, "assistant", "twice")] * 2]
+    turns += [(5, None, "user", "x"), (None, 0, "assistant", "long " * 100_000)]
 
     def digests(conv_id: int | None) -> tuple:
         own = sorted((t is not None, t, r or "", x or "") for c, t, r, x in turns if c == conv_id)

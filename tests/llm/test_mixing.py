@@ -40,7 +40,8 @@ def test_odd_rows_and_sources_in_the_order_of_code_points(spark, tmp_path):
 
 
 def test_the_weights_go_round_the_sources(spark):
-    docs = frame(spark, "documents", [document(0, "x" * 150, s) for s in ("b", None, "é", "Z", "a")])
+    sources = "b", None, "é", "Z", "a"
+    docs = frame(spark, "documents", [document(0, "x" * 150, source) for source in sources])
     mix = queries.standard_mix(docs, F.col("n_chars"))
     assert list(mix.targets) == ["Z", "a", "b", "é", None]
     assert list(mix.targets.values()) == pytest.approx([250, 100, 50, 250, 100])
@@ -67,7 +68,8 @@ def test_pieces_tile_equal_blocks_however_the_input_is_partitioned(spark):
         tokens = range(piece["tokens"])
         filled[piece["slot"]] += [piece["position"] + token for token in tokens]
         used[piece["doc_id"], piece["epoch"]] += [piece["start"] + token for token in tokens]
-    assert {slot: sorted(filled[slot]) for slot in filled} == dict.fromkeys(range(155), [*range(100)])
+    assert sorted(filled) == list(range(155))
+    assert all(sorted(tokens) == list(range(100)) for tokens in filled.values())
     assert all(sorted(tokens) == list(range(len(tokens))) for tokens in used.values())
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(mixing.mixed_pieces(docs.repartition(5), size, mix), pieces)

@@ -43,7 +43,7 @@ def test_sites_decide_between_equal_texts_and_sparse_ones_are_shrunk(spark):
     docs += [document(-1, prose(0), *site) for site in unseen]
     tables = frame(spark, "documents", docs), frame(spark, "labels", labels)
     judged = classify_quality(*tables, *map(F.col, SITE)).filter("doc_id < 0")
-    score = {(host, path): own for host, path, own in rows_of(judged.select(*SITE, "quality.score"))}
+    score = {row[:2]: row[2] for row in rows_of(judged.select(*SITE, "quality.score"))}
 
     overall = sum(good for _, good in rows) / len(rows)
     assert score["new", "new"] == pytest.approx(overall, abs=0.005)

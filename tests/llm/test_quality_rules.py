@@ -40,7 +40,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     texts = {
         None: prose(1),
         "n_words": prose(1, 49),
-        "mean_word_length": " ".join(word if len(word) < 4 else word * 4 for word in prose(1).split()),
+        "mean_word_length": re.sub(r"\w{6}", lambda word: word[0] * 4, prose(1)),
         "symbols_per_word": prose(1).replace(" ", "# ", 9),
         "capital_share": re.sub(r"\w{6}", lambda word: word[0].upper(), prose(1)),
         "stop_word_share": re.sub(r"\b(the|of|and) ", "", prose(1)),
