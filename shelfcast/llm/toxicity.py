@@ -41,6 +41,7 @@ _SUREST = 0.95
 _LEAST_EVIDENCE = 3
 _LEAST_COMPANIES = 4
 _REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 40
 
 
 @dataclass(frozen=True)
@@ -178,13 +179,14 @@ class _Scorer:
         """The words of the text that match, with their terms and distances."""
         if len(self._innocent) > _REMEMBERED_WORDS:
             self._innocent.clear()
-        unknown, found = set(text.split()) - self._innocent, {}
-        self._innocent |= unknown
-        for chunk in unknown:
+        found = {}
+        for chunk in set(text.split()) - self._innocent:
+            matched = False
             for word in _WORD.findall(chunk):
                 if word not in self._lexicon.harmless and (match := self._automaton.match(word)):
-                    found[word] = match
-                    self._innocent.discard(chunk)
+                    found[word], matched = match, True
+            if not matched and len(chunk) <= _LONGEST_REMEMBERED:
+                self._innocent.add(chunk)
         return found
 
     def _weighed(self, text: str, spellings: dict[str, tuple[str, int]]) -> Iterator[tuple]:
