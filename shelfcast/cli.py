@@ -97,7 +97,10 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("--columns", dest="stored_as", type=_layout, metavar="DATE,SHOP,ITEM,SALE")
     for own in (*featuring, densify):
         _add_scope_options(own)
-    for own in (table, vectors):
+    score.add_argument("--assortment", dest="assortment_path", metavar="PATH")
+    for own in (forecast, workflow):
+        own.add_argument("--cutoff", type=float, help="the weakest direction that a fit still uses")
+    for own in (table, vectors, forecast, workflow):
         own.add_argument("--fill", choices=FILLS, help="what an undefined feature becomes")
     for own in featuring:
         own.add_argument("--intervals", dest="features", type=_feature_set, metavar="1,2,10")

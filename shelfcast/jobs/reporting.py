@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.predictions import is_usable
 from shelfcast.jobs.forecasting import forecast_sales, prediction_path
-from shelfcast.jobs.loading import FULL_GRID, Scope, read_sales, scan_sales
+from shelfcast.jobs.loading import FULL_GRID, Scope, panel_of, read_sales, scan_sales
 from shelfcast.jobs.outcome import Outcome, finished
 from shelfcast.layout import SHOP_ITEM, Layout
+from shelfcast.models.regression import CUTOFF
 from shelfcast.operators import reports, scoring
 from shelfcast.operators.features import STANDARD, FeatureSet
-from shelfcast.operators.panel import Panel
 from shelfcast.sources import schemas
 from shelfcast.sources.parquet import read_table, write_measured, write_table
 from shelfcast.sources.paths import check_apart, sibling
@@ -54,17 +54,20 @@ def score_forecasts(
     alignment: str = "shifted",
     text_path: str | None = None,
     stored_as: Layout = SHOP_ITEM,
+    assortment_path: str | None = None,
 ) -> Outcome:
     """Write each forecast's errors, by default to the forecasts' name plus `_scores`.
 
     The metrics are the unweighted means of the errors and the numbers of scored and unscored
     forecasts. See `scoring.pair_up` for the alignments. `text_path` also gets the sheet as text.
+    With an assortment, a silent series counts as having sold nothing only while it was listed.
     """
     forecasts = read_table(spark, forecasts_path, schemas.FORECASTS)
     output_path = output_path or sibling(forecasts_path, "scores")
     check_apart(spark, output_path, forecasts_path)
     actuals, rejected = read_sales(spark, actuals_path, output_path, stored_as)
-    scores = scoring.series_scores(forecasts, Panel.of(actuals), alignment)
+    panel = panel_of(actuals, Scope(assortment_path=assortment_path))
+    scores = scoring.series_scores(forecasts, panel, alignment)
     sheet, overall = write_measured(scores, output_path, **scoring.overall_measures())
     if text_path is not None:
         check_apart(spark, text_path, forecasts_path, actuals_path, output_path)
@@ -81,16 +84,25 @@ def forecast_and_score(
     features: FeatureSet = STANDARD,
     stored_as: Layout = SHOP_ITEM,
     scope: Scope = FULL_GRID,
+    fill: str = "one",
+    cutoff: float = CUTOFF,
 ) -> Outcome:
     """Forecast, then write the `_report` and the `_scores` of the forecasts as they were stored."""
     output_path = output_path or prediction_path(sales_path)
     # Faulty actuals should stop the job before the costly training, not after it.
     scan_sales(spark, actuals_path, stored_as)
     check_apart(spark, output_path, actuals_path)
-    trained = forecast_sales(spark, sales_path, output_path, features, stored_as, scope)
+    trained = forecast_sales(
+        spark, sales_path, output_path, features, stored_as, scope, fill, cutoff
+    )
     write_table(reports.weekly_report(trained.table), sibling(output_path, "report"))
     scored = score_forecasts(
-        spark, output_path, actuals_path, alignment=alignment, stored_as=stored_as
+        spark,
+        output_path,
+        actuals_path,
+        alignment=alignment,
+        stored_as=stored_as,
+        assortment_path=scope.assortment_path,
     )
     return finished("forecast_and_score", scored.table, **trained.metrics, **scored.metrics)
 

@@ -17,10 +17,15 @@ from shelfcast.operators.features import UNDEFINED
 
 
 class Design:
-    """Builds the filled features `names` of series whose rows are ordered by day and value."""
+    """Builds the features `names` of series whose rows are ordered by day and value.
 
-    def __init__(self, intervals: Sequence[int], names: Sequence[str]):
-        self._intervals, self._names = intervals, names
+    Undefined values become the feature's own of the `fills`, if there are any, or else `UNDEFINED`.
+    """
+
+    def __init__(
+        self, intervals: Sequence[int], names: Sequence[str], fills: Sequence[float] | None = None
+    ):
+        self._intervals, self._names, self._fills = intervals, names, fills
         self._silent_days, self._silent_matrix = None, None
 
     def matrix(self, days: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -40,14 +45,15 @@ class Design:
         spans = {1: _each_day(slots, values - level)}
         last_of_day = np.searchsorted(days, days, "right") - 1
         summaries = {"cum": _so_far(values - level).take(last_of_day, axis=1)}
-        columns = {}
+        columns, gap = {}, np.nan if self._fills else UNDEFINED
         for d in self._intervals:
             summaries[f"rolling_{d}"] = _span(spans, d + 1).take(slots, axis=1)
-            columns[f"lag_{d}"] = _earlier(values, d, UNDEFINED)
-        statistics = _statistics(np.stack([*summaries.values()], axis=1), level)
+            columns[f"lag_{d}"] = _earlier(values, d, gap)
+        statistics = _statistics(np.stack([*summaries.values()], axis=1), level, gap)
         for name, table in zip(STATISTICS, statistics):
             columns |= {f"{prefix}_{name}": column for prefix, column in zip(summaries, table)}
-        return np.array([columns[name] for name in self._names]).T
+        matrix = np.array([columns[name] for name in self._names]).T
+        return np.where(np.isnan(matrix), self._fills, matrix) if self._fills else matrix
 
 
 def _each_day(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -97,15 +103,15 @@ def _so_far(values: np.ndarray) -> np.ndarray:
     return np.array([n, total, low, high, m2, m3, m4])
 
 
-def _statistics(summary: np.ndarray, level: float) -> list[np.ndarray]:
-    """The eight statistics of values that were summarised as departures from `level`."""
+def _statistics(summary: np.ndarray, level: float, gap: float) -> list[np.ndarray]:
+    """The eight statistics of values summarised as departures from `level`, or else `gap`."""
     n, total, low, high, m2, m3, m4 = summary
     varies = (low < high) & (m2 > 0)
-    var = np.where(n > 1, varies * m2 / np.maximum(n - 1, 1), UNDEFINED)
-    std = np.where(n > 1, np.sqrt(var), UNDEFINED)
+    var = np.where(n > 1, varies * m2 / np.maximum(n - 1, 1), gap)
+    std = np.where(n > 1, np.sqrt(var), gap)
     m2 = np.where(varies, m2, 1)
-    skew = np.where(varies, m3 / m2 * np.sqrt(n / m2), UNDEFINED)
-    kurt = np.where(varies, n * m4 / (m2 * m2) - 3, UNDEFINED)
+    skew = np.where(varies, m3 / m2 * np.sqrt(n / m2), gap)
+    kurt = np.where(varies, n * m4 / (m2 * m2) - 3, gap)
     total = total + n * level
     return [total, total / n, low + level, high + level, std, var, skew, kurt]
 

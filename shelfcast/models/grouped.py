@@ -97,7 +97,7 @@ def map_series(
     table of one row per series, only its series come, and they bring its columns along.
     """
     time, value = panel.layout.time, panel.layout.value
-    design = Design(features.intervals, features.names)
+    design = Design(features.intervals, features.names, features.fills)
 
     def read(batches: Batches) -> Iterator[Series]:
         for batch in batches:

@@ -41,10 +41,12 @@ def forecast_from_vectors(
     return fit_vectors(vectors, layout, _fit_and_predict(cutoff), PREDICTION)
 
 
-def forecast_current(panel: Panel, features: FeatureSet = STANDARD) -> DataFrame:
+def forecast_current(
+    panel: Panel, features: FeatureSet = STANDARD, cutoff: float = CUTOFF
+) -> DataFrame:
     """Forecast only the series that still have a panel row on the last date."""
     current = panel.packed().covering(panel.last_date)
-    return fit_each_series(current, features, _fit_and_predict(CUTOFF), PREDICTION)
+    return fit_each_series(current, features, _fit_and_predict(cutoff), PREDICTION)
 
 
 def forecast_capped(

@@ -28,11 +28,13 @@ class FeatureSet:
 
     There are eight statistics of the whole history through a row's date, `cum_*`. Each interval d
     adds the value d rows earlier, `lag_d`, and the eight statistics of the d + 1 calendar days that
-    end on the row's date, `rolling_d_*`. `only` narrows the set to some of these names.
+    end on the row's date, `rolling_d_*`. `only` narrows the set to some of these names. `fills`
+    gives each name the value that a model sees where it is undefined, in place of `UNDEFINED`.
     """
 
     intervals: tuple[int, ...] = SHORT_INTERVALS
     only: tuple[str, ...] | None = None
+    fills: tuple[float, ...] | None = None
 
     def __post_init__(self) -> None:
         if any(d < 1 for d in self.intervals) or len(set(self.intervals)) < len(self.intervals):
@@ -138,10 +140,16 @@ def split_name() -> Column:
 
 def feature_vector(features: FeatureSet) -> Column:
     """The filled features as an array of doubles."""
-    values = (f"coalesce(double({name}), {UNDEFINED}d)" for name in features.names)
+    fills = features.fills or [UNDEFINED] * len(features.names)
+    values = (f"nvl(double({name}), double('{fill}'))" for name, fill in zip(features.names, fills))
     return F.expr(f"array({', '.join(values)})")
 
 
+def unfilled_vector(features: FeatureSet) -> Column:
+    """The features as an array of doubles, with null where they are undefined."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in features.names)})")
+
+
 def assemble(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Fill the named features, and add them as the vector column `features` that MLlib expects."""
     assembler = VectorAssembler(inputCols=list(names), outputCol="features")
@@ -172,9 +180,8 @@ FILLS = {"one": fill_constant, "mean": fill_mean}
 
 def feature_profile(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
     """For each feature: how often it is undefined, its mean and its correlation with the target."""
-    raw = F.expr(f"array({', '.join(f'double({name})' for name in features.names)})")
     labelled = with_features(rows, features).to_frame().where(F.isnotnull("target"))
-    vectors = labelled.select(raw.alias("raw"), F.col("target").cast("double"))
+    vectors = labelled.select(unfilled_vector(features).alias("raw"), F.col("target").cast("double"))
     # Coalescing ends the wide generated method, so that the narrow loop below gets its own.
     long = vectors.coalesce(2 * rows.partitions).select(
         F.posexplode_outer("raw").alias("place", "raw"), "target"

@@ -61,6 +61,11 @@ class Panel:
     def last_date(self) -> Column:
         return date_literal(self.dates[-1] if self.dates else None)
 
+    @property
+    def is_gapless(self) -> bool:
+        """Whether every series has a row on every date, which it need not while it is unlisted."""
+        return PERIODS not in self.series.columns
+
     @property
     def partitions(self) -> int:
         """The number of tasks that the dense rows call for."""
@@ -118,7 +123,8 @@ class Panel:
         value = self.layout.value
         cells = self._groupable_rows().groupBy(self.layout.cell).agg(F.sum(value).alias(value))
         totals = F.sort_array(F.arrays_zip(self.layout.time, value)).getField(value)
-        return self._filled(cells).select(*self.keys, totals.alias("totals"))
+        gapless = replace(self, series=self.series.drop(PERIODS))
+        return gapless._filled(cells).select(*self.keys, totals.alias("totals"))
 
     def packed(self) -> PackedSeries:
         """All panel rows, with those of each ordinary series gathered in arrays, for the fits."""
@@ -156,7 +162,7 @@ class Panel:
     def _calendar(self) -> Column:
         """The dates that a row of `series` must cover."""
         dates = date_array(self.dates)
-        return F.filter(dates, is_listed) if PERIODS in self.series.columns else dates
+        return dates if self.is_gapless else F.filter(dates, is_listed)
 
     def _zero(self, like: DataFrame) -> Column:
         return F.lit(0).cast(like.schema[self.layout.value].dataType)

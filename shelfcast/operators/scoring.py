@@ -156,6 +156,8 @@ def _first_totals(actuals: Panel) -> DataFrame:
 
 
 def _first_targets(actuals: Panel) -> DataFrame:
-    first = actuals.on_dates(actuals.dates[: 2 * HORIZON]).packed().first_values(2 * HORIZON)
+    if actuals.is_gapless:
+        actuals = actuals.on_dates(actuals.dates[: 2 * HORIZON])
+    first = actuals.packed().first_values(2 * HORIZON)
     targets = F.slice(actuals.layout.value, HORIZON + 1, HORIZON)
     return first.select(*actuals.keys, targets.alias("totals"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import reporting
 from shelfcast.jobs.forecasting import prediction_path
-from shelfcast.models import comparison
+from shelfcast.jobs.loading import Scope
+from shelfcast.models import comparison, regression
 from shelfcast.operators import archive, estimates, reports, scoring
+from shelfcast.operators.features import LONG_INTERVALS, FeatureSet
 from shelfcast.plans.tables import history_panel, holdout_panel, load, path_of
 from shelfcast.sources.workspace import fresh_path
 
@@ -52,6 +54,21 @@ def forecast_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.forecast_and_score(spark, sales, actuals, output).table
 
 
+def assortment_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole workflow with zeros on listed days only, 1 to 512-day intervals and mean fill."""
+    scored = reporting.forecast_and_score(
+        spark,
+        path_of(data_dir, "daily_sales"),
+        path_of(data_dir, "holdout_sales"),
+        prediction_path(fresh_path(spark, "daily_sales")),
+        features=FeatureSet(LONG_INTERVALS),
+        scope=Scope(assortment_path=path_of(data_dir, "assortment")),
+        fill="mean",
+        cutoff=regression.COARSE_CUTOFF,
+    )
+    return scored.table.where(F.col("n") > 0)
+
+
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout errors of all eleven models, side by side."""
     history, actuals = history_panel(spark, data_dir), holdout_panel(spark, data_dir)

@@ -35,23 +35,23 @@ def panel(rows: Iterable[tuple], cells: Iterable[tuple] | None = None) -> dict[t
     return {key: Series(*np.array(pairs, dtype=float).T) for key, pairs in series.items()}
 
 
-def statistics(values: np.ndarray) -> list[float]:
+def statistics(values: np.ndarray, gap: float = 1) -> list[float]:
     n, low, high = len(values), values.min(), values.max()
     deviations = values - low - (values - low).mean()
     m2, m3, m4 = ((deviations**power).mean() for power in (2, 3, 4))
-    spread = [np.sqrt(m2 * n / (n - 1)), m2 * n / (n - 1)] if n > 1 else [1, 1]
-    shape = [m3 / m2**1.5, m4 / m2**2 - 3] if low < high else [1, 1]
+    spread = [np.sqrt(m2 * n / (n - 1)), m2 * n / (n - 1)] if n > 1 else [gap, gap]
+    shape = [m3 / m2**1.5, m4 / m2**2 - 3] if low < high else [gap, gap]
     return [values.sum(), values.mean(), low, high, *spread, *shape]
 
 
-def features(series: Series, intervals: Sequence[int] = (1, 2, 10)) -> np.ndarray:
+def features(series: Series, intervals: Sequence[int] = (1, 2, 10), gap: float = 1) -> np.ndarray:
     days, values = series
     table = []
     for place, today in enumerate(days):
-        row = statistics(values[days <= today])
-        row += [values[place - d] if place >= d else 1 for d in intervals]
+        row = statistics(values[days <= today], gap)
+        row += [values[place - d] if place >= d else gap for d in intervals]
         for d in intervals:
-            row += statistics(values[(today - d <= days) & (days <= today)])
+            row += statistics(values[(today - d <= days) & (days <= today)], gap)
         table.append(row)
     return np.array(table)
 

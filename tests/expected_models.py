@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter
+from itertools import product
 
 import numpy as np
 
@@ -64,17 +65,43 @@ def top_down_forecasts(folder: str) -> list[tuple]:
     return results
 
 
-def listed_steps(folder: str) -> list[tuple]:
-    sales = [row for row in stored_rows(folder, "daily_sales") if None not in row]
-    dates = {row[0] for row in sales}
+def _listed_panel(folder: str, table: str) -> dict[tuple, Series]:
+    sales = [row for row in stored_rows(folder, table) if None not in row]
     listed = [
         (date, shop, item)
-        for shop, item, start, end in stored_rows(folder, "assortment")
-        for date in dates
+        for date, (shop, item, start, end) in product(
+            {row[0] for row in sales}, stored_rows(folder, "assortment")
+        )
         if (start or date) <= date <= (end or date)
     ]
-    history, last = panel(sales, listed), max((date.toordinal() for date in dates), default=None)
-    return as_steps({key: forecast(rows) for key, rows in history.items() if rows.days[-1] == last})
+    return panel(sales, listed)
+
+
+def _current(history: dict[tuple, Series]) -> dict[tuple, Series]:
+    last = max((rows.days[-1] for rows in history.values()), default=None)
+    return {key: rows for key, rows in history.items() if rows.days[-1] == last}
+
+
+def listed_steps(folder: str) -> list[tuple]:
+    current = _current(_listed_panel(folder, "daily_sales"))
+    return as_steps({key: forecast(rows) for key, rows in current.items()})
+
+
+def listed_workflow_scores(folder: str) -> list[tuple]:
+    history, actuals = (_listed_panel(folder, table) for table in ("daily_sales", "holdout_sales"))
+    intervals, lags = [2**power for power in range(10)], slice(8, 18)
+    tables = {key: features(rows, intervals, math.nan) for key, rows in history.items()}
+    means = np.ma.masked_invalid(np.vstack([*tables.values()])).mean(axis=0).filled(0)
+    means[lags] = np.trunc(means[lags])
+    results = []
+    for key, rows in _current(history).items():
+        targets = actuals[key].values[28:56] if key in actuals else []
+        if len(rows.values) > 28 and len(targets):
+            x = np.where(np.isnan(tables[key]), means, tables[key])
+            intercept, coefficients = least_squares(x[:-28], rows.values[28:], 1e-7)
+            errors = _errors(intercept + x[-28:] @ coefficients, targets)
+            results.append((*key, len(targets), *errors))
+    return results
 
 
 def order_line_steps(folder: str) -> list[tuple]:
@@ -211,6 +238,7 @@ EXPECTED = {
     forecasts.backtest_rolling_origin: (backtest_errors, 1e-4),
     forecasts.select_best_model: (best_models, 1e-4),
     scores.forecast_and_score: (workflow_scores, 1e-4),
+    scores.assortment_workflow: (listed_workflow_scores, 1e-3),
     series.detrend_robust: (robust_lines, 1e-8),
     streams.stream_forecast_refresh: (rolled_forward_steps, 1e-4),
 }

@@ -42,6 +42,7 @@ def test_against_sql(spark, sample_dir, query):
         forecasts.forecast_detrended,
         forecasts.forecast_ridge_tuned,
         forecasts.backtest_rolling_origin,
+        scores.assortment_workflow,
     ],
 )
 def test_against_brute_force(spark, sample_dir, query):

@@ -42,7 +42,14 @@ def test_without_sales(spark, no_sales_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [scores.forecast_and_score, forecasts.forecast_pooled, series.cluster_series]
+    "query",
+    [
+        scores.forecast_and_score,
+        scores.assortment_workflow,
+        forecasts.forecast_pooled,
+        forecasts.forecast_recurrent,
+        series.cluster_series,
+    ],
 )
 def test_models_without_sales(spark, no_sales_dir, query):
     assert rows_of(query(spark, no_sales_dir)) == []
