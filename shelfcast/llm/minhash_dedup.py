@@ -184,7 +184,8 @@ def _linked_texts(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "key"))["key"].alias("other"))
     spokes = members.join(stage(centres, "centres"), "bucket").filter("key != other")
     links = confirmed_links(spokes.select("key", "other").distinct(), suspects, similarity)
-    roots = connected_components(links)
+    # Two Python steps in one task would double the workers that each executor keeps.
+    roots = connected_components(stage(links, "links"))
 
     unsettled = _in_unsettled_buckets(suspects, roots)
     more = confirmed_links(pairs_across_groups(unsettled, similarity), unsettled, similarity)

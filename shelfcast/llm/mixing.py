@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.columns import working_name
 from shelfcast.llm.prefix_sums import range_rows, with_prefix_sums
@@ -193,8 +195,13 @@ def _tokens(size: Column) -> Column:
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows per source, which `MOST_SOURCES` makes safe to broadcast."""
-    return F.broadcast(spark.createDataFrame(rows, schema))
+    """A few rows per source, which `MOST_SOURCES` makes safe to broadcast.
+
+    They are handed over as Arrow, since plain rows would start another pool of Python workers.
+    """
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return F.broadcast(spark.createDataFrame(table))
 
 
 def _placed(
