@@ -136,7 +136,7 @@ def _sketches(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash
 
 
 def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that have a copy or a link: key, component_id, and if the text `leads` its group."""
+    """Each text that has a copy or a link: key, component_id, and if it `leads` its group."""
     texts = (
         sketches.filter(F.col("n_shingles") > 0)
         .groupBy("key", "buckets")
@@ -162,7 +162,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
 
 
 def _suspects(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that share a bucket: key, text, those `buckets`, and their total size as `reach`."""
+    """The texts that share a bucket: key, text, those `buckets`, and their summed `reach`."""
     members = texts.select("key", "doc_id", F.explode("buckets").alias("bucket"))
     shared = stage(members.groupBy("bucket").count().filter(F.col("count") > 1), "shared_buckets")
     suspects = (

@@ -168,14 +168,13 @@ def schedule(spark: SparkSession, mix: Mix) -> DataFrame:
     surplus = [won.get(stream, 0) - count for stream, count in enumerate(blocks)]
     spare_slots = accumulate((max(each, 0) for each in surplus), initial=0)
     spare_blocks = [
-        (stream, block)
+        [stream, block]
         for stream, count in enumerate(blocks)
         for block in range(count + surplus[stream], count)
     ]
-    streams = _table(
-        spark, [*zip(range(len(blocks)), blocks, spare_slots)], "stream long, blocks long, spares long"
-    )
-    stand_ins = _table(spark, [*enumerate(map(list, spare_blocks))], "spare long, taker array<long>")
+    numbered = [*zip(range(len(blocks)), blocks, spare_slots)]
+    streams = _table(spark, numbered, "stream long, blocks long, spares long")
+    stand_ins = _table(spark, [*enumerate(spare_blocks)], "spare long, taker array<long>")
 
     ranges = F.floor(slot / range_rows(spark, total * len(blocks)))
     ranked = with_prefix_sums(drawn, {"rank": F.lit(1)}, [slot], ranges, ["stream"])
@@ -207,7 +206,7 @@ def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def _placed(
     docs: DataFrame, size: Column, mix: Mix, shuffle_by: Sequence[str], output: str
 ) -> DataFrame:
-    """Add the struct `output`: the source's figures, and the rows and tokens before in its shuffle."""
+    """Add the struct `output`: the source's figures, and the document's place in its shuffle."""
     spark = docs.sparkSession
     own = {name: working_name(name) for name in (*_SOURCE_COLUMNS, "row", "offset")}
     per_range = range_rows(spark, sum(stock.documents for stock in mix.stocks.values()))
