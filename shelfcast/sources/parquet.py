@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast import limits
 from shelfcast.functions.moments import quoted
 from shelfcast.sources.schemas import check_schema
 
+_SMALL_TABLE_BYTES = 16 * 2**20
+
 
 def read_table(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read the declared columns of one or more tables; fail if any is missing or mistyped."""
@@ -48,9 +49,10 @@ def gather_files(frame: DataFrame, *file_key: str) -> DataFrame:
     """Bring together the rows that belong in one file, so that a write makes few files.
 
     Large tables are rebalanced, which splits an oversized key across tasks. A small table would be
-    rebalanced into a single task that opens every file in turn, so it is dealt to all cores.
+    rebalanced into a single task that opens every file in turn, so it is dealt to all cores. The
+    size is Spark's estimate from the input files, which costs no scan.
     """
     spark = frame.sparkSession
-    if frame.count() > limits.task_rows(spark):
+    if int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _SMALL_TABLE_BYTES:
         return frame.hint("rebalance", *file_key)
     return frame.repartition(spark.sparkContext.defaultParallelism, *file_key)
