@@ -5,12 +5,16 @@ last return the columns that they were given. Nulls, empty texts, repeated rows
 treated as the operators in `shelfcast.llm` state.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, minhash_dedup, mixing, pii, quality_classifier
 from shelfcast.llm.columns import or_empty, words
 from shelfcast.llm.queries import load, standard_mix
+from shelfcast.session import session_builder
 from shelfcast.sources.staging import stage
 
 
@@ -63,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write the token ids as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args(argv)
+    spark = session_builder("corpus_pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
