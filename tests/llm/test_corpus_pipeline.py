@@ -37,5 +37,6 @@ def test_from_odd_documents_to_tokens(spark, tmp_path, monkeypatch):
     assert columns == [columns[0]] * 5
 
 
-def test_empty_tables(spark, tmp_path):
-    assert rows_of(corpus_pipeline.run(spark, write(tmp_path))) == []
+def test_the_command_on_empty_tables(spark, tmp_path):
+    corpus_pipeline.main([write(tmp_path), f"{tmp_path}/tokens"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tokens")) == []

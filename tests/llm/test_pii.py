@@ -8,6 +8,7 @@ from shelfcast.llm import pii, pii_scanner, queries
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, records, write
 
+# A made-up credential in a real format.
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 
 
