@@ -1,30 +1,51 @@
 """Near-duplicate embeddings: the components of the links that NN-descent finds."""
 
 import math
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.neighbour_graph import Descent, find_links
-from shelfcast.sources.staging import stage
+from shelfcast.llm.neighbour_graph import Descent, descend
+from shelfcast.llm.vector_crowds import count_links
+from shelfcast.llm.vectors import by_block, unit_vectors
+from shelfcast.models.arrow import Batches
+from shelfcast.sources.staging import stage, stage_measured
+
+_POINTS_AT_ONCE = 512
+
+
+@dataclass(frozen=True)
+class Audit:
+    """Recall is measured on a sample of at most `probes` points, each against all points.
+
+    While it is below `recall` the search goes on with fresh trees, for up to `passes` passes.
+    """
+
+    probes: int = 2000
+    recall: float = 0.99
+    passes: int = 4
 
 
 class VectorGroups(NamedTuple):
-    """The groups, and the share of links that an audit by brute force found to be in them."""
+    """The groups, and the recall of their links that the last audit measured."""
 
     vectors: DataFrame
     recall: float
 
 
-def find_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) -> VectorGroups:
+def find_duplicate_vectors(
+    embeddings: DataFrame, settings: Descent = Descent(), audit: Audit = Audit()
+) -> VectorGroups:
     """One row per row of (vec_id, embedding, label): vec_id, n_links, component_id and kept.
 
-    Vectors of the same label and length are linked if their cosine, in double precision, reaches the
-    threshold. `n_links` counts a vector's links, `component_id` is the smallest `vec_id` that they
-    lead to, and a vector is `kept` if that is its own. Equal vectors are searched as one point,
-    however many there are. Links between different vectors are each measured, as they are counted.
+    Vectors of the same label and length are linked if their cosine, in double precision, reaches
+    the threshold. `n_links` counts a vector's links, `component_id` is the smallest `vec_id` that
+    they lead to, and a vector is `kept` if that is its own. Equal vectors are searched as one
+    point, and a crowd of near copies has its links counted without listing them.
 
     A vector that is null, zero, or has a null label or a null or non-finite component links with
     nothing. Repeated rows are separate vectors, linked with each other. A null id names a component
@@ -33,36 +54,91 @@ def find_duplicate_vectors(embeddings: DataFrame, settings: Descent = Descent())
     vector = F.col("embedding")
     squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     block = F.concat(F.size(vector).cast("string"), F.lit(":"), F.col("label").cast("string"))
+    digest = {half: F.xxhash64(F.lit(half), "block", "vector") for half in ("high", "low")}
     rows = embeddings.select(
         "vec_id",
         F.when((squares > 0) & (squares < math.inf), block).alias("block"),
         vector.alias("vector"),
     )
-    usable = rows.filter(F.col("block").isNotNull())
-    points = usable.groupBy("block", "vector").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    points = (
+        rows.filter(F.col("block").isNotNull())
+        .withColumns(digest)
+        .groupBy(*digest, "block", "vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     points = stage(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
-    links, recall = find_links(points, settings)
-    grouped = usable.join(_described(points, links), ["block", "vector"])
-    alone = rows.filter(F.col("block").isNull()).select("vec_id", F.lit(0), "vec_id")
-    vectors = grouped.select("vec_id", "n_links", "component_id").union(alone)
-    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-    return VectorGroups(vectors.withColumn("kept", kept), recall)
+    graph = None
+    for attempt in range(audit.passes):
+        graph = descend(points, replace(settings, seed=settings.seed + attempt), graph)
+        linked = _linked_points(points, graph, settings)
+        recall = measure_recall(points, linked, settings.threshold, audit.probes)
+        if recall >= audit.recall:
+            break
 
+    grouped = points.join(linked, "node", "left").select(
+        *digest,
+        (F.col("copies") - 1 + F.zeroifnull("degree")).alias("n_links"),
+        F.coalesce("name", "first_id").alias("name"),
+    )
+    component = F.coalesce("name", "vec_id")
+    vectors = rows.withColumns(digest).join(grouped.filter("n_links > 0"), [*digest], "left")
+    vectors = vectors.select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+    return VectorGroups(vectors, recall)
 
-def _described(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Each point's block and vector, with the `n_links` and `component_id` of its copies."""
-    copies = points.select(F.col("node").alias("other"), "copies")
-    degrees = links.join(copies, "other").groupBy("node").agg(F.sum("copies").alias("degree"))
+
+def measure_recall(points: DataFrame, found: DataFrame, threshold: float, probes: int) -> float:
+    """The mean share of a probe's true links that its `degree` in `found` covers.
+
+    Every task compares its points with the probes by brute force. If none has a link, recall is 1.
+    """
+    points, draw = points.select("node", "block", "vector", "copies"), F.xxhash64("vector")
+    one_in = max(1, points.count() // (2 * probes))
+    sample = points.filter(draw % one_in == 0).orderBy(draw).limit(probes).toArrow()
+    asked = {
+        part["block"][0].as_py(): (part["node"].to_numpy(), unit_vectors(part))
+        for part in by_block(sample.sort_by("block").combine_chunks().to_batches(), probes)
+    }
+    shared = points.sparkSession.sparkContext.broadcast(asked)
+
+    def count(batches: Batches) -> Batches:
+        for part in by_block((batch.sort_by("block") for batch in batches), _POINTS_AT_ONCE):
+            if (block := part["block"][0].as_py()) in shared.value:
+                nodes, units = shared.value[block]
+                near = units @ unit_vectors(part).T >= threshold
+                near &= nodes[:, None] != part["node"].to_numpy()
+                links = near @ part["copies"].to_numpy()
+                yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
+
+    truth = points.mapInArrow(count, "node long, links long").groupBy("node").sum("links")
+    audited = truth.toDF("node", "links").join(found, "node", "left")
+    share = F.least(F.zeroifnull("degree") / F.col("links"), F.lit(1.0))
+    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+
+
+def _linked_points(points: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
+    """Each linked `node` with the `name` of its component, and as `degree` its partners' copies."""
+    links = graph.filter(settings.is_link)
     roots = connected_components(links.filter("node > other").select("node", "other"))
-    members = stage(points.select("node", "first_id").join(roots, "node"), "members")
-    names = stage(members.groupBy("root").agg(F.min("first_id").alias("name")), "names")
-    linked = members.join(names, "root").join(degrees, "node").select("node", "name", "degree")
-    return points.join(linked, "node", "left").select(
-        "block",
-        "vector",
-        (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"),
-        F.coalesce("name", "first_id").alias("component_id"),
+    listed = (
+        links.join(points.select(F.col("node").alias("other"), "copies"), "other")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("listed"), F.bool_or("crowded").alias("crowded"))
+    )
+    members = listed.join(roots, "node").join(points.select("node", "first_id"), "node")
+    members, seen = stage_measured(members, "members", crowded=F.count_if("crowded"))
+    components = members.groupBy("root").agg(
+        F.min("first_id").alias("name"), F.bool_or("crowded").alias("has_crowd")
     )
+    members, degree = members.join(stage(components, "components"), "root"), F.col("listed")
+    if seen["crowded"]:
+        crowds = members.filter("has_crowd").join(points, "node")
+        crowds = stage(crowds.select("node", "root", "copies", "vector"), "crowd_members")
+        members = members.join(count_links(crowds, settings.threshold), "node", "left")
+        degree = F.coalesce("degree", degree)
+    return stage(members.select("node", "name", degree.alias("degree")), "linked")

@@ -2,11 +2,10 @@
 
 The input is a table of points: `node`, `block` and `vector`, where only points of one block are
 compared. The graph has a row (node, other, cosine) per entry of a node's list of neighbours. An
-entry that reaches the threshold is a *link*.
+entry that reaches the threshold is a *link*, and is in the lists of both its ends.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.models.arrow import Batches, key_runs, to_lists, to_matrix
+from shelfcast.llm.vectors import by_block, paired_cosines, unit_vectors
+from shelfcast.models.arrow import Batches, key_runs, to_lists
 from shelfcast.sources.staging import stage, stage_measured
 
 _EDGES = "node long, other long, cosine double"
-_SIGNATURE_BITS = 40
+_TREE_DEPTH = 40
 _LEAST_TREES = 4
 
 
@@ -26,22 +26,21 @@ _LEAST_TREES = 4
 class Descent:
     """The settings of the search.
 
-    A list starts with room for `neighbours` entries, and doubles while links fill it. Each round, a
-    node trades lists with `consulted` of its neighbours. The first entries come from random
-    projection trees, in whose leaf order a point is compared with `window` points on either side;
-    there are enough trees to miss a lone pair at the threshold with the chance `miss`. Recall is
-    then measured on at most `probes` points, and while it is below `recall` the search goes on with
-    fresh trees, for up to `passes` passes.
+    A list starts with room for `neighbours` entries, and doubles whenever links fill it, so no link
+    is ever dropped. Each round, a node trades lists with `consulted` of its neighbours. One that
+    has `crowded` links stops trading and is marked, for its links to be counted instead of listed.
+
+    The first entries come from random projection trees, in whose leaf order a point is compared
+    with `window` points on either side. There are enough trees to miss a lone pair at the threshold
+    with no more than the chance `miss`.
     """
 
     threshold: float = 0.93
     neighbours: int = 8
     consulted: int = 4
+    crowded: int = 64
     window: int = 512
     miss: float = 0.001
-    probes: int = 2000
-    recall: float = 0.99
-    passes: int = 4
     seed: int = 0
 
     @property
@@ -49,6 +48,11 @@ class Descent:
         """The least cosine worth listing. Beyond twice the threshold's angle, no link is shared."""
         return math.cos(min(math.pi, 2 * math.acos(self.threshold)))
 
+    @property
+    def is_link(self) -> Column:
+        """Whether an entry of the graph is a link."""
+        return F.col("cosine") >= self.threshold
+
     def trees(self, points: int) -> int:
         """How many trees a block of so many points needs."""
         depth = math.log2(max(2, points / self.window))
@@ -56,58 +60,18 @@ class Descent:
         return max(_LEAST_TREES, math.ceil(math.log(self.miss) / math.log1p(-together)))
 
 
-def find_links(points: DataFrame, settings: Descent) -> tuple[DataFrame, float]:
-    """The links found, in both directions, and their audited recall."""
-    largest = points.groupBy("block").count().agg(F.max("count")).first()[0] or 0
-    graph = None
-    for attempt in range(settings.passes):
-        seeds = _seed_edges(points, settings, settings.trees(largest), attempt)
-        graph = _descend(points, graph, seeds, settings)
-        links = graph.filter(F.col("cosine") >= settings.threshold).select("node", "other", "cosine")
-        recall = audit_recall(points, links, settings)
-        if recall >= settings.recall:
-            break
-    return links, recall
-
-
-def audit_recall(points: DataFrame, links: DataFrame, settings: Descent) -> float:
-    """The mean share of a point's true links that were found, over a bounded sample of probes.
+def descend(points: DataFrame, settings: Descent, graph: DataFrame | None = None) -> DataFrame:
+    """Seed a graph, or add seeds to one, and try neighbours' neighbours until no link is new.
 
-    Every task compares its points with the probes by brute force. If no probe has a link, that is 1.
+    The result also tells on each entry whether its node is `crowded`.
     """
-    draw = F.xxhash64("vector", F.lit(settings.seed))
-    one_in = max(1, points.count() // (2 * settings.probes))
-    sample = points.filter(draw % one_in == 0).orderBy(draw).limit(settings.probes)
-    sample = sample.select("node", "block", "vector").toArrow().sort_by("block")
-    probes = {block: (nodes, units) for block, nodes, units in _blocks(sample.to_batches())}
-    shared = points.sparkSession.sparkContext.broadcast(probes)
-
-    def count_links(batches: Batches) -> Batches:
-        for batch in batches:
-            for block, nodes, units in _blocks([batch.sort_by("block")], settings.window):
-                if block in shared.value:
-                    asked, asked_units = shared.value[block]
-                    near = (asked_units @ units.T >= settings.threshold) & (asked[:, None] != nodes)
-                    counts = near.sum(axis=1)
-                    yield pa.record_batch({"node": asked[counts > 0], "links": counts[counts > 0]})
-
-    counted = points.select("node", "block", "vector").mapInArrow(count_links, "node long, links long")
-    truth = counted.groupBy("node").agg(F.sum("links").alias("links"))
-    share = F.least(F.coalesce("count", F.lit(0)) / F.col("links"), F.lit(1.0))
-    audited = truth.join(links.groupBy("node").count(), "node", "left")
-    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-
-
-def _descend(
-    points: DataFrame, graph: DataFrame | None, offers: DataFrame, settings: Descent
-) -> DataFrame:
-    """Merge the offered edges, then those to neighbours' neighbours, until no link is new."""
+    offers = _seed_edges(points.select("node", "block", "vector"), settings)
     if graph is not None:
         offers = _unknown(offers, graph)
+    news = F.count_if(F.col("fresh") & settings.is_link & ~F.col("crowded"))
     while True:
-        new_links = F.count_if(F.col("fresh") & (F.col("cosine") >= settings.threshold))
-        graph, seen = stage_measured(_merged(graph, offers, settings), "graph", new_links=new_links)
-        if not seen["new_links"]:
+        graph, seen = stage_measured(_merged(graph, offers, settings), "graph", news=news)
+        if not seen["news"]:
             return graph
         offers = _measured(_unknown(_neighbours_of_neighbours(graph), graph), points, settings)
 
@@ -118,7 +82,7 @@ def _merged(graph: DataFrame | None, offers: DataFrame, settings: Descent) -> Da
     if graph is not None:
         entries = entries.union(graph.select("node", "other", "cosine", F.lit(False)))
     whole_list = Window.partitionBy("node")
-    links = F.count_if(F.col("cosine") >= settings.threshold).over(whole_list)
+    links = F.count_if(settings.is_link).over(whole_list)
     doublings = F.greatest(F.ceil(F.log2((links + 1) / settings.neighbours)), F.lit(0))
     rank = F.row_number().over(whole_list.orderBy(F.desc("cosine"), "other"))
     kept = entries.withColumns({"fits": rank <= settings.neighbours * 2**doublings, "links": links})
@@ -127,13 +91,15 @@ def _merged(graph: DataFrame | None, offers: DataFrame, settings: Descent) -> Da
         *entries.columns,
         F.bool_or("fresh").over(whole_list).alias("changed"),
         (lot <= settings.consulted).alias("consulted"),
+        (F.col("links") >= settings.crowded).alias("crowded"),
     )
 
 
 def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
     """The pairs that come up when consulted neighbours show each other their changed lists."""
-    visits = graph.filter("consulted").select(_both_ways("node", "other")).toDF("node", "via")
-    lists = graph.filter("changed").select(F.col("node").alias("via"), "other")
+    trading = graph.filter(~F.col("crowded"))
+    visits = trading.filter("consulted").select(_both_ways("node", "other")).toDF("node", "via")
+    lists = trading.filter("changed").select(F.col("node").alias("via"), "other")
     return _in_order(visits.join(lists, "via").drop("via").filter("node != other")).distinct()
 
 
@@ -146,11 +112,7 @@ def _measured(pairs: DataFrame, points: DataFrame, settings: Descent) -> DataFra
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            left, right = (np.asarray(batch[side].flatten(), np.float64) for side in ("a", "b"))
-            offsets = batch["a"].offsets.to_numpy()
-            starts = offsets[:-1] - offsets[0]
-            dot, aa, bb = (np.add.reduceat(x, starts) for x in (left * right, left**2, right**2))
-            cosine = dot / (np.sqrt(aa) * np.sqrt(bb))
+            cosine = paired_cosines(batch["a"], batch["b"])
             edges = batch.select(["node", "other"]).append_column("cosine", pa.array(cosine))
             yield edges.filter(pa.array(cosine >= settings.floor))
 
@@ -159,47 +121,46 @@ def _measured(pairs: DataFrame, points: DataFrame, settings: Descent) -> DataFra
     return both.mapInArrow(measure, _EDGES)
 
 
-def _seed_edges(points: DataFrame, settings: Descent, trees: int, attempt: int) -> DataFrame:
-    """The first edges. Sorting by the path down a tree splits crowded leaves like any other rows."""
+def _seed_edges(points: DataFrame, settings: Descent) -> DataFrame:
+    """The first edges. Sorting by the path down a tree splits full leaves like any other rows."""
+    trees = settings.trees(points.groupBy("block").count().agg(F.max("count")).first()[0] or 0)
 
-    def sign(batches: Batches) -> Batches:
+    def find_paths(batches: Batches) -> Batches:
         planes = {}
-        for batch in batches:
-            batch = batch.sort_by("block")
-            paths = []
-            for _, _, units in _blocks([batch], settings.window):
-                if (length := units.shape[1]) not in planes:
-                    random = np.random.default_rng([settings.seed, attempt])
-                    planes[length] = random.normal(size=(length, trees * _SIGNATURE_BITS))
-                sides = (units @ planes[length] > 0).reshape(len(units), trees, _SIGNATURE_BITS)
-                paths.append(sides @ 2 ** np.arange(_SIGNATURE_BITS))
-            yield batch.append_column("paths", to_lists(np.concatenate(paths)))
+        for part in by_block((batch.sort_by("block") for batch in batches), settings.window):
+            units = unit_vectors(part)
+            if (length := units.shape[1]) not in planes:
+                random = np.random.default_rng(settings.seed)
+                planes[length] = random.normal(size=(length, trees * _TREE_DEPTH))
+            sides = (units @ planes[length] > 0).reshape(len(units), trees, _TREE_DEPTH)
+            yield part.append_column("paths", to_lists(sides @ 2 ** np.arange(_TREE_DEPTH)))
 
     def compare(batches: Batches) -> Batches:
         for run in key_runs(batches, ["tree", "block"]):
             earlier = []
-            for _, nodes, units in _blocks(run, settings.window):
-                around = map(np.concatenate, zip((nodes, units), *earlier))
-                yield _first_neighbours(nodes, units, *around, settings)
-                earlier = [(nodes, units)]
-
-    points = points.select("node", "block", "vector")
-    signed = points.mapInArrow(sign, f"{points.schema.toDDL()}, paths array<long>")
-    leaves = stage(signed, "paths").select(*points.columns, F.posexplode("paths").alias("tree", "path"))
+            for part in by_block(run, settings.window):
+                around = pa.concat_batches([part, *earlier])
+                yield _first_neighbours(part, around, settings)
+                earlier = [around.slice(0, settings.window)]
+
+    placed = points.mapInArrow(find_paths, f"{points.schema.toDDL()}, paths array<long>")
+    path = F.posexplode("paths").alias("tree", "path")
+    leaves = stage(placed, "paths").select(*points.columns, path)
     in_leaf_order = leaves.orderBy("tree", "block", "path", F.xxhash64("node", "tree"))
     edges = _in_order(in_leaf_order.mapInArrow(compare, _EDGES))
     return edges.groupBy("node", "other").agg(F.min("cosine").alias("cosine"))
 
 
 def _first_neighbours(
-    nodes: np.ndarray, units: np.ndarray, others: np.ndarray, other_units: np.ndarray, settings: Descent
+    points: pa.RecordBatch, around: pa.RecordBatch, settings: Descent
 ) -> pa.RecordBatch:
-    """For each node, a list's worth of its links among the `others`, and of its nearest misses.
+    """For each point, a list's worth of its links among those `around`, and of its nearest misses.
 
     The links are spread from the nearest to the farthest. The nearest alone would all lie in one
     tight cluster, which the descent could then never leave.
     """
-    cosines, most = units @ other_units.T, settings.neighbours
+    nodes, others = points["node"].to_numpy(), around["node"].to_numpy()
+    cosines, most = unit_vectors(points) @ unit_vectors(around).T, settings.neighbours
     listed = (cosines >= settings.floor) & (nodes[:, None] != others)
     rows, columns = [], []
     for row in np.flatnonzero(listed.any(axis=1)):
@@ -213,19 +174,9 @@ def _first_neighbours(
     return pa.record_batch(edges)
 
 
-def _blocks(batches: Batches, most: int | None = None) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Points sorted by block, as (block, nodes, unit vectors) of at `most` so many at a time."""
-    for run in key_runs(iter(batches), ["block"]):
-        for piece in run if most else [pa.concat_batches(list(run))]:
-            for start in range(0, len(piece), most or len(piece)):
-                part = piece.slice(start, most)
-                vectors = to_matrix(part["vector"])
-                units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                yield part["block"][0].as_py(), part["node"].to_numpy(), units
-
-
 def _in_order(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({"node": F.least("node", "other"), "other": F.greatest("node", "other")})
+    ends = "node", "other"
+    return pairs.withColumns({"node": F.least(*ends), "other": F.greatest(*ends)})
 
 
 def _both_ways(a: str, b: str) -> Column:
