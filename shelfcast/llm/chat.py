@@ -21,6 +21,8 @@ from shelfcast.llm.columns import let, or_empty
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 _KINDS = (MESSAGE, DELTA, EDIT, REGENERATE, DELETE)
 
+TURNS_PER_PART = 256
+
 
 @dataclass(frozen=True)
 class Template:
@@ -81,15 +83,25 @@ class Template:
         return F.concat_ws("", F.transform(loss_spans, covered))
 
 
-def log_of_turns(turns: DataFrame) -> DataFrame:
-    """A log with one finished message for each row (conv_id, turn, role, text) of a plain table.
+def in_parts(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Partition a log by conversation, in the one shuffle that all later steps share.
+
+    Each conversation is divided into a `part` per so many turn numbers, so that even an endless one
+    spreads over tasks. A column of that name is replaced.
+    """
+    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
+    return log.withColumn("part", part).repartition("conv_id", "part")
+
+
+def log_of_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """A log `in_parts` with one finished message for each row (conv_id, turn, role, text).
 
     Rows that share a turn, repeated ones too, all stay, ordered by role and text.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy(or_empty("role"), or_empty("text"))
-    return turns.select(
-        "conv_id",
-        "turn",
+    place = "conv_id", "part", "turn"
+    same_turn = Window.partitionBy(*place).orderBy(or_empty("role"), or_empty("text"))
+    return in_parts(turns, turns_per_part).select(
+        *place,
         F.row_number().over(same_turn).alias("variant"),
         F.lit(0).alias("seq"),
         F.lit(MESSAGE).alias("kind"),
@@ -98,32 +110,24 @@ def log_of_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def final_messages(log: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """Replay a log into its messages: (conv_id, part, turn, variant, role, text).
+def final_messages(log: DataFrame) -> DataFrame:
+    """Replay a log `in_parts` into its messages: (conv_id, part, turn, variant, role, text).
 
     A delta appends to its message. A message, an edit or a regeneration starts it anew with its own
-    text, and a deletion removes it until one of those follows. The last stated role holds. A
-    conversation is divided into parts of `turns_per_part` turn numbers, so that even an endless one
-    spreads over tasks.
+    text, and a deletion removes it until one of those follows. The last stated role holds.
 
     An event delivered twice counts once, and one of null or unknown kind not at all. Among events
     with the same `seq`, deltas come last, and then kind, role and text decide. A null text or role
     is empty. A null `turn`, `variant` or `seq` comes first, and null is a `conv_id` like any other.
     Other columns are ignored. An empty log gives no messages.
     """
-    kind = F.col("kind")
+    kind, message = F.col("kind"), ("conv_id", "part", "turn", "variant")
     event = F.struct(
         "seq", (kind == DELTA).alias("appends"), "kind", "role", or_empty("text").alias("text")
     )
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
-    histories = (
-        log.filter(kind.isin(*_KINDS))
-        .select("conv_id", part.alias("part"), "turn", "variant", event.alias("event"))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "variant")
-        .agg(F.sort_array(F.collect_set("event")).alias("events"))
-    )
-    return histories.select("conv_id", "part", "turn", "variant", F.inline(_fold(F.col("events"))))
+    events = F.sort_array(F.collect_set(event)).alias("events")
+    histories = log.filter(kind.isin(*_KINDS)).groupBy(*message).agg(events)
+    return histories.select(*message, F.inline(_fold(F.col("events"))))
 
 
 def render(messages: DataFrame, template: Template = Template()) -> DataFrame:

@@ -34,7 +34,7 @@ def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
         (4, 1, "delta", None, "deltas"),
     ]
     log = spark.createDataFrame([(1, turn, 0, *rest) for turn, *rest in reversed(events)], LOG)
-    messages = chat.final_messages(log)
+    messages = chat.final_messages(chat.in_parts(log))
     expected = [(0, "user", "hello"), (1, "assistant", "Hi there")]
     expected += [(3, "", "ab"), (4, "tool", "only deltas")]
     assert_same_rows(messages.select("turn", "role", "text"), expected)
@@ -70,8 +70,9 @@ def test_every_conversation_reads_back_also_when_cut_into_parts(spark):
         spoken_digest, trained_digest = (sha256(x.encode()).hexdigest() for x in (spoken, trained))
         return conv_id, len(own), spoken_digest, len(trained), trained_digest
 
-    log = chat.log_of_turns(frame(spark, "conversations", turns))
-    rendered = chat.render(chat.final_messages(log, turns_per_part=8))
+    log = chat.log_of_turns(frame(spark, "conversations", turns), turns_per_part=8)
+    rendered = chat.render(chat.final_messages(log))
+    assert plan_of(rendered).count("Exchange") == 1
     expected = [digests(conv_id) for conv_id in {row[0] for row in turns}]
     assert_same_rows(chat.read_back_digests(rendered).drop("formatted_chars"), expected)
     assert rendered.filter("conv_id = 29").count() == 4
