@@ -6,11 +6,11 @@ The vocabulary is broadcast, and every task encodes its own rows; nothing is shu
 import heapq
 import json
 import os
+import re
 import struct
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -28,7 +28,7 @@ from shelfcast.llm.columns import or_empty, working_name
 
 _NO_MERGE = sys.maxsize
 _SHORT_WORD_BYTES = 128
-_CACHED_WORDS = 2**18
+_REMEMBERED_WORDS = 170_000
 _ROWS_AT_ONCE = 256
 
 
@@ -40,7 +40,7 @@ class Vocabulary(NamedTuple):
     ranks: dict[tuple[int, int], int]
     merged_ids: list[int]
     special_ids: dict[str, int]
-    word_pattern: str
+    word_pattern: re.Pattern
 
 
 def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
@@ -48,11 +48,11 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
     path = Path(folder or os.environ["TOKENIZER_DIR"], name)
     spec = json.loads(path.read_text(encoding="utf-8"))
     _check_supported(spec, path)
-    ids, byte_of = spec["model"]["vocab"], _byte_alphabet()
+    ids, pairs, byte_of = spec["model"]["vocab"], spec["model"]["merges"], _byte_alphabet()
     special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    tokens = {i: bytes(map(byte_of.get, text)) for text, i in ids.items() if text not in special_ids}
+    tokens = {i: bytes(map(byte_of.get, key)) for key, i in ids.items() if key not in special_ids}
     tokens |= {i: text.encode() for text, i in special_ids.items()}
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in pairs]
     return Vocabulary(
         tokens=[tokens.get(i, b"") for i in range(max(tokens) + 1)],
         byte_ids=[ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
@@ -125,34 +125,39 @@ def _convert(
     return numbered.mapInArrow(run, schema).toDF(*frame.columns[:-1], *added.names)
 
 
-class _Codec:
-    """One task's encoder and decoder. It remembers the ids of a bounded number of short words."""
+class _WordIds(dict):
+    """The packed ids of words, worked out when first asked for. Only so many are remembered."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        def word_ids(word: str) -> bytes:
-            parts = [vocabulary.byte_ids[byte] for byte in word.encode()]
-            merge = merge_short_word if len(parts) <= _SHORT_WORD_BYTES else merge_long_word
-            ids = merge(parts, vocabulary)
-            return struct.pack(f"<{len(ids)}I", *ids)
+        self._vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> bytes:
+        parts = [*map(self._vocabulary.byte_ids.__getitem__, word.encode())]
+        if len(parts) > _SHORT_WORD_BYTES:
+            return _packed(merge_long_word(parts, self._vocabulary))
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        ids = self[word] = _packed(merge_short_word(parts, self._vocabulary))
+        return ids
+
+
+class _Codec:
+    """One task's encoder and decoder."""
 
+    def __init__(self, vocabulary: Vocabulary) -> None:
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._special_ids = vocabulary.special_ids
-        self._words = regex.compile(vocabulary.word_pattern)
-        self._word_ids = word_ids
-        self._cached_ids = lru_cache(_CACHED_WORDS)(word_ids)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._vocabulary, self._word_ids = vocabulary, _WordIds(vocabulary)
         self._tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
 
     def encode(self, text: str) -> bytes:
-        encoded, fresh, cached = [], self._word_ids, self._cached_ids
+        encoded = []
         for i, stretch in enumerate(self._specials.split(text)):
             if i % 2:
-                encoded.append(struct.pack("<I", self._special_ids[stretch]))
+                encoded.append(_packed([self._vocabulary.special_ids[stretch]]))
             else:
-                encoded += [
-                    cached(word) if len(word) <= _SHORT_WORD_BYTES else fresh(word)
-                    for word in self._words.findall(stretch)
-                ]
+                words = self._vocabulary.word_pattern.findall(stretch)
+                encoded += map(self._word_ids.__getitem__, words)
         return b"".join(encoded)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -202,6 +207,10 @@ def merge_long_word(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     return [part for part in parts if part != gone]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in the file: visible ones for themselves."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
@@ -209,24 +218,35 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _word_pattern() -> str:
-    """The byte-level split into words.
+def _word_pattern() -> re.Pattern:
+    """The byte-level split into words, with its classes spelled out for `re`, the faster engine.
 
     `regex` may know a later Unicode than `tokenizers`, to which the newest letters and digits are
-    still symbols. Those are found by asking it, so that both split every text alike.
+    still symbols. It is asked about those, so that both split every text alike.
     """
-    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    unknown = [
-        ord(character)
-        for character in regex.findall(r"[\p{L}\p{N}]", code_points)
-        if unicodedata.category(character) == "Cn" and len(split(f"!{character}")) == 1
-    ]
-    runs = np.split(unknown, np.flatnonzero(np.diff(unknown) > 1) + 1) if unknown else []
-    newest = "[!" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
-    letter, digit = rf"[a-zA-Zà-ö[\p{{L}}--{newest}]]", rf"[\p{{N}}--{newest}]"
-    symbol = rf"[[^\s\p{{L}}\p{{N}}]{newest}]"
-    return rf"(?V1)'(?:[stmd]|re|ve|ll)| ?{letter}+| ?{digit}+| ?{symbol}+|\s+(?!\S)|\s+"
+
+    def members(unicode_class: str) -> np.ndarray:
+        found = regex.findall(unicode_class, everything)
+        known = (c for c in found if unicodedata.category(c) != "Cn" or len(split(f"!{c}")) > 1)
+        return np.fromiter(map(ord, known), int)
+
+    def ranges(points: np.ndarray) -> str:
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    def run_of(points: np.ndarray) -> str:
+        """`re` tries ranges beyond U+FFFF one by one, so it is spared them wherever possible."""
+        common, rare = ranges(points[points <= 0xFFFF]), ranges(points[points > 0xFFFF])
+        return f"(?:[{common}]++|(?=[^\\0-\\uffff])[{rare}])++"
+
+    letters, digits, spaces = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    space, other = ranges(spaces), f"[^{ranges(spaces)}{ranges(letters)}{ranges(digits)}]"
+    return re.compile(
+        f"'(?:[stmd]|re|ve|ll)| ?{run_of(letters)}| ?{run_of(digits)}| ?{other}+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
 def _check_supported(spec: dict, path: Path) -> None:
