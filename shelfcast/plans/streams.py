@@ -12,8 +12,8 @@ from shelfcast.streaming.runner import replay_table
 
 def stream_ingest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction message, landed exactly once as accepted or rejected."""
-    messages = _replay(spark, data_dir, "sales_updates")
-    return corrections.ingest_messages(messages, fresh_path(spark, "messages")).table
+    messages, output = _replay(spark, data_dir, "sales_updates"), fresh_path(spark, "messages")
+    return corrections.ingest_messages(messages, output, partition_days=14).table
 
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,20 @@ from shelfcast.streaming.runner import run_batches
 _ID = "message_id"
 
 
-def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
+def ingest_messages(messages: DataFrame, output_path: str, partition_days: int = 1) -> Outcome:
     """Land each message once: complete ones at `output_path`, others in `<output_path>_rejected`.
 
     A message may be delivered again at any distance, so repeats are told from the landed ids and
     not from state that would have to be kept for ever. A repeat is an exact copy, so the tables are
-    partitioned by the day of receipt and a batch reads only its own days. Returns both tables, with
-    each message's `status` and the number of `days_late` that it came.
+    partitioned by the day of receipt and a batch reads only its own days. Where batches span
+    months, more `partition_days` avoid tiny files; the number must never change for a table.
+
+    Returns both tables, with each message's `status` and the number of `days_late` that it came.
     """
     spark, incomplete = messages.sparkSession, has_null(SHOP_ITEM.columns)
-    receipt_day = utc_date("received_at").cast("string")
+    received = utc_date("received_at")
+    into_partition = F.pmod(F.unix_date(received), F.lit(partition_days))
+    receipt_day = F.date_sub(received, into_partition).cast("string")
     accepted = AppendOnlyTable(spark, output_path, messages.schema, receipt_day)
     rejected = _rejected_table(messages, sibling(output_path, "rejected"), receipt_day)
 
@@ -37,7 +41,7 @@ def ingest_messages(messages: DataFrame, output_path: str) -> Outcome:
                 table.append(rows.join(landed, _ID, "left_anti"), batch_id)
 
     batches = run_batches(messages, sibling(output_path, "checkpoint"), land)
-    days_late = F.datediff(utc_date("received_at"), "sale_date").alias("days_late")
+    days_late = F.datediff(received, "sale_date").alias("days_late")
     columns = [_ID, *SHOP_ITEM.columns, "remark"]
     landed = [
         table.read().select(*columns, F.lit(status).alias("status"), days_late)
