@@ -12,7 +12,6 @@ from shelfcast.llm.columns import or_empty, working_name
 from shelfcast.llm.labels import labelled_sample, settled_labels
 from shelfcast.llm.lexicon_automaton import LexiconAutomaton
 from shelfcast.llm.udfs import per_row
-from shelfcast.operators.joins import lookup
 from shelfcast.sources.staging import stage
 
 # Words that report or discuss what was said, in English, French, German and Spanish.
