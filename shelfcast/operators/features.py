@@ -181,7 +181,8 @@ FILLS = {"one": fill_constant, "mean": fill_mean}
 def feature_profile(rows: SeriesRows, features: FeatureSet = STANDARD) -> DataFrame:
     """For each feature: how often it is undefined, its mean and its correlation with the target."""
     labelled = with_features(rows, features).to_frame().where(F.isnotnull("target"))
-    vectors = labelled.select(unfilled_vector(features).alias("raw"), F.col("target").cast("double"))
+    raw = unfilled_vector(features).alias("raw")
+    vectors = labelled.select(raw, F.col("target").cast("double"))
     # Coalescing ends the wide generated method, so that the narrow loop below gets its own.
     long = vectors.coalesce(2 * rows.partitions).select(
         F.posexplode_outer("raw").alias("place", "raw"), "target"
