@@ -70,12 +70,17 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> DataFrame:
 
 
 def _fences(rows: DataFrame, key: Column, tie: Column, count: int) -> list[int]:
-    """Keys that cut the table into ranges of about equal rows. They only spread the work."""
+    """Keys that cut the table into ranges of about equal rows. They only spread the work.
+
+    Spark picks them from a sample of a few keys per range, which `_MOST_FENCES` bounds.
+    """
     per_range = max(range_rows(rows.sparkSession, count), count // _MOST_FENCES)
     one_in = max(1, per_range // _SAMPLES_PER_RANGE)
-    sample = rows.filter(key.isNotNull() & (F.pmod(tie, F.lit(one_in)) == 0)).select(key, tie)
-    keys = sorted(sample.distinct().toArrow()[0].to_pylist())
-    return sorted({0, *keys[:: per_range // one_in]})
+    drawn = rows.filter(key.isNotNull() & (F.pmod(tie, F.lit(one_in)) == 0))
+    sample = drawn.select(key.alias("key"), tie.alias("tie")).distinct()
+    step = per_range // one_in
+    fences = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: i % step == 0)
+    return sorted({0, *sample.agg(fences).first()[0]})
 
 
 def _range_of(key: Column, tie: Column, fences: list[int]) -> Column:
