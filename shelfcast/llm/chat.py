@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import let, or_empty
+from shelfcast.operators.joins import lookup
+from shelfcast.sources.staging import stage
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 _KINDS = (MESSAGE, DELTA, EDIT, REGENERATE, DELETE)
@@ -165,8 +167,8 @@ def read_back_digests(rendered: DataFrame, template: Template = Template()) -> D
     """Parse `render`'s output again, and sum up each conversation for comparison with its source.
 
     `turns_sha256` covers the role and the text of each turn, both followed by a line feed, and
-    `loss_sha256` the text under the mask. The parts are parsed where they lie, but SHA-256 cannot
-    be merged from pieces, so this audit does hold each conversation in one row.
+    `loss_sha256` the text under the mask. A conversation of one part is digested where it lies.
+    SHA-256 cannot be merged from pieces, so this audit does gather a longer one in one row.
     """
     formatted = F.col("formatted")
     parts = rendered.select(
@@ -177,16 +179,20 @@ def read_back_digests(rendered: DataFrame, template: Template = Template()) -> D
         F.length(formatted).alias("chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    divided = rendered.filter("part > 0").select("conv_id", F.lit(True).alias("divided")).distinct()
+    parts = lookup(parts, stage(divided, "divided_conversations"), ["conv_id"])
+    is_whole = F.col("divided").isNull() & F.col("conv_id").isNotNull()
 
-    def joined(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.concat_ws("", in_order["text"])
+    def digest(text: Column) -> Column:
+        pieces = F.collect_list(F.when(~is_whole, F.struct("part", text.alias("text"))))
+        gathered = F.concat_ws("", F.sort_array(pieces)["text"])
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(gathered, 256))
 
     return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(joined(F.concat_ws("", lines)), 256).alias("turns_sha256"),
+        digest(F.concat_ws("", lines)).alias("turns_sha256"),
         F.sum(F.length("trained")).alias("loss_chars"),
-        F.sha2(joined(F.col("trained")), 256).alias("loss_sha256"),
+        digest(F.col("trained")).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
 
