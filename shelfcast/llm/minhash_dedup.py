@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.moments import quoted
 from shelfcast.llm.columns import or_empty, text_key, working_name
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.shingles import Similarity, confirmed_links, pairs_across_groups
@@ -104,22 +105,33 @@ def drop_near_duplicates(
 
     The groups and odd cases are those of `find_near_duplicates`; rows without words all stay. The
     row with the smallest id stays. If several have that id, their content decides for one.
+
+    The texts meet the verdicts once, and by id as well as by content, so copies make no hot key.
     """
-    key, group, rank = map(working_name, ("key", "group", "rank"))
-    groups = _groups(docs, _sketches(docs, similarity, minhash), similarity)
-    groups = groups.select(F.col("key").alias(key), F.struct("component_id", "leads").alias(group))
-    marked = lookup(docs.withColumn(key, text_key(or_empty("text"))), groups, [key])
-
-    leads = F.col(group)["leads"] & F.col(group)["component_id"].eqNullSafe(F.col("doc_id"))
-    by_content = Window.partitionBy(key).orderBy(rank)
-    leaders = (
-        marked.filter(leads)
-        .withColumn(rank, F.xxhash64(F.to_json(F.struct("*"))))
-        .withColumn(rank, F.row_number().over(by_content))
-        .filter(F.col(rank) == 1)
-        .drop(rank)
+    row, rank = working_name("row"), working_name("rank")
+    sketches = _sketches(docs, similarity, minhash)
+    stays = F.col("leads") & F.col("component_id").eqNullSafe(F.col("doc_id"))
+    surplus = (
+        sketches.join(_groups(docs, sketches, similarity), "key")
+        .groupBy(_row_key(F.col("key")).alias(row), stays.alias("stays"))
+        .count()
+        .filter(~F.col("stays") | (F.col("count") > 1))
     )
-    return marked.filter(F.col(group).isNull()).union(leaders).drop(key, group)
+    surplus, seen = stage_measured(surplus, "surplus", repeated=F.count_if("stays"))
+    keyed = docs.withColumn(row, _row_key(text_key(or_empty("text"))))
+    kept = lookup(keyed, surplus.select(row), [row], "anti")
+    if seen["repeated"]:
+        repeated = lookup(keyed, surplus.filter("stays").select(row), [row], "semi")
+        content = F.xxhash64(F.to_json(F.struct(*map(quoted, docs.columns))))
+        by_content = Window.partitionBy(row).orderBy(content)
+        ranked = repeated.withColumn(rank, F.row_number().over(by_content))
+        kept = kept.union(ranked.filter(F.col(rank) == 1).drop(rank))
+    return kept.drop(row)
+
+
+def _row_key(key: Column) -> Column:
+    """What only rows with the same text and the same `doc_id` share. It is never null."""
+    return F.concat(key, or_empty("doc_id").cast("binary"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
