@@ -221,7 +221,7 @@ def _placed(
     draw = F.xxhash64(F.lit(mix.seed), *shuffle_by)
     ranges = F.floor((draw / 2.0**64 + 0.5) * F.col(own["ranges"]))
     sums = {own["row"]: F.lit(1), own["offset"]: size}
-    placed = with_prefix_sums(joined, sums, [draw], ranges, [own["stream"]])
+    placed = with_prefix_sums(joined, sums, [draw], ranges, [own["stream"]], levels=2)
     place = F.struct(*(F.col(own[name]).alias(name) for name in own if name != "source"))
     return placed.withColumn(output, place).drop(*own.values())
 

@@ -12,6 +12,7 @@ from shelfcast.sources.staging import stage
 
 # Ranges are dealt to tasks by hash, so it takes several per task to even the tasks out.
 _RANGES_PER_TASK = 8
+_RANGES_PER_WIDER_RANGE = 32
 
 
 def range_rows(spark: SparkSession, rows: int) -> int:
@@ -26,12 +27,16 @@ def with_prefix_sums(
     order: Sequence[Column],
     ranges: Column,
     within: Sequence[str] = (),
+    levels: int = 1,
 ) -> DataFrame:
     """Add, under each name of `sums`, the total of its value over all earlier rows.
 
     `ranges` partitions the rows into consecutive stretches of the `order`: it must never fall as
     the order advances. Only the ranges' totals are summed in sequence; each range then sums its own
     rows. The totals restart for each value of the columns `within`, which must not be null.
+
+    With more `levels`, the ranges' totals are summed in the same way, by wider ranges, so that even
+    they spread over tasks when one value of `within` holds most of them.
     """
     range_name = working_name("range")
     keys = [*within, range_name]
@@ -44,9 +49,13 @@ def with_prefix_sums(
         return F.coalesce(total, F.lit(0))
 
     totals = rows.groupBy(keys).agg(*(F.sum(sums[name]).alias(carried[name]) for name in sums))
-    starts = totals.withColumns(
-        {name: before(F.col(name), within, [F.col(range_name)]) for name in carried.values()}
-    )
+    own, by_range = {name: F.col(name) for name in carried.values()}, [F.col(range_name)]
+    if levels > 1:
+        wider = F.floor(F.col(range_name) / _RANGES_PER_WIDER_RANGE)
+        totals = stage(totals, "range_totals")
+        starts = with_prefix_sums(totals, own, by_range, wider, within, levels - 1)
+    else:
+        starts = totals.withColumns({name: before(own[name], within, by_range) for name in own})
     placed = lookup(rows, stage(starts, "range_starts"), keys)
     return placed.withColumns(
         {name: F.col(carried[name]) + before(value, keys, order) for name, value in sums.items()}
