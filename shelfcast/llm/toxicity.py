@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,8 @@ _SCORED = "score double, matches array<struct<word string, term string, edits in
 
 _SUREST = 0.95
 _LEAST_EVIDENCE = 3
-_LEAST_COMPANIES = 4
+_LEAST_COMPANIES = 3
+_CREDIT_STEPS = 3
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 40
 
@@ -76,6 +77,7 @@ def learn_lexicon(
     A candidate is a word that several toxic texts hold, and hardly any clean one. Copies of one
     toxic text would make candidates of all its rare words. So a candidate is a term only if it is
     the strongest in some toxic text, or keeps the company of several different strongest ones.
+    The terms of a text then share the credit for it, so one that is never seen alone weighs less.
 
     `max_words` bounds the model: its candidates, and likewise its harmless words. Without toxic
     examples the lexicon is empty. Null and contradictory labels are left out.
@@ -129,14 +131,38 @@ def _terms(toxic_examples: DataFrame, counts: DataFrame, max_words: int) -> dict
         return sorted(precision.keys() & words, key=lambda word: (-precision[word], word))
 
     held = per_row(lambda: strongest_first, "array<string>", F.col("words"))
-    companies = (
-        toxic_examples.select(held.alias("held"))
-        .select(F.get("held", 0).alias("strongest"), F.explode("held").alias("word"))
-        .distinct()
-    )
+    held = stage(toxic_examples.select(held.alias("held")), "held_words")
+    companies = held.select(F.get("held", 0).alias("strongest"), F.explode("held").alias("word"))
     proven = (F.count("*") >= _LEAST_COMPANIES) | F.bool_or(F.col("word") == F.col("strongest"))
-    terms = companies.groupBy("word").agg(proven.alias("proven")).filter("proven")
-    return {row.word: min(precision[row.word], _SUREST) for row in terms.collect()}
+    terms = companies.distinct().groupBy("word").agg(proven.alias("proven")).filter("proven")
+    weights = {row.word: min(precision[row.word], _SUREST) for row in terms.collect()}
+    for _ in range(_CREDIT_STEPS):
+        weights = _with_shared_credit(held, weights, precision)
+    return weights
+
+
+def _with_shared_credit(
+    toxic_texts: DataFrame, weights: Mapping[str, float], precision: Mapping[str, float]
+) -> dict[str, float]:
+    """One step of expectation maximisation for the score, from the words `held` by toxic texts.
+
+    A term's credit for a text is the chance that it is abuse there, given that something is. A few
+    steps are enough: at convergence, rare terms would have lost all their weight to common ones.
+    """
+
+    def credits(words: list[str]) -> list[tuple[str, float]]:
+        chances = {word: weights[word] for word in words if word in weights}
+        toxic = _chance_of_any([Lexicon.background, *chances.values()])
+        return [(word, chance / toxic) for word, chance in chances.items()]
+
+    shared = per_row(lambda: credits, "array<struct<word string, credit double>>", F.col("held"))
+    credited = toxic_texts.select(shared.alias("credits")).select(F.inline("credits"))
+    means = credited.groupBy("word").agg(F.round(F.avg("credit"), 9))
+    return {word: min(credit * precision[word], _SUREST) for word, credit in means.collect()}
+
+
+def _chance_of_any(chances: Iterable[float]) -> float:
+    return 1 - math.prod(1 - chance for chance in chances)
 
 
 def _with_neighbourhoods(lexicon: Lexicon, counts: DataFrame, max_words: int) -> Lexicon:
@@ -171,8 +197,7 @@ class _Scorer:
         spellings = self._spellings(text)
         matches = list(self._weighed(text, spellings)) if spellings else []
         strongest = {term: weight for _, term, _, weight in sorted(matches, key=lambda m: m[3])}
-        chances = [self._lexicon.background, *strongest.values()]
-        return 1 - math.prod(1 - chance for chance in chances), matches
+        return _chance_of_any([self._lexicon.background, *strongest.values()]), matches
 
     def _spellings(self, text: str) -> dict[str, tuple[str, int]]:
         """The words of the text that match, with their terms and distances."""

@@ -65,12 +65,22 @@ def test_only_the_training_fold_teaches_and_copies_teach_little(spark, tmp_path)
     assert result.filter("score BETWEEN 0 AND 1").count() == len(docs)
 
 
+def test_a_word_that_only_accompanies_insults_does_not_convict_alone(spark):
+    insults = ["dimwit", "lunkhead", "numbskull", "blockhead", "clodpole"]
+    toxic = [f"{insults[n % 5]} {'frankly' if n < 16 else ''}" for n in range(150)]
+    texts = [*toxic, "frankly fine", "frankly good"]
+    docs = frame(spark, "documents", [document(*row) for row in enumerate(texts)])
+    labels = frame(spark, "labels", [(n, None, int(n < len(toxic))) for n in range(len(texts))])
+    terms = toxicity.learn_lexicon(docs, labels).terms
+    assert 0 < terms["frankly"] < 0.6 and all(terms[insult] > 0.9 for insult in insults)
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = dict(stored_rows(folder, "labels", "doc_id", "toxic"))
     scored = rows_of(queries.document_toxicity(spark, folder).filter("held_out"))
     toxic, flagged = np.array([(truth[row[0]], row[3]) for row in scored if row[0] in truth]).T
-    assert toxic @ flagged >= 0.85 * toxic.sum() and toxic @ flagged >= 0.85 * flagged.sum()
+    assert toxic @ flagged >= 0.85 * toxic.sum() and toxic @ flagged >= 0.95 * flagged.sum()
 
 
 def test_an_empty_table(spark, tmp_path):
