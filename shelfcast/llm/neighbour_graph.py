@@ -2,7 +2,8 @@
 
 The input is a table of points: `node`, `block` and `vector`, where only points of one block are
 compared. The graph has a row (node, other, cosine) per entry of a node's list of neighbours. An
-entry that reaches the threshold is a *link*, and is in the lists of both its ends.
+entry that reaches the threshold is a *link*, and is in the lists of both its ends. A cosine may be
+an estimate, but only where the true one is proven to lie on the same side of the threshold.
 """
 
 import math
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.vectors import by_block, paired_cosines, unit_vectors
-from shelfcast.models.arrow import Batches, key_runs, to_lists
+from shelfcast.llm.vectors import by_block, paired_cosines, rounded, rounding_angles, unit_vectors
+from shelfcast.models.arrow import Batches, key_runs, to_lists, with_keys
 from shelfcast.sources.staging import stage, stage_measured
 
 _EDGES = "node long, other long, cosine double"
@@ -65,7 +66,15 @@ def descend(points: DataFrame, settings: Descent, graph: DataFrame | None = None
 
     The result also tells on each entry whether its node is `crowded`.
     """
-    offers = _seed_edges(points.select("node", "block", "vector"), settings)
+    seeds = stage(_seed_edges(points.select("node", "block", "vector"), settings), "seeds")
+    ends = seeds.select(F.explode(F.array("node", "other")).alias("node"))
+    if graph is not None:
+        ends = ends.union(graph.select("node"))
+    # A point that is in no list can never be offered, so the rounds leave its vector alone.
+    points = stage(points.select("node", "vector").join(ends, "node", "semi"), "listed_points")
+    in_doubt = seeds.filter("in_doubt").select("node", "other")
+    offers = _measured(in_doubt, points, settings)
+    offers = offers.union(seeds.filter(~F.col("in_doubt")).drop("in_doubt"))
     if graph is not None:
         offers = _unknown(offers, graph)
     news = F.count_if(F.col("fresh") & settings.is_link & ~F.col("crowded"))
@@ -122,7 +131,11 @@ def _measured(pairs: DataFrame, points: DataFrame, settings: Descent) -> DataFra
 
 
 def _seed_edges(points: DataFrame, settings: Descent) -> DataFrame:
-    """The first edges. Sorting by the path down a tree splits full leaves like any other rows."""
+    """The first edges, with estimated cosines, and whether it is `in_doubt` if they are links.
+
+    A vector is shuffled once per tree, and therefore `rounded` to a byte per component. Sorting by
+    the path down a tree splits full leaves like any other rows.
+    """
     trees = settings.trees(points.groupBy("block").count().agg(F.max("count")).first()[0] or 0)
 
     def find_paths(batches: Batches) -> Batches:
@@ -133,7 +146,9 @@ def _seed_edges(points: DataFrame, settings: Descent) -> DataFrame:
                 random = np.random.default_rng(settings.seed)
                 planes[length] = random.normal(size=(length, trees * _TREE_DEPTH))
             sides = (units @ planes[length] > 0).reshape(len(units), trees, _TREE_DEPTH)
-            yield part.append_column("paths", to_lists(sides @ 2 ** np.arange(_TREE_DEPTH)))
+            paths = to_lists(sides @ 2 ** np.arange(_TREE_DEPTH))
+            columns = [part["node"], part["block"], to_lists(rounded(units)), paths]
+            yield pa.record_batch(columns, names=["node", "block", "vector", "paths"])
 
     def compare(batches: Batches) -> Batches:
         for run in key_runs(batches, ["tree", "block"]):
@@ -143,12 +158,15 @@ def _seed_edges(points: DataFrame, settings: Descent) -> DataFrame:
                 yield _first_neighbours(part, around, settings)
                 earlier = [around.slice(0, settings.window)]
 
-    placed = points.mapInArrow(find_paths, f"{points.schema.toDDL()}, paths array<long>")
+    schema = with_keys(points, ["node", "block"], "vector array<tinyint>, paths array<long>")
+    placed = points.mapInArrow(find_paths, schema)
     path = F.posexplode("paths").alias("tree", "path")
     leaves = stage(placed, "paths").select(*points.columns, path)
     in_leaf_order = leaves.orderBy("tree", "block", "path", F.xxhash64("node", "tree"))
-    edges = _in_order(in_leaf_order.mapInArrow(compare, _EDGES))
-    return edges.groupBy("node", "other").agg(F.min("cosine").alias("cosine"))
+    edges = _in_order(in_leaf_order.mapInArrow(compare, f"{_EDGES}, in_doubt boolean"))
+    return edges.groupBy("node", "other").agg(
+        F.min("cosine").alias("cosine"), F.bool_or("in_doubt").alias("in_doubt")
+    )
 
 
 def _first_neighbours(
@@ -161,7 +179,9 @@ def _first_neighbours(
     """
     nodes, others = points["node"].to_numpy(), around["node"].to_numpy()
     cosines, most = unit_vectors(points) @ unit_vectors(around).T, settings.neighbours
-    listed = (cosines >= settings.floor) & (nodes[:, None] != others)
+    turned, others_turned = rounding_angles(points), rounding_angles(around)
+    widest = np.minimum(math.acos(settings.floor) + turned + others_turned.max(), math.pi)
+    listed = (cosines >= np.cos(widest)[:, None]) & (nodes[:, None] != others)
     rows, columns = [], []
     for row in np.flatnonzero(listed.any(axis=1)):
         near = np.flatnonzero(listed[row])
@@ -171,6 +191,8 @@ def _first_neighbours(
         columns += [*near[spread], *near[links : links + most]]
         rows += [row] * (len(columns) - len(rows))
     edges = {"node": nodes[rows], "other": others[columns], "cosine": cosines[rows, columns]}
+    margin = np.abs(np.arccos(edges["cosine"].clip(-1, 1)) - math.acos(settings.threshold))
+    edges["in_doubt"] = margin <= turned[rows] + others_turned[columns]
     return pa.record_batch(edges)
 
 

@@ -14,6 +14,18 @@ def unit_vectors(points: pa.RecordBatch | pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def rounded(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in nearly the same directions, with one byte for each component."""
+    return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def rounding_angles(points: pa.RecordBatch) -> np.ndarray:
+    """For points with `rounded` vectors, the most that rounding can have turned each."""
+    vectors = to_matrix(points["vector"])
+    furthest = np.sqrt(vectors.shape[1]) / 2
+    return np.arcsin(np.minimum(furthest / np.linalg.norm(vectors, axis=1), 1))
+
+
 def by_block(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Points that are sorted by block, in slices of one block and at `most` so many rows."""
     for run in key_runs(iter(batches), ["block"]):

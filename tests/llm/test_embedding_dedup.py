@@ -3,12 +3,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import queries
 from shelfcast.llm.embedding_dedup import Audit, find_duplicate_vectors
 from shelfcast.llm.neighbour_graph import Descent
 from shelfcast.llm.vector_crowds import count_links
+from shelfcast.llm.vectors import paired_cosines, rounded, rounding_angles
+from shelfcast.models.arrow import to_lists
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import component_ids, frame, write
 
@@ -65,6 +68,24 @@ def test_pairs_chains_crowds_and_odd_rows(spark, tmp_path):
     assert_same_rows(result, [(*row, 1.0) for row in by_brute_force(rows)])
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 1000])
+def test_rounding_turns_no_vector_further_than_its_bound(length):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([random.normal(size=(500, length)), random.standard_cauchy((500, length))])
+    points = pa.record_batch({"vector": to_lists(rounded(vectors))})
+    cosines = paired_cosines(to_lists(vectors), points["vector"])
+    assert (cosines >= np.cos(rounding_angles(points))).all()
+
+
+def test_pairs_a_hair_from_the_threshold_are_judged_on_the_true_vectors(spark):
+    random = np.random.default_rng(0)
+    firsts = list(random.normal(size=(300, 64)))
+    cosines = 0.93 + random.choice([-1, 1], 300) * 10 ** random.uniform(-7, -1.5, 300)
+    rows = as_rows(firsts + [turned(random, *pair) for pair in zip(firsts, cosines)])
+    found = find_duplicate_vectors(frame(spark, "embeddings", rows))
+    assert_same_rows(found.vectors, by_brute_force(rows))
+
+
 def test_the_descent_completes_what_narrow_seeding_begins(spark):
     random = np.random.default_rng(0)
     centre = random.normal(size=32)
