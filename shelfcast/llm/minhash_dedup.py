@@ -41,20 +41,26 @@ class CirculantMinHash:
     seed: int = 0
 
     def signer(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The function from a non-empty set of 64-bit hashes to its signature.
+        """The function from a non-empty, sorted set of 64-bit hashes to its signature.
 
-        The first permutation scatters the set. Coordinate k is the minimum of the second one,
+        The first permutation scatters the set. Coordinate k takes the minimum of the second one,
         shifted circularly by k, so all coordinates of a member are one contiguous window of it.
+
+        The signature holds the member that attains each minimum. The minima of a large set are
+        small numbers, on which unrelated long texts would agree by chance in a large corpus.
         """
         length, random = self.bands * self.band_rows, np.random.default_rng(self.seed)
         scatter, circle = (random.permutation(2**self.bits).astype(np.int32) for _ in range(2))
         shifts = sliding_window_view(np.concatenate([circle, circle[: length - 1]]), length)
+        cell_of_slot, slot_of_value, shift = _inverse(scatter), _inverse(circle), np.arange(length)
 
         def sign(hashes: np.ndarray) -> np.ndarray:
-            slots = scatter[hashes >> np.uint64(64 - self.bits)]
+            cells = (hashes >> np.uint64(64 - self.bits)).astype(np.int32)
+            slots = scatter[cells]
             starts = range(0, len(slots), _SHINGLES_AT_ONCE)
             minima = [shifts[slots[at : at + _SHINGLES_AT_ONCE]].min(axis=0) for at in starts]
-            return np.minimum.reduce(minima)
+            winners = cell_of_slot[slot_of_value[np.minimum.reduce(minima)] - shift]
+            return hashes[cells.searchsorted(winners)]
 
         return sign
 
@@ -67,7 +73,7 @@ class CirculantMinHash:
             hashes = similarity.hashes(text)
             if not len(hashes):
                 return 0, []
-            return len(hashes), ((sign(hashes).reshape(shape) + 1) * weights).sum(axis=1)
+            return len(hashes), (sign(hashes).view(np.int64).reshape(shape) * weights).sum(axis=1)
 
         return sketch
 
@@ -129,6 +135,12 @@ def drop_near_duplicates(
     return kept.drop(row)
 
 
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
 def _row_key(key: Column) -> Column:
     """What only rows with the same text and the same `doc_id` share. It is never null."""
     return F.concat(key, or_empty("doc_id").cast("binary"))
