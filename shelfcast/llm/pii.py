@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import pii_scanner
 from shelfcast.llm.columns import or_empty, text_key, working_name
-from shelfcast.llm.pii_scanner import CARD_FORM, IDENTIFIER, KINDS
+from shelfcast.llm.pii_scanner import CARD_FORM, IDENTIFIER, KINDS, PHONE_FORM
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.staging import stage, stage_measured
@@ -100,7 +100,7 @@ def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
         (F.col("kind") != IDENTIFIER)
         | F.col("instance").isin(*settings.seed_entities)
         | F.col("instance").rlike(f"^(?:{'|'.join(settings.seed_formats)})$")
-        | F.exists("patterns", lambda pattern: pattern.isin(*fields, CARD_FORM))
+        | F.exists("patterns", lambda pattern: pattern.isin(*fields, CARD_FORM, PHONE_FORM))
     )
     seeds = mentions.filter(is_seed).select("instance", F.lit(1.0).alias("confidence")).distinct()
     trusted, before = stage_measured(seeds, "seeds", instances=F.count("*"))

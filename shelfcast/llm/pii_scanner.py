@@ -3,14 +3,14 @@
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import regex
 
 KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
-# The pattern of a card number that the search missed, because other digits stand next to it.
-CARD_FORM = "<card>"
+# The patterns of numbers that the search for their kind missed, because other digits adjoin them.
+CARD_FORM, PHONE_FORM = "<card>", "<phone>"
 
 # (*SKIP) gives up a whole run that cannot start a match. It changes no result, and keeps the search
 # linear on very long runs.
@@ -18,6 +18,11 @@ _EMAIL = regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-
 _IP = regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_PHONE_DIGITS = range(9, 16)
+
+# A number as cards print it, in groups of 4-4-4-4 or 4-6-5, at the start or end of a run of digits.
+_GROUPS = r"[3-6][0-9]{3}(?:(?: [0-9]{4}){3}| [0-9]{6} [0-9]{5})"
+_PRINTED_CARD = re.compile(rf"^{_GROUPS}\b|\b{_GROUPS}$")
 
 _TOKEN = re.compile(r"[A-Za-z0-9_]++(?:[-./+][A-Za-z0-9_]++)*+")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s\"']")
@@ -36,7 +41,7 @@ def known_spans(text: str) -> list[Span]:
         ("email", _EMAIL.finditer(text) if "@" in text else (), bool),
         ("ip", _IP.finditer(text), _is_address),
         ("card", _CARD.finditer(text), _is_card),
-        ("phone", _PHONE.finditer(text), lambda found: 9 <= len(_digits(found)) <= 15),
+        ("phone", _PHONE.finditer(text), _is_phone),
     )
     return [
         (kind, *match.span()) for kind, matches, ok in searches for match in matches if ok(match[0])
@@ -48,10 +53,30 @@ def mentions(text: str) -> list[tuple]:
     if not any(map(text.__contains__, "0123456789@")):
         return []
     known = known_spans(text)
+    known += _adjoined_numbers(text, set(known))
     spans = [*known, *_candidates(text, known)]
     return [(kind, a, b, text[a:b], _patterns(text, a, b)) for kind, a, b in spans]
 
 
+def _adjoined_numbers(text: str, known: set[Span]) -> Iterator[Span]:
+    """Card and phone numbers that run into another number, such as a date of expiry."""
+    for run in _CARD.finditer(text):
+        if ("card", *run.span()) not in known:
+            for card in _PRINTED_CARD.finditer(run[0]):
+                if _is_card(card[0]):
+                    yield IDENTIFIER, run.start() + card.start(), run.start() + card.end()
+    for run in _PHONE.finditer(text):
+        if ("phone", *run.span()) not in known and (length := _leading_phone(run[0])):
+            yield IDENTIFIER, run.start(), run.start() + length
+
+
+def _leading_phone(run: str) -> int:
+    """The length of the longest phone number that begins a run and ends at a space, or 0."""
+    ends = islice((at for at, sign in enumerate(run, 1) if sign.isdigit()), max(_PHONE_DIGITS))
+    heads = (run[:end] for end in ends if run.startswith(" ", end))
+    return max(map(len, filter(_is_phone, heads)), default=0)
+
+
 def _candidates(text: str, known: list[Span]) -> Iterator[Span]:
     """The longer tokens with a digit that lie within no known span."""
     known = sorted(known, key=lambda span: span[1])
@@ -83,6 +108,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
         patterns.append(f"<{value[:2]}{marks} {len(value)}>")
     elif _CARD.fullmatch(value) and _is_card(value):
         patterns.append(CARD_FORM)
+    elif _PHONE.fullmatch(value) and _is_phone(value):
+        patterns.append(PHONE_FORM)
     return patterns
 
 
@@ -95,6 +122,10 @@ def _is_address(found: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def _is_phone(found: str) -> bool:
+    return len(_digits(found)) in _PHONE_DIGITS
+
+
 def _is_card(found: str) -> bool:
     digits = [int(digit) for digit in reversed(_digits(found))]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])

@@ -97,5 +97,19 @@ def test_redaction_replaces_spans_and_nothing_else(spark, tight_limits):
     assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
+def test_numbers_are_redacted_even_where_other_digits_adjoin_them(spark):
+    cleaned = {
+        "4111 1111 1111 1111 12/29": "[IDENTIFIER] 12/29",
+        "03/2029 3782 822463 10005": "03/2029 [IDENTIFIER]",
+        "+1 (555) 555-0100 10.20.30.40": "[IDENTIFIER] [IP]",
+        "+44 20 7946 0000 2024-01-05": "[IDENTIFIER] 2024-01-05",
+    }
+    harmless = ["4111 1111 1111 1112 12/29", "+1 000 000 more", "+0.1234567890123456 7"]
+    harmless += [" ".join(map(str, range(1990, 2030)))]
+    docs = frame(spark, "documents", [document(*row) for row in enumerate([*cleaned, *harmless])])
+    expected = list(enumerate([*cleaned.values(), *harmless]))
+    assert_same_rows(pii.redact_pii(docs).select("doc_id", "text"), expected)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(queries.personal_data(spark, write(tmp_path))) == []
