@@ -8,7 +8,8 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _ROOT = 0
 _REMEMBERED_STATES = 100_000
 
-State = frozenset[tuple[int, int]]
+# A position is a trie node, the edits spent, and the letter that a begun swap still owes, if any.
+State = frozenset[tuple[int, int, str]]
 
 
 def allowed_edits(term: str) -> int:
@@ -19,12 +20,13 @@ def allowed_edits(term: str) -> int:
 class LexiconAutomaton:
     """The Levenshtein automaton of a word, intersected with the trie of a lexicon.
 
-    After some letters of the word, the product is in a set of (trie node, edits spent). That set
+    After some letters of the word, the product is in a set of positions in the trie. That set
     depends on those letters alone, so each step is worked out once and then serves all words that
     need it. Reading a word costs a look-up per letter, whatever the size of the lexicon.
 
-    An edit inserts, deletes or replaces a letter. The first letter must be right, as it nearly
-    always is in a misspelling. Look-alike digits and signs, and drawn-out letters, cost nothing.
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours. The first letter must be
+    right, as it nearly always is in a misspelling. Look-alike digits and signs, and drawn-out
+    letters, cost nothing.
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
@@ -37,7 +39,7 @@ class LexiconAutomaton:
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The nearest term in reach of a lower-case word, the first of equals, and its distance."""
-        state, last, run = frozenset({(_ROOT, 0)}), "", 0
+        state, last, run = frozenset({(_ROOT, 0, "")}), "", 0
         letters = word.translate(_LOOKALIKES)
         for at, letter in enumerate(letters):
             run = run + 1 if letter == last else 1
@@ -47,8 +49,8 @@ class LexiconAutomaton:
             state = following | state if drawn_out else following
             if not state:
                 return None
-        ends = [(edits, self._terms[node]) for node, edits in state if node in self._terms]
-        reached = [(edits, term) for edits, term in ends if edits <= allowed_edits(term)]
+        ends = [(edits, self._terms.get(node)) for node, edits, owed in state if not owed]
+        reached = [(edits, term) for edits, term in ends if term and edits <= allowed_edits(term)]
         return min(reached)[::-1] if reached and not word.isdigit() else None
 
     def _insert(self, term: str) -> None:
@@ -71,16 +73,21 @@ class LexiconAutomaton:
         return following
 
     def _advance(self, state: State, letter: str) -> State:
-        moves = []
-        for node, edits in state:
+        moves, swaps = [(node, edits) for node, edits, owed in state if owed == letter], []
+        for node, edits in ((node, edits) for node, edits, owed in state if not owed):
             moves += [(node, edits + 1)]
             for wanted, child in self._children[node].items():
-                if wanted == letter or node != _ROOT:
-                    moves.append((child, edits + (wanted != letter)))
+                if wanted == letter:
+                    moves.append((child, edits))
+                elif node != _ROOT:
+                    moves.append((child, edits + 1))
+                    swapped = self._children[child].get(letter)
+                    if swapped and edits < self._budgets[swapped]:
+                        swaps.append((swapped, edits + 1, wanted))
         fewest: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()
             if edits < fewest.get(node, self._budgets[node] + 1):
                 fewest[node] = edits
                 moves += [(skipped, edits + 1) for skipped in self._children[node].values()]
-        return frozenset(fewest.items())
+        return frozenset([*swaps, *((node, edits, "") for node, edits in fewest.items())])

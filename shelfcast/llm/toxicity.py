@@ -29,6 +29,9 @@ ADDRESSING_WORDS = frozenset("you your yourself tu toi vous bist dich dein tú e
 _SPARK_WORD = r"[\p{L}\p{N}]++(?:[@$*!]++[\p{L}\p{N}]++)*+"
 _WORD = re.compile(r"[^\W_]++(?:[@$*!]++[^\W_]++)*+")
 
+# Characters that break up a word unseen: the soft hyphen, and spaces and joiners of no width.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
+
 # Text between double or single quotation marks on one line, or a line quoted as in an e-mail.
 _QUOTATION = re.compile(
     r"""["“„«][^"“”„«»\n]*+["”“»]|(?<!\w)['‘][^'‘’\n]*+['’](?!\w)|^>.*""", re.MULTILINE
@@ -83,7 +86,8 @@ def learn_lexicon(
     examples the lexicon is empty. Null and contradictory labels are left out.
     """
     sample = labelled_sample(docs, settled_labels(labels, "toxic"), max_examples)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_SPARK_WORD), 0))
+    visible = F.regexp_replace(F.lower("text"), _INVISIBLE.pattern, "")
+    words = F.array_distinct(F.regexp_extract_all(visible, F.lit(_SPARK_WORD), 0))
     examples = stage(sample, "examples").select("label", words.alias("words"))
     counts = (
         examples.select("label", F.explode("words").alias("word"))
@@ -193,7 +197,7 @@ class _Scorer:
         self._innocent: set[str] = set()
 
     def __call__(self, text: str) -> tuple[float, list[tuple]]:
-        text = text.lower()
+        text = _INVISIBLE.sub("", text.lower())
         spellings = self._spellings(text)
         matches = list(self._weighed(text, spellings)) if spellings else []
         strongest = {term: weight for _, term, _, weight in sorted(matches, key=lambda m: m[3])}

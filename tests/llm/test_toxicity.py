@@ -13,11 +13,13 @@ from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, records, wri
 
 
 def distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
+    above, row = [], list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        two_above, above, row = above, row, [i + 1]
         for j, y in enumerate(b):
             row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+            if i and j and (a[i - 1], x) == (y, b[j - 1]):
+                row[-1] = min(row[-1], two_above[j - 1] + 1)
     return row[-1]
 
 
@@ -35,7 +37,7 @@ def test_the_automaton_finds_what_edit_distances_find():
 
 def test_misspellings_count_and_quotations_do_not(spark):
     abuse = ["what a dimwit", "DIMWIT!!", "such a dimwt", "d1mw1t", "diiiimwiiit", "d*mwit"]
-    abuse += ['"Hello", you dimwit, "bye"', f"{prose(1, 30_000)} dimwit"]
+    abuse += ['"Hello", you dimwit, "bye"', f"{prose(1, 30_000)} dimwit", "dimiwt", "dim\u200bwit"]
     harmless = ['He wrote "you dimwit" and left', "the word dimwit is old", "> you dimwit\nRude."]
     harmless += ["a dim light", "dimwig", "a 'dimwit' twice 'dimwit'"]
     docs = frame(spark, "documents", [document(*row) for row in enumerate(abuse + harmless)])
