@@ -84,13 +84,16 @@ def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap(), output: str = "
 def redact_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """`docs` with each span of `find_pii` in its `text` replaced by a mark such as `[EMAIL]`.
 
-    Overlapping spans become one mark. Texts without spans, null ones too, stay as they are.
+    Overlapping spans become one mark. Texts without spans, null ones too, stay as they are. Those
+    that show no sign of a span bypass the search and its join, so they are never shuffled.
     """
     spans = working_name("spans")
     affected = F.when(F.size(spans) > 0, F.col("text"))
     redacted = per_row(lambda: _redacted, "string", affected, F.col(spans))
-    marked = find_pii(docs, settings, spans)
-    return marked.withColumn("text", F.coalesce(redacted, "text")).drop(spans)
+    suspect = or_empty("text").rlike(pii_scanner.SIGN_OF_MENTION)
+    marked = find_pii(docs.filter(suspect), settings, spans)
+    cleaned = marked.withColumn("text", F.coalesce(redacted, "text")).drop(spans)
+    return docs.filter(~suspect).union(cleaned)
 
 
 def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -29,6 +29,12 @@ _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s\"']")
 _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARACTERS = 60
 
+# Any text with a mention has an "@", a long run of a number's signs, or a digit in a long token.
+SIGN_OF_MENTION = (
+    r"[0-9@](?:(?<=@)|[0-9 ().-]{8}"
+    rf"|[\w./+-]{{0,{_SHORTEST_IDENTIFIER - 1}}}(?<=[\w./+-]{{{_SHORTEST_IDENTIFIER}}}))"
+)
+
 Span = tuple[str, int, int]
 
 

@@ -46,6 +46,16 @@ def test_the_scanner_agrees_with_the_plain_patterns():
     assert {kind for spans in found for kind, _, _ in spans} == set(pii_scanner.KINDS)
 
 
+def test_no_text_with_a_mention_bypasses_the_search(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("1111aa  .-+/(_", k=draw.randint(1, 20))) for _ in range(20_000)]
+    texts += [*map(jumble, range(20_000)), "+1 2 3 4 5 6 7 8 9", " ".join("4111111111111111")]
+    docs = frame(spark, "documents", [document(0, text) for text in [*texts, "3.5 tons in 2024"]])
+    bypassing = records(docs.filter(~docs.text.rlike(pii_scanner.SIGN_OF_MENTION)).select("text"))
+    assert {"text": "3.5 tons in 2024"} in bypassing
+    assert not any(pii_scanner.mentions(row["text"]) for row in bypassing)
+
+
 def test_very_long_runs_are_scanned_in_linear_time():
     runs = ["a" * 300_000 + "@", "1" * 300_000, "+1" + " " * 300_000, "9" * 5000 + ".1.1.1"]
     runs += ["1-a" * 99_999]
