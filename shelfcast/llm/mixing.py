@@ -26,6 +26,8 @@ from shelfcast.sources.staging import stage
 
 MOST_SOURCES = 100_000
 
+_TOKENS_PER_TASK = 2**25
+
 # The fractional part of the golden ratio in 64-bit fixed point, which stays exact for any slot.
 _GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,6 +60,11 @@ class Mix:
     block_tokens: int = 2048
     seed: int = 0
 
+    @property
+    def blocks(self) -> list[int]:
+        """How many blocks each source fills, in the order of the stocks."""
+        return [math.ceil(round(self.targets[name]) / self.block_tokens) for name in self.stocks]
+
 
 def take_stock(docs: DataFrame, size: Column) -> dict[Source, Stock]:
     """The stock of each `source`, in the order of code points and with the null source last.
@@ -145,7 +152,8 @@ def mixed_documents(
     slots = schedule(docs.sparkSession, mix).select(
         F.array("stream", "block").alias(key), F.col("slot").alias(slot)
     )
-    return lookup(used, slots, [key]).orderBy(slot, begin).drop(tokens, place, use, key, slot)
+    stretches = _in_stretches(lookup(used, slots, [key]), F.col(slot), mix)
+    return stretches.sortWithinPartitions(slot, begin).drop(tokens, place, use, key, slot)
 
 
 def schedule(spark: SparkSession, mix: Mix) -> DataFrame:
@@ -154,7 +162,7 @@ def schedule(spark: SparkSession, mix: Mix) -> DataFrame:
     The points give a source a few slots more or fewer than it has blocks. Those last slots and
     last blocks are paired with each other, so that every slot has exactly one block.
     """
-    blocks = [math.ceil(round(mix.targets[source]) / mix.block_tokens) for source in mix.stocks]
+    blocks = mix.blocks
     ends, total = np.cumsum(blocks), sum(blocks)
 
     @F.arrow_udf("long")
@@ -189,6 +197,16 @@ def schedule(spark: SparkSession, mix: Mix) -> DataFrame:
     return stage(filled.select(slot, taker[0].alias("stream"), taker[1].alias("block")), "schedule")
 
 
+def _in_stretches(rows: DataFrame, slot: Column, mix: Mix) -> DataFrame:
+    """Partition rows into consecutive stretches of the mix.
+
+    All slots hold equal tokens, which saves the pass over the texts that a sort would sample.
+    """
+    slots, cores = max(1, sum(mix.blocks)), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(slots, max(cores, math.ceil(slots * mix.block_tokens / _TOKENS_PER_TASK)))
+    return rows.repartitionById(tasks, F.floor(slot * tasks / slots).cast("int"))
+
+
 def _tokens(size: Column) -> Column:
     return F.greatest(size.cast("long"), F.lit(0))
 
