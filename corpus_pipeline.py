@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns that they were given. Nulls, empty texts, repeated rows and empty tables are
-treated as the operators in `shelfcast.llm` state.
+last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -19,29 +19,46 @@ from shelfcast.sources.staging import stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, with source and language as site."""
+    """Drop the documents that the quality classifier rejects, with source and language as site.
+
+    A null text is judged as an empty one, and a null source or language is a site of its own.
+    Repeated rows stay or go together, and a score right at the threshold stays.
+    """
     labels = load(spark, sf_dir, "labels")
     return quality_classifier.keep_good_documents(docs, labels, F.col("source"), F.col("lang"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    A null id comes last, and of repeated rows one stays. Null and wordless texts all stay.
+    """
     return minhash_dedup.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring `n_chars` up to date."""
+    """Replace personal data by marks, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. A null text stays null, and so has a null `n_chars`.
+    """
     return pii.redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out whole documents until the sources have their weights, in mixed order."""
+    """Repeat and leave out whole documents until the sources have their weights, in mixed order.
+
+    Null and wordless texts have nothing to give, and go. Null is a source like any other. Repeated
+    rows, and rows with a null or shared id, are separate documents.
+    """
     size = F.size(words(or_empty("text")))
     return mixing.mixed_documents(docs, size, standard_mix(docs, size))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, and tell whether decoding gives it back."""
+    """Encode each text, and tell whether decoding gives it back.
+
+    Every row gives one, with its id and source, null or not. A null or empty text has no tokens.
+    """
     texts = docs.select("doc_id", "source", "text", F.sha2(or_empty("text"), 256).alias("digest"))
     return bpe.encode(texts, bpe.load_vocabulary(), decoded=True).select(
         "doc_id",
