@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfcast.llm import bpe
-from tests.helpers import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, document, prose, records, write
+from tests.helpers import assert_same_rows, rows_of
+from tests.llm.corpus import ODD_DOCUMENTS, document, frame, prose, records, words_of, write
 
 
 def test_from_odd_documents_to_tokens(spark, tmp_path, monkeypatch):
@@ -37,6 +39,47 @@ def test_from_odd_documents_to_tokens(spark, tmp_path, monkeypatch):
     assert columns == [columns[0]] * 5
 
 
+@pytest.fixture
+def odd_rows_after(spark, tmp_path, tight_limits):
+    """Gives a stage all odd rows, some of which an earlier stage would have removed."""
+
+    def after(apply, rows: list[tuple] = ODD_DOCUMENTS) -> list[tuple]:
+        docs = frame(spark, "documents", rows)
+        result = apply(spark, docs, write(tmp_path))
+        assert result.dtypes == docs.dtypes
+        found = rows_of(result)
+        assert {value for row in found for value in row[5:]} == {"extra"}
+        return [row[:5] for row in found]
+
+    return after
+
+
+def test_without_labels_every_score_is_a_tie_and_stays(odd_rows_after):
+    assert_same_rows(odd_rows_after(corpus_pipeline.keep_good), ODD_DOCUMENTS)
+
+
+def test_of_the_odd_rows_only_the_repeated_one_is_a_duplicate(odd_rows_after):
+    assert_same_rows(odd_rows_after(corpus_pipeline.deduplicate), list(set(ODD_DOCUMENTS)))
+
+
+def test_redaction_leaves_odd_rows_as_they_are(odd_rows_after):
+    assert_same_rows(odd_rows_after(corpus_pipeline.redact), ODD_DOCUMENTS)
+
+
+def test_the_mix_of_one_null_source_takes_each_text_with_words_once(odd_rows_after):
+    rows = [document(doc_id, text, None) for doc_id, text, *_ in ODD_DOCUMENTS]
+    worded = [row for row in rows if words_of(row[1])]
+    assert_same_rows(odd_rows_after(corpus_pipeline.mix, rows), worded)
+
+
+def test_every_odd_row_is_tokenized(spark, tmp_path):
+    docs = frame(spark, "documents", ODD_DOCUMENTS)
+    tokens = corpus_pipeline.tokenize(spark, docs, write(tmp_path))
+    expected = [(doc_id, source, not text, True) for doc_id, text, _, source, _ in ODD_DOCUMENTS]
+    found = tokens.select("doc_id", "source", tokens.n_tokens == 0, "round_trips")
+    assert_same_rows(found, expected)
+
+
 def test_the_command_on_empty_tables(spark, tmp_path):
     corpus_pipeline.main([write(tmp_path), f"{tmp_path}/tokens"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/tokens")) == []
