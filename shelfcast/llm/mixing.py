@@ -202,8 +202,9 @@ def _in_stretches(rows: DataFrame, slot: Column, mix: Mix) -> DataFrame:
 
     All slots hold equal tokens, which saves the pass over the texts that a sort would sample.
     """
-    slots, cores = max(1, sum(mix.blocks)), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(slots, max(cores, math.ceil(slots * mix.block_tokens / _TOKENS_PER_TASK)))
+    slots = max(1, sum(mix.blocks))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(slots, max(usual, math.ceil(slots * mix.block_tokens / _TOKENS_PER_TASK)))
     return rows.repartitionById(tasks, F.floor(slot * tasks / slots).cast("int"))
 
 
