@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.neighbour_graph import Descent, descend
-from shelfcast.llm.vector_crowds import count_links
+from shelfcast.llm.vector_crowds import count_links, find_bridges
 from shelfcast.llm.vectors import by_block, unit_vectors
 from shelfcast.models.arrow import Batches
 from shelfcast.sources.staging import stage, stage_measured
@@ -45,7 +45,8 @@ def find_duplicate_vectors(
     Vectors of the same label and length are linked if their cosine, in double precision, reaches
     the threshold. `n_links` counts a vector's links, `component_id` is the smallest `vec_id` that
     they lead to, and a vector is `kept` if that is its own. Equal vectors are searched as one
-    point, and a crowd of near copies has its links counted without listing them.
+    point, and a crowd of near copies has its links counted without listing them. A component with
+    a crowd is exact: it is compared with every vector that could link with it.
 
     A vector that is null, zero, or has a null label or a null or non-finite component links with
     nothing. Repeated rows are separate vectors, linked with each other. A null id names a component
@@ -130,8 +131,11 @@ def _linked_points(points: DataFrame, graph: DataFrame, settings: Descent) -> Da
         .groupBy("node")
         .agg(F.sum("copies").alias("listed"), F.bool_or("crowded").alias("crowded"))
     )
-    members = listed.join(roots, "node").join(points.select("node", "first_id"), "node")
-    members, seen = stage_measured(members, "members", crowded=F.count_if("crowded"))
+    listed, seen = stage_measured(listed, "listed", crowded=F.count_if("crowded"))
+    if seen["crowded"]:
+        roots = _bridged(points, roots, listed.filter("crowded"), settings.threshold)
+    members = roots.join(listed, "node", "left").join(points.select("node", "first_id"), "node")
+    members = stage(members, "members")
     components = members.groupBy("root").agg(
         F.min("first_id").alias("name"), F.bool_or("crowded").alias("has_crowd")
     )
@@ -142,3 +146,25 @@ def _linked_points(points: DataFrame, graph: DataFrame, settings: Descent) -> Da
         members = members.join(count_links(crowds, settings.threshold), "node", "left")
         degree = F.coalesce("degree", degree)
     return stage(members.select("node", "name", degree.alias("degree")), "linked")
+
+
+def _bridged(
+    points: DataFrame, roots: DataFrame, crowded: DataFrame, threshold: float
+) -> DataFrame:
+    """The `roots` after each component with a `crowded` node has taken in all that it links with.
+
+    Crowded nodes trade no lists, so the descent can miss the few links that lead out of a crowd.
+    The points that a crowd takes in are searched in their turn, until no link leads further.
+    """
+    root, in_crowd = F.coalesce("root", "node"), F.coalesce("in_crowd", F.lit(False))
+    unsearched = points = points.select("node", "block", "vector")
+    while True:
+        crowds = roots.join(crowded, "node", "semi").select("root", F.lit(True).alias("in_crowd"))
+        places = stage(roots.join(crowds.distinct(), "root", "left"), "places")
+        placed = unsearched.join(places, "node", "left")
+        bridges = find_bridges(placed.withColumns({"root": root, "in_crowd": in_crowd}), threshold)
+        bridges, seen = stage_measured(bridges, "bridges", rows=F.count("*"))
+        if not seen["rows"]:
+            return roots
+        roots = connected_components(roots.select("node", "root").union(bridges))
+        unsearched = points.join(places.filter("in_crowd"), "node", "anti")

@@ -1,19 +1,21 @@
-"""Exact numbers of links in components too dense for their links to be listed."""
+"""The exact links within and out of components too dense for their links to be listed."""
 
 import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.llm.vectors import paired_cosines, unit_vectors
 from shelfcast.operators.joins import lookup
-from shelfcast.sources.staging import stage
+from shelfcast.sources.staging import stage, stage_measured
 
 _TILE_SIDE = 2048
 _ROUNDING = 1e-9
+_ANGLE_ROUNDING = 1e-5
+_SIDES = ("row", "column")
 
 
 def count_links(members: DataFrame, threshold: float, tile_side: int = _TILE_SIDE) -> DataFrame:
@@ -23,7 +25,7 @@ def count_links(members: DataFrame, threshold: float, tile_side: int = _TILE_SID
     two of them are linked. A crowd of near copies is all core, and so takes linear time. Only the
     *fringe* is compared with the rest, by matrix products in tiles that pass on nothing but counts.
     """
-    members = stage(_with_core(members, threshold), "crowds")
+    members = stage(_with_core(members, _centres(members), threshold).drop("cosine"), "crowds")
     sizes = members.groupBy("root").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(~F.col("core")) / tile_side).alias("rows"),
@@ -32,7 +34,7 @@ def count_links(members: DataFrame, threshold: float, tile_side: int = _TILE_SID
     members = lookup(members, stage(sizes, "crowd_sizes"), ["root"])
 
     def count(tile: pa.Table) -> pa.Table:
-        fringe, others = (tile.filter(pc.field("side") == side) for side in ("row", "column"))
+        fringe, others = _sides(tile)
         linked = np.zeros((len(fringe), len(others)), bool)
         if linked.size:
             linked = unit_vectors(fringe) @ unit_vectors(others).T >= threshold
@@ -42,28 +44,100 @@ def count_links(members: DataFrame, threshold: float, tile_side: int = _TILE_SID
         of_core = fringe["copies"].to_numpy() @ linked * others["core"].to_numpy()
         return pa.table({"node": np.concatenate(nodes), "degree": np.append(of_fringe, of_core)})
 
-    def dealt(points: DataFrame, own: str, across: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
-        one = F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own)
-        side = F.lit(own).alias("side")
-        return points.select("root", "node", "copies", "core", "vector", side, one, every)
-
-    fringe = dealt(members.filter(~F.col("core")), "row", "column")
-    others = dealt(members.filter(F.col("rows") > 0), "column", "row")
-    tiles = fringe.unionByName(others).groupBy("root", "row", "column")
+    fringe = _dealt(members.filter(~F.col("core")), "row", "column")
+    others = _dealt(members.filter(F.col("rows") > 0), "column", "row")
+    tiles = fringe.unionByName(others).drop("core_copies").groupBy("root", *_SIDES)
     within_core = members.filter("core").select("node", F.col("core_copies") - F.col("copies"))
     counts = tiles.applyInArrow(count, "node long, degree long").union(within_core)
     return counts.groupBy("node").agg(F.sum("degree").alias("degree"))
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+def find_bridges(points: DataFrame, threshold: float, tile_side: int = _TILE_SIDE) -> DataFrame:
+    """The pairs (root, other) of roots that a link joins, and of which the first is `in_crowd`.
+
+    `points` are (node, block, vector, root, in_crowd), and one without links is its own root.
+    A crowd's core and its fringe are each compared with all outsiders in their reach, so a few
+    far members do not widen the search for the many near ones. Tiles pass on nothing but roots.
+    """
+    members = points.filter("in_crowd").drop("in_crowd")
+    centres = _centres(members)
+    members = stage(_with_core(members, centres, threshold), "crowd_parts")
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    reach = (radius + math.acos(threshold) + _ANGLE_ROUNDING).alias("reach")
+    parts = members.groupBy("block", "root", "core").agg(F.min("node").alias("node"), reach)
+    parts = stage(parts.join(centres.toDF("root", "vector"), "root"), "reaches")
+    near, seen = stage_measured(_in_reach(parts, points, tile_side), "in_reach", rows=F.count("*"))
+    if not seen["rows"]:
+        return near.select("root", "other")
+
+    def bridge(tile: pa.Table) -> pa.Table:
+        inside, outside = _sides(tile)
+        linked = np.zeros(len(outside), bool)
+        if len(inside) and len(outside):
+            linked = (unit_vectors(inside) @ unit_vectors(outside).T >= threshold).any(axis=0)
+        return outside.select(["root", "other"]).filter(pa.array(linked))
+
+    outsiders = near.join(points.select("node", "vector"), "node")
+    tiles = _tiles(members.drop("block", "cosine"), outsiders, ["root", "core"], tile_side)
+    return tiles.applyInArrow(bridge, "root long, other long").distinct()
+
+
+def _in_reach(parts: DataFrame, points: DataFrame, tile_side: int) -> DataFrame:
+    """For each part (root, core) of a crowd, every `node` of an `other` root within its reach."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        centres, others = _sides(tile)
+        roots, other_roots = centres["root"].to_numpy()[:, None], others["root"].to_numpy()
+        # Either of two crowds would find all links between them, so only one of them looks.
+        near = np.where(others["in_crowd"].to_numpy(), roots < other_roots, True)
+        if near.size:
+            reach = centres["reach"].to_numpy()[:, None]
+            least = np.where(reach < math.pi, np.cos(reach), -np.inf)
+            # A centre of zero length has no cosines, and rules nothing out.
+            near &= ~(unit_vectors(centres) @ unit_vectors(others).T < least)
+        part, point = np.nonzero(near)
+        found = centres.select(["root", "core"]).take(part).columns
+        found += others.select(["node", "root"]).take(point).columns
+        return pa.table(found, names=["root", "core", "node", "other"])
+
+    tiles = _tiles(parts, points, ["block"], tile_side)
+    return tiles.applyInArrow(screen, "root long, core boolean, node long, other long")
+
+
+def _tiles(rows: DataFrame, columns: DataFrame, keys: list[str], tile_side: int) -> GroupedData:
+    """Tiles in which each of the `rows` meets each of the `columns` with the same `keys` once."""
+    down, across = (
+        points.groupBy(keys).agg(F.ceil(F.count("*") / tile_side).alias(f"{side}s"))
+        for points, side in zip((rows, columns), _SIDES)
+    )
+    sizes = stage(down.join(across, keys), "tile_counts")
+    rows = _dealt(lookup(rows, sizes, keys, "inner"), "row", "column")
+    columns = _dealt(lookup(columns, sizes, keys, "inner"), "column", "row")
+    return rows.unionByName(columns, allowMissingColumns=True).groupBy(*keys, *_SIDES)
+
+
+def _dealt(points: DataFrame, own: str, across: str) -> DataFrame:
+    every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
+    one = F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own)
+    return points.select("*", F.lit(own).alias("side"), one, every).drop("rows", "columns")
+
+
+def _sides(tile: pa.Table) -> list[pa.Table]:
+    return [tile.filter(pc.field("side") == side) for side in _SIDES]
+
+
+def _centres(members: DataFrame) -> DataFrame:
     axes = members.select("root", F.posexplode("vector").alias("axis", "value"))
     means = axes.groupBy("root", "axis").agg(F.avg("value").alias("mean"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
-    placed = lookup(members, stage(means.groupBy("root").agg(centre), "centres"), ["root"])
+    return stage(means.groupBy("root").agg(centre), "centres")
+
+
+def _with_core(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
     least = math.cos(math.acos(threshold) / 2) + _ROUNDING
-    core = F.nanvl(_cosine(F.col("vector"), F.col("centre")), F.lit(-1.0)) >= least
-    return placed.withColumn("core", core).drop("centre")
+    cosine = F.nanvl(_cosine(F.col("vector"), F.col("centre")), F.lit(-1.0))
+    placed = lookup(members, centres, ["root"]).withColumn("cosine", cosine)
+    return placed.withColumn("core", F.col("cosine") >= least).drop("centre")
 
 
 def _cosine(left: Column, right: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, vector_crowds
 from shelfcast.llm.embedding_dedup import Audit, find_duplicate_vectors
 from shelfcast.llm.neighbour_graph import Descent
 from shelfcast.llm.vector_crowds import count_links
@@ -116,5 +116,41 @@ def test_a_crowd_is_counted_exactly_over_many_tiles(spark):
     assert_same_rows(count_links(members, 0.93, tile_side=3), list(enumerate(degrees.tolist())))
 
 
+def test_thin_bridges_lead_out_of_a_crowd_far_larger_than_the_window(spark):
+    random, axes, step = np.random.default_rng(0), np.eye(64), math.acos(0.9301)
+
+    def towards(axis: int, angle: float) -> np.ndarray:
+        return math.cos(angle) * axes[0] + math.sin(angle) * axes[axis]
+
+    vectors = [turned(random, axes[0], math.cos(0.1)) for _ in range(1000)]
+    vectors += [towards(axis, 0.1 + n * step) for axis in range(1, 9) for n in range(3)]
+    vectors += [turned(random, towards(9, 0.2 + step), math.cos(0.1)) for _ in range(400)]
+    vectors += [towards(9, 0.1), towards(9, 0.1 + step), towards(10, 0.1 + step)]
+    rows = [*as_rows(vectors), (5000, axes[0].tolist(), 2)]
+    narrow = Descent(window=8, miss=0.5, crowded=16)
+    found = find_duplicate_vectors(frame(spark, "embeddings", rows), narrow, Audit(passes=1))
+    expected = by_brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 3
+    assert_same_rows(found.vectors, expected)
+
+
+def test_bridges_are_found_exactly_over_many_tiles(spark):
+    random = np.random.default_rng(0)
+    roots, centres = np.arange(122) // 4, random.normal(size=(31, 3))
+    units = np.array([turned(random, centres[root], random.uniform(0.95, 1)) for root in roots])
+    units[-1] = -units[-2]
+    blocks, in_crowd = roots % 2, roots % 3 == 0
+    columns = (np.arange(122), blocks.astype(str), units, roots, in_crowd)
+    points = spark.createDataFrame(
+        zip(*(column.tolist() for column in columns)),
+        "node long, block string, vector array<double>, root long, in_crowd boolean",
+    )
+    linked = (units @ units.T >= 0.93) & (blocks[:, None] == blocks) & in_crowd[:, None]
+    expected = {frozenset((a, b)) for a, b in roots[np.argwhere(linked)].tolist() if a != b}
+    found = rows_of(vector_crowds.find_bridges(points, 0.93, tile_side=3))
+    assert any(roots[-1] in pair for pair in expected)
+    assert len(found) == len(expected) and set(map(frozenset, found)) == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(queries.near_duplicate_vectors(spark, write(tmp_path))) == []
