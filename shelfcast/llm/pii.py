@@ -7,13 +7,14 @@ corpus, so that identifiers that no format describes are found by the company th
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import pii_scanner
 from shelfcast.llm.columns import or_empty, text_key, working_name
-from shelfcast.llm.pii_scanner import CARD_FORM, IDENTIFIER, KINDS, PHONE_FORM
+from shelfcast.llm.pii_scanner import CARD_FORM, IDENTIFIER, KINDS, PHONE_FORM, SEED_FORM
 from shelfcast.llm.udfs import per_row
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.staging import stage, stage_measured
@@ -31,7 +32,8 @@ _MENTION = "struct<kind string, start int, end int, instance string, patterns ar
 class Bootstrap:
     """The seeds beyond the `KINDS`, and how cautiously they are generalised.
 
-    Seeds may be given as entities, as the fields that they are values of, or as expressions.
+    Seeds may be given as entities, as the fields that they are values of, or as expressions that
+    Java and Python read alike. They are found whatever their length, and with or without digits.
 
     A pattern's confidence is the summed confidence of its distinct instances over their number
     plus `doubt`, so it needs several to reach `confidence`. An instance gets that of its best such
@@ -46,20 +48,25 @@ class Bootstrap:
     doubt: float = 1.5
     rounds: int = 4
 
+    @property
+    def seeds(self) -> pii_scanner.Seeds:
+        """The search for the seeds in a text."""
+        return pii_scanner.Seeds(self.seed_entities, self.seed_fields, self.seed_formats)
+
 
 def find_pii(docs: DataFrame, settings: Bootstrap = Bootstrap(), output: str = "pii") -> DataFrame:
     """Add the list `output` of the (kind, start, end) of the personal data in each whole `text`.
 
     Offsets count code points, with the end excluded. The `KINDS` come in their order, and then the
-    discovered spans, of the kind `IDENTIFIER`; each by start. Spans of different kinds can overlap.
+    discovered spans, of the kind `IDENTIFIER`; each by start. Spans can overlap.
 
     A null text is empty and has no spans. Equal texts get equal spans, and copies lend a pattern no
     further weight. Other columns pass through, and an empty table gives an empty one.
     """
-    text = or_empty("text")
+    text, scan = or_empty("text"), partial(pii_scanner.mentions, seeds=settings.seeds)
     scanned = docs.select(
         text_key(text).alias("key"),
-        per_row(lambda: pii_scanner.mentions, f"array<{_MENTION}>", text).alias("mentions"),
+        per_row(lambda: scan, f"array<{_MENTION}>", text).alias("mentions"),
     )
     mentions = stage(scanned.select("key", F.inline("mentions")).distinct(), "mentions")
 
@@ -91,6 +98,8 @@ def redact_pii(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     affected = F.when(F.size(spans) > 0, F.col("text"))
     redacted = per_row(lambda: _redacted, "string", affected, F.col(spans))
     suspect = or_empty("text").rlike(pii_scanner.SIGN_OF_MENTION)
+    for sign in settings.seeds.signs:
+        suspect |= or_empty("text").rlike(sign)
     marked = find_pii(docs.filter(suspect), settings, spans)
     cleaned = marked.withColumn("text", F.coalesce(redacted, "text")).drop(spans)
     return docs.filter(~suspect).union(cleaned)
@@ -103,7 +112,7 @@ def _trusted(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
         (F.col("kind") != IDENTIFIER)
         | F.col("instance").isin(*settings.seed_entities)
         | F.col("instance").rlike(f"^(?:{'|'.join(settings.seed_formats)})$")
-        | F.exists("patterns", lambda pattern: pattern.isin(*fields, CARD_FORM, PHONE_FORM))
+        | F.exists("patterns", lambda pattern: pattern.isin(*fields, CARD_FORM, PHONE_FORM, SEED_FORM))
     )
     seeds = mentions.filter(is_seed).select("instance", F.lit(1.0).alias("confidence")).distinct()
     trusted, before = stage_measured(seeds, "seeds", instances=F.count("*"))

@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, islice
 
 import regex
@@ -11,6 +11,8 @@ KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
 # The patterns of numbers that the search for their kind missed, because other digits adjoin them.
 CARD_FORM, PHONE_FORM = "<card>", "<phone>"
+# The pattern of every span that the `Seeds` name.
+SEED_FORM = "<seed>"
 
 # (*SKIP) gives up a whole run that cannot start a match. It changes no result, and keeps the search
 # linear on very long runs.
@@ -29,7 +31,15 @@ _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s\"']")
 _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARACTERS = 60
 
-# Any text with a mention has an "@", a long run of a number's signs, or a digit in a long token.
+# A field's value is quoted, or runs up to a space, a closing quotation mark or the next field.
+_ASSIGNMENT = r"""[\s"']*+[=:](?:[=>]++(?=[\s"']))?\s*+"""
+_QUOTED_VALUE = re.compile(r"""("{3}|'{3}|["'])((?:\\.|(?!\1)[^\\\n])*+)\1""")
+_BARE_VALUE = re.compile(r"""["']?((?:(?!["'](?!\w)|[&,;]["']?\w++["']?[=:])\S)*+)""")
+_CLOSING_MARKS = ".,;:)]}>"
+_WORD_EDGE = r"(?!(?<=[A-Za-z0-9_])[A-Za-z0-9_])"
+
+# Any text with a mention has an "@", a long run of a number's signs, a digit in a long token, or
+# else one of the `Seeds.signs`.
 SIGN_OF_MENTION = (
     r"[0-9@](?:(?<=@)|[0-9 ().-]{8}"
     rf"|[\w./+-]{{0,{_SHORTEST_IDENTIFIER - 1}}}(?<=[\w./+-]{{{_SHORTEST_IDENTIFIER}}}))"
@@ -38,6 +48,49 @@ SIGN_OF_MENTION = (
 Span = tuple[str, int, int]
 
 
+class Seeds:
+    """Finds the `entities`, the values of the `fields` and the matches of the `formats`.
+
+    They may have any length and any characters. A text that holds one matches one of the `signs`,
+    which are expressions for Spark.
+    """
+
+    def __init__(
+        self, entities: Iterable[str] = (), fields: Iterable[str] = (), formats: Iterable[str] = ()
+    ) -> None:
+        literals = "|".join(map(re.escape, sorted(entities, key=len, reverse=True)))
+        names = "|".join(map(re.escape, fields))
+        self.signs = list(formats)
+        self._searches = [
+            regex.compile(f"{_WORD_EDGE}(?:{form}){_WORD_EDGE}", regex.ASCII) for form in self.signs
+        ]
+        self._entities = self._fields = None
+        if literals:
+            self._entities = regex.compile(f"{_WORD_EDGE}(?:{literals}){_WORD_EDGE}")
+            self.signs.append(literals)
+        if names:
+            self._fields = re.compile(rf"(?<!\w)(?i:{names}){_ASSIGNMENT}")
+            self.signs.append(rf"(?iu:{names})[^\w=:]*+[=:]")
+
+    def spans(self, text: str) -> set[Span]:
+        """The (kind, start, end) of each seed in a text."""
+        places = [match.span() for search in self._searches for match in search.finditer(text)]
+        if self._entities:
+            places += (match.span() for match in self._entities.finditer(text, overlapped=True))
+        if self._fields and ("=" in text or ":" in text):
+            places += self._values(text)
+        return {(IDENTIFIER, start, end) for start, end in places if start < end}
+
+    def _values(self, text: str) -> Iterator[tuple[int, int]]:
+        read = 0
+        for field in self._fields.finditer(text):
+            if quoted := _QUOTED_VALUE.match(text, field.end()):
+                yield quoted.span(2)
+            elif field.end() >= read:
+                start, read = _BARE_VALUE.match(text, field.end()).span(1)
+                yield start, start + len(text[start:read].rstrip(_CLOSING_MARKS))
+
+
 def known_spans(text: str) -> list[Span]:
     """The (kind, start, end) of each e-mail address, IPv4 address, card and phone number.
 
@@ -54,14 +107,18 @@ def known_spans(text: str) -> list[Span]:
     ]
 
 
-def mentions(text: str) -> list[tuple]:
-    """Rows (kind, start, end, instance, patterns) for the known spans and for the candidates."""
-    if not any(map(text.__contains__, "0123456789@")):
+def mentions(text: str, seeds: Seeds = Seeds()) -> list[tuple]:
+    """Rows (kind, start, end, instance, patterns) for the known spans, seeds and candidates."""
+    seeded = seeds.spans(text)
+    if not seeded and not any(map(text.__contains__, "0123456789@")):
         return []
     known = known_spans(text)
     known += _adjoined_numbers(text, set(known))
-    spans = [*known, *_candidates(text, known)]
-    return [(kind, a, b, text[a:b], _patterns(text, a, b)) for kind, a, b in spans]
+    spans = [*known, *_outside(known, sorted(seeded.union(_candidates(text))))]
+    return [
+        (kind, a, b, text[a:b], _patterns(text, a, b) + [SEED_FORM] * ((kind, a, b) in seeded))
+        for kind, a, b in spans
+    ]
 
 
 def _adjoined_numbers(text: str, known: set[Span]) -> Iterator[Span]:
@@ -83,16 +140,22 @@ def _leading_phone(run: str) -> int:
     return max(map(len, filter(_is_phone, heads)), default=0)
 
 
-def _candidates(text: str, known: list[Span]) -> Iterator[Span]:
-    """The longer tokens with a digit that lie within no known span."""
+def _candidates(text: str) -> Iterator[Span]:
+    """The longer tokens with a digit."""
+    for token in _TOKEN.finditer(text):
+        value = token[0]
+        if len(value) >= _SHORTEST_IDENTIFIER and not value.isalpha() and _digits(value):
+            yield IDENTIFIER, *token.span()
+
+
+def _outside(known: list[Span], spans: list[Span]) -> Iterator[Span]:
+    """The `spans` that lie within no `known` one."""
     known = sorted(known, key=lambda span: span[1])
     starts = [start for _, start, _ in known]
     furthest = [0, *accumulate((end for _, _, end in known), max)]
-    for token in _TOKEN.finditer(text):
-        value, (start, end) = token[0], token.span()
-        if len(value) >= _SHORTEST_IDENTIFIER and not value.isalpha() and _digits(value):
-            if furthest[bisect_left(starts, start + 1)] < end:
-                yield IDENTIFIER, start, end
+    for kind, start, end in spans:
+        if furthest[bisect_left(starts, start + 1)] < end:
+            yield kind, start, end
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:

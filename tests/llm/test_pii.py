@@ -121,5 +121,34 @@ def test_numbers_are_redacted_even_where_other_digits_adjoin_them(spark):
     assert_same_rows(pii.redact_pii(docs).select("doc_id", "text"), expected)
 
 
+def test_seeds_are_redacted_whatever_their_length_or_digits(spark):
+    # These credentials and names are made up for the test.
+    cleaned = {
+        "password=correcthorse": "password=[IDENTIFIER]",
+        "Passwd : x1, then": "Passwd : [IDENTIFIER], then",
+        "(secret=p@ß'wörd!).": "(secret=[IDENTIFIER]).",
+        "password=hunter22#tail": "password=[IDENTIFIER]",
+        '{"token":"correct \\" horse","a":"b"}': '{"token":"[IDENTIFIER]","a":"b"}',
+        "?token=abc&page=two&ssn=7": "?token=[IDENTIFIER]&page=two&ssn=[IDENTIFIER]",
+        "password='unclosed quote": "password='[IDENTIFIER] quote",
+        "use AKIA" + "MADEUPXX" * 2: "use [IDENTIFIER]",
+        "ghp_" + "madeup" * 6 + " xoxb-made-up": "[IDENTIFIER] [IDENTIFIER]",
+        "ask Zed, not Zedekiah": "ask [IDENTIFIER], not Zedekiah",
+        "by Zed Q. Nobody (Jr.)": "by [IDENTIFIER]",
+        "PIN: abc": "PIN: [IDENTIFIER]",
+    }
+    harmless = ["a password is secret", 'password="" here', "betoken: this", "password=", "AKIAX"]
+    docs = frame(spark, "documents", [document(*row) for row in enumerate([*cleaned, *harmless])])
+    entities = ("Zed", "Zed Q. Nobody", "Nobody (Jr.)")
+    redacted = pii.redact_pii(docs, pii.Bootstrap(entities, (*pii.PRIVATE_FIELDS, "pin")))
+    expected = list(enumerate([*cleaned.values(), *harmless]))
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
+
+
+def test_a_very_long_run_of_fields_is_read_once():
+    text = "token=" * 100_000
+    assert pii.Bootstrap().seeds.spans(text) == {("identifier", 6, len(text))}
+
+
 def test_an_empty_table(spark, tmp_path):
     assert rows_of(queries.personal_data(spark, write(tmp_path))) == []
