@@ -7,6 +7,7 @@ _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 _ROOT = 0
 _REMEMBERED_STATES = 100_000
+_REMEMBERED_POSITIONS = 1_000_000
 
 # A position is a trie node, the edits spent, and the letter that a begun swap still owes, if any.
 State = frozenset[tuple[int, int, str]]
@@ -24,9 +25,8 @@ class LexiconAutomaton:
     depends on those letters alone, so each step is worked out once and then serves all words that
     need it. Reading a word costs a look-up per letter, whatever the size of the lexicon.
 
-    An edit inserts, deletes or replaces a letter, or swaps two neighbours. The first letter must be
-    right, as it nearly always is in a misspelling. Look-alike digits and signs, and drawn-out
-    letters, cost nothing.
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours, anywhere in the word.
+    Look-alike digits and signs, and drawn-out letters, cost nothing.
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
@@ -34,12 +34,15 @@ class LexiconAutomaton:
         self._budgets = [0]
         self._terms: dict[int, str] = {}
         self._steps: dict[tuple[State, str], State] = {}
+        self._positions = 0
         for term in sorted(terms):
             self._insert(term)
+        self._budgets[_ROOT] = max(self._budgets)
+        self._start = self._with_skips([(_ROOT, 0)])
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The nearest term in reach of a lower-case word, the first of equals, and its distance."""
-        state, last, run = frozenset({(_ROOT, 0, "")}), "", 0
+        state, last, run = self._start, "", 0
         letters = word.translate(_LOOKALIKES)
         for at, letter in enumerate(letters):
             run = run + 1 if letter == last else 1
@@ -67,9 +70,11 @@ class LexiconAutomaton:
     def _step(self, state: State, letter: str) -> State:
         following = self._steps.get((state, letter))
         if following is None:
-            if len(self._steps) >= _REMEMBERED_STATES:
+            if len(self._steps) >= _REMEMBERED_STATES or self._positions >= _REMEMBERED_POSITIONS:
                 self._steps.clear()
+                self._positions = 0
             following = self._steps[state, letter] = self._advance(state, letter)
+            self._positions += len(following)
         return following
 
     def _advance(self, state: State, letter: str) -> State:
@@ -79,15 +84,19 @@ class LexiconAutomaton:
             for wanted, child in self._children[node].items():
                 if wanted == letter:
                     moves.append((child, edits))
-                elif node != _ROOT:
+                else:
                     moves.append((child, edits + 1))
                     swapped = self._children[child].get(letter)
                     if swapped and edits < self._budgets[swapped]:
                         swaps.append((swapped, edits + 1, wanted))
+        return self._with_skips(moves).union(swaps)
+
+    def _with_skips(self, moves: list[tuple[int, int]]) -> State:
+        """The positions within budget that the `moves` lead to, also by leaving out letters."""
         fewest: dict[int, int] = {}
         while moves:
             node, edits = moves.pop()
             if edits < fewest.get(node, self._budgets[node] + 1):
                 fewest[node] = edits
                 moves += [(skipped, edits + 1) for skipped in self._children[node].values()]
-        return frozenset([*swaps, *((node, edits, "") for node, edits in fewest.items())])
+        return frozenset((node, edits, "") for node, edits in fewest.items())

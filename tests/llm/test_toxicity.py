@@ -30,11 +30,21 @@ def test_the_automaton_finds_what_edit_distances_find():
     terms = draw.sample(words, 40)
     automaton = LexiconAutomaton(terms)
     for word in words:
-        distances = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
+        distances = [(distance(word, term), term) for term in terms]
         reached = [(edits, term) for edits, term in distances if edits <= allowed_edits(term)]
         assert automaton.match(word) == (min(reached)[::-1] if reached else None)
 
 
+def test_the_first_letter_may_be_misspelled_like_any_other(spark):
+    # These misspellings are made up for the test.
+    abuse, harmless = ["timwit", "imwit", "xdimwit", "idmwit"], ["mwit", "timwig", "af"]
+    docs = frame(spark, "documents", [document(*row) for row in enumerate(abuse + harmless)])
+    lexicon = toxicity.Lexicon({"dimwit": 0.95, "oaf": 0.95})
+    scored = records(toxicity.score_toxicity(docs, lexicon).orderBy("doc_id"))
+    assert [row["text"] for row in scored if row["score"] >= 0.7] == abuse
+    assert [match["edits"] for row in scored for match in row["matches"]] == [1] * len(abuse)
+
+
 def test_misspellings_count_and_quotations_do_not(spark):
     abuse = ["what a dimwit", "DIMWIT!!", "such a dimwt", "d1mw1t", "diiiimwiiit", "d*mwit"]
     abuse += ['"Hello", you dimwit, "bye"', f"{prose(1, 30_000)} dimwit", "dimiwt", "dim\u200bwit"]
