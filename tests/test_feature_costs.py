@@ -33,3 +33,8 @@ def test_windows_with_the_same_values_get_the_very_same_statistics():
     values = np.tile([3.0, 0, 7, 1, 0, 0, 12, 5, 2, 9, 4], 20)
     matrix = Design(STANDARD.intervals, STANDARD.rolling[-8:]).matrix(np.arange(220), values)
     assert len(np.unique(matrix[10:], axis=0)) == 1
+
+
+def test_training_sets_are_stored_compactly(spark, sample_dir, tmp_path):
+    jobs.write_training_sets(spark, path_of(sample_dir, "daily_sales"), f"{tmp_path}/sets")
+    assert codecs(tmp_path / "sets") == {"ZSTD"}
