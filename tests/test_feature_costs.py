@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from shelfcast.jobs import features as jobs
 from shelfcast.models.design import Design
 from shelfcast.operators.features import STANDARD, feature_table
+from shelfcast.plans import features
 from shelfcast.plans.tables import history_panel, path_of
 from tests.helpers import assert_same_rows
 
@@ -38,3 +39,8 @@ def test_windows_with_the_same_values_get_the_very_same_statistics():
 def test_training_sets_are_stored_compactly(spark, sample_dir, tmp_path):
     jobs.write_training_sets(spark, path_of(sample_dir, "daily_sales"), f"{tmp_path}/sets")
     assert codecs(tmp_path / "sets") == {"ZSTD"}
+
+
+def test_filling_with_means_stores_no_features(spark, sample_dir, stored_plans):
+    features.features_mean_imputed(spark, sample_dir)
+    assert not any("cum_kurt" in plan for plan in stored_plans)
