@@ -10,7 +10,7 @@ from shelfcast.models.design import Design
 from shelfcast.operators.features import STANDARD, feature_table
 from shelfcast.plans import features
 from shelfcast.plans.tables import history_panel, path_of
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 
 def codecs(folder: Path) -> set[str]:
@@ -44,3 +44,8 @@ def test_training_sets_are_stored_compactly(spark, sample_dir, tmp_path):
 def test_filling_with_means_stores_no_features(spark, sample_dir, stored_plans):
     features.features_mean_imputed(spark, sample_dir)
     assert not any("cum_kurt" in plan for plan in stored_plans)
+
+
+def test_the_profile_makes_no_row_per_feature_value(spark, sample_dir):
+    assert "rolling_10_kurt#" not in (plan := plan_of(features.feature_profile(spark, sample_dir)))
+    assert "posexplode(raw" not in plan and "inline(" not in plan
