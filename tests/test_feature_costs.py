@@ -49,3 +49,10 @@ def test_filling_with_means_stores_no_features(spark, sample_dir, stored_plans):
 def test_the_profile_makes_no_row_per_feature_value(spark, sample_dir):
     assert "rolling_10_kurt#" not in (plan := plan_of(features.feature_profile(spark, sample_dir)))
     assert "posexplode(raw" not in plan and "inline(" not in plan
+
+
+def test_a_store_begins_with_the_whole_feature_table_stored_compactly(spark, sample_dir, tmp_path):
+    jobs.start_feature_store(spark, path_of(sample_dir, "daily_sales"), str(tmp_path))
+    first = spark.read.parquet(f"{tmp_path}/features/period=0")
+    assert_same_rows(first, features.feature_table(spark, sample_dir))
+    assert codecs(tmp_path / "features") == {"ZSTD"}
