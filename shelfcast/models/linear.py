@@ -7,8 +7,8 @@ import numpy as np
 
 # A feature whose spread is this small, relative to its level, varies only by rounding error.
 _CONSTANT = 1e-12
-# A singular value below this share of the largest has lost too many digits to be used as it is.
-_WEAK = 1e-5
+# An eigenvalue below this share of the largest has lost too many digits to be used as it is.
+_WEAK = 1e-8
 
 
 class Examples(NamedTuple):
@@ -68,10 +68,14 @@ def least_squares(examples: Examples, cutoff: float) -> LinearModel:
     if not np.ptp(examples.y):
         return LinearModel(float(examples.y[0]), np.zeros(examples.x.shape[1]))
     means, deviations = _centred(examples)
-    triangle = np.linalg.qr(deviations, mode="r")
-    if not np.isfinite(triangle).all():
-        return _through(means, np.full(examples.x.shape[1], np.nan))
-    return _through(means, _shortest_solution(triangle[:, :-1], triangle[:, -1], cutoff))
+    x, y = deviations[:, :-1], deviations[:, -1]
+    squares = np.einsum("ij,ij->j", x, x)
+    if not np.isfinite(squares.sum() + y.sum()):
+        return _through(means, np.full(len(squares), np.nan))
+    coefficients = np.zeros(len(squares))
+    if (varies := squares > 0).any():
+        coefficients[varies] = _shortest_solution(x[:, varies], y, cutoff)
+    return _through(means, coefficients)
 
 
 def ridge(moments: Moments, penalties: Sequence[float]) -> list[LinearModel]:
@@ -109,20 +113,28 @@ def condense(examples: Examples) -> Examples:
 def _shortest_solution(x: np.ndarray, y: np.ndarray, cutoff: float) -> np.ndarray:
     """Minimum-norm least squares that stays accurate when features differ in scale a billionfold.
 
-    That happens after a keying error. A decomposition errs by a share of its largest singular
-    value, so the weak directions are split off and solved again on their own scale.
+    That happens after a keying error. The eigenvectors of the small matrix x'x cost far less than
+    decomposing x, but err by a share of the largest eigenvalue. So the weak directions are split
+    off, cleared of what leaked in from the strong ones, and decomposed again on their own scale.
     """
-    solution, _, rank, strengths = np.linalg.lstsq(x, y, rcond=cutoff)
-    split = np.count_nonzero(strengths > _WEAK * strengths[0])
-    if split >= rank:
-        return solution
-    directions = np.linalg.svd(x, full_matrices=False)[2]
-    triangle = np.linalg.qr(np.column_stack([x @ directions.T, y]), mode="r")
-    top, bottom = triangle[:split], triangle[split:]
-    own_cutoff = cutoff * strengths[0] / strengths[split]
-    weak = np.linalg.lstsq(bottom[:, split:-1], bottom[:, -1], rcond=own_cutoff)[0]
-    strong = np.linalg.solve(top[:, :split], top[:, -1] - top[:, split:-1] @ weak)
-    return np.concatenate([strong, weak]) @ directions
+    rest, basis, kept, least = x.T, None, [], 0.0
+    while np.einsum("ij,ij->", rest, rest) > least:
+        powers, turn = np.linalg.eigh(rest @ rest.T)
+        least = max(least, max(cutoff, np.finfo(float).eps) ** 2 * powers[-1])
+        split = np.searchsorted(powers, max(least, _WEAK * powers[-1]), "right")
+        if split == len(powers):
+            break
+        rest, basis = turn.T @ rest, turn.T if basis is None else turn.T @ basis
+        weak, strong, own = rest[:split], rest[split:], powers[split:]
+        leak = weak @ strong.T / np.maximum(own - powers[:split, None], 0.1 * own)
+        kept.append((basis[split:] + leak.T @ basis[:split], strong + leak.T @ weak, own))
+        rest, basis = weak - leak @ strong, basis[:split] - leak @ basis[split:]
+    solution = np.zeros(x.shape[1])
+    # The columns are orthogonal to about eight digits; fitting what is left gives the others.
+    for directions, columns, powers in kept * 3:
+        step = columns @ y / powers
+        solution, y = solution + step @ directions, y - step @ columns
+    return solution
 
 
 def _centred(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +142,7 @@ def _centred(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
 
     Measuring from the first row leaves constant columns at exactly 0.
     """
-    table = np.column_stack([examples.x, examples.y])
+    table = np.vstack([examples.x.T, examples.y]).T
     share = examples.weight / examples.weight.sum()
     first = table[0].copy()
     table -= first
