@@ -56,3 +56,7 @@ def test_a_store_begins_with_the_whole_feature_table_stored_compactly(spark, sam
     first = spark.read.parquet(f"{tmp_path}/features/period=0")
     assert_same_rows(first, features.feature_table(spark, sample_dir))
     assert codecs(tmp_path / "features") == {"ZSTD"}
+
+
+def test_rolling_features_of_ordinary_series_need_no_windows(spark, sample_dir):
+    assert "Window" not in plan_of(features.rolling_features(spark, sample_dir))
