@@ -1,9 +1,9 @@
 """Reading a folder as a stream, and running a job on each of its batches."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.parquet import read_table, write_table
@@ -29,10 +29,8 @@ def replay_table(
     """
     table = read_table(spark, path, schema)
     if len(table.inputFiles()) < max(batches, 2):
-        placed = table.withColumn("_place", F.col("_metadata.row_index"))
-        longest = placed.agg(F.max("_place") + 1).first()[0] or 1
-        cut = placed.withColumn("delivery", F.expr(f"_place * {batches} DIV {longest}"))
-        table, path = write_table(cut.drop("_place"), staging_path, "delivery"), staging_path
+        rows = str(max(1, math.ceil(table.count() / batches)))
+        table, path = write_table(table, staging_path, maxRecordsPerFile=rows), staging_path
     return read_stream(spark, path, schema, max(1, len(table.inputFiles()) // batches))
 
 
