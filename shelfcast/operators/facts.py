@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, TimestampType
 
+from shelfcast import limits
 from shelfcast.layout import SHOP_ITEM, Layout
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.schemas import SERIES_KEY, schema_of
@@ -19,6 +20,15 @@ CORRECTABLE_FACT = schema_of(
 )
 
 
+def by_cell(rows: DataFrame, count: int, layout: Layout = SHOP_ITEM) -> DataFrame:
+    """About `count` rows, dealt by date and series to as many tasks as they call for.
+
+    Nearly every row has a cell of its own. Grouping by cell before this shuffle would save nothing,
+    and hold all rows of a tightly compressed input split in memory.
+    """
+    return rows.repartition(limits.partitions_for(rows.sparkSession, count), *layout.cell)
+
+
 def daily_totals(rows: DataFrame, layout: Layout = SHOP_ITEM) -> DataFrame:
     """One row per date and series, adding up all its rows, returns and repeats included."""
     return rows.groupBy(layout.cell).agg(F.sum(layout.value).alias(layout.value))

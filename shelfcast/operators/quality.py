@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_array
 from shelfcast.functions.predictions import is_usable
 from shelfcast.layout import HORIZON, SHOP_ITEM, Layout
-from shelfcast.operators.facts import daily_totals
+from shelfcast.operators.facts import by_cell, daily_totals
 from shelfcast.operators.panel import Panel
 from shelfcast.sources.quarantine import has_null
 from shelfcast.sources.workspace import materialize
@@ -16,7 +16,8 @@ from shelfcast.sources.workspace import materialize
 
 def sales_checks(sales: DataFrame) -> DataFrame:
     """One row that counts nulls, sales that are not positive and keys that occur more than once."""
-    cells = sales.groupBy(SHOP_ITEM.cell).agg(
+    dealt = by_cell(sales, sales.count())
+    cells = dealt.groupBy(SHOP_ITEM.cell).agg(
         F.count("*").alias("rows"),
         F.count("sale").alias("with_sale"),
         F.count_if(F.col("sale") <= 0).alias("not_positive"),

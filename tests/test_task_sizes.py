@@ -1,7 +1,11 @@
 """No task holds a share of a table that grows with it."""
 
+import re
+
+from shelfcast import limits
+from shelfcast.plans import loading
 from shelfcast.streaming.runner import replay_table, run_batches
-from tests.helpers import rows_of, sales_frame
+from tests.helpers import plan_of, rows_of, sales_frame, settings, stored_rows
 
 
 def test_a_single_file_is_cut_in_its_order_without_sorting_it_into_folders(spark, tmp_path):
@@ -11,3 +15,14 @@ def test_a_single_file_is_cut_in_its_order_without_sorting_it_into_folders(spark
     run_batches(stream, f"{tmp_path}/state", lambda batch, _: batches.append(rows_of(batch)))
     assert sorted(batches) == [rows_of(rows)[:5], rows_of(rows)[5:]]
     assert len(list(tmp_path.glob("staging/*.parquet"))) == 2
+
+
+def tasks_by_cell(plan: str) -> int:
+    found = re.findall(r"hashpartitioning\(sale_date\S+ shop\S+ item\S+ (\d+)\), REPARTITION", plan)
+    return max(map(int, found), default=0)
+
+
+def test_sales_are_checked_in_as_many_tasks_as_their_rows_call_for(spark, sample_dir):
+    with settings(spark, {limits.TASK_ROWS: 50}):
+        plan = plan_of(loading.validate_sales(spark, sample_dir))
+    assert tasks_by_cell(plan) >= len(stored_rows(sample_dir, "daily_sales")) / 50
