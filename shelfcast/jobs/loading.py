@@ -167,7 +167,7 @@ def load_periods(spark: SparkSession, period_paths: Sequence[str], history_path:
 def correctable_fact(spark: SparkSession, fact_path: str) -> MergedTable:
     """The stored fact that correction messages are merged into."""
     schema, winners = facts.CORRECTABLE_FACT, facts.latest_statements
-    return MergedTable(spark, fact_path, schema, SHOP_ITEM.time, winners)
+    return MergedTable(spark, fact_path, schema, SHOP_ITEM.time, winners, key=SHOP_ITEM.cell)
 
 
 def start_correctable_fact(spark: SparkSession, sales_path: str, fact_path: str) -> Outcome:
@@ -178,7 +178,9 @@ def start_correctable_fact(spark: SparkSession, sales_path: str, fact_path: str)
     sales, rejected = read_sales(spark, sales_path, fact_path)
     fact = correctable_fact(spark, fact_path)
     if fact.unresolved().where(F.isnull("message_id")).isEmpty():
-        fact.merge(facts.as_statements(facts.daily_totals(sales)))
+        count = sales.count()
+        totals = facts.daily_totals(facts.by_cell(sales, count))
+        fact.merge(facts.as_statements(totals), count=count)
     current = facts.current_sales(fact.read())
     return finished("start_correctable_fact", current, rejected_rows=rejected)
 

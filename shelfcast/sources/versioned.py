@@ -5,14 +5,17 @@ therefore changes nothing that readers see, and running it again simply redoes t
 table expects one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast import limits
 from shelfcast.sources.paths import matching_paths
 
+_TASKS_PER_FILE = 2
+
 
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -32,10 +35,13 @@ class _NumberedFolders:
         folders = matching_paths(self.spark, f"{self._folder('*')}/{pattern}")
         return sorted((f for f in folders if _version_of(f) in complete), key=_version_of)
 
-    def _write(self, rows: DataFrame, version: int | None, **partition_by: Column) -> None:
+    def _write(
+        self, rows: DataFrame, version: int | None, rebalance: bool = True, **partition_by: Column
+    ) -> None:
         rows = rows.select(self.schema.names)
         if partition_by:
-            rows = rows.withColumns(partition_by).hint("rebalance", *partition_by)
+            rows = rows.withColumns(partition_by)
+            rows = rows.hint("rebalance", *partition_by) if rebalance else rows
         versions = self.versions()
         if version is None:
             version = max(versions, default=-1) + 1
@@ -98,6 +104,9 @@ class MergedTable(_NumberedFolders):
     A merge writes just its own rows, as a delta for each calendar month. Readers combine the months
     that have several pieces. Once a month has more than `most_pieces`, they are replaced by one.
     `combine` must give the same result however its input was combined before.
+
+    If `combine` groups by a `key` that few rows share, name it. The rows are then dealt by that key
+    to tasks of bounded size, both to be combined and to be written.
     """
 
     def __init__(
@@ -108,14 +117,20 @@ class MergedTable(_NumberedFolders):
         date_column: str,
         combine: Callable[[DataFrame], DataFrame],
         most_pieces: int = 32,
+        key: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self._month = F.trunc(date_column, "month").cast("string")
-        self._combine, self._most_pieces = combine, most_pieces
+        self._combine, self._most_pieces, self._key = combine, most_pieces, key
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Add changes as the next version, or as the given one unless that is already complete."""
-        self._rewrite(self._pieces(more_than=self._most_pieces - 1), changes, version)
+    def merge(
+        self, changes: DataFrame, version: int | None = None, count: int | None = None
+    ) -> None:
+        """Add changes as the next version, or as the given one unless that is already complete.
+
+        A rough `count` of the changes saves counting them.
+        """
+        self._rewrite(self._pieces(more_than=self._most_pieces - 1), changes, version, count)
 
     def compact(self) -> int:
         """Leave every month in one piece, as the next version. Returns how many were rewritten."""
@@ -128,6 +143,8 @@ class MergedTable(_NumberedFolders):
         months = self._pieces().values()
         whole = self._scan([pieces[0] for pieces in months if len(pieces) == 1])
         split = self._scan([piece for pieces in months if len(pieces) > 1 for piece in pieces])
+        if self._key:
+            split = split.repartition(limits.partitions_for(self.spark, split.count()), *self._key)
         return whole.unionByName(self._combine(split))
 
     def unresolved(self) -> DataFrame:
@@ -148,11 +165,27 @@ class MergedTable(_NumberedFolders):
             months[month] = [*earlier, folder]
         return {month: pieces for month, pieces in months.items() if len(pieces) > more_than}
 
-    def _rewrite(self, due: dict[str, list[str]], changes: DataFrame, version: int | None) -> None:
+    def _rewrite(
+        self,
+        due: dict[str, list[str]],
+        changes: DataFrame,
+        version: int | None,
+        count: int | None = None,
+    ) -> None:
         old = self._scan([piece for pieces in due.values() for piece in pieces])
-        rows = self._combine(changes.select(self.schema.names).unionByName(old))
+        rows = changes.select(self.schema.names).unionByName(old)
         piece = F.when(self._month.isin(list(due)), "whole").otherwise("delta")
-        self._write(rows, version, month=self._month, piece=piece)
+        if not self._key:
+            self._write(self._combine(rows), version, month=self._month, piece=piece)
+        elif version not in self.versions():
+            count = (changes.count() if count is None else count) + (old.count() if due else 0)
+            tasks = limits.partitions_for(self.spark, count)
+            rows = self._combine(rows.repartition(tasks, *self._key))
+            # A month is cut into so many files that it could hold all the rows.
+            files = 1 + count // (_TASKS_PER_FILE * limits.task_rows(self.spark))
+            share = F.pmod(F.xxhash64(*self._key), F.lit(files))
+            rows = rows.repartition(tasks, self._month, share)
+            self._write(rows, version, rebalance=False, month=self._month, piece=piece)
 
 
 def _distinct(rows: DataFrame, value: Column) -> set[str]:

@@ -26,3 +26,10 @@ def test_sales_are_checked_in_as_many_tasks_as_their_rows_call_for(spark, sample
     with settings(spark, {limits.TASK_ROWS: 50}):
         plan = plan_of(loading.validate_sales(spark, sample_dir))
     assert tasks_by_cell(plan) >= len(stored_rows(sample_dir, "daily_sales")) / 50
+
+
+def test_corrections_are_merged_and_read_in_tasks_of_bounded_size(spark, sample_dir, stored_plans):
+    with settings(spark, {limits.TASK_ROWS: 50}):
+        read = plan_of(loading.upsert_sales_updates(spark, sample_dir))
+    start, _ = (plan for plan in stored_plans if " AS piece" in plan)
+    assert tasks_by_cell(start) > 1 and tasks_by_cell(read) > 1
