@@ -119,7 +119,7 @@ def _shortest_solution(x: np.ndarray, y: np.ndarray, cutoff: float) -> np.ndarra
     """
     rest, basis, kept, least = x.T, None, [], 0.0
     while np.einsum("ij,ij->", rest, rest) > least:
-        powers, turn = np.linalg.eigh(rest @ rest.T)
+        powers, turn = _eigenpairs(rest @ rest.T)
         least = max(least, max(cutoff, np.finfo(float).eps) ** 2 * powers[-1])
         split = np.searchsorted(powers, max(least, _WEAK * powers[-1]), "right")
         if split == len(powers):
@@ -137,6 +137,19 @@ def _shortest_solution(x: np.ndarray, y: np.ndarray, cutoff: float) -> np.ndarra
     return solution
 
 
+def _eigenpairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising eigenvalues with their vectors.
+
+    LAPACK's iterations fail on a rare matrix, which among many series would end the whole job.
+    Another algorithm then gives the same decomposition.
+    """
+    try:
+        return np.linalg.eigh(products)
+    except np.linalg.LinAlgError:
+        vectors, values, _ = np.linalg.svd(products)
+        return values[::-1], vectors[:, ::-1]
+
+
 def _centred(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The means of features and target, and their deviations scaled by the root of the weight.
 

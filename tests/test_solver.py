@@ -24,3 +24,8 @@ def assert_fits_without(monkeypatch, rows: int, *routines: str) -> None:
 @pytest.mark.parametrize("rows", [31, 70, 585])
 def test_wide_features_need_no_singular_value_decomposition(monkeypatch, rows):
     assert_fits_without(monkeypatch, rows, "qr", "lstsq", "svd")
+
+
+@pytest.mark.parametrize("rows", [31, 70, 585])
+def test_a_decomposition_that_does_not_converge_is_replaced(monkeypatch, rows):
+    assert_fits_without(monkeypatch, rows, "eigh", "lstsq")
