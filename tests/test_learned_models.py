@@ -141,3 +141,13 @@ def test_fewer_rhythms_than_clusters_get_one_each(spark):
     clustered = clustering.cluster_by_rhythm(clustering.weekday_shares(sales))
     ids = dict(rows_of(clustered.select("item", "cluster_id")))
     assert ids[0] == ids[1] == 1 - ids[2]
+
+
+def test_the_comparison_trains_its_trees_without_a_feature_table(spark, stored_plans):
+    history, actuals = (
+        Panel.of(sales_frame(spark, [(number, 0, 0, 2) for number in days]))
+        for days in (range(28), range(28, 56))
+    )
+    scored = comparison.compare(["boosted"], history, actuals)
+    assert rows_of(scored) == [("boosted", 28, 0.0, 0.0, 0.0, 0.0)]
+    assert not any("cum_kurt" in plan for plan in stored_plans)
