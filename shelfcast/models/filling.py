@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfcast.models.arrow import Batches, to_vectors
-from shelfcast.models.design import Design
+from shelfcast.models.design import Design, with_matrices
 from shelfcast.operators.features import FeatureSet, unfilled_vector, with_features
 from shelfcast.operators.series import PackedSeries
 
@@ -26,9 +26,7 @@ def filled_with_means(panel: PackedSeries, features: FeatureSet) -> FeatureSet:
         totals, counts = np.zeros(len(names)), np.zeros(len(names), int)
         for batch in batches:
             series = to_vectors(batch[time], pa.int32()), to_vectors(batch[value], pa.float64())
-            for days, values in zip(*series):
-                order = np.lexsort((values, days))
-                matrix = design.matrix(days[order], values[order])
+            for *_, matrix in with_matrices(design, [{}] * len(batch), *series):
                 totals += np.nansum(matrix, axis=0)
                 counts += np.count_nonzero(~np.isnan(matrix), axis=0)
         yield pa.record_batch({"place": np.arange(len(names)), "total": totals, "n": counts})
